@@ -1,0 +1,63 @@
+"""The four marts. Each is defined once, in SQL, to serve as a warehouse view and as a function."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.money import average_sql, total_sql
+from tallyhouse.quality.issues import SEVERITY_RANK_SQL
+from tallyhouse.sources import tables
+
+# View name to definition. {fact} and {issues} stand for the tables that they read.
+MART_VIEWS = {
+    "mart_daily_revenue": f"""
+        SELECT business_date,
+               count(*) AS orders_count,
+               count(DISTINCT customer_id) AS unique_customers,
+               {total_sql("gross_revenue")} AS gross_revenue,
+               {total_sql("discount_amount")} AS discount_amount,
+               {total_sql("net_revenue")} AS net_revenue,
+               {average_sql("net_revenue")} AS avg_order_value
+        FROM {{fact}} GROUP BY ALL ORDER BY business_date""",
+    "mart_top_products": f"""
+        SELECT product_id, product_name, category,
+               count(*) AS orders_count,
+               sum(qty) AS units_sold,
+               {total_sql("net_revenue")} AS net_revenue
+        FROM {{fact}} GROUP BY ALL ORDER BY net_revenue DESC""",
+    "mart_region_revenue": f"""
+        SELECT region, count(*) AS orders_count, {total_sql("net_revenue")} AS net_revenue
+        FROM {{fact}} GROUP BY ALL ORDER BY net_revenue DESC""",
+    "mart_dq_summary": f"""
+        SELECT run_id, run_timestamp, check_name, severity, status, affected_rows, message,
+               source_file, business_date, affected_column
+        FROM {{issues}} ORDER BY {SEVERITY_RANK_SQL}, run_timestamp DESC""",
+}
+
+
+def daily_revenue(fact: DataFrame) -> DataFrame:
+    """Orders, exact distinct customers and revenue per business date, in date order."""
+    return fact.sparkSession.sql(MART_VIEWS["mart_daily_revenue"], fact=fact)
+
+
+def product_revenue(fact: DataFrame) -> DataFrame:
+    """Orders, units and net revenue per product, name and category, highest revenue first."""
+    return fact.sparkSession.sql(MART_VIEWS["mart_top_products"], fact=fact)
+
+
+def region_revenue(fact: DataFrame) -> DataFrame:
+    """Orders and net revenue per region, highest revenue first. No region is a group too."""
+    return fact.sparkSession.sql(MART_VIEWS["mart_region_revenue"], fact=fact)
+
+
+def mart_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agreed revenue per business date of the stored orders."""
+    return daily_revenue(tables.stored_orders(spark, data_dir))
+
+
+def mart_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products of the stored orders, ranked by net revenue."""
+    return product_revenue(tables.stored_orders(spark, data_dir))
+
+
+def mart_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders' revenue per sales region."""
+    return region_revenue(tables.stored_orders(spark, data_dir))

@@ -1,0 +1,48 @@
+"""The quality reports of the latest run, for readers without access to the warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import schemas
+from tallyhouse.concurrency import run_together
+from tallyhouse.quality.issues import summarise
+from tallyhouse.storage.filesystem import literal_path
+
+_SUMMARY_SCHEMA = """run_id string, run_timestamp timestamp_ntz, total_checks bigint,
+    critical_issues bigint, warning_issues bigint, info_issues bigint, overall_status string"""
+_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Standard CSV, with quotes doubled and text left untrimmed.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    **_TIMES,
+}
+
+
+class QualityReports:
+    """A JSON summary and a CSV list of issues, each a folder of part files below ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.summary_path = f"{folder}/latest_dq_report"
+        self.issues_path = f"{folder}/latest_dq_issues"
+
+    def replace(self, issues: DataFrame) -> None:
+        """Overwrite both reports from one run's stamped issues, which are read twice."""
+        summary = summarise(issues, by=["run_id", "run_timestamp"]).drop("passed", "badge")
+        listing = issues.select(*schemas.ISSUES.names)
+        run_together(
+            self.spark,
+            lambda: summary.write.options(**_TIMES).json(self.summary_path, mode="overwrite"),
+            lambda: listing.write.options(**_CSV).csv(self.issues_path, mode="overwrite"),
+        )
+
+    def summary(self) -> DataFrame:
+        reader = self.spark.read.schema(_SUMMARY_SCHEMA).options(**_TIMES)
+        return reader.json(literal_path(self.summary_path))
+
+    def issues(self) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ISSUES).options(**_CSV)
+        return reader.csv(literal_path(self.issues_path)).fillna("")

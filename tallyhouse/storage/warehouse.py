@@ -1,0 +1,103 @@
+"""The warehouse: raw, fact and issue tables in one folder, and the mart views over them."""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import schemas
+from tallyhouse.reporting.marts import MART_VIEWS
+from tallyhouse.storage.filesystem import FileSystem
+from tallyhouse.storage.reports import QualityReports
+from tallyhouse.storage.tables import DatedTable, Table
+
+RAW_TABLE = "raw_sales_orders"
+FACT_TABLE = "fact_sales_orders"
+ISSUE_TABLE = "dq_issues"
+FILE_LIST = "loaded_files"
+REPORT_FOLDER = "dq_reports"
+
+
+class Database:
+    """A folder of tables, and the catalog database through which SQL reaches them.
+
+    The catalog only holds definitions, which can be published again from the files at any time.
+    Without a ``name``, the database is named after its location.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+        self.spark = spark
+        self.location = FileSystem(spark, location).qualify(location)
+        self.name = name or f"sales_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+
+    def table(self, name: str) -> DataFrame:
+        """A published table or view."""
+        return self.spark.table(self.full_name(name))
+
+    def full_name(self, name: str) -> str:
+        return f"`{self.name}`.`{name}`"
+
+    def publish_table(self, name: str, table: Table) -> None:
+        """Define an external table over the files. Redefining it leaves them alone."""
+        full_name, home = self.full_name(name), _sql_text(self.location)
+        columns = table.schema.toNullable().toDDL()
+        partitioning = ", ".join(table.partition_columns)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {home}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        self.spark.sql(
+            f"CREATE TABLE {full_name} ({columns}) USING parquet LOCATION {_sql_text(table.path)}"
+            + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
+        )
+        if partitioning:
+            self.spark.catalog.recoverPartitions(full_name)
+
+    def publish_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+
+    def publish_marts(self) -> None:
+        sources = {"fact": self.full_name(FACT_TABLE), "issues": self.full_name(ISSUE_TABLE)}
+        for name, query in MART_VIEWS.items():
+            self.publish_view(name, query.format(**sources))
+
+
+class Warehouse(Database):
+    """The warehouse that a batch load replaces. Raw and fact rows are partitioned by date."""
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+        super().__init__(spark, location, name)
+        self.raw = DatedTable(spark, f"{self.location}/{RAW_TABLE}", schemas.INGESTED_ROWS)
+        self.fact = DatedTable(spark, f"{self.location}/{FACT_TABLE}", schemas.FACT)
+        self.issues = Table(spark, f"{self.location}/{ISSUE_TABLE}", schemas.ISSUES)
+        self.files = Table(spark, f"{self.location}/{FILE_LIST}", schemas.READ_FILES)
+        self.reports = QualityReports(spark, f"{self.location}/{REPORT_FOLDER}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, name: str | None = None) -> Warehouse:
+        """A warehouse to read from. No file is changed, and an absent warehouse is an error."""
+        warehouse = cls(spark, location, name)
+        if absent := [name for name, table in warehouse.tables().items() if not table.exists()]:
+            raise FileNotFoundError(
+                f"No warehouse at {location}: it lacks {', '.join(absent)}. Run the load first."
+            )
+        if not spark.catalog.databaseExists(warehouse.name):
+            warehouse.publish()
+        return warehouse
+
+    def tables(self) -> dict[str, Table]:
+        return {RAW_TABLE: self.raw, FACT_TABLE: self.fact, ISSUE_TABLE: self.issues}
+
+    def replace_raw(self, raw: DataFrame) -> None:
+        """Replace the raw table, which keeps whatever extra columns the rows have."""
+        self.raw = DatedTable(self.spark, self.raw.path, raw.schema)
+        self.raw.replace(raw)
+
+    def publish(self) -> None:
+        """Put the three tables and then the four views into the catalog."""
+        for name, table in self.tables().items():
+            self.publish_table(name, table)
+        self.publish_marts()
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
