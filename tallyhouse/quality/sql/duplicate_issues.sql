@@ -4,7 +4,10 @@ WITH marked AS (
         PARTITION BY order_id ORDER BY string_split(source_path, '/'), row_number_in_file) AS copy
     FROM raw_orders
 ),
-rate AS (SELECT (count(*) FILTER (copy > 1) * 20000 + count(*)) // (2 * count(*)) r FROM marked),
+rate AS (
+    SELECT (count(*) FILTER (copy > 1) * 20000 + count(*)) // nullif(2 * count(*), 0) AS r
+    FROM marked
+),
 found AS (
     SELECT 'duplicate_check' AS check_name, 'warning' AS severity, 'fail' AS status, source_file,
            min(business_date)::VARCHAR AS business_date, 'order_id' AS affected_column,
