@@ -8,12 +8,13 @@ _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# Characters that initcap gets wrong here: letters whose other case is longer (such as ß and
-# ligatures) or whose title case is not their capital, and non-letters with a case (such as Ⅷ).
-_IRREGULAR_CASE = (
-    r"[\xdf\u0130\u0149\u01c4-\u01f3\u0345\u0390\u03b0\u0587\u10d0-\u10ff\u1e96-\u1e9a"
-    r"\u1f50-\u1fff\u2160-\u217f\u24b6-\u24e9\ufb00-\ufb17]"
-)
+# Letters whose capital would be several letters, such as ß and ligatures. They stay as they are.
+_WITHOUT_CAPITAL = "".join(letter for letter in map(chr, range(0x10000)) if len(letter.title()) > 1)
+# A cased letter, or the one combining mark whose capital is a letter.
+_CASED = r"[\p{LC}\N{COMBINING GREEK YPOGEGRAMMENI}]"
+_DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+# Latin text without outer blanks in which every word follows a blank. Most labels are like this.
+_PLAIN_WORDS = r"^(?! )(?:[a-z A-Z\xe0-\xf6\xc0-\xd6]++|[!-@]++(?!\p{LC}))*+(?<! )\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -23,36 +24,27 @@ def strip(text: Column | str) -> Column:
 
 def clean_label(text: Column | str) -> Column:
     """Strip and title-case a label. Null stays null, and cleaning twice changes nothing."""
-    return title_case(strip(text))
+    is_plain = F.regexp_like(text, F.lit(_PLAIN_WORDS))
+    return F.when(is_plain, F.initcap(text)).otherwise(title_case(strip(text)))
 
 
 def title_case(text: Column) -> Column:
-    """Lower-case each letter that follows a cased letter and upper-case the others.
+    """Lower-case each letter that follows a cased letter and capitalise the others.
 
-    Unlike ``initcap`` alone, this starts a word after any non-letter: "x-ray 3d" gives "X-Ray 3D".
+    Unlike ``initcap`` alone, this starts a word after any non-letter, so "x-ray 3d" gives
+    "X-Ray 3D", and it never changes the length of the text.
     """
-    # initcap only starts words after a blank, so one is lent to every run of other characters.
-    spaced = F.regexp_replace(text, r"[^ \p{LC}]+", "$0| ")
-    by_word = F.replace(F.initcap(spaced), F.lit("| "))
-    return F.when(text.rlike(_IRREGULAR_CASE), _title_case_by_letter(text)).otherwise(by_word)
-
-
-def _title_case_by_letter(text: Column) -> Column:
-    """The slow way, which maps one letter to one letter and so keeps the length."""
-
-    def recase(letter: Column, index: Column) -> Column:
-        capital = F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(letter)
-        return F.when(index == 0, capital).otherwise(F.substring(F.lower(letter), 1, 1))
-
-    def recase_run(run: Column) -> Column:
-        word = F.array_join(F.transform(F.split(run, ""), recase), "")
-        return F.when(run.rlike(r"^\p{LC}"), word).otherwise(run)
-
-    runs = F.regexp_extract_all(text, F.lit(r"\p{LC}+|\P{LC}+"), 0)
-    return F.array_join(F.transform(runs, recase_run), "")
+    # The lower case of a dotted capital I would be two characters.
+    text = F.regexp_replace(text, f"{_DOTTED_I}(?<={_CASED}.)", "I")
+    # initcap starts words after a blank only. So each word is lent one, or a hyphen if its first
+    # letter has no capital, and gives that character back afterwards.
+    lent = F.regexp_replace(text, f"{_CASED}+", " $0")
+    lent = F.regexp_replace(lent, rf" (?=\P{{ASCII}})(?=[{_WITHOUT_CAPITAL}])", "-")
+    return F.regexp_replace(F.initcap(lent), f"[ -](?={_CASED})", "")
 
 
 def null_if_empty(text: Column | str) -> Column:
+    """Null for the empty text, which is no label either."""
     return F.nullif(text, F.lit(""))
 
 

@@ -22,9 +22,14 @@ def parse_number(text: Column | str) -> Column:
 
 def parse_timestamp(text: Column | str) -> Column:
     """An ISO 8601 date, with or without a time. A zone is ignored: the wall clock stays."""
-    return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
+    return _matched(text, _TIMESTAMP).try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column | str) -> Column:
     """A real date written exactly as YYYY-MM-DD."""
-    return F.regexp_extract(text, rf"^{_DATE}\z", 0).try_cast("date")
+    return _matched(text, rf"^({_DATE})\z").try_cast("date")
+
+
+def _matched(text: Column | str, pattern: str) -> Column:
+    """The pattern's first group, or null. A cast that fails is far slower than one of null."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -17,10 +17,14 @@ def exceeds(part: Column | str, whole: Column | str, limit: Fraction) -> Column:
 
 
 def rounded_ratio_sql(dividend: str, divisor: str, places: int) -> str:
-    """SQL for a quotient rounded half up. Cutting off one place further avoids rounding twice."""
+    """SQL for a decimal over a count, rounded half up, or null where the count is 0.
+
+    Decimal division itself rounds, so the quotient is first cut off one place further instead.
+    """
     shift = 10 ** (places + 1)
-    cut = f"(({dividend}) * {shift}) div nullif({divisor}, 0)"
-    return f"round(CAST({cut} AS DECIMAL(20,0)) / {shift}, {places})"
+    shifted = f"try_multiply({dividend}, {shift})"
+    cut = f"try_divide({shifted} - try_mod({shifted}, {divisor}), {divisor})"
+    return f"round({cut} / {shift}, {places})"
 
 
 def percent_text(part: str, whole: str, places: int) -> Column:

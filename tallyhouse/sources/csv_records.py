@@ -1,158 +1,152 @@
-"""Read CSV files as numbered records, with many tasks per file.
+"""Read CSV files as numbered records, with many tasks per file and without shuffling their text.
 
 Spark's CSV source does not fit this feed. It binds all files to one file's header, hides how many
 fields a record had, and needs a single task per file once a quoted field may hold a line feed.
 
-So the files are read as text, which Spark cuts into splits. A split cannot tell whether it begins
-inside a quoted field, so its records are counted for both cases. One row per split then settles
-which case holds and how many records came before. Only the lines of a record that spans several
-are ever grouped.
+So the files are read once as text, which Spark cuts into splits. Each split is followed for both
+ways in which it can start (see ``quote_state``). One row per split then settles which of them
+holds and how many records came before. Only a record that lies across a cut is ever grouped.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import csv_text
 from tallyhouse.operators.sequences import earlier_rows
+from tallyhouse.sources.quote_state import CASES, join_quoted_lines
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 from tallyhouse.storage.scratch import stage
 
-# A quote only opens a field at the field's start. Elsewhere, as in 12" pan, it is plain text.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_BLANK = r"^[ \t]*+\r?\z"
-
-
-def read_records(spark: SparkSession, folder: str, file_paths: Sequence[str]) -> DataFrame:
-    """One row per record of these files: file_path, record_number (0 is the header) and fields.
-
-    Blank lines are no records. A record whose quote is never closed has null fields.
-    """
-    root = FileSystem(spark, folder).qualify(folder).rstrip("/")
-    lines = stage(_counted_lines(spark, [literal_path(f"{root}/{path}") for path in file_paths]))
-    placed = _place_lines(lines, stage(_settled_splits(lines, root)))
-
-    record = ["file_path", "record_number"]
-    is_piece = F.col("starts_open") | F.col("ends_open")
-    single_lines = placed.where(~is_piece & ~F.col("is_blank")).select(*record, "text")
-    pieces_in_order = F.sort_array(F.collect_list(F.struct("split_start", "line", "text")))
-    rejoined = (
-        placed.where(is_piece & ~F.col("is_unclosed"))
-        .groupBy(*record)
-        .agg(F.array_join(pieces_in_order["text"], "\n").alias("text"))
-    )
-    unclosed = placed.where(F.col("is_unclosed") & ~F.col("starts_open")).select(*record)
-    records = single_lines.unionByName(rejoined).unionByName(unclosed, allowMissingColumns=True)
-    return records.select(*record, _fields(F.col("text")).alias("fields"))
-
-
-def _counted_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines with the number of records begun so far in their split, for either start of it."""
-    text = F.col("value")
-    has_quote = text.contains('"')
+_SPLIT_STATE = ("split_id", "split_starts_open", "records_before", "unclosed_record")
+
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """The records of some files, held in scratch space. Blank lines are no records."""
+
+    fragments: DataFrame
+    splits: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, file_paths: Sequence[str]) -> CsvRecords:
+        """Read the files at these paths below the folder."""
+        root = FileSystem(spark, folder).qualify(folder).rstrip("/")
+        fragments = stage(_fragments(spark, [literal_path(f"{root}/{p}") for p in file_paths]))
+        return cls(fragments, stage(_settled_splits(fragments, root)))
+
+    def of(self, files: DataFrame) -> CsvRecords:
+        """Only the records of these files, each with the columns of its file's row.
+
+        The columns are joined by split, so a very long file does not end up in one task.
+        """
+        return CsvRecords(self.fragments, stage(self.splits.join(files, "file_path")))
+
+    def rows(self) -> DataFrame:
+        """One row per record, with its file_path and record_number; the header has number 0.
+
+        ``text`` is the record and ``width`` its number of fields. ``header_text`` repeats the text
+        of headers only, which spares reading all others. ``defect`` is null, ``not_utf8`` or
+        ``unclosed_quote``; an unclosed record has no text.
+        """
+        file = [name for name in self.splits.columns if name not in _SPLIT_STATE]
+        whole = self._placed(self.fragments).where("NOT is_piece AND NOT is_blank")
+        rejoined = self._rejoined(file)
+        header_text = F.when(F.col("record_number") == 0, F.col("first_text")).alias("header_text")
+        return (
+            whole.select(*rejoined.columns)
+            .union(rejoined)
+            .select(*file, "record_number", "text", "width", header_text, "defect")
+        )
+
+    def _placed(self, fragments: DataFrame) -> DataFrame:
+        """Fragments with the number of their record, and whether they are only a piece of it."""
+
+        def actual(state: str) -> str:
+            return f"if(split_starts_open, {state}_if_open, {state}_if_closed)"
+
+        return fragments.join(self.splits, "split_id").selectExpr(
+            "*",
+            f"records_before + {actual('records')} - 1 AS record_number",
+            f"{actual('starts_open')} OR {actual('ends_open')} AS is_piece",
+        )
+
+    def _rejoined(self, file: list[str]) -> DataFrame:
+        """The records that were cut into pieces."""
+        may_be_piece = " OR ".join(f"starts_open_{case} OR ends_open_{case}" for case in CASES)
+        is_unclosed = F.col("record_number").eqNullSafe(F.col("unclosed_record"))
+        # An unclosed record is all the rest of its file, so its pieces are not gathered.
+        piece = F.when(~is_unclosed, F.struct("split_start", "line", "text"))
+        text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
+        defect = F.max(F.when(is_unclosed, "unclosed_quote").otherwise(F.col("defect")))
+        return (
+            self._placed(self.fragments.where(may_be_piece))
+            .where("is_piece")
+            .groupBy(*file, "record_number")
+            .agg(F.nullif(text, F.lit("")).alias("text"), defect.alias("defect"))
+            .withColumns({"width": csv_text.count_fields(F.col("text")), "first_text": F.col("text")})
+        )
+
+
+def _fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' fragments, each measured as if it were a whole record, as nearly all are."""
+    line, text = F.col("value"), F.col("text")
     lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        # Only orders the lines of one split, which a retried task reads in the same order.
+        # Only orders the lines of one task, which a retry reads in the same order.
         F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        text.rlike(_BLANK).alias("is_blank"),
-        (has_quote & text.rlike(_ENDS_IN_QUOTES)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)).alias("stays_open"),
+        line.alias("text"),
+        csv_text.is_blank(line).alias("is_blank"),
+        csv_text.ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
+        csv_text.ends_in_quotes(line, starts_in_quotes=True).alias("stays_open"),
     )
-    split = ["file_uri", "split_start"]
-    so_far = earlier_rows(split, ["line"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def records(split_starts_open: bool) -> Column:
-        return F.count_if(~_starts_open(F.lit(split_starts_open)) & ~F.col("is_blank")).over(so_far)
-
-    return _with_quote_state(lines, split, "line").withColumns(
+    return join_quoted_lines(lines).withColumns(
         {
-            "records_if_closed": records(False),
-            "records_if_open": records(True),
-            "split_id": F.min("line").over(so_far),
+            "width": csv_text.count_fields(text),
+            "defect": F.when(~F.is_valid_utf8(text), "not_utf8"),
+            "first_text": F.when(F.col("records_if_closed") == 1, text),
         }
     )
 
 
-def _settled_splits(lines: DataFrame, root: str) -> DataFrame:
+def _settled_splits(fragments: DataFrame, root: str) -> DataFrame:
     """One row per split: its file, whether it starts within quotes and the records before it."""
-    splits = lines.groupBy("split_id", "file_uri", "split_start").agg(
-        F.max_by(_ends_open(_starts_open(F.lit(False))), "line").alias("opens"),
-        F.max_by(_ends_open(_starts_open(F.lit(True))), "line").alias("stays_open"),
-        F.max("records_if_closed").alias("records_if_closed"),
-        F.max("records_if_open").alias("records_if_open"),
-    )
-    splits = _with_quote_state(splits, ["file_uri"], "split_start")
-    starts_open = _starts_open(F.lit(False))
-    records = F.sum(_records_so_far(starts_open))
     whole_file = Window.partitionBy("file_uri")
-    file_ends_open = F.max_by(_ends_open(starts_open), "split_start").over(whole_file)
-    # url_decode alone would turn a plus sign into a blank.
-    path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))
-    return splits.select(
-        "split_id",
-        F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
-        starts_open.alias("split_starts_open"),
-        F.zeroifnull(records.over(earlier_rows(["file_uri"], ["split_start"]))).alias("offset"),
-        F.when(file_ends_open, records.over(whole_file) - 1).alias("unclosed_record"),
-    )
-
-
-def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Lines with the number of their record in the file and their true quote state."""
-    starts_open = _starts_open(F.col("split_starts_open"))
-    record_number = F.col("offset") + _records_so_far(F.col("split_starts_open")) - 1
-    return lines.join(splits, "split_id").withColumns(
-        {
-            "starts_open": starts_open,
-            "ends_open": _ends_open(starts_open),
-            "record_number": record_number,
-            "is_unclosed": record_number.eqNullSafe(F.col("unclosed_record")),
-        }
-    )
+    in_order = ["split_start", "line"]
+    earlier = earlier_rows(["file_uri"], in_order)
+    next_split = F.lead("split_id").over(whole_file.orderBy(*in_order))
 
-
-def _with_quote_state(stretches: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Sum up what the earlier stretches of text (lines or splits) do to the quote state.
-
-    A stretch ends within quotes if it starts outside them and ``opens``, or starts within them
-    and ``stays_open``. So it keeps the state, flips it, or sets it whatever it was. ``flipped``
-    is the parity of the earlier flips; ``settled`` is the start that the last setting implies.
-    """
-    earlier = earlier_rows(group, [order])
-    opens, stays_open = F.col("opens"), F.col("stays_open")
+    # Like a line, a split keeps the quote state, flips it, or sets it whatever it was.
+    opens, stays_open = F.col("ends_open_if_closed"), F.col("ends_open_if_open")
     flipped = F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
-    implied_start = F.when(opens == stays_open, opens != F.col("flipped"))
-    settled = F.last(implied_start, ignorenulls=True).over(earlier)
-    return stretches.withColumn("flipped", flipped).withColumn("settled", settled)
-
-
-def _starts_open(group_starts_open: Column) -> Column:
-    return F.coalesce("settled", group_starts_open) != F.col("flipped")
-
-
-def _ends_open(starts_open: Column) -> Column:
-    return F.when(starts_open, F.col("stays_open")).otherwise(F.col("opens"))
-
-
-def _records_so_far(split_starts_open: Column) -> Column:
-    return F.when(split_starts_open, F.col("records_if_open")).otherwise(F.col("records_if_closed"))
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields, without its closing carriage return and their enclosing quotes."""
+    last_set = F.last(F.when(opens == stays_open, opens != F.col("flipped")), True).over(earlier)
+    starts_open = F.coalesce(last_set, F.lit(False)) != F.col("flipped")
+
+    records = F.sum(F.expr("if(split_starts_open, records_if_open, records_if_closed)"))
+    ends_open = F.when(F.col("split_starts_open"), stays_open).otherwise(opens)
+    file_ends_open = F.max_by(ends_open, "split_start").over(whole_file)
+    return (
+        fragments.where("ends_block")
+        .withColumn("next_split", next_split)
+        .where("next_split IS DISTINCT FROM split_id")
+        .withColumn("flipped", flipped)
+        .withColumn("split_starts_open", starts_open)
+        .select(
+            _relative_path(root).alias("file_path"),
+            "split_id",
+            "split_starts_open",
+            F.zeroifnull(records.over(earlier)).alias("records_before"),
+            F.when(file_ends_open, records.over(whole_file) - 1).alias("unclosed_record"),
+        )
+    )
 
-    def unquote(field: Column) -> Column:
-        parts = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
-        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        plain = F.concat(inside, F.regexp_extract(field, parts, 2))
-        return F.when(field.startswith('"'), plain).otherwise(field)
 
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(with_quotes, unquote)).otherwise(
-        F.split(text, ",")
-    )
+def _relative_path(root: str) -> Column:
+    # url_decode alone would turn a plus sign into a blank.
+    path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 2))

@@ -6,13 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import split_fields, unquote
 from tallyhouse.functions.dates import wall_clock
-from tallyhouse.operators.lookups import KEY_ROWS, join_lookup
-from tallyhouse.operators.stacking import stack
 from tallyhouse.schemas import BUSINESS_COLUMNS, OPTIONAL_COLUMNS
 from tallyhouse.settings import utc_now
-from tallyhouse.sources.csv_records import read_records
-from tallyhouse.storage.scratch import pin, stage
+from tallyhouse.sources.csv_records import CsvRecords
+from tallyhouse.storage.scratch import pin
 
 # The exact field texts that mean "no value".
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NA", "NaN")
@@ -24,47 +23,27 @@ class Ingest:
     """Files that have been read. A file that fails is listed and gives no rows.
 
     ``files`` has the columns of ``READ_FILES``. Its read_status is ``ok`` or ``header_only``, or,
-    for a failed file, ``empty``, ``too_wide`` (a record has more fields than the header) or
-    ``unclosed_quote``.
+    for a failed file, ``empty``, ``too_wide`` (a record has more fields than the header),
+    ``unclosed_quote`` or ``not_utf8``.
     """
 
     files: DataFrame
-    records: DataFrame
+    records: CsvRecords
     ingested_at: datetime
 
     def rows(self) -> DataFrame:
         """The raw rows of the readable files, in the schema ``INGESTED_ROWS``."""
-        header = F.col("header_columns")
-        numbered = F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
-        # Of equal names the first counts.
-        unknown = F.filter(
-            numbered,
-            lambda column: ~column["name"].isin(*_KNOWN_COLUMNS)
-            & (F.array_position(header, column["name"]) == column["at"] + 1),
-        )
-        layouts = self.files.select(
-            "file_path",
-            "file_name",
-            "business_date",
-            "is_late_arrival",
-            "failed",
-            F.array(*[F.array_position(header, name) - 1 for name in _KNOWN_COLUMNS])
-            .cast("array<int>")
-            .alias("known_at"),
-            unknown.alias("unknown"),
-            F.col("records").alias(KEY_ROWS),
-        )
-        body = self.records.where(F.col("record_number") > 0)
-        others = F.map_from_arrays("unknown.name", F.transform("unknown.at", _field_at))
-        return join_lookup(body, layouts, ["file_path"], where=~F.col("failed")).select(
-            *[_field_at(F.col("known_at")[i]).alias(name) for i, name in enumerate(_KNOWN_COLUMNS)],
+        body = self.records.of(_layouts(self.files)).rows().where(F.col("record_number") > 0)
+        others = "map_from_arrays(other_names, transform(others_at, at -> get(values, at)))"
+        return body.withColumn("values", F.transform(split_fields(F.col("text")), _value)).select(
+            *[F.expr(f"get(values, {name}_at) AS {name}") for name in _KNOWN_COLUMNS],
             F.col("file_name").alias("source_file"),
             "business_date",
             wall_clock(self.ingested_at).alias("ingested_at"),
             "is_late_arrival",
             F.col("record_number").alias("row_number_in_file"),
             F.col("file_path").alias("source_path"),
-            F.when(F.size("unknown") > 0, others).alias("other_columns"),
+            F.expr(f"if(size(other_names) > 0, {others}, NULL) AS other_columns"),
         )
 
 
@@ -72,56 +51,74 @@ def read_files(files: DataFrame, folder: str) -> Ingest:
     """Read these discovered files, and no others, from the drop folder."""
     # Spark's readers take their paths as a list; only the names pass through here.
     paths = [path for (path,) in files.select("file_path").collect()]
-    if paths:
-        records = stage(read_records(files.sparkSession, folder, paths))
-    else:
-        records = files.selectExpr("file_path", "0L AS record_number", "array('') AS fields")
-    return Ingest(pin(_with_read_status(files, records)), records, utc_now())
+    records = CsvRecords.read(files.sparkSession, folder, paths)
+    return Ingest(pin(_with_read_status(files, records.rows())), records, utc_now())
 
 
 def _with_read_status(files: DataFrame, records: DataFrame) -> DataFrame:
-    is_header = F.col("record_number") == 0
-    widths = (
-        records.where(~is_header | F.col("fields").isNull())
-        .groupBy("file_path", F.array_size("fields").alias("width"))
-        .count()
-        .select("file_path", F.struct("width", "count").alias("width_count"))
-    )
+    # A file's records are counted by width, as their header's width is not known beside them.
     shapes = (
-        stack(widths, records.where(is_header))
+        records.groupBy("file_path", "header_text", "defect", "width")
+        .count()
         .groupBy("file_path")
-        .agg(F.max("fields").alias("header"), F.collect_list("width_count").alias("widths"))
+        .agg(
+            F.transform(split_fields(F.max("header_text")), unquote).alias("header"),
+            F.max("defect").alias("defect"),
+            F.expr("collect_list(struct(width, count)) FILTER (WHERE header_text IS NULL) widths"),
+        )
     )
-    header_fields = F.zeroifnull(F.array_size("header"))
 
-    def records_where(test) -> Column:
-        counts = F.filter("widths", lambda entry: test(entry["width"]))["count"]
-        return F.zeroifnull(F.aggregate(counts, F.lit(0).cast("long"), lambda sum_, n: sum_ + n))
+    def records_with(width: str) -> Column:
+        total = f"aggregate(widths, 0L, (sum, of) -> sum + if(of.width {width}, of.count, 0))"
+        return F.zeroifnull(F.expr(total))
 
+    counts = {
+        "records": records_with("> 0"),
+        "short_records": records_with("< header_fields"),
+        "wide_records": records_with("> header_fields"),
+    }
     read_status = (
-        F.when(records_where(F.isnull) > 0, "unclosed_quote")
+        F.when(F.col("defect").isNotNull(), F.col("defect"))
         .when(F.col("header").isNull(), "empty")
         .when(F.col("wide_records") > 0, "too_wide")
         .when(F.col("records") == 0, "header_only")
         .otherwise("ok")
     )
-    counts = {
-        "header_fields": header_fields,
-        "records": records_where(F.isnotnull),
-        "short_records": records_where(lambda width: width < header_fields),
-        "wide_records": records_where(lambda width: width > header_fields),
-    }
     return (
-        files.join(shapes, "file_path", "left")
+        files.join(shapes.hint("merge"), "file_path", "left")
+        .withColumn("header_fields", F.zeroifnull(F.array_size("header")))
         .withColumns(counts)
         .withColumn("read_status", read_status)
         .withColumn("failed", ~F.col("read_status").isin("ok", "header_only"))
         .withColumn("header_columns", F.when(~F.col("failed"), F.col("header")))
-        .drop("header", "widths")
+        .drop("header", "defect", "widths")
+    )
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    """Per readable file, the field that holds each column. Of equal names the first counts."""
+
+    def field_of(name: str) -> str:
+        return f"int(array_position(header_columns, {name})) - 1"
+
+    other_names = F.array_except("header_columns", F.lit(list(_KNOWN_COLUMNS)))
+    return (
+        files.where(~F.col("failed"))
+        .withColumn("other_names", other_names)
+        .selectExpr(
+            "file_path",
+            "file_name",
+            "business_date",
+            "is_late_arrival",
+            *[f"{field_of(repr(name))} AS {name}_at" for name in _KNOWN_COLUMNS],
+            "other_names",
+            f"transform(other_names, name -> {field_of('name')}) AS others_at",
+        )
     )
 
 
-def _field_at(index: Column) -> Column:
-    """A record's field; null if the header or the record lacks it, or if it says "no value"."""
-    field = F.get("fields", index)
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def _value(field: Column) -> Column:
+    """A field's text, or null if it says "no value", in quotes or not."""
+    no_value = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    is_short = F.octet_length(field) <= max(map(len, no_value))
+    return F.when(is_short & field.isin(no_value), None).otherwise(unquote(field))

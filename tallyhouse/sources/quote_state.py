@@ -1,0 +1,112 @@
+"""Follow the quotes of a CSV file from line to line, within the task that reads a split of it.
+
+A task cannot tell whether its split starts inside a quoted field, so it follows both cases. This
+is the one step that needs running state; a window could do it too, but only by shuffling every
+line.
+"""
+
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# This module travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The two ways in which a split can start: outside quotes, or within them.
+CASES = ("if_closed", "if_open")
+_FRAGMENTS = ", ".join(
+    ["file_uri string, split_start bigint, split_id bigint, line bigint, text string"]
+    + ["is_blank boolean, ends_block boolean"]
+    + [f"starts_open_{c} boolean, ends_open_{c} boolean, records_{c} bigint" for c in CASES]
+)
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that belong to one record in both cases into *fragments*.
+
+    ``lines`` must come straight from a scan, with file_uri, split_start, a rising ``line``, text
+    and is_blank, and with whether the line ends within quotes if it starts outside them (opens)
+    or within them (stays_open).
+
+    For each case, a fragment tells whether it starts and ends within quotes, and how many records
+    have begun in its split so far. A few fragments have ends_block set, a split's last among them.
+    """
+    return lines.mapInArrow(_follow_splits, _FRAGMENTS)
+
+
+def _follow_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    split = None
+    for batch in batches:
+        for block in _blocks(batch):
+            if split is None or not split.holds(block):
+                split = _Split(block)
+            yield split.fragments(block)
+
+
+def _blocks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Cut a batch wherever another split begins. A task reads many splits if files are small."""
+    uri, start = batch["file_uri"], batch["split_start"]
+    changes = pc.or_(pc.not_equal(uri[1:], uri[:-1]), pc.not_equal(start[1:], start[:-1]))
+    bounds = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+    return [batch[first:end] for first, end in pairwise(bounds) if first < end]
+
+
+class _Split:
+    """Where each case stands after the blocks of a split that have been read so far."""
+
+    def __init__(self, first_block: pa.RecordBatch):
+        self.place = first_block["file_uri"][0], first_block["split_start"][0]
+        self.split_id = first_block["line"][0]
+        self.is_open = dict(zip(CASES, (False, True)))
+        self.records = dict.fromkeys(CASES, 0)
+
+    def holds(self, block: pa.RecordBatch) -> bool:
+        return self.place == (block["file_uri"][0], block["split_start"][0])
+
+    def fragments(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """The fragments of the split's next block."""
+        states = {case: self._advance(case, block) for case in CASES}
+        continues = np.all([starts_open for starts_open, _, _ in states.values()], axis=0)
+        bounds = np.r_[0, np.flatnonzero(~continues[1:]) + 1, len(block)]
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        line_feed = pa.scalar("\n", block["text"].type)
+        columns = {
+            "file_uri": block["file_uri"][: len(firsts)],
+            "split_start": block["split_start"][: len(firsts)],
+            "split_id": pa.repeat(self.split_id, len(firsts)),
+            "line": block["line"].take(firsts),
+            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, block["text"]), line_feed),
+            "is_blank": block["is_blank"].take(firsts),
+            "ends_block": lasts == len(block) - 1,
+        }
+        for case, (starts_open, ends_open, records) in states.items():
+            columns[f"starts_open_{case}"] = starts_open[firsts]
+            columns[f"ends_open_{case}"] = ends_open[lasts]
+            columns[f"records_{case}"] = records[lasts]
+        return pa.RecordBatch.from_pydict(columns)
+
+    def _advance(self, case: str, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """For each line: whether it starts and ends within quotes, and the records begun."""
+        opens, stays_open = np.asarray(block["opens"]), np.asarray(block["stays_open"])
+        is_open = _quote_states(self.is_open[case], opens, stays_open)
+        records = self.records[case] + np.cumsum(~is_open[:-1] & ~np.asarray(block["is_blank"]))
+        self.is_open[case], self.records[case] = is_open[-1], records[-1]
+        return is_open[:-1], is_open[1:], records
+
+
+def _quote_states(starts_open: bool, opens: np.ndarray, stays_open: np.ndarray) -> np.ndarray:
+    """Whether the text is within quotes before the first line and after each line.
+
+    A line keeps that state, flips it, or sets it whatever it was. So the state is the one last
+    set, flipped as often as lines have flipped it since.
+    """
+    sets = np.r_[True, opens == stays_open]
+    flipped = np.logical_xor.accumulate(np.r_[False, opens & ~stays_open])
+    last_set = np.maximum.accumulate(np.where(sets, np.arange(len(sets)), 0))
+    return np.r_[starts_open, opens][last_set] ^ flipped[last_set] ^ flipped

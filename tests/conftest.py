@@ -11,6 +11,7 @@ from tests import awkward
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

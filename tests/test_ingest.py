@@ -5,9 +5,11 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.sources.csv_records import read_records
+from tallyhouse.functions.csv_text import split_fields, unquote
+from tallyhouse.sources.csv_records import CsvRecords
 from tallyhouse.sources.discovery import discover
 from tallyhouse.sources.ingest import NULL_TOKENS, read_files
 from tests.builders import march, write_files
@@ -89,9 +91,35 @@ def test_a_folder_without_sales_files_gives_no_rows(spark, tmp_path):
     assert read_files(discover(spark, folder), folder).rows().count() == 0
 
 
-@pytest.mark.parametrize("split_bytes", [23, 150, 10**6])
+def test_a_file_in_another_encoding_fails_alone(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{shop}/{NAME}": "region\nSüd\n" for shop in ("new", "old")})
+    (tmp_path / "old" / NAME).write_text('region\nNord\n"Süd\n"\n', encoding="latin-1")
+    ingest = read_files(discover(spark, folder), folder)
+    status = dict(ingest.files.select("file_path", "read_status").collect())
+    assert status == {f"new/{NAME}": "ok", f"old/{NAME}": "not_utf8"}
+    assert [row.region for row in ingest.rows().collect()] == ["Süd"]
+
+
+def test_headers_and_failures_are_found_wherever_files_are_split(spark, tmp_path, set_conf):
+    files = {
+        f"a/{NAME}": "\n" * 40 + 'qty,"a long\nand broken\nname",order_id\n1,x,a\n2,y,b\n',
+        f"b/{NAME}": "order_id\n" + "a\n" * 30 + '"b\n' + "c\n" * 30,
+        f"c/{NAME}": "order_id\n" + "a\n" * 30 + '"' + "b\n" * 30 + '",\n',
+    }
+    set_conf("spark.sql.files.maxPartitionBytes", 16)
+    ingest = read_files(discover(spark, write_files(tmp_path, files)), str(tmp_path))
+    statuses = [file.read_status for file in ingest.files.orderBy("file_path").collect()]
+    assert statuses == ["ok", "unclosed_quote", "too_wide"]
+    rows = ingest.rows().select("row_number_in_file", "order_id", F.explode("other_columns"))
+    name = "a long\nand broken\nname"
+    assert sorted(rows.collect()) == [(1, "a", name, "x"), (2, "b", name, "y")]
+
+
+@pytest.mark.parametrize(
+    ("split_bytes", "block_lines"), [(23, 100), (150, 100), (400, 3), (10**6, 1), (10**6, 10_000)]
+)
 def test_records_equal_pythons_csv_reader_wherever_files_are_split(
-    spark, tmp_path, set_conf, split_bytes
+    spark, tmp_path, set_conf, split_bytes, block_lines
 ):
     draw = random.Random(split_bytes)
     fields = ["", "x", "é🌿", '5" pan', '""', '"a,b"', '"a""\n""b"', '"\n\n\n"', '"a"tail', '",\n,"']
@@ -101,9 +129,12 @@ def test_records_equal_pythons_csv_reader_wherever_files_are_split(
         for name in ("one.csv", "two.csv")
     }
     set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
-    found = read_records(spark, write_files(tmp_path, texts), list(texts)).collect()
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", block_lines)
+    records = CsvRecords.read(spark, write_files(tmp_path, texts), list(texts)).rows()
+    fields = F.transform(split_fields(F.col("text")), unquote)
+    found = records.select("file_path", "record_number", "width", fields).collect()
     expected = [
-        (name, number, record)
+        (name, number, len(record), record)
         for name, text in texts.items()
         for number, record in enumerate(filter(None, csv.reader(io.StringIO(text))))
     ]
