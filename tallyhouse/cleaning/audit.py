@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import is_kept, is_valid, order_outcomes, screened_rows
+from tallyhouse.cleaning.orders import (
+    ROW_RULES,
+    defect,
+    is_kept,
+    kept_orders,
+    order_outcomes,
+    screened_rows,
+    text_of,
+)
 from tallyhouse.functions import money
 from tallyhouse.operators.lookups import KEY_ROWS, join_lookup
-from tallyhouse.schemas import ROW_ID
+from tallyhouse.schemas import NUMBER_COLUMNS, ROW_ID
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, scratch_scope
 from tallyhouse.storage.tables import Table
@@ -61,6 +69,36 @@ def stored_corrections(raw: DataFrame, fact: DataFrame) -> DataFrame:
     return corrections(copies.join(fact, "order_id", "left"))
 
 
+def row_outcomes(raw: DataFrame) -> DataFrame:
+    """Per date and ``outcome``, the raw rows and what they were worth at face value.
+
+    The outcome is ``booked``, ``duplicate`` or the first column that breaks its rule. Only
+    ``priced_rows``, whose three numbers keep their rules, have a face value.
+    """
+    is_priced = F.expr(" AND ".join(ROW_RULES[name] for name in NUMBER_COLUMNS))
+    # Every valid row first counts as a duplicate, and the kept ones are then moved over. That
+    # way the rows need not be joined back to their order.
+    delivered = screened_rows(raw).select(
+        "business_date",
+        F.coalesce(defect(), F.lit("duplicate")).alias("outcome"),
+        F.lit(1).alias("sign"),
+        F.when(is_priced, money.revenue_columns()["net_revenue"]).alias("net_revenue"),
+    )
+    moved = kept_orders(raw, "business_date").selectExpr(
+        "business_date", "stack(2, 'booked', 1, 'duplicate', -1) AS (outcome, sign)", "net_revenue"
+    )
+    return (
+        delivered.unionByName(moved)
+        .groupBy("business_date", "outcome")
+        .agg(
+            F.sum("sign").alias("row_count"),
+            F.expr("sum(if(net_revenue IS NULL, 0, sign)) AS priced_rows"),
+            money.total("sign * net_revenue").alias("face_value"),
+        )
+        .where(F.col("row_count") > 0)
+    )
+
+
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that are not kept, with their text unchanged and the ``reason``.
 
@@ -73,13 +111,16 @@ def removed_rows(raw: DataFrame) -> DataFrame:
         F.col("source_path").alias("kept_path"),
         F.col("row_number_in_file").alias("kept_row_number"),
     )
-    rows = join_lookup(screened_rows(raw), winners, ["order_id"], "left", where=F.col(KEY_ROWS) > 1)
+    as_delivered = [F.col(text_of(name)).alias(name) for name in raw.columns]
+    rows = screened_rows(raw).select(*as_delivered, defect().alias("reason"))
+    invalid = F.col("reason").isNotNull()
     lost = F.expr("source_path != kept_path OR row_number_in_file != kept_row_number")
-    return rows.where(~is_valid() | lost).select(
-        "text.*",
-        F.coalesce("defect", F.lit("duplicate")).alias("reason"),
-        F.when(is_valid(), F.col("kept_path")).alias("kept_path"),
-        F.when(is_valid(), F.col("kept_row_number")).alias("kept_row_number"),
+    winner = {name: F.when(~invalid, F.col(name)) for name in ("kept_path", "kept_row_number")}
+    return (
+        join_lookup(rows, winners, ["order_id"], "left", where=F.col(KEY_ROWS) > 1)
+        .where(invalid | lost)
+        .withColumns(winner)
+        .fillna("duplicate", "reason")
     )
 
 
@@ -102,6 +143,11 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections(order_outcomes(tables.raw_orders(spark, data_dir)))
 
 
+def revenue_by_row_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders' way from delivered to booked dollars, to see which defect costs most."""
+    return row_outcomes(tables.raw_orders(spark, data_dir))
+
+
 def removed_row_quarantine(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import typed_values
-from tallyhouse.functions.paths import first_loaded, in_load_order
+from tallyhouse.functions.paths import first_loaded, in_load_order, shop_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
 from tallyhouse.operators.stacking import stack
-from tallyhouse.schemas import BUSINESS_COLUMNS, NUMBER_COLUMNS
+from tallyhouse.schemas import BUSINESS_COLUMNS, NUMBER_COLUMNS, ROW_ID
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import pin, stage
 
@@ -44,23 +44,48 @@ def borrowed_ids(raw: DataFrame) -> DataFrame:
 
     Every file is linked to an id's origin only, so an id in n files gives n - 1 links, not n².
     """
-    rows = raw.where(F.col("order_id").isNotNull())
-    origins = rows.groupBy("order_id").agg(
-        key_rows(), first_loaded("source_path")["source_path"].alias("origin_path")
-    )
     return (
-        join_lookup(rows, origins, ["order_id"], where=F.col(KEY_ROWS) > 1)
-        .where(F.col("source_path") != F.col("origin_path"))
-        .groupBy("source_path", "origin_path")
+        _later_copies(raw)
+        .where("source_path != origin.source_path")
+        .groupBy("source_path", F.col("origin.source_path").alias("origin_path"))
         .agg(F.count_distinct("order_id").alias("shared_ids"))
     )
 
 
+def duplicate_causes(raw: DataFrame) -> DataFrame:
+    """Per shop, its rows that repeat an order id, by where the first copy lies.
+
+    Each ``cause`` has another remedy: ``within_file`` (a faulty export), ``resent_date`` (a second
+    file for the date), ``other_date`` (overlapping exports) or ``other_shop`` (clashing ids).
+    """
+    cause = (
+        F.when(F.col("source_path") == F.col("origin.source_path"), "within_file")
+        .when(shop_of("source_path") != shop_of("origin.source_path"), "other_shop")
+        .when(F.col("business_date") == F.col("origin.business_date"), "resent_date")
+        .otherwise("other_date")
+    )
+    return (
+        _later_copies(raw, "business_date")
+        .groupBy(shop_of("source_path").alias("shop"), cause.alias("cause"))
+        .agg(F.count("*").alias("duplicate_rows"), F.count_distinct("source_path").alias("files"))
+    )
+
+
+def _later_copies(raw: DataFrame, *columns: str) -> DataFrame:
+    """The rows that repeat an id, with the place and ``columns`` of its first row in ``origin``."""
+    rows = raw.where(F.col("order_id").isNotNull())
+    origin = first_loaded("source_path", *columns).dropFields("path_key").alias("origin")
+    origins = rows.groupBy("order_id").agg(key_rows(), origin)
+    is_later = " OR ".join(f"{name} != origin.{name}" for name in ROW_ID)
+    return join_lookup(rows, origins, ["order_id"], where=F.col(KEY_ROWS) > 1).where(is_later)
+
+
 def redelivered_files(raw: DataFrame) -> DataFrame:
     """The files of which more than half the ids were first delivered by one other file."""
     files = pin(
         raw.groupBy("source_path").agg(
-            F.count_distinct("order_id").alias("file_ids"), F.min("business_date").alias("file_date")
+            F.count_distinct("order_id").alias("file_ids"),
+            F.min("business_date").alias("file_date"),
         )
     )
     main_origins = (
@@ -115,6 +140,11 @@ def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_orders(tables.raw_orders(spark, data_dir))
 
 
+def duplicate_causes_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each shop's raw orders came to be repeated."""
+    return duplicate_causes(tables.raw_orders(spark, data_dir))
+
+
 def redelivered_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders' files that mostly repeat another file, with the file they repeat."""
     return redelivered_files(tables.raw_orders(spark, data_dir))

@@ -16,7 +16,7 @@ from tallyhouse.functions.paths import first_loaded
 from tallyhouse.schemas import AMOUNT_COLUMNS, FACT, LABEL_COLUMNS, NUMBER_COLUMNS, ROW_ID
 from tallyhouse.sources import tables
 
-# What each typed column of a row must meet. A row's defect is the first column that does not.
+# What each typed column of a row must meet for the row to be booked.
 ROW_RULES = {
     "order_id": "order_id IS NOT NULL",
     "order_timestamp": "order_timestamp IS NOT NULL",
@@ -26,6 +26,7 @@ ROW_RULES = {
     "unit_price": "unit_price >= 0",
     "discount_pct": "discount_pct >= 0 AND discount_pct <= 1",
 }
+TYPED_COLUMNS = ("order_timestamp", *NUMBER_COLUMNS)
 # The fact columns that a kept row brings along, beyond its id and what prices it.
 FACT_DETAILS = tuple(
     name for name in FACT.names if name not in ("order_id", *NUMBER_COLUMNS, *AMOUNT_COLUMNS)
@@ -43,13 +44,14 @@ def typed_values() -> dict[str, Column]:
 
 
 def screened_rows(raw: DataFrame) -> DataFrame:
-    """All raw rows, typed, with ``defect``: the first column that breaks its rule, or null.
+    """All raw rows, typed. The text that was typed stays beside them, as ``text_of`` names it."""
+    texts = {text_of(name): F.col(name) for name in TYPED_COLUMNS}
+    return raw.withColumns({**texts, **typed_values()})
 
-    The struct ``text`` holds the row as it was. What later steps do not use is not computed.
-    """
-    defects = [F.expr(f"if({rule}, NULL, '{column}')") for column, rule in ROW_RULES.items()]
-    typed = raw.withColumns({"text": F.struct("*"), **typed_values()})
-    return typed.withColumn("defect", F.coalesce(*defects))
+
+def text_of(column: str) -> str:
+    """The column of a screened row that holds this raw column as it was delivered."""
+    return f"{column}_text" if column in TYPED_COLUMNS else column
 
 
 def is_valid() -> Column:
@@ -58,7 +60,12 @@ def is_valid() -> Column:
     Prefer it as a condition inside an aggregate. Spark would push a filter on it below the
     typing, and so parse every value twice.
     """
-    return F.col("defect").isNull()
+    return F.expr(f"({' AND '.join(ROW_RULES.values())}) IS TRUE")
+
+
+def defect() -> Column:
+    """The first column of a screened row that breaks its rule, or null."""
+    return F.coalesce(*[F.expr(f"if({rule}, NULL, '{name}')") for name, rule in ROW_RULES.items()])
 
 
 def order_outcomes(raw: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:

@@ -10,8 +10,8 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import clock_hour
 from tallyhouse.functions.labels import clean_label, null_if_empty
 from tallyhouse.functions.paths import first_loaded
-from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
 from tallyhouse.operators.histograms import commonest
+from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
 from tallyhouse.operators.sequences import with_previous
 from tallyhouse.schemas import LABEL_COLUMNS, NUMBER_COLUMNS
 from tallyhouse.sources import tables
@@ -68,9 +68,8 @@ def filled_product_names(raw: DataFrame) -> DataFrame:
 def unpriced_revenue(raw: DataFrame) -> DataFrame:
     """Per date, the orders that only a missing price keeps out, valued at the last known price."""
     details = ["product_id", "order_timestamp", "business_date", *NUMBER_COLUMNS]
-    lacks_only_price = F.expr(
-        f"defect = 'unit_price' AND unit_price IS NULL AND {ROW_RULES['discount_pct']}"
-    )
+    rules_without_price = {**ROW_RULES, "unit_price": "unit_price IS NULL"}
+    lacks_only_price = F.expr(" AND ".join(rules_without_price.values()))
     stands_for_order = F.coalesce(
         first_loaded(*details, where=is_valid()), first_loaded(*details, where=lacks_only_price)
     )

@@ -39,22 +39,26 @@ def product_catalogue(raw: DataFrame) -> DataFrame:
 
 
 def word_weights(examples: DataFrame) -> DataFrame:
-    """The model: per word and category, how much the word adds to the category's log odds.
+    """The model: per word and category seen together, the word's ``weight`` and the ``prior``.
 
-    The empty word, which every name has, carries the categories' prior. Weights are whole
-    millionths, so their sums do not depend on the order of adding.
+    A category's score is its prior plus the weights of a name's words. Of the categories that
+    none of the words points to, only the commonest can win. So that one alone is tied to the empty
+    word, which every name has. Scores are whole millionths, so the order of adding cannot matter.
     """
     examples = examples.withColumnRenamed("known_category", "category")
     sizes = stage(examples.groupBy("category").agg(F.count("*").alias("products")))
-    prior = F.col("products") / sizes.agg(F.sum("products")).scalar()
-    evidence = F.log1p(F.col("count") / (prior * _SMOOTHING))
-    weight = F.when(F.col("word") == "", F.log(prior)).otherwise(evidence)
+    share = F.col("products") / sizes.agg(F.sum("products")).scalar()
+    is_commonest = F.col("category") == sizes.agg(commonest(F.col("category"), "products")).scalar()
+    is_word = F.col("word") != ""
+    weight = F.when(is_word, F.log1p(F.col("count") / (share * _SMOOTHING))).otherwise(0)
     return (
         examples.select("category", _words())
         .groupBy("word", "category")
         .count()
+        .where(is_word | is_commonest)
         .join(sizes, "category")
-        .select("word", "category", F.floor(weight * 1e6).alias("weight"))
+        .withColumns({"weight": F.floor(weight * 1e6), "prior": F.floor(F.log(share) * 1e6)})
+        .select("word", "category", "weight", "prior")
     )
 
 
@@ -65,7 +69,7 @@ def classify(products: DataFrame, weights: DataFrame) -> DataFrame:
         products.select("product_id", _words())
         .join(weights, "word")
         .groupBy("product_id", "category")
-        .agg(F.sum("weight").alias("score"))
+        .agg((F.max("prior") + F.sum("weight")).alias("score"))
         .groupBy("product_id")
         .agg(commonest(F.col("category"), "score").alias("predicted_category"))
     )

@@ -28,6 +28,7 @@ class BookedIdFilter:
         self.table = Table(spark, location, StructType(fields))
 
     def rebuild(self, booked: DataFrame) -> None:
+        """Replace the filter by one of these orders, sized for their number."""
         blocks = max(1, math.ceil(booked.count() / _IDS_PER_BLOCK))
         words = [F.bit_or(_bit(index)).alias(word) for index, word in enumerate(_WORDS)]
         rows = _placed(booked, blocks).groupBy("block").agg(*words)

@@ -1,13 +1,14 @@
 """Find files that hold nearly the same order ids, without comparing all pairs of files.
 
-Similarity is shared ids over the ids in either file. Candidates come from MinHash with banding
-(Broder 1997; Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3), and are
-measured with theta sketches, which are exact for files of up to 4,096 ids.
+Similarity is shared ids over the ids in either file. Files with the very same ids are one
+*content*, which is looked at once however many copies there are. Candidates among the contents
+come from MinHash with banding (Broder 1997; Leskovec, Rajaraman and Ullman, "Mining of Massive
+Datasets", chapter 3), and are measured with theta sketches, which are exact up to 4,096 ids.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import exceeds
@@ -22,45 +23,46 @@ _BANDS = 24
 _HASHES_PER_BAND = 5
 # Pairs are reported from this estimate on, which leaves room for the sketches' error.
 _REPORTED = 0.7
-# The files that share a band meet in tiles of about this many on either side.
+# A crowd of matching files is cut into tiles of about this many, each for a task of its own.
 _TILE_FILES = 500
 
 
 def similar_files(raw: DataFrame) -> DataFrame:
     """Pairs of files with a similarity of about 0.8 or more, and their numbers of distinct ids."""
-    rows = raw.where(F.col("order_id").isNotNull()).select("source_path", "order_id")
-    # A file with many ids of its own is similar to none. That rules out nearly all files, and
-    # with them the crowds of small ones that merely share a test order.
-    can_match = ~exceeds("own_ids", "ids", 1 - _SOUGHT)
-    members = stage(
-        join_lookup(rows, _id_counts(rows), ["source_path"], where=can_match).select(
-            "source_path", "ids", F.xxhash64("order_id").alias("id_hash")
+    members = stage(_ids_of_possible_matches(raw))
+    files = stage(
+        members.groupBy("source_path").agg(
+            _content(), F.count("*").alias("ids"), F.theta_sketch_agg("id_hash").alias("sketch")
+        )
+    )
+    contents = stage(
+        files.groupBy("content").agg(
+            _tiles(), key_rows(), F.min("ids").alias("ids"), F.min("sketch").alias("sketch")
         )
     )
-    sketches = stage(
-        members.distinct()
-        .groupBy("source_path", "ids")
-        .agg(F.theta_sketch_agg("id_hash").alias("sketch"), F.bit_xor("id_hash").alias("checksum"))
+    copies = contents.where(F.col(KEY_ROWS) > 1).select("content", "content")
+    matches = _measured(_candidates(members).union(copies), contents)
+    paths = join_lookup(
+        files.select("source_path", "content"), contents.drop("ids", "sketch"), ["content"]
     )
+    return _file_pairs(matches, paths)
 
-    def side(suffix: str) -> DataFrame:
-        return sketches.toDF(*[f"{c}_{suffix}" for c in ("path", "ids", "sketch", "checksum")])
 
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
-    equal_sets = F.expr("ids_a = ids_b AND checksum_a = checksum_b")
-    similarity = F.when(equal_sets, 1.0).otherwise(F.least(shared / either, F.lit(1.0)))
-    return (
-        _candidates(members)
-        .join(side("a"), "path_a")
-        .join(side("b"), "path_b")
-        .select("path_a", "path_b", "ids_a", "ids_b", similarity.alias("similarity_estimate"))
-        .where(F.col("similarity_estimate") >= _REPORTED)
-    )
+def _content() -> Column:
+    """Aggregate: a fingerprint of a file's set of ids."""
+    return F.xxhash64(F.count("*"), F.bit_xor("id_hash")).alias("content")
 
 
-def _id_counts(rows: DataFrame) -> DataFrame:
-    """A lookup of each file's distinct ``ids``, and of its ``own_ids`` that no other file has."""
+def _tiles() -> Column:
+    return F.ceil(F.count("*") / _TILE_FILES).alias("tiles")
+
+
+def _ids_of_possible_matches(raw: DataFrame) -> DataFrame:
+    """The distinct hashed ids of each file that has few ids which no other file has.
+
+    That rules out nearly all files, also the crowds of small ones that only share a test order.
+    """
+    rows = raw.where(F.col("order_id").isNotNull()).select("source_path", "order_id")
     sizes = rows.groupBy("source_path").agg(key_rows(), F.count_distinct("order_id").alias("ids"))
     own = (
         rows.groupBy("order_id")
@@ -69,41 +71,77 @@ def _id_counts(rows: DataFrame) -> DataFrame:
         .groupBy("source_path")
         .agg(F.count("*").alias("own_ids"))
     )
-    return side_by_side(sizes, own, on=["source_path"]).fillna(0)
+    counts = side_by_side(sizes, own, on=["source_path"]).fillna(0)
+    return (
+        join_lookup(rows, counts, ["source_path"], where=~exceeds("own_ids", "ids", 1 - _SOUGHT))
+        .select("source_path", F.xxhash64("order_id").alias("id_hash"))
+        .distinct()
+    )
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """The distinct pairs of files that agree in all minimum hashes of at least one band."""
+    """The distinct pairs of contents that agree in all minimum hashes of at least one band."""
     minima = [F.min(F.xxhash64("id_hash", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
     buckets = stage(
         members.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
         .groupBy("source_path", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
+        .agg(_content(), F.xxhash64("band", *minima).alias("bucket"))
+        .select("content", "bucket")
+        .distinct()
     )
-    tiles = F.ceil(F.count("*") / _TILE_FILES).alias("tiles")
-    crowds = buckets.groupBy("bucket").agg(key_rows(), tiles)
+    crowds = buckets.groupBy("bucket").agg(key_rows(), _tiles())
     shared = join_lookup(buckets, crowds, ["bucket"], where=F.col(KEY_ROWS) > 1)
+    one, other = (shared.withColumnRenamed("content", f"content_{side}") for side in "ab")
+    return (
+        _join_by_tile(one, other, "bucket", spread_by="content_b")
+        .where(F.col("content_a") < F.col("content_b"))
+        .select("content_a", "content_b")
+        .distinct()
+    )
 
-    # Many copies of one file all have to be reported against each other. Their bucket is cut into
-    # a grid of tiles, so that no task makes more than a tile's worth of those pairs.
-    def tiled(path: str, own_axis: str, other_axis: str) -> DataFrame:
-        return shared.select(
-            "bucket",
-            F.col("source_path").alias(path),
-            F.pmod(F.xxhash64("source_path"), "tiles").alias(own_axis),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other_axis),
-        )
 
-    grid = ["bucket", "tile_a", "tile_b"]
+def _measured(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The pairs of contents that are similar enough, with the ``tiles`` of the second one."""
+
+    def side(suffix: str) -> DataFrame:
+        return contents.toDF(*[f"{name}_{suffix}" for name in contents.columns])
+
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
+    same = F.col("content_a") == F.col("content_b")
+    similarity = F.when(same, 1.0).otherwise(F.least(shared / either, F.lit(1.0)))
     return (
-        tiled("path_a", "tile_a", "tile_b")
-        .join(tiled("path_b", "tile_b", "tile_a").hint("merge"), grid)
-        .where(F.col("path_a") < F.col("path_b"))
-        .select("path_a", "path_b")
-        .distinct()
+        pairs.join(side("a"), "content_a")
+        .join(side("b"), "content_b")
+        .withColumns({"similarity_estimate": similarity, "tiles": F.col("tiles_b")})
+        .where(F.col("similarity_estimate") >= _REPORTED)
+        .select("content_a", "content_b", "ids_a", "ids_b", "similarity_estimate", "tiles")
+    )
+
+
+def _file_pairs(matches: DataFrame, paths: DataFrame) -> DataFrame:
+    """Spell matching contents out as pairs of their files, the smaller path first."""
+    one = matches.join(paths.selectExpr("source_path path_a", "content content_a"), "content_a")
+    other = paths.selectExpr("source_path path_b", "content content_b", "tiles")
+    ends = [F.expr(f"struct(path_{side} AS path, ids_{side} AS ids)") for side in "ab"]
+    return (
+        _join_by_tile(one, other, "content_b", spread_by="path_b")
+        .where("content_a != content_b OR path_a < path_b")
+        .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
+        .select("a.path", "b.path", "a.ids", "b.ids", "similarity_estimate")
+        .toDF("path_a", "path_b", "ids_a", "ids_b", "similarity_estimate")
     )
 
 
+def _join_by_tile(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join on a key, with the right rows of a crowded key salted over its ``tiles``."""
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = left.withColumn("tile", every_tile).drop("tiles")
+    right = right.withColumn("tile", F.pmod(F.xxhash64(spread_by), "tiles")).drop("tiles")
+    # Broadcasting one side would leave a crowd in whichever task holds the other.
+    return left.join(right.hint("merge"), [key, "tile"])
+
+
 def approx_similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders' pairs of nearly equal files, whatever their names."""
     return similar_files(tables.raw_orders(spark, data_dir))

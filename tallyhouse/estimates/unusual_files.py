@@ -7,7 +7,7 @@ in cents instead of dollars, a blanket discount, a delivery days off its usual t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import is_valid, screened_rows
+from tallyhouse.cleaning.orders import is_valid, screened_rows, text_of
 from tallyhouse.functions.paths import shop_of
 from tallyhouse.operators.lookups import join_lookup, key_rows
 from tallyhouse.operators.sequences import with_position
@@ -34,7 +34,7 @@ _NORMAL_IQR = 1.349
 
 def file_traits(raw: DataFrame, files: DataFrame) -> DataFrame:
     """What each file looks like. A file without rows has only a volume and a delay."""
-    null_cells = " + ".join(f"int(text.{name} IS NULL)" for name in BUSINESS_COLUMNS)
+    null_cells = " + ".join(f"int({text_of(name)} IS NULL)" for name in BUSINESS_COLUMNS)
     contents = (
         screened_rows(raw)
         .groupBy(F.col("source_path").alias("file_path"))
@@ -70,18 +70,13 @@ def score_files(raw: DataFrame, files: DataFrame) -> DataFrame:
         for name, (value, _) in _TRAITS.items()
     ]
     norms = traits.groupBy("shop").agg(key_rows(), *quartiles)
-    scored = stage(
+    scored = (
         join_lookup(traits, norms, ["shop"])
         .withColumn("oddest", F.greatest(*map(_deviation, _TRAITS)))
         .select(*traits.columns, "oddest.*")
+        .withColumn("is_unusual", F.col("score") > _UNUSUAL_SCORE)
     )
-    return with_position(
-        scored.withColumn("is_unusual", F.col("score") > _UNUSUAL_SCORE),
-        "shop_rank",
-        keys=["shop"],
-        order=[F.desc("score"), "file_path"],
-        bucket=F.floor(F.log1p("score") * -1000),
-    )
+    return with_position(scored, "shop_rank", keys=["shop"], order=[F.desc("score"), "file_path"])
 
 
 def _deviation(trait: str) -> Column:

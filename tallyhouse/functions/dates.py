@@ -14,6 +14,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 
@@ -33,6 +34,7 @@ def weeks_between(first: Column | str, last: Column | str) -> Column:
 
 
 def within(day: str, period: Period) -> Column:
+    """Whether the day lies in the period."""
     return F.col(day).between(period.first, period.last)
 
 

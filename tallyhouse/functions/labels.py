@@ -8,13 +8,9 @@ _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# Letters whose capital would be several letters, such as ß and ligatures. They stay as they are.
-_WITHOUT_CAPITAL = "".join(letter for letter in map(chr, range(0x10000)) if len(letter.title()) > 1)
-# A cased letter, or the one combining mark whose capital is a letter.
-_CASED = r"[\p{LC}\N{COMBINING GREEK YPOGEGRAMMENI}]"
+# Letters whose other case is longer: a dotted capital I, and ß, ligatures and the like.
 _DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
-# Latin text without outer blanks in which every word follows a blank. Most labels are like this.
-_PLAIN_WORDS = r"^(?! )(?:[a-z A-Z\xe0-\xf6\xc0-\xd6]++|[!-@]++(?!\p{LC}))*+(?<! )\z"
+_WITHOUT_CAPITAL = "".join(letter for letter in map(chr, range(0x10000)) if len(letter.title()) > 1)
 
 
 def strip(text: Column | str) -> Column:
@@ -24,8 +20,7 @@ def strip(text: Column | str) -> Column:
 
 def clean_label(text: Column | str) -> Column:
     """Strip and title-case a label. Null stays null, and cleaning twice changes nothing."""
-    is_plain = F.regexp_like(text, F.lit(_PLAIN_WORDS))
-    return F.when(is_plain, F.initcap(text)).otherwise(title_case(strip(text)))
+    return title_case(strip(text))
 
 
 def title_case(text: Column) -> Column:
@@ -34,13 +29,20 @@ def title_case(text: Column) -> Column:
     Unlike ``initcap`` alone, this starts a word after any non-letter, so "x-ray 3d" gives
     "X-Ray 3D", and it never changes the length of the text.
     """
-    # The lower case of a dotted capital I would be two characters.
-    text = F.regexp_replace(text, f"{_DOTTED_I}(?<={_CASED}.)", "I")
-    # initcap starts words after a blank only. So each word is lent one, or a hyphen if its first
-    # letter has no capital, and gives that character back afterwards.
-    lent = F.regexp_replace(text, f"{_CASED}+", " $0")
-    lent = F.regexp_replace(lent, rf" (?=\P{{ASCII}})(?=[{_WITHOUT_CAPITAL}])", "-")
-    return F.regexp_replace(F.initcap(lent), f"[ -](?={_CASED})", "")
+    # Testing for any non-ASCII character first spares most text the long list of letters.
+    has_odd_letter = text.rlike(rf"\P{{ASCII}}(?<=[{_DOTTED_I}{_WITHOUT_CAPITAL}])")
+    # initcap starts words after a blank only, so one is lent to every run of other non-letters.
+    # What is lent is marked by a bar, which cannot be mistaken: the text's own bars end in one too.
+    lent = F.regexp_replace(text, r"[^\p{LC} ]+", "$0| ")
+    recased = F.when(has_odd_letter, _initcap_of_same_length(lent)).otherwise(F.initcap(lent))
+    return F.replace(recased, F.lit("| "))
+
+
+def _initcap_of_same_length(text: Column) -> Column:
+    """Lend a first letter to the words whose own has no capital, and undot an I within a word."""
+    text = F.regexp_replace(text, rf"(?<=\p{{LC}}){_DOTTED_I}", "I")
+    text = F.regexp_replace(text, rf"(?<!\p{{LC}})[{_WITHOUT_CAPITAL}]", "|x$0")
+    return F.replace(F.initcap(text), F.lit("|x"))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -35,10 +35,12 @@ def exact_total_sql(amount: str) -> str:
 
 
 def total_sql(amount: str) -> str:
+    """SQL for ``total``."""
     return f"CAST(round({exact_total_sql(amount)}, 2) AS DOUBLE)"
 
 
 def average_sql(amount: str) -> str:
+    """SQL for ``average``."""
     return f"CAST({rounded_ratio_sql(exact_total_sql(amount), f'count({amount})', 2)} AS DOUBLE)"
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts alone are too generous: they take "nan" and "5d" as numbers and "2025" as a date.
 _NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# Nearly all numbers look like this, and need no test for being finite.
+_USUAL_NUMBER = r"^\d{1,15}+(?:\.\d+)?\z"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)?"
@@ -16,8 +18,9 @@ _TIMESTAMP = rf"^\s*+({_DATE}(?:{_TIME}|(?=\s*+\z))){_ZONE}\s*+\z"
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number with optional sign, point, exponent and outer white space."""
     text = F.col(text) if isinstance(text, str) else text
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    is_readable = text.rlike(_USUAL_NUMBER) | (text.rlike(_NUMBER) & (F.abs(number) < math.inf))
+    return F.when(is_readable, number)
 
 
 def parse_timestamp(text: Column | str) -> Column:

@@ -16,6 +16,7 @@ def shop_of(path: Column | str) -> Column:
 
 
 def file_name_of(path: Column | str) -> Column:
+    """The path without its folders."""
     return F.substring_index(path, "/", -1)
 
 
@@ -25,6 +26,7 @@ def business_date_of(file_name: Column | str) -> Column:
 
 
 def in_late_folder(path: Column | str) -> Column:
+    """Whether any folder of the path has exactly one of the late names."""
     return F.regexp_like(path, F.lit(f"(?i)(^|/)({'|'.join(LATE_FOLDERS)})/"))
 
 

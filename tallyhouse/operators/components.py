@@ -7,7 +7,7 @@ links never grows, and each pass about halves the length of a chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import join_lookup, key_rows
+from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
 from tallyhouse.storage.scratch import pin, scratch_scope
 
 
@@ -27,10 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours over to the smallest of its neighbourhood."""
-    lowest = _both_ways(edges).groupBy("node").agg(key_rows(), F.min("peer").alias("lowest"))
-    return join_lookup(edges, lowest.withColumnRenamed("node", "peer"), ["peer"]).select(
-        "node", F.least("peer", "lowest").alias("peer")
-    )
+    lowest = _neighbourhoods(edges).withColumnRenamed("node", "peer")
+    return join_lookup(edges, lowest, ["peer"]).selectExpr("node", "least(peer, lowest) AS peer")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -45,9 +43,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("peer").alias("low"))
-    return nodes.where("low < node AND n > 1").isEmpty()
+    return _neighbourhoods(edges).where(f"lowest < node AND {KEY_ROWS} > 1").isEmpty()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.toDF("peer", "node"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """A lookup of each node's ``lowest`` neighbour."""
+    both_ways = edges.unionByName(edges.toDF("peer", "node"))
+    return both_ways.groupBy("node").agg(key_rows(), F.min("peer").alias("lowest"))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import pin
+
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """A window over the rows of the same group that come before the current one."""
@@ -47,10 +49,17 @@ def with_position(
     *,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    bucket: Column,
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """Add column ``name``: the row's position in its group, from 1."""
-    rows = rows.withColumn("bucket", bucket)
+    """Add column ``name``: the row's position in its group, from 1.
+
+    Without a ``bucket``, the rows are cut into ranges of about equal size, at one more shuffle.
+    """
+    if bucket is None:
+        ranges = rows.repartitionByRange(*keys, *order)
+        rows = pin(ranges.withColumn("bucket", F.spark_partition_id()))
+    else:
+        rows = rows.withColumn("bucket", bucket)
     cell = [*keys, "bucket"]
     before = F.coalesce(F.sum("count").over(earlier_rows(keys, ["bucket"])), F.lit(0))
     offsets = rows.groupBy(*cell).count().select(*cell, before.alias("rows_before"))

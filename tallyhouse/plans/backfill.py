@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.stacking import side_by_side
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, pin
-from tallyhouse.storage.tables import DatedTable
+from tallyhouse.storage.tables import DatedTable, local_table
 
 MONTH = "month_start"
 
@@ -42,7 +42,7 @@ def load_months(
     without_orders = set(months) - set(fact.dates_in(read.where(F.col("valid_rows") > 0)))
     fact.overwrite_dates(fact_orders(raw, within=[MONTH]), emptied=without_orders)
 
-    asked = tables.local_table(fact.spark, [[m] for m in months], StructType([fact.schema[MONTH]]))
+    asked = local_table(fact.spark, [[m] for m in months], StructType([fact.schema[MONTH]]))
     found = files.groupBy(MONTH).agg(
         F.count("*").alias("files"),
         F.count_if("is_late_arrival").alias("late_files"),

@@ -15,15 +15,16 @@ from tallyhouse.quality.checks import judge_profile, load_issues
 from tallyhouse.quality.deliveries import missing_dates
 from tallyhouse.quality.issues import stamped, summarise
 from tallyhouse.quality.profile import file_profile, tally_everything, tally_first_rows
+from tallyhouse.quality.reports import QualityReports
 from tallyhouse.reporting.dashboard import dashboard_figures
-from tallyhouse.reporting.marts import MART_VIEWS
 from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS, Period, Run, SpikeLimits
 from tallyhouse.sources import tables
 from tallyhouse.sources.discovery import discover
 from tallyhouse.sources.ingest import read_files
-from tallyhouse.storage.reports import QualityReports
+from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.scratch import new_folder, pin, scratch_scope
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.warehouse.layout import TABLES, Warehouse
+from tallyhouse.warehouse.marts import MART_VIEWS
 
 
 def load_folder(
@@ -31,21 +32,23 @@ def load_folder(
     warehouse: Warehouse,
     period: Period = REPORTING_PERIOD,
     limits: SpikeLimits = SPIKE_LIMITS,
+    run: Run | None = None,
 ) -> DataFrame:
     """Run the whole load on a drop folder and return its ``run_summary``."""
-    files = ingest_folder(folder, warehouse)
-    profile = _check_and_clean(warehouse.raw.read(), files, warehouse, period, limits)
-    warehouse.publish()
+    found = discover(warehouse.spark, folder)
+    with warehouse.loading():
+        files = replace_raw_rows(found, folder, warehouse)
+        profile = _check_and_clean(warehouse.raw.read(), files, warehouse, period, limits, run)
     return pin(run_summary(files, profile, warehouse.fact.read(), warehouse.issues.read(), period))
 
 
-def ingest_folder(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the raw table by the folder's rows and return the files with their read status.
+def replace_raw_rows(files: DataFrame, folder: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the raw table by the rows of these discovered files; return their read status.
 
     That list, which shows the files that were skipped, is stored beside the tables too.
     """
     with scratch_scope(warehouse.spark):
-        ingest = read_files(discover(warehouse.spark, folder), folder)
+        ingest = read_files(files, folder)
         run_together(
             warehouse.spark,
             lambda: warehouse.replace_raw(ingest.rows()),
@@ -62,23 +65,28 @@ def rebuild(
     limits: SpikeLimits = SPIKE_LIMITS,
 ) -> None:
     """Replace the warehouse from rows and files that were read earlier and are stored elsewhere."""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace_raw(raw),
-        lambda: _check_and_clean(raw, files, warehouse, period, limits),
-    )
-    warehouse.publish()
+    with warehouse.loading():
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_raw(raw),
+            lambda: _check_and_clean(raw, files, warehouse, period, limits),
+        )
 
 
 def _check_and_clean(
-    raw: DataFrame, files: DataFrame, warehouse: Warehouse, period: Period, limits: SpikeLimits
+    raw: DataFrame,
+    files: DataFrame,
+    warehouse: Warehouse,
+    period: Period,
+    limits: SpikeLimits,
+    run: Run | None = None,
 ) -> DataFrame:
     """Replace the issue table, the reports and the fact table. Return the rows' file profile."""
 
     def check() -> DataFrame:
         profile = pin(file_profile(tally_everything(raw), tally_first_rows(raw)))
         issues = judge_profile(profile, files, period, limits)
-        warehouse.issues.replace(stamped(issues, Run.start()))
+        warehouse.issues.replace(stamped(issues, run or Run.start()))
         warehouse.reports.replace(warehouse.issues.read())
         return profile
 
@@ -120,7 +128,7 @@ def run_summary(
     )
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
+def inventory(warehouse: Database) -> DataFrame:
     """The row count and net revenue of each table and view, to reconcile them with each other."""
 
     def describe(name: str, kind: str) -> DataFrame:
@@ -133,7 +141,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             F.when(F.count("*") > 0, net).cast("double").alias("net_revenue"),
         )
 
-    kinds = dict.fromkeys(warehouse.tables(), "table") | dict.fromkeys(MART_VIEWS, "view")
+    kinds = dict.fromkeys(TABLES, "table") | dict.fromkeys(MART_VIEWS, "view")
     return stack(*[describe(name, kind) for name, kind in kinds.items()])
 
 

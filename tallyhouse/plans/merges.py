@@ -14,11 +14,11 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.stacking import side_by_side
-from tallyhouse.reporting.marts import daily_revenue
 from tallyhouse.schemas import FACT, NUMBER_COLUMNS
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, stage
 from tallyhouse.storage.tables import DatedTable
+from tallyhouse.warehouse.marts import daily_revenue
 
 
 def insert_new_orders(fact: DatedTable, orders: DataFrame) -> None:
@@ -70,6 +70,7 @@ class DailyMart:
         self.table = DatedTable(fact.spark, location, daily_revenue(fact.read_dates([])).schema)
 
     def rebuild(self) -> None:
+        """Compute all dates of the mart from the fact table."""
         self.table.replace(daily_revenue(self.fact.read()))
 
     def merge(self, orders: DataFrame) -> None:

@@ -25,6 +25,7 @@ from tallyhouse.schemas import BUSINESS_COLUMNS
 from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS, Period, SpikeLimits
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import pin
+from tallyhouse.storage.tables import local_table
 
 SCHEMA = "schema_check"
 DUPLICATES = "duplicate_check"
@@ -119,12 +120,10 @@ def _with_pass_rows(findings: dict[str, DataFrame], period: Period = REPORTING_P
     """The findings, and a pass row for each check without any. They are computed only once."""
     found = stack(*findings.values())
     passes = [
-        issue_columns(name, "info", _PASSED[name].format(period=period.label), status="pass")
+        (name, "info", "pass", "", "", "", 0, _PASSED[name].format(period=period.label))
         for name in findings
     ]
-    checks = found.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.array(*map(F.struct, passes))).alias("passed")
-    )
+    checks = local_table(found.sparkSession, passes, found.schema).selectExpr("struct(*) passed")
     same_check = F.col("passed.check_name") == F.col("found.check_name")
     return (
         checks.join(found.select(F.struct("*").alias("found")), same_check, "left")
@@ -209,12 +208,14 @@ def _null_spike_findings(profile: DataFrame, limits: SpikeLimits) -> DataFrame:
 
 
 def _rule_findings(profile: DataFrame) -> DataFrame:
-    issues = []
-    for rule in BUSINESS_RULES:
-        rows = F.col(f"broken_{rule.column}")
-        message = F.format_string(_BROKEN_RULE, rows, F.lit(rule.wording), "source_file")
-        issues.append(F.struct(*_file_issue(RULES, rule.severity, message, rule.column, rows)))
-    return profile.select(F.inline(F.array(*issues))).where(F.col("affected_rows") > 0)
+    rules = [
+        f"'{rule.column}', '{rule.severity}', '{rule.wording}', broken_{rule.column}"
+        for rule in BUSINESS_RULES
+    ]
+    by_rule = f"stack({len(rules)}, {', '.join(rules)}) AS (name, severity, wording, broken)"
+    message = F.format_string(_BROKEN_RULE, "broken", "wording", "source_file")
+    issue = _file_issue(RULES, F.col("severity"), message, F.col("name"), F.col("broken"))
+    return profile.selectExpr("*", by_rule).where("broken > 0").select(*issue)
 
 
 def _date_findings(profile: DataFrame) -> DataFrame:

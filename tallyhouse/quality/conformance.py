@@ -1,4 +1,4 @@
-"""Where a feed departs from the agreed columns, types and ranges, in more detail than the checks."""
+"""Where a feed departs from the agreed columns, types and ranges, in finer detail."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

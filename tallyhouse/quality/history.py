@@ -37,7 +37,7 @@ def current_issues(log: DataFrame) -> DataFrame:
 
 
 def open_issues_by_check(issues: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per check, the number of open issues, the rows and files they touch and the worst severity."""
+    """Per check, its open issues, the rows and files they touch and their worst severity."""
     worst = F.element_at(F.lit(["critical", "warning", "info"]), F.min(severity_rank()))
     return (
         issues.where(is_open())

@@ -79,7 +79,7 @@ def ranked_issues(
     check_name: str | None = None,
     business_date: str | None = None,
 ) -> DataFrame:
-    """Issues with their ``severity_rank``, most severe and then newest first, optionally narrowed."""
+    """Issues with their ``severity_rank``, worst and then newest first, optionally narrowed."""
     wanted = {"severity": severity, "check_name": check_name, "business_date": business_date}
     for column, value in wanted.items():
         if value is not None:

@@ -10,13 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import is_valid, screened_rows
+from tallyhouse.cleaning.orders import is_valid, screened_rows, text_of
 from tallyhouse.functions.paths import first_loaded
 from tallyhouse.operators.stacking import stack
 from tallyhouse.schemas import BUSINESS_COLUMNS
 
 
 class Rule(NamedTuple):
+    """A business rule on one column: how issues name it, and SQL for a row that breaks it."""
+
     column: str
     severity: str
     wording: str
@@ -39,14 +41,14 @@ BUSINESS_RULES = (
         "order_timestamp",
         "warning",
         "unparseable order_timestamp",
-        "order_timestamp IS NULL AND text.order_timestamp IS NOT NULL",
+        "order_timestamp IS NULL AND order_timestamp_text IS NOT NULL",
     ),
 )
 
 
 def null_counts() -> list[Column]:
     """Aggregates over screened rows: ``null_<column>`` for each business column's raw text."""
-    return [F.expr(f"count_if(text.{name} IS NULL) AS null_{name}") for name in BUSINESS_COLUMNS]
+    return [F.expr(f"count_if({text_of(c)} IS NULL) AS null_{c}") for c in BUSINESS_COLUMNS]
 
 
 def rule_counts() -> list[Column]:

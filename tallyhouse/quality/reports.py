@@ -40,9 +40,11 @@ class QualityReports:
         )
 
     def summary(self) -> DataFrame:
+        """The JSON summary as it reads back."""
         reader = self.spark.read.schema(_SUMMARY_SCHEMA).options(**_TIMES)
         return reader.json(literal_path(self.summary_path))
 
     def issues(self) -> DataFrame:
+        """The CSV list as it reads back."""
         reader = self.spark.read.schema(schemas.ISSUES).options(**_CSV)
         return reader.csv(literal_path(self.issues_path)).fillna("")

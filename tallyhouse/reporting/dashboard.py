@@ -13,10 +13,11 @@ from tallyhouse.functions.dates import within
 from tallyhouse.operators.sequences import with_position
 from tallyhouse.operators.stacking import side_by_side, stack
 from tallyhouse.quality.issues import summarise
-from tallyhouse.reporting.marts import daily_revenue, region_revenue
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
-from tallyhouse.storage.warehouse import FACT_TABLE, ISSUE_TABLE, RAW_TABLE, Database
+from tallyhouse.storage.catalog import Database
+from tallyhouse.warehouse.layout import FACT_TABLE, ISSUE_TABLE, RAW_TABLE
+from tallyhouse.warehouse.marts import daily_revenue, region_revenue
 
 _TOP_PRODUCTS = 10
 _TOTALS = {
@@ -37,6 +38,7 @@ class OrderFilter:
     categories: Sequence[str] | None = None
 
     def apply(self, fact: DataFrame) -> DataFrame:
+        """The orders that pass. Labels match exactly, and null never does."""
         if self.dates is not None:
             fact = fact.where(within("business_date", self.dates))
         for column, chosen in (("region", self.regions), ("category", self.categories)):
@@ -62,15 +64,11 @@ def filter_choices(fact: DataFrame) -> DataFrame:
         .unpivot([], None, "option_kind", "option_value")
         .distinct()
     )
-    numbered = with_position(
-        choices,
-        "position",
-        keys=["option_kind"],
-        order=["option_value"],
-        bucket=F.expr("coalesce('0' || left(option_value, 4), '1')"),
-    )
-    return numbered.selectExpr("option_kind", "int(position)", "option_value").orderBy(
-        "option_kind", "position"
+    in_order = [F.asc_nulls_last("option_value")]
+    return (
+        with_position(choices, "position", keys=["option_kind"], order=in_order)
+        .select("option_kind", F.col("position").cast("int"), "option_value")
+        .orderBy("option_kind", "position")
     )
 
 

@@ -15,7 +15,8 @@ from tallyhouse.quality.checks import load_issues
 from tallyhouse.quality.issues import is_open, severity_rank
 from tallyhouse.schemas import AMOUNT_COLUMNS, NUMBER_COLUMNS
 from tallyhouse.sources import tables
-from tallyhouse.storage.warehouse import FACT_TABLE, ISSUE_TABLE, RAW_TABLE, Database
+from tallyhouse.storage.catalog import Database
+from tallyhouse.warehouse.layout import FACT_TABLE, ISSUE_TABLE, RAW_TABLE
 
 _LARGEST_ORDERS = 5
 

@@ -1,20 +1,16 @@
-"""How revenue and order volume move over time. Weeks start on Monday and go by business date."""
-
-from collections.abc import Callable
+"""How revenue moves over time. Weeks start on Monday and go by business date."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import month_start, week_start, weeks_between
-from tallyhouse.functions.ratios import wide
 from tallyhouse.operators.sequences import top_per_group
 from tallyhouse.settings import REVIEW_PERCENT
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import pin
 
 _TOP_MOVERS = 10
-_OUTLIER_DEVIATIONS = 3
 
 
 def category_mix(fact: DataFrame) -> DataFrame:
@@ -50,7 +46,7 @@ def weekly_changes(fact: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame:
         .agg((F.grouping("region") == 1).alias("all_regions"), totals.alias("totals"))
         .groupBy("all_regions", "region")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "totals"))).alias("by_week"))
-        .withColumn("span", _date_span(fact))
+        .withColumn("span", date_span(fact))
     )
 
     def figure(name: str, weeks_ago: int = 0) -> Column:
@@ -75,24 +71,10 @@ def weekly_changes(fact: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame:
 
 def top_movers(fact: DataFrame, count: int = _TOP_MOVERS) -> DataFrame:
     """Per week, the products whose net revenue changed most, new and vanished ones included."""
-    weekly = fact.groupBy(week_start("business_date").alias("week"), "product_id").agg(
-        money.total_cents("net_revenue").alias("net")
-    )
-    # A week's total is that week's revenue and the following week's previous revenue.
-    sides = weekly.selectExpr(
-        "product_id", "stack(2, week, net, NULL, week + 7, NULL, net) AS (week_start, now, before)"
-    )
-    difference = F.col("net_revenue") - F.col("previous_net")
     moves = (
-        sides.withColumn("span", _date_span(fact))
-        .where("week_start > span.first AND week_start <= span.last")
-        .groupBy("week_start", "product_id")
-        .agg(
-            F.zeroifnull(F.sum("before")).alias("previous_net"),
-            F.zeroifnull(F.sum("now")).alias("net_revenue"),
-        )
-        .where(difference != 0)
-        .withColumn("net_difference", difference)
+        _product_weeks(fact, net=money.total_cents("net_revenue"))
+        .selectExpr("*", "net AS net_revenue", "net - previous_net AS net_difference")
+        .where(F.col("net_difference") != 0)
     )
     largest = [F.abs("net_difference").desc(), "product_id"]
     amounts = ["previous_net", "net_revenue", "net_difference"]
@@ -101,69 +83,50 @@ def top_movers(fact: DataFrame, count: int = _TOP_MOVERS) -> DataFrame:
     )
 
 
-def volume_outliers(fact: DataFrame, deviations: int = _OUTLIER_DEVIATIONS) -> DataFrame:
-    """Per category and day, whether its order count is abnormal, by repeated sigma clipping.
+def weekly_effects(fact: DataFrame) -> DataFrame:
+    """Per week, the change in net revenue split into four effects that add up to it.
 
-    Each pass removes the days more than ``deviations`` standard deviations from the mean of the
-    remaining ones, until a pass removes none, so a big peak cannot hide a smaller one. A category's
-    series has one entry per calendar day, so all its passes run within one row.
+    For a product that sold in both weeks, its units are changed first, then its average price and
+    then its discount. The whole change of any other product is put down to the assortment.
     """
-    counts = F.map_from_entries(F.collect_list(F.struct("business_date", "count")))
-    days = F.transform(
-        F.sequence("span.first", "span.last"),
-        lambda day: F.struct(
-            day.alias("business_date"),
-            F.coalesce(F.col("counts")[day], F.lit(0)).alias("orders_count"),
-            F.lit(None).cast("int").alias("removed_in_round"),
-        ),
-    )
-
-    def next_pass(series: Column, number: Column) -> Column:
-        goes_on = (number == 1) | F.array_contains(series["removed_in_round"], number - 1)
-        return F.when(goes_on, _clip(series, number, deviations)).otherwise(series)
-
-    usual = _over_remaining(F.col("days"), lambda n, total, _: total.cast("double") / n)
+    in_both_weeks = "previous_units > 0 AND previous_gross > 0 AND units > 0"
+    units, gross = "(units / previous_units)", "(gross / previous_gross)"
+    effects = {
+        "net_difference": "net - previous_net",
+        "volume_effect": f"if({in_both_weeks}, previous_net * ({units} - 1), 0)",
+        "price_effect": f"if({in_both_weeks}, previous_net * ({gross} - {units}), 0)",
+        "discount_effect": f"if({in_both_weeks}, net - previous_net * {gross}, 0)",
+        "assortment_effect": f"if({in_both_weeks}, 0, net - previous_net)",
+    }
+    totals = {name: money.total(f"{name}_revenue") for name in ("gross", "net")}
     return (
-        fact.groupBy("category", "business_date")
-        .count()
-        .groupBy("category")
-        .agg(counts.alias("counts"))
-        .withColumn("span", _date_span(fact))
-        .withColumn("days", days)
-        .withColumn("days", F.aggregate(F.sequence(F.lit(1), F.size("days")), "days", next_pass))
-        .select("category", "days", usual.alias("usual_orders"))
-        .select("category", F.inline("days"), "usual_orders")
+        _product_weeks(fact, units=F.sum("qty"), **totals)
+        .withColumns({name: F.expr(effect) for name, effect in effects.items()})
+        .groupBy("week_start")
+        .agg(*money.totals(*effects))
     )
 
 
-def _clip(series: Column, number: Column, deviations: int) -> Column:
-    """Mark the remaining days that lie too far from their mean as removed by pass ``number``."""
-
-    def mark_all(n: Column, total: Column, squares: Column) -> Column:
-        def mark(day: Column) -> Column:
-            # |x - mean| > k * sigma, multiplied out so that it compares whole numbers.
-            distance = n * day["orders_count"] - total
-            is_far = distance * distance > (n * squares - total * total) * deviations**2
-            removed = F.coalesce(day["removed_in_round"], F.when(is_far, number))
-            return day.withField("removed_in_round", removed)
-
-        return F.transform(series, mark)
-
-    return _over_remaining(series, mark_all)
-
-
-def _over_remaining(series: Column, finish: Callable[[Column, Column, Column], Column]) -> Column:
-    """Call ``finish`` with the number, sum and sum of squares of the remaining days' counts."""
-    remaining = F.filter(series, lambda day: day["removed_in_round"].isNull())["orders_count"]
-    return F.aggregate(
-        remaining,
-        F.array_repeat(wide(F.lit(0)), 3),
-        lambda sums, x: F.array(sums[0] + 1, sums[1] + x, sums[2] + wide(x) * x),
-        lambda sums: finish(sums[0], sums[1], sums[2]),
+def _product_weeks(fact: DataFrame, **totals: Column) -> DataFrame:
+    """Per product and week after the first, each total and its ``previous_`` one, 0 if absent."""
+    sides = [
+        F.expr(f"coalesce(sum(if(week_start {test} week, {name}, NULL)), 0) AS {prefix}{name}")
+        for prefix, test in (("", "="), ("previous_", ">"))
+        for name in totals
+    ]
+    # A week's totals count for that week, and as the previous ones of the week after.
+    return (
+        fact.groupBy(week_start("business_date").alias("week"), "product_id")
+        .agg(*[total.alias(name) for name, total in totals.items()])
+        .selectExpr("*", "explode(array(week, week + 7)) AS week_start")
+        .withColumn("span", date_span(fact))
+        .where("week_start > span.first AND week_start <= span.last")
+        .groupBy("week_start", "product_id")
+        .agg(*sides)
     )
 
 
-def _date_span(fact: DataFrame) -> Column:
+def date_span(fact: DataFrame) -> Column:
     """A struct of the table's ``first`` and ``last`` business date, as a scalar subquery."""
     span = F.struct(F.min("business_date").alias("first"), F.max("business_date").alias("last"))
     return fact.agg(span).scalar()
@@ -184,6 +147,6 @@ def product_revenue_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_movers(tables.stored_orders(spark, data_dir))
 
 
-def outlier_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders' peak days and outages, per category."""
-    return volume_outliers(tables.stored_orders(spark, data_dir))
+def weekly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether volume, prices, discounts or the assortment moved the stored orders' revenue."""
+    return weekly_effects(tables.stored_orders(spark, data_dir))

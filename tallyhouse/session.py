@@ -1,5 +1,6 @@
 """A Spark session suited to these jobs. The library works with any other session as well."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,14 +11,33 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load has more generated classes than the default keeps, and a stream reuses them per batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine there is little data, and the fixed costs of a task outweigh its work.
+_ON_ONE_MACHINE = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**_DEFAULTS, **(config or {})})
+    local = _ON_ONE_MACHINE if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("tallyhouse")
+    builder = builder.config(map={**_DEFAULTS, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks of a session with this master run on the machine that started it."""
+    return master.startswith("local")

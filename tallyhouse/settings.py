@@ -22,6 +22,7 @@ class Period:
 
     @classmethod
     def month(cls, year: int, month: int) -> Period:
+        """A whole calendar month."""
         return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
 
     @property
@@ -49,6 +50,7 @@ class Run:
 
     @classmethod
     def start(cls) -> Run:
+        """A run with a new id that starts now."""
         return cls(str(uuid.uuid4()), utc_now())
 
 

@@ -88,7 +88,8 @@ class CsvRecords:
             .where("is_piece")
             .groupBy(*file, "record_number")
             .agg(F.nullif(text, F.lit("")).alias("text"), defect.alias("defect"))
-            .withColumns({"width": csv_text.count_fields(F.col("text")), "first_text": F.col("text")})
+            .withColumn("width", csv_text.count_fields(F.col("text")))
+            .withColumn("first_text", F.col("text"))
         )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.paths import business_date_of, file_name_of, in_late_folder
-from tallyhouse.sources.tables import local_table
 from tallyhouse.storage.filesystem import FileSystem
+from tallyhouse.storage.tables import local_table
 
 _LISTING_THREADS = 8
 _EPOCH = datetime(1970, 1, 1)

@@ -5,11 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.sources import tables
 from tallyhouse.sources.discovery import list_folder
 from tallyhouse.storage.filesystem import literal_path
 from tallyhouse.storage.scratch import new_folder, pin
 from tallyhouse.storage.tables import Table
 
+_BATCHES = 3
 _MIN_FILES_PER_BATCH = 4
 
 
@@ -21,8 +23,20 @@ def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
     return reader.parquet(literal_path(table.path))
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about this many batches, to backfill a job."""
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = _BATCHES) -> DataFrame:
+    """A table of a data folder as a stream of about this many batches, to backfill a job.
+
+    A table of many files is streamed from where it lies. Only one of few files is cut up first.
+    """
+    rows = tables.read(spark, data_dir, name)
+    if (files := len(rows.inputFiles())) < batches:
+        return in_batches(rows, batches)
+    table = Table(spark, tables.location(data_dir, name), rows.schema)
+    return stream_table(table, math.ceil(files / batches))
+
+
+def in_batches(rows: DataFrame, batches: int = _BATCHES) -> DataFrame:
+    """Any rows as a stream of about this many batches, by way of a copy in scratch space."""
     spark = rows.sparkSession
     copy = Table(spark, new_folder(spark, "replay"), rows.schema)
     rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))

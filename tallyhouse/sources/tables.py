@@ -1,46 +1,49 @@
 """The Parquet tables of a data folder, each stored as ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.storage.filesystem import literal_path
 
+SCHEMAS = {
+    "raw_orders": schemas.RAW_ORDERS,
+    "raw_files": schemas.RAW_FILES,
+    "stored_orders": schemas.FACT,
+    "issue_log": schemas.ISSUE_LOG,
+    "load_ledger": schemas.LEDGER,
+}
+
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of one load as they were read, every business value as text."""
-    return _read(spark, data_dir, "raw_orders", schemas.RAW_ORDERS)
+    return read(spark, data_dir, "raw_orders")
 
 
 def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the same load found. Unreadable ones have no header_columns."""
-    return _read(spark, data_dir, "raw_files", schemas.RAW_FILES)
+    return read(spark, data_dir, "raw_files")
 
 
 def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as earlier loads left it."""
-    return _read(spark, data_dir, "stored_orders", schemas.FACT)
+    return read(spark, data_dir, "stored_orders")
 
 
 def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality issues of earlier runs, over all datasets."""
-    return _read(spark, data_dir, "issue_log", schemas.ISSUE_LOG)
+    return read(spark, data_dir, "issue_log")
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What earlier runs did with the files of a drop folder."""
-    return _read(spark, data_dir, "load_ledger", schemas.LEDGER)
+    return read(spark, data_dir, "load_ledger")
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table of this name, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(location(data_dir, name)))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of the plan."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def location(data_dir: str, name: str) -> str:
+    """The file or folder that holds the table of this name."""
+    return f"{data_dir}/{name}.parquet"

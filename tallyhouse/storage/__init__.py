@@ -1 +1 @@
-"""Where results are written: Parquet tables, the warehouse, reports and scratch space."""
+"""Where results are written: Parquet tables, their catalog entries, and scratch space."""

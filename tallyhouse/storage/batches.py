@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.paths import in_load_order
 from tallyhouse.storage.tables import Table
 
 BATCH_ID = "batch_id"
@@ -27,6 +26,7 @@ class BatchTable(Table):
         self.columns = schema.names
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in place of any earlier attempt at it."""
         writer = rows.select(*self.columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id), mode="overwrite")
@@ -40,6 +40,7 @@ class BatchTable(Table):
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of these batches, with their batch_id."""
         return self._read([self._folder(batch_id) for batch_id in batch_ids])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -77,6 +78,7 @@ class KeyedTable(BatchTable):
         self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, of which there is at most one per key."""
         if batch_id and batch_id % self.compact_every == 0:
             earlier = self._versions(before=batch_id)
             rows = self._latest(earlier.unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id))))
@@ -93,57 +95,3 @@ class KeyedTable(BatchTable):
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [F.max_by(c, BATCH_ID).alias(c) for c in self.columns if c not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).select(*self.columns)
-
-
-class FirstRowTable:
-    """Each order id's first row in load order, in whatever order the rows arrive.
-
-    A batch's rows are stored as they come. Where an id is already there, the one of the two that
-    is later in load order is noted as superseded, and readers leave it out. Nothing is rewritten,
-    however old the row that a late file displaces. ``noted`` names the columns to copy into such
-    a note, so that totals over them can be corrected from ``changes``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, noted: Sequence[str] = ()
-    ):
-        self.noted = noted
-        self.rows = BatchTable(spark, f"{path}/rows", schema)
-        note = [StructField("row_batch", LongType()), *(schema[c] for c in ("order_id", *noted))]
-        self.superseded = BatchTable(spark, f"{path}/superseded", StructType(note))
-
-    def upsert(self, firsts: DataFrame, batch_id: int) -> None:
-        """Merge in a batch that has one row per order id, with source_path and row number."""
-        self.rows.write(firsts, batch_id)
-        row = in_load_order(F.col(BATCH_ID).alias("row_batch"), *self.noted)
-        new = self.rows.read_batches([batch_id]).select("order_id", row.alias("new"))
-        old = self.rows.read_batches(self.rows.batch_ids(before=batch_id)).select(
-            F.col("order_id").alias("old_id"), row.alias("old")
-        )
-        losers = (
-            old.join(new, F.col("old_id").eqNullSafe(F.col("order_id")))
-            .groupBy("order_id")
-            .agg(F.greatest(F.min("old"), F.min("new")).alias("loser"))
-        )
-        self.superseded.write(losers.select("order_id", "loser.*"), batch_id)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The noted columns of what a batch added (``sign`` 1) and took away (``sign`` -1)."""
-        added = self.rows.read_batches([batch_id]).selectExpr(*self.noted, "1L AS sign")
-        removed = self.superseded.read_batches([batch_id]).selectExpr(*self.noted, "-1L AS sign")
-        return added.unionByName(removed)
-
-    def read(self) -> DataFrame:
-        done = self.superseded.batch_ids()
-        return self.rows.spark.sql(
-            self.query(self.rows.columns),
-            rows=self.rows.read_batches(done),
-            superseded=self.superseded.read_batches(done),
-        )
-
-    @staticmethod
-    def query(columns: Sequence[str]) -> str:
-        """SQL for the current rows, in which {rows} and {superseded} stand for the two tables."""
-        return f"""
-            SELECT {", ".join(columns)} FROM {{rows}} AS stored ANTI JOIN {{superseded}} AS note
-            ON stored.order_id <=> note.order_id AND stored.{BATCH_ID} = note.row_batch"""

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder within a folder."""
+
     name: str
     is_folder: bool
     modified_millis: int
@@ -25,9 +27,11 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
         return self._fs.isDirectory(self._path(path))
 
     def entries(self, folder: str) -> list[Entry]:
@@ -40,6 +44,7 @@ class FileSystem:
         ]
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -47,20 +52,22 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file, and the folders above it. It must not exist yet."""
-        stream = self._fs.create(self._path(path), False)
+        """Create or overwrite a small file, and create the folders above it."""
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
+        """Move a file, and create the folders above its new place."""
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
     def remove(self, folder: str) -> None:
+        """Remove a folder with all in it. Only for folders that the caller has just made."""
         self._fs.delete(self._path(folder), True)
 
 

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 
 _SETTING = "spark.checkpoint.dir"
@@ -31,7 +32,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def _temporary_root(master: str) -> str:
-    if not master.startswith("local"):
+    if not is_local(master):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
     root = tempfile.mkdtemp(prefix="tallyhouse-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)

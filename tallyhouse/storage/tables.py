@@ -8,16 +8,23 @@ from __future__ import annotations
 import json
 import random
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import local_table
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of it."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 class Table:
     """A Parquet folder with a declared schema. It reads as empty until it is first written."""
 
@@ -30,16 +37,20 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
+        """Whether the table has been written."""
         return self.files.exists(self.path)
 
     def read(self) -> DataFrame:
+        """The rows that the table holds now."""
         return self._read([self.path] if self.exists() else [])
 
     def replace(self, rows: DataFrame) -> None:
+        """Make these rows, which must not be read from this table, its whole content."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
+        """Add these rows to those stored."""
         # Under Hadoop's default attempt number, this write would also publish whatever the tasks
         # of a killed append left behind, and so double their rows.
         attempt = random.SystemRandom().randrange(1, 2**31)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import local_table
 from tallyhouse.storage.batches import KeyedTable
 from tallyhouse.storage.scratch import scratch_scope
+from tallyhouse.storage.tables import local_table
 
 
 class StreamingJob(ABC):

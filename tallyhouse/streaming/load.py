@@ -18,23 +18,27 @@ from tallyhouse.quality.profile import (
     tally_everything,
     tally_first_rows,
 )
+from tallyhouse.quality.reports import QualityReports
 from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS, Period, Run, SpikeLimits
 from tallyhouse.sources.discovery import sales_files
 from tallyhouse.sources.ingest import read_files
-from tallyhouse.storage.batches import BatchTable, FirstRowTable, SnapshotTable
-from tallyhouse.storage.reports import QualityReports
+from tallyhouse.storage.batches import BatchTable, SnapshotTable
+from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.scratch import pin
 from tallyhouse.storage.tables import Table
-from tallyhouse.storage.warehouse import (
+from tallyhouse.streaming.first_rows import FirstRowTable
+from tallyhouse.streaming.job import StreamingJob
+from tallyhouse.streaming.revenue import LiveFact
+from tallyhouse.warehouse.layout import (
     FACT_TABLE,
     FILE_LIST,
     ISSUE_TABLE,
     RAW_TABLE,
     REPORT_FOLDER,
-    Database,
+    publish_marts,
 )
-from tallyhouse.streaming.job import StreamingJob
-from tallyhouse.streaming.revenue import LiveFact
+
+_FACT_VERSIONS = "fact_versions"
 
 
 class LiveIngest(StreamingJob):
@@ -83,6 +87,7 @@ class LiveLoad(LiveIngest):
         self.period = period
         self.limits = limits
         self.warehouse = Database(spark, location, database)
+        self._is_published = False
         self.fact = LiveFact(spark, f"{location}/{FACT_TABLE}")
         self.issues = Table(spark, f"{location}/{ISSUE_TABLE}", schemas.ISSUES)
         self.reports = QualityReports(spark, f"{location}/{REPORT_FOLDER}")
@@ -111,18 +116,21 @@ class LiveLoad(LiveIngest):
     def publish(self) -> None:
         """Bring the catalog up to date. The fact table is a view that hides displaced orders."""
         warehouse, orders = self.warehouse, self.fact.orders
-        parts = {"rows": orders.rows, "superseded": orders.superseded}
-        warehouse.publish_table(RAW_TABLE, self.raw)
-        warehouse.publish_table(ISSUE_TABLE, self.issues)
-        for part, table in parts.items():
-            warehouse.publish_table(f"fact_{part}", table)
-        if not self.spark.catalog.tableExists(warehouse.full_name("mart_dq_summary")):
-            names = {part: warehouse.full_name(f"fact_{part}") for part in parts}
-            warehouse.publish_view(FACT_TABLE, orders.query(schemas.FACT.names).format(**names))
-            warehouse.publish_marts()
+        stored = {RAW_TABLE: self.raw, ISSUE_TABLE: self.issues, _FACT_VERSIONS: orders.versions}
+        update = warehouse.refresh_table if self._is_published else warehouse.publish_table
+        for name, table in stored.items():
+            update(name, table)
+        if not self._is_published:
+            versions = warehouse.full_name(_FACT_VERSIONS)
+            current = orders.query(schemas.FACT.names).format(versions=versions)
+            warehouse.publish_view(FACT_TABLE, current)
+            publish_marts(warehouse)
+            self._is_published = True
 
     def _check(self, rows: DataFrame, batch_id: int) -> None:
-        self.first_rows.upsert(first_rows(rows, "source_path", "source_file"), batch_id)
+        # To the duplicate check null is an id like any other, so it needs a key of its own.
+        keyed = rows.withColumn("order_id", F.expr("coalesce('id ' || order_id, 'no id')"))
+        self.first_rows.upsert(first_rows(keyed, "source_path", "source_file"), keyed, batch_id)
         moved = self.first_rows.changes(batch_id).withColumnRenamed("sign", "first_rows")
         so_far = self.tallies.read(before=batch_id)
         self.tallies.write(add_tallies(so_far, tally_everything(rows), moved), batch_id)
@@ -133,6 +141,15 @@ class LiveLoad(LiveIngest):
         self.reports.replace(self.issues.read())
 
 
+def open_live_warehouse(spark: SparkSession, location: str, name: str | None = None) -> Database:
+    """The warehouse that a ``LiveLoad`` keeps at this location, for another session to read."""
+    job = LiveLoad(spark, location, folder="", database=name)
+    if not job.issues.exists():
+        raise FileNotFoundError(f"No live warehouse at {location}. Start its load first.")
+    job.publish()
+    return job.warehouse
+
+
 def file_receipts(raw: DataFrame) -> DataFrame:
     """Per file of a raw table, figures that its sender can check the delivery against."""
     nulls = " + ".join(f"int({name} IS NULL)" for name in schemas.BUSINESS_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.cleaning.orders import screened_rows
+from tallyhouse.cleaning.orders import TYPED_COLUMNS, screened_rows
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import days_of, within
 from tallyhouse.functions.labels import null_if_empty, sorted_list
@@ -96,6 +96,10 @@ class ResentOrderWatch(StreamingJob):
         self.booked = booked
         self.table = BatchTable(spark, f"{location}/table", StructType.fromDDL(_RESENT_SCHEMA))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Spark does not prune a batch's columns by what write_batch goes on to use.
+        return stream.select("order_id", "business_date", *TYPED_COLUMNS, *schemas.ROW_ID)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(resent_rows(batch, self.booked), batch_id)
 
@@ -175,23 +179,23 @@ class FreshnessBoard(StreamingJob):
 def stream_file_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's status after streaming the raw orders through ``FileQualityMonitor``."""
     job = FileQualityMonitor(spark, new_folder(spark, "file-quality"))
-    return job.catch_up(replay(tables.raw_orders(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "raw_orders"))
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after streaming the issue log through ``CriticalAlerts``."""
     job = CriticalAlerts(spark, new_folder(spark, "alerts"))
-    return job.catch_up(replay(tables.issue_log(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "issue_log"))
 
 
 def stream_resent_order_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of streaming the raw orders past the stored ones in ``ResentOrderWatch``."""
     booked = tables.stored_orders(spark, data_dir)
     job = ResentOrderWatch(spark, new_folder(spark, "resent"), booked)
-    return job.catch_up(replay(tables.raw_orders(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "raw_orders"))
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board after streaming the raw files through ``FreshnessBoard``."""
     job = FreshnessBoard(spark, new_folder(spark, "freshness"))
-    return job.catch_up(replay(tables.raw_files(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "raw_files"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.cleaning.orders import FACT_DETAILS, kept_orders, with_fact_values
+from tallyhouse.cleaning.orders import FACT_DETAILS, ROW_RULES, kept_orders, with_fact_values
 from tallyhouse.functions import money
 from tallyhouse.schemas import AMOUNT_COLUMNS, ROW_ID
-from tallyhouse.sources import tables
 from tallyhouse.sources.streams import replay
-from tallyhouse.storage.batches import FirstRowTable, SnapshotTable
+from tallyhouse.storage.batches import SnapshotTable
 from tallyhouse.storage.scratch import new_folder
+from tallyhouse.streaming.first_rows import FirstRowTable
 from tallyhouse.streaming.job import LiveAggregate, StreamingJob
 
 
@@ -30,11 +30,11 @@ class LiveFact(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.orders = FirstRowTable(spark, location, _order_schema(*schemas.FACT.names))
+        self.orders = FirstRowTable(spark, f"{location}/orders", _order_schema(*schemas.FACT.names))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         kept = kept_orders(batch, *FACT_DETAILS, "source_path")
-        self.orders.upsert(with_fact_values(kept), batch_id)
+        self.orders.upsert(with_fact_values(kept), batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.orders.read().drop(*ROW_ID)
@@ -52,8 +52,12 @@ class LiveDailyRevenue(StreamingJob):
         days = StructType.fromDDL(f"business_date date, orders_count bigint, {exact_totals}")
         self.days = SnapshotTable(spark, f"{location}/days", days)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Spark does not prune a batch's columns by what write_batch goes on to use.
+        return stream.select(*ROW_RULES, *ROW_ID, "business_date")
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.upsert(kept_orders(batch, "business_date", "source_path"), batch_id)
+        self.orders.upsert(kept_orders(batch, "business_date", "source_path"), batch, batch_id)
         moved = [money.exact_total(f"sign * {amount}").alias(amount) for amount in AMOUNT_COLUMNS]
         changes = self.orders.changes(batch_id).groupBy("business_date")
         days = (
@@ -90,16 +94,16 @@ class LiveHourlyRevenue(LiveAggregate):
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after streaming the raw orders through ``LiveFact``."""
     job = LiveFact(spark, new_folder(spark, "live-fact"))
-    return job.catch_up(replay(tables.raw_orders(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "raw_orders"))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue after streaming the raw orders through ``LiveDailyRevenue``."""
     job = LiveDailyRevenue(spark, new_folder(spark, "live-daily-revenue"))
-    return job.catch_up(replay(tables.raw_orders(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "raw_orders"))
 
 
 def stream_hourly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue after streaming the stored orders through ``LiveHourlyRevenue``."""
     job = LiveHourlyRevenue(spark, new_folder(spark, "live-hourly-revenue"))
-    return job.catch_up(replay(tables.stored_orders(spark, data_dir)))
+    return job.catch_up(replay(spark, data_dir, "stored_orders"))

@@ -70,7 +70,7 @@ def _rows(draw: random.Random, file: dict) -> list[dict]:
     day = (file["business_date"] - march(0)).days
     rows = [
         raw_row(
-            mostly([f"o{draw.randrange(2000)}", f"o{draw.randrange(300)}"], [None, "", "test", "O1"]),
+            mostly([f"o{draw.randrange(ids)}" for ids in (2000, 300)], [None, "", "test", "O1"]),
             day,
             order_timestamp=mostly(
                 [f"{march(day - draw.choice([0, 0, 0, 1, 40]))}{draw.choice(_CLOCKS)}"], _BAD_TIMES

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.sources.tables import local_table
+from tallyhouse.storage.tables import local_table
 
 HEADER = ",".join(schemas.BUSINESS_COLUMNS)
 

@@ -11,14 +11,13 @@ from tests import awkward
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
-        "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone whose clocks change within the reporting month. No result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", config)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

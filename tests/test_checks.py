@@ -74,7 +74,8 @@ def test_a_late_file_alone_warns_the_data_team_but_not_finance(spark):
 
 
 def test_a_null_share_must_strictly_exceed_a_fifth(spark):
-    issues = checks.check_null_spikes(with_null_prices(spark, (0, 1), (0, 1), (0, 1), (1, 5), (1, 4)))
+    raw = with_null_prices(spark, (0, 1), (0, 1), (0, 1), (1, 5), (1, 4))
+    issues = checks.check_null_spikes(raw)
     assert messages(issues) == [
         "Null spike in 'unit_price' for sales_2025-03-05.csv: 25.0% null (global median: 0.0%)"
     ]

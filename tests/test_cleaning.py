@@ -3,8 +3,13 @@ from datetime import datetime
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.cleaning.audit import cleaning_stats, corrections, write_quarantine
-from tallyhouse.cleaning.duplicates import file_groups, redelivered_files, repeated_orders
+from tallyhouse.cleaning.audit import cleaning_stats, corrections, row_outcomes, write_quarantine
+from tallyhouse.cleaning.duplicates import (
+    duplicate_causes,
+    file_groups,
+    redelivered_files,
+    repeated_orders,
+)
 from tallyhouse.cleaning.orders import fact_orders, order_outcomes
 from tallyhouse.cleaning.repairs import filled_product_names, unpriced_revenue
 from tests.builders import march, raw_frame, raw_row
@@ -79,6 +84,27 @@ def test_stats_count_an_invalid_copy_as_invalid(messy):
     }
 
 
+def test_every_row_has_one_outcome_and_a_face_value_if_it_can_be_priced(messy):
+    assert {row.outcome: row[2:] for row in row_outcomes(messy).collect()} == {
+        "booked": (2, 2, 36),
+        "duplicate": (1, 1, 30),
+        "order_id": (3, 3, 90),
+        "qty": (1, 0, 0),
+        "unit_price": (1, 0, 0),
+    }
+
+
+def test_duplicates_are_told_apart_by_where_the_first_copy_lies(spark):
+    places = [(1, "a/resend"), (1, "a/resend"), (1, "a"), (2, "a"), (3, "a"), (1, "b")]
+    raw = raw_frame(spark, *[raw_row(x, *place) for place in places for x in ("x", None)])
+    assert set(duplicate_causes(raw).collect()) == {
+        ("a", "within_file", 1, 1),
+        ("a", "resent_date", 1, 1),
+        ("a", "other_date", 2, 2),
+        ("b", "other_shop", 1, 1),
+    }
+
+
 def test_the_audit_counts_every_further_copy_as_a_duplicate(messy):
     audit = corrections(order_outcomes(messy)).first()
     assert (audit.removed_rows, audit.dup_rows_removed, audit.invalid_dropped) == (6, 4, 2)

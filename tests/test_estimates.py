@@ -141,6 +141,7 @@ def test_similar_files_among_copies_large_files_and_a_shared_id(spark, hot_keys,
     monkeypatch.setattr(similar_files, "_TILE_FILES", 3)
     files = {f"copy{number}": ["", "x", "x", None] for number in range(10)}
     files |= {f"tiny{number}": ["test", f"own{number}"] for number in range(30)}
+    files |= {f"{side} five{number}": "abcde" for side in "az" for number in range(4)}
     files |= {"four": "abcd", "five": "abcde", "no ids": [None], "no ids either": [None]}
     starts = {"large": 0, "large again": 0, "overlapping": 1000, "half": 6000}
     files |= {name: map(str, range(start, start + 12_000)) for name, start in starts.items()}
@@ -177,16 +178,21 @@ def test_a_price_falls_back_from_product_to_name_to_category_to_all(spark):
 
 
 def test_suggested_categories_are_mostly_right(spark, sample_dir):
-    held_out = suggest_categories(tables.raw_orders(spark, sample_dir)).where("row_role = 'holdout'")
+    raw = tables.raw_orders(spark, sample_dir)
+    held_out = suggest_categories(raw).where("row_role = 'holdout'")
     hits = [row.predicted_category == row.known_category for row in held_out.collect()]
     assert statistics.mean(hits) >= 0.85
 
 
 def test_categories_come_from_names_alone_and_never_from_held_out_products(spark):
-    products = {"1": ("red pan", "Kitchen"), "2": ("big pot", "kitchen"), "3": ("red tv", "Gadgets")}
+    products = {"1": ("red pan", "Kitchen"), "2": ("big pot", "kitchen")}
+    products |= {"3": ("red tv", "Gadgets")}
     products |= {"10": ("old TV", "Toys"), "15": ("old tv", "Toys"), "4": ("OLD TV", " ")}
     products |= {"6": ("???", None), "7": (None, "Toys"), None: ("tv", "Toys")}
-    rows = [raw_row("a", product_id=p, product_name=n, category=c) for p, (n, c) in products.items()]
+    rows = [
+        raw_row("a", product_id=product, product_name=name, category=category)
+        for product, (name, category) in products.items()
+    ]
     found = {row[0]: row[2:] for row in suggest_categories(raw_frame(spark, *rows)).collect()}
     assert found == {
         "10": ("holdout", "Toys", "Gadgets"),

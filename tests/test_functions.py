@@ -63,6 +63,7 @@ def test_labels_are_stripped_and_title_cased(spark):
         "a| b|c |": "A| B|C |",
         "élite\nЗИМА限定x🌿y": "Élite\nЗима限定X🌿Y",
         "STRAßE ßa": "Straße ßa",
+        "a|x |ß| \N{LATIN SMALL LIGATURE FI}X İZMİR": "A|X |ß| \N{LATIN SMALL LIGATURE FI}x İzmir",
     }
     assert applied(spark, clean_label, labels) == labels
 

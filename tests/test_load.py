@@ -5,11 +5,11 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans.load import inventory, load_folder
+from tallyhouse.quality.reports import QualityReports
 from tallyhouse.reporting.dashboard import OrderFilter, dashboard_figures
 from tallyhouse.reporting.investigation import investigate
 from tallyhouse.settings import Period
-from tallyhouse.storage.reports import QualityReports
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.warehouse.layout import UnfinishedLoadError, Warehouse
 from tests.builders import HEADER, Stop, csv_text, march, raw_row, stop, table, write_files
 from tests.comparing import rows_of
 
@@ -114,6 +114,20 @@ def test_an_absent_warehouse_is_a_clear_error(spark, tmp_path):
         Warehouse.open(spark, str(tmp_path))
 
 
+def test_an_absent_drop_folder_leaves_the_warehouse_readable(spark, tmp_path, warehouse, summary):
+    with pytest.raises(FileNotFoundError, match="drop folder"):
+        load_folder(str(tmp_path / "nowhere"), warehouse)
+    assert Warehouse.open(spark, warehouse.location, "finance").fact.read().count() == 3
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, summary):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(2).write.saveAsTable("taken.raw_sales_orders")
+    with pytest.raises(ValueError, match="already in use"):
+        Warehouse.open(spark, warehouse.location, "taken")
+    assert spark.table("taken.raw_sales_orders").count() == 2
+
+
 def test_a_rerun_after_a_stop_shows_only_itself(spark, tmp_path, monkeypatch, warehouse, summary):
     reloaded = Warehouse(spark, str(tmp_path / "warehouse"))
     load_folder(write_files(tmp_path / "drop", ON_TIME), reloaded, PERIOD)
@@ -122,9 +136,12 @@ def test_a_rerun_after_a_stop_shows_only_itself(spark, tmp_path, monkeypatch, wa
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(reloaded.fact, "replace", stop)
         load_folder(folder, reloaded, PERIOD)
+    with pytest.raises(UnfinishedLoadError):
+        Warehouse.open(spark, reloaded.location)
 
     assert load_folder(folder, reloaded, PERIOD).first() == summary
-    assert rows_of(inventory(reloaded)) == rows_of(inventory(warehouse))
+    reopened = Warehouse.open(spark, reloaded.location)
+    assert rows_of(inventory(reopened)) == rows_of(inventory(warehouse))
     outputs = [reloaded.table("dq_issues"), reloaded.reports.issues(), reloaded.reports.summary()]
     assert len({row.run_id for output in outputs for row in output.collect()}) == 1
 

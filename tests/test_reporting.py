@@ -6,13 +6,16 @@ from itertools import count
 
 import pytest
 
-from tallyhouse.reporting import dashboard, marts
+from tallyhouse.reporting import dashboard
 from tallyhouse.reporting.dashboard import OrderFilter
 from tallyhouse.reporting.drilldown import DIMENSIONS, drill_down
-from tallyhouse.reporting.trends import volume_outliers, weekly_changes
+from tallyhouse.reporting.outliers import volume_outliers
+from tallyhouse.reporting.revisions import revenue_revisions
+from tallyhouse.reporting.trends import weekly_changes, weekly_effects
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
-from tests.builders import fact_frame, march, order
+from tallyhouse.warehouse import marts
+from tests.builders import fact_frame, march, order, raw_frame, raw_row
 from tests.comparing import assert_same_rows
 
 
@@ -60,6 +63,25 @@ def test_exactly_three_percent_needs_review(spark):
     assert [week.net_change for week in overall[3:]] == [-1, None]
 
 
+def test_a_weekly_change_is_split_into_effects_that_add_up(spark):
+    before = [order("a", 3, 100.0, qty=10), order("b", 3, 7.0, product_id="gone")]
+    # Twice the units, at 11 dollars instead of 10, and a tenth off.
+    after = order("c", 10, 220.0, qty=20, net_revenue=198.0)
+    assert weekly_effects(fact_frame(spark, *before, after)).collect() == [
+        (march(10), 91, 100, 20, -22, -7)
+    ]
+
+
+def test_a_late_copy_revises_both_its_own_date_and_the_one_it_displaces_from(spark):
+    rows = [raw_row("a", 1), raw_row("b", 1), raw_row("b", 2)]
+    rows.append(raw_row("a", 3, "shop/late_arrivals", qty="1"))
+    assert sorted(revenue_revisions(raw_frame(spark, *rows)).collect()) == [
+        (march(1), 1, march(2), 2, 60, 60),
+        (march(1), 2, march(4), 1, 30, -30),
+        (march(3), 1, march(4), 1, 6, 6),
+    ]
+
+
 def test_a_big_peak_does_not_hide_a_smaller_one_or_an_outage(spark):
     volumes = dict.fromkeys(range(1, 31), 4) | {5: 400, 10: 40, 15: 0}
     orders = [order(f"{day}-{n}", day) for day, volume in volumes.items() for n in range(volume)]

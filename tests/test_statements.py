@@ -4,10 +4,11 @@ import pytest
 
 from tallyhouse.cleaning import audit, duplicates, orders, repairs
 from tallyhouse.plans import backfill, issue_history, load, merges, release
-from tallyhouse.quality import checks, conformance, deliveries, history, nulls
-from tallyhouse.reporting import dashboard, investigation, marts, reconciliation, trends
+from tallyhouse.quality import breaches, checks, conformance, deliveries, history, nulls
+from tallyhouse.reporting import dashboard, investigation, reconciliation, revisions, trends
 from tallyhouse.statements import statement
 from tallyhouse.streaming import monitors, revenue
+from tallyhouse.warehouse import integrity, marts
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -36,6 +37,7 @@ STATEMENTS = {
     nulls.null_rate_trend: "daily_null_rates",
     deliveries.delivery_sla_breaches: "overdue_deliveries",
     deliveries.missing_dates_by_shop: "delivery_gaps",
+    breaches.feed_breach_notices: "breach_notices",
     history.mart_dq_summary: "current_issues",
     history.quality_status_badge: "run_statuses",
     history.issues_by_check: "open_issues_by_check",
@@ -46,12 +48,15 @@ STATEMENTS = {
     audit.removed_row_quarantine: "removed_rows",
     audit.transform_stats: "cleaning_stats",
     audit.correction_audit: "corrections",
+    audit.revenue_by_row_outcome: "row_outcomes",
     duplicates.duplicate_order_keys: "repeated_orders",
+    duplicates.duplicate_causes_by_shop: "duplicate_causes",
     duplicates.redelivered_file_pairs: "redelivered_files",
     duplicates.linked_file_groups: "file_groups",
     repairs.label_normalization: "label_spellings",
     repairs.product_name_backfill: "filled_product_names",
     repairs.unpriced_revenue_estimate: "unpriced_revenue",
+    integrity.fact_integrity_audit: "constraint_violations",
     marts.mart_daily_revenue: "daily_revenue",
     marts.mart_top_products: "product_revenue",
     marts.mart_region_revenue: "region_revenue",
@@ -72,8 +77,10 @@ STATEMENTS = {
     reconciliation.misdated_revenue: "restated_revenue",
     reconciliation.rerun_revenue_diff: "rerun_differences",
     reconciliation.revenue_change_classification: "classified_changes",
+    revisions.revenue_revision_history: "revenue_revisions",
     trends.category_revenue_share: "category_mix",
     trends.weekly_revenue_change: "weekly_changes",
+    trends.weekly_revenue_bridge: "weekly_effects",
     trends.product_revenue_movers: "top_movers",
     revenue.stream_fact_upsert: "fact_orders",
     revenue.stream_daily_revenue: "kept_daily_revenue",

@@ -100,7 +100,8 @@ def test_a_keyed_table_keeps_the_latest_row_and_compacts(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         table.upsert(frame(spark, KEYED, rows), batch_id)
     assert dict(table.read().collect()) == {"a": 0, "b": 1, "c": None, None: 3}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_id=2", "batch_id=3"}
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"batch_id=2", "batch_id=3"}
 
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.plans.load import load_folder
-from tallyhouse.reporting.marts import MART_VIEWS
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
-from tallyhouse.sources.streams import ArrivalLog, replay, stream_table
+from tallyhouse.sources.streams import ArrivalLog, in_batches, replay, stream_table
 from tallyhouse.statements import statement
 from tallyhouse.storage.tables import Table
-from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.load import LiveIngest, LiveLoad, file_receipts
 from tallyhouse.streaming.monitors import (
     CriticalAlerts,
@@ -23,6 +21,8 @@ from tallyhouse.streaming.monitors import (
     ResentOrderWatch,
 )
 from tallyhouse.streaming.revenue import LiveDailyRevenue, LiveFact, LiveHourlyRevenue
+from tallyhouse.warehouse.layout import Warehouse
+from tallyhouse.warehouse.marts import MART_VIEWS
 from tests.builders import (
     Stop,
     csv_text,
@@ -70,11 +70,22 @@ def test_a_shuffled_stream_that_is_killed_and_resumed(
         booked = [tables.stored_orders(spark, awkward_dir)] if job_class is ResentOrderWatch else []
         return job_class(spark, str(tmp_path), *booked)
 
-    stream = replay(source(spark, awkward_dir).orderBy(F.xxhash64("*")), batches=4)
+    stream = in_batches(source(spark, awkward_dir).orderBy(F.xxhash64("*")), batches=4)
     run_until_killed(new_job(), stream, last_batch=1)
     assert_matches_sql(new_job().catch_up(stream), statement(expected), awkward_dir)
 
 
+def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, awkward_dir, tmp_path):
+    log = tables.issue_log(spark, awkward_dir)
+    log.repartition(6).write.parquet(tables.location(str(tmp_path), "issue_log"))
+    job = CriticalAlerts(spark, str(tmp_path / "job"))
+    query = job.start(replay(spark, str(tmp_path), "issue_log"), availableNow=True)
+    query.awaitTermination()
+    assert [progress.batchId for progress in query.recentProgress] == [0, 1, 2]
+    assert "issue_log.parquet" in query.lastProgress.sources[0].description
+    assert_matches_sql(job.result(), statement("critical_alerts"), awkward_dir)
+
+
 def test_a_displaced_order_takes_its_revenue_to_the_new_date(spark, tmp_path):
     arrivals = Table(spark, str(tmp_path / "arrivals"), schemas.RAW_ORDERS)
     job = LiveDailyRevenue(spark, str(tmp_path / "job"))
@@ -107,7 +118,7 @@ def test_a_file_announced_again_is_read_once(spark, tmp_path):
     files = {"sales_2025-03-01.csv": csv_text(raw_row(None), raw_row("z")), "stray.csv": "x\n1"}
     job = LiveIngest(spark, str(tmp_path / "job"), write_files(tmp_path / "drop", files))
     notices = table(spark, schemas.LISTING, [{"file_path": path} for path in [*files] * 4])
-    receipts = file_receipts(job.catch_up(replay(notices.coalesce(1), batches=2)))
+    receipts = file_receipts(job.catch_up(in_batches(notices.coalesce(1), batches=2)))
     assert rows_of(receipts) == [("sales_2025-03-01.csv", march(1), False, 2, 1, None, "z")]
 
 

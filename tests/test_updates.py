@@ -12,9 +12,9 @@ from tallyhouse.plans.incremental import ingest_pending
 from tallyhouse.plans.issue_history import IssueHistory
 from tallyhouse.plans.release import share_released
 from tallyhouse.quality.checks import check_freshness
-from tallyhouse.reporting.marts import daily_revenue
 from tallyhouse.settings import Run
 from tallyhouse.storage.tables import DatedTable, Table
+from tallyhouse.warehouse.marts import daily_revenue
 from tests.builders import (
     Stop,
     csv_text,
@@ -79,7 +79,7 @@ def test_redelivered_dates_are_replaced_whole(spark, fact):
     assert files_of(fact, march(3)) == untouched
 
 
-def test_the_mart_catches_up_after_a_stop_and_leaves_other_dates(spark, fact, tmp_path, monkeypatch):
+def test_the_mart_mends_a_stop_and_leaves_other_dates(spark, fact, tmp_path, monkeypatch):
     mart = merges.DailyMart(fact, str(tmp_path / "mart"))
     mart.rebuild()
     untouched = files_of(mart.table, march(1))
