@@ -1,6 +1,8 @@
-"""Suggest a category for products that never come with one, by naive Bayes on their name's words.
+"""Suggest a category for products that never come with one, by a vote of their name's words.
 
-The model is a table of word weights, so the vocabulary may be as large as the catalogue.
+A word votes for the categories that it was seen with, the more strongly the more it sticks to one.
+So "kettle" outvotes any number of brands and adjectives, which naive Bayes lets drown it in a small
+catalogue. The model is a table of word weights, so the vocabulary may be of any size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import clean_label, null_if_empty
 from tallyhouse.operators.histograms import commonest
+from tallyhouse.operators.lookups import join_lookup, key_rows
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import stage
 
 # Products whose id ends like this are kept out of training, to show how good the suggestions are.
 _HELD_OUT_IDS = r"[05]\z"
-# How many products' worth of the overall category mix is blended into each word's own mix.
-_SMOOTHING = 0.1
+# A word's vote is its share in the category raised to this power.
+_SHARPNESS = 3
 
 
 def product_catalogue(raw: DataFrame) -> DataFrame:
@@ -39,26 +42,29 @@ def product_catalogue(raw: DataFrame) -> DataFrame:
 
 
 def word_weights(examples: DataFrame) -> DataFrame:
-    """The model: per word and category seen together, the word's ``weight`` and the ``prior``.
+    """The model: per word and category seen together, the ``weight`` of the word's vote.
 
-    A category's score is its prior plus the weights of a name's words. Of the categories that
-    none of the words points to, only the commonest can win. So that one alone is tied to the empty
-    word, which every name has. Scores are whole millionths, so the order of adding cannot matter.
+    The empty word, which every name has, gives the commonest category a vote of no weight, for
+    names without a known word. Weights are whole numbers, so the order of adding cannot matter.
     """
-    examples = examples.withColumnRenamed("known_category", "category")
-    sizes = stage(examples.groupBy("category").agg(F.count("*").alias("products")))
-    share = F.col("products") / sizes.agg(F.sum("products")).scalar()
-    is_commonest = F.col("category") == sizes.agg(commonest(F.col("category"), "products")).scalar()
-    is_word = F.col("word") != ""
-    weight = F.when(is_word, F.log1p(F.col("count") / (share * _SMOOTHING))).otherwise(0)
-    return (
-        examples.select("category", _words())
+    counts = stage(
+        examples.select(_words(), F.col("known_category").alias("category"))
         .groupBy("word", "category")
         .count()
-        .where(is_word | is_commonest)
-        .join(sizes, "category")
-        .withColumns({"weight": F.floor(weight * 1e6), "prior": F.floor(F.log(share) * 1e6)})
-        .select("word", "category", "weight", "prior")
+    )
+    words = counts.groupBy("word").agg(
+        key_rows(),
+        F.sum("count").alias("products"),
+        commonest(F.col("category"), "count").alias("commonest"),
+    )
+    # Counting one product more keeps a word that was seen once from being sure.
+    share = F.col("count") / (F.col("products") + 1)
+    is_word = F.col("word") != ""
+    weight = F.when(is_word, F.ceil(share**_SHARPNESS * 1e9)).otherwise(0)
+    return (
+        join_lookup(counts, words, ["word"])
+        .where(is_word | (F.col("category") == F.col("commonest")))
+        .select("word", "category", weight.alias("weight"))
     )
 
 
@@ -69,7 +75,7 @@ def classify(products: DataFrame, weights: DataFrame) -> DataFrame:
         products.select("product_id", _words())
         .join(weights, "word")
         .groupBy("product_id", "category")
-        .agg((F.max("prior") + F.sum("weight")).alias("score"))
+        .agg(F.sum("weight").alias("score"))
         .groupBy("product_id")
         .agg(commonest(F.col("category"), "score").alias("predicted_category"))
     )

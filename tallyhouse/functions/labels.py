@@ -8,6 +8,8 @@ _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The cased letters, and the one combining mark whose capital is a letter.
+_CASED = r"\p{LC}\N{COMBINING GREEK YPOGEGRAMMENI}"
 # Letters whose other case is longer: a dotted capital I, and ß, ligatures and the like.
 _DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 _WITHOUT_CAPITAL = "".join(letter for letter in map(chr, range(0x10000)) if len(letter.title()) > 1)
@@ -33,15 +35,15 @@ def title_case(text: Column) -> Column:
     has_odd_letter = text.rlike(rf"\P{{ASCII}}(?<=[{_DOTTED_I}{_WITHOUT_CAPITAL}])")
     # initcap starts words after a blank only, so one is lent to every run of other non-letters.
     # What is lent is marked by a bar, which cannot be mistaken: the text's own bars end in one too.
-    lent = F.regexp_replace(text, r"[^\p{LC} ]+", "$0| ")
+    lent = F.regexp_replace(text, f"[^{_CASED} ]+", "$0| ")
     recased = F.when(has_odd_letter, _initcap_of_same_length(lent)).otherwise(F.initcap(lent))
     return F.replace(recased, F.lit("| "))
 
 
 def _initcap_of_same_length(text: Column) -> Column:
     """Lend a first letter to the words whose own has no capital, and undot an I within a word."""
-    text = F.regexp_replace(text, rf"(?<=\p{{LC}}){_DOTTED_I}", "I")
-    text = F.regexp_replace(text, rf"(?<!\p{{LC}})[{_WITHOUT_CAPITAL}]", "|x$0")
+    text = F.regexp_replace(text, f"(?<=[{_CASED}]){_DOTTED_I}", "I")
+    text = F.regexp_replace(text, f"(?<![{_CASED}])[{_WITHOUT_CAPITAL}]", "|x$0")
     return F.replace(F.initcap(text), F.lit("|x"))
 
 

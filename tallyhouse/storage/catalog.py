@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.filesystem import FileSystem
+from tallyhouse.storage.filesystem import FileSystem, literal_path
 from tallyhouse.storage.tables import Table
 
 
@@ -35,8 +35,6 @@ class Database:
     def publish_table(self, name: str, table: Table) -> None:
         """Define an external table over the files. Redefining it leaves them alone."""
         database, full_name = _sql_name(self.name), self.full_name(name)
-        columns = table.schema.toNullable().toDDL()
-        partitioning = ", ".join(table.partition_columns)
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.location)}")
         if self.has(name):
@@ -44,12 +42,13 @@ class Database:
             if self.spark.catalog.getTable(full_name).tableType != "EXTERNAL":
                 raise ValueError(f"{full_name} is already in use. Choose another database.")
             sql(f"DROP TABLE {full_name}")
-        sql(
-            f"CREATE TABLE {full_name} ({columns}) USING parquet LOCATION {_sql_text(table.path)}"
-            + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
-        )
-        if partitioning:
+        create = f"CREATE TABLE {full_name} ({table.schema.toNullable().toDDL()}) USING parquet"
+        if partitioning := ", ".join(table.partition_columns):
+            sql(f"{create} PARTITIONED BY ({partitioning}) LOCATION {_sql_text(table.path)}")
             self.spark.catalog.recoverPartitions(full_name)
+        else:
+            # Spark takes the location of a table without partitions for a pattern.
+            sql(f"{create} LOCATION {_sql_text(literal_path(table.path))}")
 
     def refresh_table(self, name: str, table: Table) -> None:
         """Let a published table see the files and partitions that were written since."""

@@ -4,6 +4,8 @@ import pytest
 
 from tallyhouse.operators import lookups
 from tallyhouse.session import build_session
+from tallyhouse.sources import csv_records
+from tallyhouse.storage.scratch import stage
 from tests import awkward
 
 
@@ -61,3 +63,18 @@ def set_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def split_csv_every(spark, set_conf, monkeypatch):
+    """Have CSV files read in tiny splits, without cutting up the staged tables likewise."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+
+    def stage_and_restore(rows):
+        staged = stage(rows)
+        set_conf(setting, usual)
+        return staged
+
+    monkeypatch.setattr(csv_records, "stage", stage_and_restore)
+    return lambda split_bytes: set_conf(setting, split_bytes)

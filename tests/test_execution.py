@@ -83,8 +83,10 @@ def test_the_largest_orders_are_cut_down_before_the_shuffle(spark, sample_dir):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**7, -1])
-def test_one_long_file_is_spread_over_tasks(spark, tmp_path, set_conf, broadcast_bytes):
-    set_conf("spark.sql.files.maxPartitionBytes", 2_000)
+def test_one_long_file_is_spread_over_tasks(
+    spark, tmp_path, set_conf, split_csv_every, broadcast_bytes
+):
+    split_csv_every(2_000)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     rows = [raw_row(str(number), product_name='"two\nlines"') for number in range(1000)]

@@ -100,13 +100,13 @@ def test_a_file_in_another_encoding_fails_alone(spark, tmp_path):
     assert [row.region for row in ingest.rows().collect()] == ["Süd"]
 
 
-def test_headers_and_failures_are_found_wherever_files_are_split(spark, tmp_path, set_conf):
+def test_headers_and_failures_are_found_wherever_files_are_split(spark, tmp_path, split_csv_every):
     files = {
         f"a/{NAME}": "\n" * 40 + 'qty,"a long\nand broken\nname",order_id\n1,x,a\n2,y,b\n',
         f"b/{NAME}": "order_id\n" + "a\n" * 30 + '"b\n' + "c\n" * 30,
         f"c/{NAME}": "order_id\n" + "a\n" * 30 + '"' + "b\n" * 30 + '",\n',
     }
-    set_conf("spark.sql.files.maxPartitionBytes", 16)
+    split_csv_every(16)
     ingest = read_files(discover(spark, write_files(tmp_path, files)), str(tmp_path))
     statuses = [file.read_status for file in ingest.files.orderBy("file_path").collect()]
     assert statuses == ["ok", "unclosed_quote", "too_wide"]
@@ -119,7 +119,7 @@ def test_headers_and_failures_are_found_wherever_files_are_split(spark, tmp_path
     ("split_bytes", "block_lines"), [(23, 100), (150, 100), (400, 3), (10**6, 1), (10**6, 10_000)]
 )
 def test_records_equal_pythons_csv_reader_wherever_files_are_split(
-    spark, tmp_path, set_conf, split_bytes, block_lines
+    spark, tmp_path, set_conf, split_csv_every, split_bytes, block_lines
 ):
     draw = random.Random(split_bytes)
     fields = ["", "x", "é🌿", '5" pan', '""', '"a,b"', '"a""\n""b"', '"\n\n\n"', '"a"tail', '",\n,"']
@@ -128,11 +128,12 @@ def test_records_equal_pythons_csv_reader_wherever_files_are_split(
         name: "".join(f"{n},{','.join(draw.choices(fields, k=3))}\n\n" for n in range(25))
         for name in ("one.csv", "two.csv")
     }
-    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+    split_csv_every(split_bytes)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", block_lines)
-    records = CsvRecords.read(spark, write_files(tmp_path, texts), list(texts)).rows()
+    records = CsvRecords.read(spark, write_files(tmp_path, texts), list(texts))
+    assert records.splits.count() >= sum(map(len, texts.values())) / split_bytes / 2
     fields = F.transform(split_fields(F.col("text")), unquote)
-    found = records.select("file_path", "record_number", "width", fields).collect()
+    found = records.rows().select("file_path", "record_number", "width", fields).collect()
     expected = [
         (name, number, len(record), record)
         for name, text in texts.items()

@@ -70,7 +70,8 @@ def test_a_shuffled_stream_that_is_killed_and_resumed(
         booked = [tables.stored_orders(spark, awkward_dir)] if job_class is ResentOrderWatch else []
         return job_class(spark, str(tmp_path), *booked)
 
-    stream = in_batches(source(spark, awkward_dir).orderBy(F.xxhash64("*")), batches=4)
+    rows = source(spark, awkward_dir)
+    stream = in_batches(rows.orderBy(F.xxhash64(*rows.columns)), batches=4)
     run_until_killed(new_job(), stream, last_batch=1)
     assert_matches_sql(new_job().catch_up(stream), statement(expected), awkward_dir)
 
