@@ -13,7 +13,14 @@ from tallyhouse.functions.labels import clean_label
 from tallyhouse.functions.money import revenue_columns
 from tallyhouse.functions.parsing import parse_number, parse_timestamp
 from tallyhouse.functions.paths import first_loaded
-from tallyhouse.schemas import AMOUNT_COLUMNS, FACT, LABEL_COLUMNS, NUMBER_COLUMNS, ROW_ID
+from tallyhouse.schemas import (
+    AMOUNT_COLUMNS,
+    BUSINESS_COLUMNS,
+    FACT,
+    LABEL_COLUMNS,
+    NUMBER_COLUMNS,
+    ROW_ID,
+)
 from tallyhouse.sources import tables
 
 # What each typed column of a row must meet for the row to be booked.
@@ -44,7 +51,12 @@ def typed_values() -> dict[str, Column]:
 
 
 def screened_rows(raw: DataFrame) -> DataFrame:
-    """All raw rows, typed. The text that was typed stays beside them, as ``text_of`` names it."""
+    """All raw rows, typed. The text that was typed stays beside them, as ``text_of`` names it.
+
+    A business column that the rows lack altogether is null.
+    """
+    if absent := [name for name in BUSINESS_COLUMNS if name not in raw.columns]:
+        raw = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     texts = {text_of(name): F.col(name) for name in TYPED_COLUMNS}
     return raw.withColumns({**texts, **typed_values()})
 

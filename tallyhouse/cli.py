@@ -7,10 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions import money
 from tallyhouse.plans.issue_history import IssueHistory
 from tallyhouse.plans.load import inventory, load_folder
 from tallyhouse.plans.release import release_decisions, share_released
-from tallyhouse.reporting.dashboard import OrderFilter, dashboard_figures
+from tallyhouse.reporting.dashboard import OrderFilter, dashboard_panels
 from tallyhouse.reporting.investigation import investigate
 from tallyhouse.session import build_session
 from tallyhouse.settings import REPORTING_PERIOD, Period, Run
@@ -66,7 +67,14 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Show the figures of the finance dashboard."""
     dates = Period(*options.dates) if options.dates else None
     choice = OrderFilter(dates, options.region, options.category)
-    _show(options, "Dashboard", dashboard_figures(_open(spark, options), choice))
+    panels = dashboard_panels(_open(spark, options), choice)
+    _show(options, "What was corrected", panels.audit, vertical=True)
+    _show(options, "Headline figures", panels.headline, vertical=True)
+    _show(options, "Daily revenue", panels.daily)
+    _show(options, "Best sellers", panels.products)
+    _show(options, "Regions", panels.regions)
+    _show(options, "Quality", panels.quality, vertical=True)
+    _show(options, "Open issues by check", panels.open_issues)
 
 
 def _investigate(spark: SparkSession, options: Namespace) -> None:
@@ -116,7 +124,9 @@ def _show_run(options: Namespace, summary: DataFrame, files: DataFrame) -> None:
 
 
 def _show(options: Namespace, title: str, rows: DataFrame, vertical: bool = False) -> None:
+    amounts = [name for name, kind in rows.dtypes if kind == "double" and name != "discount_pct"]
     print(title)
+    rows = rows.withColumns({name: money.as_text(name) for name in amounts})
     rows.show(options.rows, truncate=False, vertical=vertical)
 
 

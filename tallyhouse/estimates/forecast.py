@@ -33,7 +33,7 @@ def forecast_revenue(
     growth = 1 + F.zeroifnull(slope * (F.col("days_to_end") - middle))
     expected = F.coalesce(F.col("usual") * growth, F.avg(known).over(region), F.lit(0.0))
     return (
-        _regional_days(fact, regions)
+        _regional_days(fact, regions, days)
         .repartition("region")
         .withColumn("usual", usual)
         .withColumn("forecast_net", F.round(F.greatest(expected, F.lit(0.0)), 2))
@@ -42,12 +42,13 @@ def forecast_revenue(
     )
 
 
-def _regional_days(fact: DataFrame, regions: Sequence[str]) -> DataFrame:
-    """Each region's revenue on every day of the table, 0 without orders."""
+def _regional_days(fact: DataFrame, regions: Sequence[str], days: int) -> DataFrame:
+    """Each region's revenue on every day of the table, at least ``days``, 0 without orders."""
     booked = pin(
         fact.groupBy("region", "business_date").agg(money.total("net_revenue").alias("actual_net"))
     )
-    last_to_first = F.sequence(F.max("business_date"), F.min("business_date"))
+    last = F.max("business_date")
+    last_to_first = F.sequence(last, F.least(F.min("business_date"), F.date_sub(last, days - 1)))
     return (
         booked.agg(last_to_first.alias("calendar"))
         .select(F.posexplode("calendar").alias("days_to_end", "business_date"))

@@ -74,6 +74,11 @@ def dollars(exact: Column | str) -> Column:
     return F.round(exact, 2).cast("double")
 
 
+def as_text(amount: str) -> Column:
+    """An amount as people read it, such as ``$1,234.50``."""
+    return F.regexp_replace(F.format_number(F.round(amount, 2), 2), "^-?", r"$0\$")
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """The quotient of two decimal amounts, null where ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -246,9 +246,11 @@ def duplicate_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_duplicates(tables.raw_orders(spark, data_dir))
 
 
-def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The freshness check on the raw files, for the reporting period."""
-    return check_freshness(tables.raw_files(spark, data_dir))
+def freshness_check(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The freshness check on the raw files."""
+    return check_freshness(tables.raw_files(spark, data_dir), period)
 
 
 def null_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:

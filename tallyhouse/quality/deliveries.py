@@ -79,9 +79,11 @@ def _found_dates(period: Period) -> Column:
     return F.sort_array(F.collect_set(in_period)).alias("found")
 
 
-def missing_dates_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_dates_by_shop(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """The raw files' gaps per shop, which the check over all shops together hides."""
-    return delivery_gaps(tables.raw_files(spark, data_dir))
+    return delivery_gaps(tables.raw_files(spark, data_dir), period)
 
 
 def delivery_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,8 +144,11 @@ def _numbered_runs(log: DataFrame) -> DataFrame:
     return runs.join(following, ["dataset_path", "run_number"], "left")
 
 
-def mart_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current issues of every dataset in the issue log, most severe first."""
+def mart_dq_summary(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
+    """The current issues of every dataset in the issue log, most severe first.
+
+    ``only`` may name one severity, check_name or business_date.
+    """
     return ranked_issues(
         current_issues(tables.issue_log(spark, data_dir)).select(
             "dataset_path",
@@ -159,7 +162,8 @@ def mart_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "source_file",
             "business_date",
             "affected_column",
-        )
+        ),
+        **only,
     )
 
 

@@ -5,6 +5,7 @@ profile grows with the calendar, not with the data. It is built from *tallies*:
 added up over any split of the rows, which lets a stream keep a profile batch by batch.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +47,9 @@ BUSINESS_RULES = (
 )
 
 
-def null_counts() -> list[Column]:
-    """Aggregates over screened rows: ``null_<column>`` for each business column's raw text."""
-    return [F.expr(f"count_if({text_of(c)} IS NULL) AS null_{c}") for c in BUSINESS_COLUMNS]
+def null_counts(columns: Sequence[str] = BUSINESS_COLUMNS) -> list[Column]:
+    """Aggregates over screened rows: ``null_<column>`` for the raw text of each column."""
+    return [F.expr(f"count_if({text_of(name)} IS NULL) AS null_{name}") for name in columns]
 
 
 def rule_counts() -> list[Column]:

@@ -12,6 +12,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.sequences import with_position
 from tallyhouse.operators.stacking import side_by_side, stack
+from tallyhouse.quality.history import open_issues_by_check
 from tallyhouse.quality.issues import summarise
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
@@ -130,19 +131,44 @@ def headline_cube(fact: DataFrame) -> DataFrame:
     return figures.select(*choice, "total_orders", "unique_customers", *_TOTALS)
 
 
-def dashboard_figures(warehouse: Database, choice: OrderFilter = NO_FILTER) -> DataFrame:
-    """Every figure of the dashboard as a row of panel, label, detail and value.
+@dataclass(frozen=True)
+class Panels:
+    """The tables that make up the dashboard."""
+
+    audit: DataFrame
+    headline: DataFrame
+    daily: DataFrame
+    products: DataFrame
+    regions: DataFrame
+    quality: DataFrame
+    open_issues: DataFrame
+
 
-    Only the warehouse is read. The filter narrows the revenue panels; the audit trail and the
-    quality panels always speak of the whole load.
+def dashboard_panels(warehouse: Database, choice: OrderFilter = NO_FILTER) -> Panels:
+    """The dashboard, from the warehouse alone.
+
+    The filter narrows the revenue panels; the audit trail and the quality panels always speak of
+    the whole load.
     """
-    booked = warehouse.table(FACT_TABLE)
+    booked, issues = warehouse.table(FACT_TABLE), warehouse.table(ISSUE_TABLE)
     fact = choice.apply(booked)
-    audit = stored_corrections(warehouse.table(RAW_TABLE), booked).select(
-        "raw_rows", "dup_rows_removed", "invalid_dropped", "clean_rows", "dup_revenue_saved"
+    return Panels(
+        audit=stored_corrections(warehouse.table(RAW_TABLE), booked).select(
+            "raw_rows", "dup_rows_removed", "invalid_dropped", "clean_rows", "dup_revenue_saved"
+        ),
+        headline=headline_figures(fact),
+        daily=daily_trend(fact),
+        products=best_sellers(fact),
+        regions=region_revenue(fact),
+        quality=summarise(issues),
+        open_issues=open_issues_by_check(issues),
     )
-    issues = summarise(warehouse.table(ISSUE_TABLE))
-    counts = issues.selectExpr("critical_issues AS critical", "warning_issues AS warning", "passed")
+
+
+def dashboard_figures(warehouse: Database, choice: OrderFilter = NO_FILTER) -> DataFrame:
+    """The main figures of the ``dashboard_panels``, as rows of panel, label, detail and value."""
+    panels = dashboard_panels(warehouse, choice)
+    counts = ["critical_issues AS critical", "warning_issues AS warning", "passed"]
 
     def revenue(panel: str, rows: DataFrame, label: str, detail: str = "NULL") -> DataFrame:
         return rows.selectExpr(
@@ -157,13 +183,13 @@ def dashboard_figures(warehouse: Database, choice: OrderFilter = NO_FILTER) -> D
         return figures.selectExpr(f"'{panel}' AS panel", "label", "coalesce(value, 0d) AS value")
 
     return stack(
-        revenue("daily", daily_revenue(fact), "business_date"),
-        revenue("region", region_revenue(fact), "region"),
-        revenue("product", best_sellers(fact), "product_name", "category"),
-        one_per_column("audit", audit),
-        one_per_column("kpi", headline_figures(fact).drop("avg_order_value")),
-        one_per_column("quality", counts),
-        issues.selectExpr("'badge' AS panel", "badge AS label"),
+        revenue("daily", panels.daily, "business_date"),
+        revenue("region", panels.regions, "region"),
+        revenue("product", panels.products, "product_name", "category"),
+        one_per_column("audit", panels.audit),
+        one_per_column("kpi", panels.headline.drop("avg_order_value")),
+        one_per_column("quality", panels.quality.selectExpr(*counts)),
+        panels.quality.selectExpr("'badge' AS panel", "badge AS label"),
     )
 
 

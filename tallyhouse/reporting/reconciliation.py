@@ -11,8 +11,10 @@ from tallyhouse.schemas import NUMBER_COLUMNS
 from tallyhouse.settings import REVIEW_PERCENT
 from tallyhouse.sources import tables
 
+_MAIN_CHANNEL = "web"
 
-def compare_methods(raw: DataFrame, channel: str = "web") -> DataFrame:
+
+def compare_methods(raw: DataFrame, channel: str = _MAIN_CHANNEL) -> DataFrame:
     """The agreed daily net beside three common mistakes.
 
     They are keeping duplicates, counting one channel only, and taking discounts ten times.
@@ -141,9 +143,11 @@ def classify_changes(raw: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame
     )
 
 
-def revenue_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_method_comparison(
+    spark: SparkSession, data_dir: str, channel: str = _MAIN_CHANNEL
+) -> DataFrame:
     """Why teams got different daily revenue from the raw orders."""
-    return compare_methods(tables.raw_orders(spark, data_dir))
+    return compare_methods(tables.raw_orders(spark, data_dir), channel)
 
 
 def misdated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

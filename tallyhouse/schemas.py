@@ -38,6 +38,11 @@ def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def subset(schema: T.StructType, *names: str) -> T.StructType:
+    """The schema of these columns alone."""
+    return T.StructType([schema[name] for name in names])
+
+
 LISTING = _schema(file_path=_TEXT, modified_at=_TIME)
 
 RAW_FILES = _schema(

@@ -5,11 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load has more generated classes than the default keeps, and a stream reuses them per batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -19,13 +17,26 @@ _DEFAULTS = {
 # On one machine there is little data, and the fixed costs of a task outweigh its work.
 _ON_ONE_MACHINE = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:+UseTransparentHugePages"
+    ),
     "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These apply only where the cluster's own configuration says nothing.
+_ON_A_CLUSTER = {
+    # Start a shuffle wide. Adaptive execution merges the partitions that turn out small.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # No row is too late for the monitors, so their state has to be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(
@@ -34,8 +45,12 @@ def build_session(
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     local = _ON_ONE_MACHINE if master and is_local(master) else {}
     builder = SparkSession.builder.appName("tallyhouse")
-    builder = builder.config(map={**_DEFAULTS, **local, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**_EVERYWHERE, **local, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_local(spark.sparkContext.master):
+        for key, value in _ON_A_CLUSTER.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def is_local(master: str) -> bool:

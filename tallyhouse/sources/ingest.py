@@ -16,6 +16,7 @@ from tallyhouse.storage.scratch import pin
 # The exact field texts that mean "no value".
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NA", "NaN")
 _KNOWN_COLUMNS = BUSINESS_COLUMNS + OPTIONAL_COLUMNS
+_SHORT_FILE_RECORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,11 @@ class Ingest:
             F.expr(f"if(size(other_names) > 0, {others}, NULL) AS other_columns"),
         )
 
+    def has_short_files(self) -> bool:
+        """Whether storing the rows as they were read would leave many small files."""
+        (mean_records,) = self.files.agg(F.zeroifnull(F.avg("records"))).first()
+        return mean_records < _SHORT_FILE_RECORDS
+
 
 def read_files(files: DataFrame, folder: str) -> Ingest:
     """Read these discovered files, and no others, from the drop folder."""

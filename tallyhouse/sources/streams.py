@@ -1,6 +1,7 @@
 """Streaming sources: arrivals in a drop folder, and replays of stored tables."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +24,18 @@ def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
     return reader.parquet(literal_path(table.path))
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = _BATCHES) -> DataFrame:
-    """A table of a data folder as a stream of about this many batches, to backfill a job.
+def replay(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """These columns of a data folder's table, as a stream of several batches.
 
     A table of many files is streamed from where it lies. Only one of few files is cut up first.
     """
-    rows = tables.read(spark, data_dir, name)
-    if (files := len(rows.inputFiles())) < batches:
-        return in_batches(rows, batches)
+    rows = tables.read(spark, data_dir, name).select(*columns)
+    if (files := len(rows.inputFiles())) < _BATCHES:
+        return in_batches(rows)
     table = Table(spark, tables.location(data_dir, name), rows.schema)
-    return stream_table(table, math.ceil(files / batches))
+    return stream_table(table, math.ceil(files / _BATCHES))
 
 
 def in_batches(rows: DataFrame, batches: int = _BATCHES) -> DataFrame:

@@ -70,6 +70,10 @@ class FileSystem:
         """Remove a folder with all in it. Only for folders that the caller has just made."""
         self._fs.delete(self._path(folder), True)
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Like ``remove``, but only when the session's process ends."""
+        self._fs.deleteOnExit(self._path(folder))
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""

@@ -48,13 +48,16 @@ def stage(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into Parquet and read them back.
 
     Later steps read only the columns they need, and Spark plans joins from the real size.
-    ``folders_by`` names columns of which later steps will read one value at a time.
+    ``folders_by`` names columns of which later steps will read one value at a time. The files
+    last until the enclosing ``scratch_scope`` ends or, without one, the process.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(folder)
     rows.write.parquet(folder, partitionBy=list(folders_by))
+    if staged is None:
+        FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 

@@ -73,14 +73,23 @@ class DatedTable(Table):
     Spark replaces folders one after the other, and a stop in between would lose rows that exist
     nowhere else. So ``rewrite_dates`` first saves the new content under ``_pending``, and
     ``recover`` finishes from there whatever an earlier writer left undone.
+
+    Rows are gathered by date before they are written. Unset ``gather`` to save that shuffle where
+    every task already holds many rows of few dates.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, date_column: str = "business_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str = "business_date",
+        gather: bool = True,
     ):
         super().__init__(spark, path, schema)
         self.date_column = date_column
         self.partition_columns = (date_column,)
+        self.gather = gather
 
     def dates_in(self, rows: DataFrame) -> list[date]:
         """The dates that the rows belong to. The calendar bounds their number."""
@@ -137,6 +146,8 @@ class DatedTable(Table):
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        rows = rows.select(*self.schema.names).hint("rebalance", self.date_column)
+        rows = rows.select(*self.schema.names)
+        if self.gather:
+            # Rebalancing puts a small date into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.date_column)
         return rows.write.partitionBy(self.date_column)

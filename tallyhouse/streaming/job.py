@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.streams import replay
 from tallyhouse.storage.batches import KeyedTable
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import local_table
@@ -18,6 +19,8 @@ class StreamingJob(ABC):
     Spark replays the last batch after a stop, so ``write_batch`` must be safe to repeat.
     """
 
+    # The columns that the job reads. Spark would not prune a batch by what write_batch uses.
+    input_schema: StructType
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
@@ -44,7 +47,7 @@ class StreamingJob(ABC):
                 self.write_batch(batch, batch_id)
 
         return (
-            self.transform(stream)
+            self.transform(stream.select(*self.input_schema.names))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
@@ -57,6 +60,10 @@ class StreamingJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def backfill(self, data_dir: str, table_name: str) -> DataFrame:
+        """Catch up with a stored table of a data folder, batch by batch."""
+        return self.catch_up(replay(self.spark, data_dir, table_name, self.input_schema.names))
+
 
 class LiveAggregate(StreamingJob):
     """A streaming aggregation whose changed rows are upserted into a table after each batch.
@@ -65,7 +72,6 @@ class LiveAggregate(StreamingJob):
     """
 
     output_mode = "update"
-    input_schema: StructType
     keys: Sequence[str]
 
     def __init__(self, spark: SparkSession, location: str):

@@ -44,6 +44,8 @@ _FACT_VERSIONS = "fact_versions"
 class LiveIngest(StreamingJob):
     """Append each landed sales file to a raw table. Failed files are listed in ``files``."""
 
+    input_schema = schemas.LISTING
+
     def __init__(self, spark: SparkSession, location: str, folder: str):
         super().__init__(spark, location)
         self.folder = folder
@@ -51,7 +53,7 @@ class LiveIngest(StreamingJob):
         self.files = BatchTable(spark, f"{location}/{FILE_LIST}", schemas.READ_FILES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return sales_files(stream.select(*schemas.LISTING.names))
+        return sales_files(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         unseen = batch.join(self.files.read(before=batch_id), "file_path", "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.cleaning.orders import TYPED_COLUMNS, screened_rows
+from tallyhouse.cleaning.orders import screened_rows
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import days_of, within
 from tallyhouse.functions.labels import null_if_empty, sorted_list
@@ -19,7 +19,6 @@ from tallyhouse.quality.nulls import WATCHED_COLUMNS
 from tallyhouse.quality.profile import BUSINESS_RULES, null_counts
 from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS, Period
 from tallyhouse.sources import tables
-from tallyhouse.sources.streams import replay
 from tallyhouse.storage.batches import BatchTable, SnapshotTable
 from tallyhouse.storage.scratch import new_folder, stage
 from tallyhouse.streaming.job import LiveAggregate, StreamingJob
@@ -33,7 +32,9 @@ _BOARD_SCHEMA = """shop string, business_date date, files bigint,
 class FileQualityMonitor(LiveAggregate):
     """From raw rows, each file's status by the business rules and its share of nulls so far."""
 
-    input_schema = schemas.RAW_ORDERS
+    input_schema = schemas.subset(
+        schemas.RAW_ORDERS, "source_path", *WATCHED_COLUMNS, "discount_pct"
+    )
     keys = ("source_path",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ class FileQualityMonitor(LiveAggregate):
                 F.count("*").alias("row_count"),
                 rows_breaking("critical"),
                 rows_breaking("warning"),
-                *null_counts(),
+                *null_counts(WATCHED_COLUMNS),
             )
             .withColumn("spiking_columns", F.concat_ws(", ", *spiking))
             .select("source_path", "row_count", "critical_rows", "warning_rows", "spiking_columns")
@@ -71,7 +72,9 @@ class CriticalAlerts(LiveAggregate):
     Further rows of a run update its alert. Delivering alerts is left to the outbox's reader.
     """
 
-    input_schema = schemas.ISSUE_LOG
+    input_schema = schemas.subset(
+        schemas.ISSUE_LOG, *RUN, "severity", "status", "source_file", "affected_rows"
+    )
     keys = RUN
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -91,15 +94,15 @@ class CriticalAlerts(LiveAggregate):
 class ResentOrderWatch(StreamingJob):
     """From raw rows, those whose order is already booked, as ``resent_rows`` describes them."""
 
+    input_schema = schemas.subset(
+        schemas.RAW_ORDERS, *schemas.ROW_ID, "order_id", "business_date", *schemas.NUMBER_COLUMNS
+    )
+
     def __init__(self, spark: SparkSession, location: str, booked: DataFrame):
         super().__init__(spark, location)
         self.booked = booked
         self.table = BatchTable(spark, f"{location}/table", StructType.fromDDL(_RESENT_SCHEMA))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Spark does not prune a batch's columns by what write_batch goes on to use.
-        return stream.select("order_id", "business_date", *TYPED_COLUMNS, *schemas.ROW_ID)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(resent_rows(batch, self.booked), batch_id)
 
@@ -138,6 +141,7 @@ class FreshnessBoard(StreamingJob):
     ``pending`` to ``missing``, so the whole board is written after each batch.
     """
 
+    input_schema = schemas.subset(schemas.RAW_FILES, "file_path", "business_date", "delivered_at")
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, location: str, period: Period = REPORTING_PERIOD):
@@ -179,23 +183,23 @@ class FreshnessBoard(StreamingJob):
 def stream_file_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's status after streaming the raw orders through ``FileQualityMonitor``."""
     job = FileQualityMonitor(spark, new_folder(spark, "file-quality"))
-    return job.catch_up(replay(spark, data_dir, "raw_orders"))
+    return job.backfill(data_dir, "raw_orders")
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after streaming the issue log through ``CriticalAlerts``."""
     job = CriticalAlerts(spark, new_folder(spark, "alerts"))
-    return job.catch_up(replay(spark, data_dir, "issue_log"))
+    return job.backfill(data_dir, "issue_log")
 
 
 def stream_resent_order_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of streaming the raw orders past the stored ones in ``ResentOrderWatch``."""
     booked = tables.stored_orders(spark, data_dir)
     job = ResentOrderWatch(spark, new_folder(spark, "resent"), booked)
-    return job.catch_up(replay(spark, data_dir, "raw_orders"))
+    return job.backfill(data_dir, "raw_orders")
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board after streaming the raw files through ``FreshnessBoard``."""
     job = FreshnessBoard(spark, new_folder(spark, "freshness"))
-    return job.catch_up(replay(spark, data_dir, "raw_files"))
+    return job.backfill(data_dir, "raw_files")

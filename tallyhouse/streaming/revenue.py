@@ -12,7 +12,6 @@ from tallyhouse import schemas
 from tallyhouse.cleaning.orders import FACT_DETAILS, ROW_RULES, kept_orders, with_fact_values
 from tallyhouse.functions import money
 from tallyhouse.schemas import AMOUNT_COLUMNS, ROW_ID
-from tallyhouse.sources.streams import replay
 from tallyhouse.storage.batches import SnapshotTable
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.streaming.first_rows import FirstRowTable
@@ -28,6 +27,10 @@ def _order_schema(*fact_columns: str) -> StructType:
 class LiveFact(StreamingJob):
     """From raw rows, a fact table that always equals a full reload of what has arrived."""
 
+    input_schema = schemas.subset(
+        schemas.RAW_ORDERS, *ROW_ID, "order_id", *schemas.NUMBER_COLUMNS, *FACT_DETAILS
+    )
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.orders = FirstRowTable(spark, f"{location}/orders", _order_schema(*schemas.FACT.names))
@@ -43,6 +46,8 @@ class LiveFact(StreamingJob):
 class LiveDailyRevenue(StreamingJob):
     """From raw rows, revenue per date. Each batch adds its orders and takes off those displaced."""
 
+    input_schema = schemas.subset(schemas.RAW_ORDERS, *ROW_ID, *ROW_RULES, "business_date")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         noted = ("business_date", *AMOUNT_COLUMNS)
@@ -52,10 +57,6 @@ class LiveDailyRevenue(StreamingJob):
         days = StructType.fromDDL(f"business_date date, orders_count bigint, {exact_totals}")
         self.days = SnapshotTable(spark, f"{location}/days", days)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Spark does not prune a batch's columns by what write_batch goes on to use.
-        return stream.select(*ROW_RULES, *ROW_ID, "business_date")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.upsert(kept_orders(batch, "business_date", "source_path"), batch, batch_id)
         moved = [money.exact_total(f"sign * {amount}").alias(amount) for amount in AMOUNT_COLUMNS]
@@ -75,7 +76,9 @@ class LiveDailyRevenue(StreamingJob):
 class LiveHourlyRevenue(LiveAggregate):
     """From clean orders, revenue per region and clock hour of ordering."""
 
-    input_schema = schemas.FACT
+    input_schema = schemas.subset(
+        schemas.FACT, "order_timestamp", "region", "is_late_arrival", "net_revenue"
+    )
     keys = ("window_start", "region")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -94,16 +97,16 @@ class LiveHourlyRevenue(LiveAggregate):
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after streaming the raw orders through ``LiveFact``."""
     job = LiveFact(spark, new_folder(spark, "live-fact"))
-    return job.catch_up(replay(spark, data_dir, "raw_orders"))
+    return job.backfill(data_dir, "raw_orders")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue after streaming the raw orders through ``LiveDailyRevenue``."""
     job = LiveDailyRevenue(spark, new_folder(spark, "live-daily-revenue"))
-    return job.catch_up(replay(spark, data_dir, "raw_orders"))
+    return job.backfill(data_dir, "raw_orders")
 
 
 def stream_hourly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue after streaming the stored orders through ``LiveHourlyRevenue``."""
     job = LiveHourlyRevenue(spark, new_folder(spark, "live-hourly-revenue"))
-    return job.catch_up(replay(spark, data_dir, "stored_orders"))
+    return job.backfill(data_dir, "stored_orders")

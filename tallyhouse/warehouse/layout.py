@@ -82,9 +82,9 @@ class Warehouse(Database):
         storage = self._storage
         return storage.exists(self._state) and storage.read_text(self._state) != "complete"
 
-    def replace_raw(self, raw: DataFrame) -> None:
+    def replace_raw(self, raw: DataFrame, gather: bool = True) -> None:
         """Replace the raw table, which keeps whatever extra columns the rows have."""
-        self.raw = DatedTable(self.spark, self.raw.path, raw.schema)
+        self.raw = DatedTable(self.spark, self.raw.path, raw.schema, gather=gather)
         self.raw.replace(raw)
 
     def publish(self) -> None:

@@ -28,6 +28,13 @@ def test_fact_rows_are_typed_and_labelled(spark):
     assert order.order_timestamp == datetime(2025, 3, 1, 9, 30)
 
 
+def test_a_column_that_all_rows_lack_is_null(spark):
+    raw = raw_frame(spark, raw_row("a"))
+    order = fact_orders(raw.drop("region", "discount_pct")).first()
+    assert (order.region, order.net_revenue) == (None, 40)
+    assert fact_orders(raw.drop("qty")).count() == 0
+
+
 def test_revenue_formula(spark):
     discounts = {"some": "0.25", "none": "0", "free": "1", "missing": None, "unreadable": "10%"}
     orders = booked(spark, *[raw_row(name, discount_pct=text) for name, text in discounts.items()])

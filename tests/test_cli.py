@@ -41,7 +41,7 @@ def loaded(run, home):
 
 def test_a_load_with_critical_issues_succeeds_and_says_so(loaded):
     assert "overall_status|critical" in loaded
-    assert "total_net_revenue|66.0" in loaded
+    assert "total_net_revenue|$66.00" in loaded
     assert "|sales_2025-03-03.csv|empty|" in loaded
 
 
@@ -53,7 +53,7 @@ def test_a_load_appends_its_issues_to_the_history(spark, home, loaded):
 
 def test_the_dashboard_takes_a_filter(run, home, loaded):
     choice = ["--region", "West", "--dates", "2025-03-01", "2025-03-02"]
-    assert "|kpi|total_net|NULL|6.0|" in run("dashboard", home / "warehouse", *choice)
+    assert "total_net|$6.00" in run("dashboard", home / "warehouse", *choice)
 
 
 def test_a_date_is_investigated(run, home, loaded):
@@ -63,7 +63,7 @@ def test_a_date_is_investigated(run, home, loaded):
 
 
 def test_sql_sees_the_marts_by_their_plain_names(spark, run, home, loaded):
-    assert "|East|2|60.0|" in run("sql", home / "warehouse", "FROM mart_region_revenue SELECT *")
+    assert "|East|2|$60.00|" in run("sql", home / "warehouse", "FROM mart_region_revenue SELECT *")
     assert spark.catalog.currentDatabase() == "default"
 
 
@@ -85,7 +85,7 @@ def test_a_live_warehouse_is_caught_up_and_read(run, tmp_path):
     folder = write_files(tmp_path / "drop", FILES)
     printed = run("catch-up", folder, tmp_path / "live", "--month", "2025-02")
     assert "missing_dates|28" in printed
-    assert "|kpi|total_net|NULL|66.0|" in run("dashboard", tmp_path / "live", "--live")
+    assert "total_net|$66.00" in run("dashboard", tmp_path / "live", "--live")
 
 
 @pytest.mark.parametrize("command", [["load", "nowhere"], ["dashboard"], ["verify", "--live"]])

@@ -114,6 +114,12 @@ def test_half_a_cent_apart_is_the_same_amount(spark):
     assert [flag for (flag,) in differ] == [False, True]
 
 
+def test_amounts_are_shown_in_dollars_and_cents(spark):
+    amounts = frame(spark, "x double", [[1234567.5], [-0.125], [None]])
+    texts = [text for (text,) in amounts.select(money.as_text("x")).collect()]
+    assert texts == ["$1,234,567.50", "-$0.13", None]
+
+
 def test_percentages_round_half_up(spark):
     shares = frame(spark, "part long, whole long", [(1, 16), (0, 3), (3, 3), (10**17, 3 * 10**17)])
     texts = shares.select(percent_text("part", "whole", 1)).collect()

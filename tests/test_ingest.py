@@ -91,6 +91,13 @@ def test_a_folder_without_sales_files_gives_no_rows(spark, tmp_path):
     assert read_files(discover(spark, folder), folder).rows().count() == 0
 
 
+def test_folder_names_may_hold_what_a_uri_reserves(spark, tmp_path):
+    path = f"export 02:00 #1;a=b&c/{NAME}"
+    folder = write_files(tmp_path, {path: "order_id\na\n"})
+    (row,) = read_files(discover(spark, folder), folder).rows().collect()
+    assert (row.source_path, row.order_id) == (path, "a")
+
+
 def test_a_file_in_another_encoding_fails_alone(spark, tmp_path):
     folder = write_files(tmp_path, {f"{shop}/{NAME}": "region\nSüd\n" for shop in ("new", "old")})
     (tmp_path / "old" / NAME).write_text('region\nNord\n"Süd\n"\n', encoding="latin-1")
