@@ -39,19 +39,6 @@ def repeated_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def borrowed_ids(raw: DataFrame) -> DataFrame:
-    """Per file and other file, ``shared_ids``: how many of its ids that file delivered first.
-
-    Every file is linked to an id's origin only, so an id in n files gives n - 1 links, not n².
-    """
-    return (
-        _later_copies(raw)
-        .where("source_path != origin.source_path")
-        .groupBy("source_path", F.col("origin.source_path").alias("origin_path"))
-        .agg(F.count_distinct("order_id").alias("shared_ids"))
-    )
-
-
 def duplicate_causes(raw: DataFrame) -> DataFrame:
     """Per shop, its rows that repeat an order id, by where the first copy lies.
 
@@ -84,23 +71,29 @@ def redelivered_files(raw: DataFrame) -> DataFrame:
     """The files of which more than half the ids were first delivered by one other file."""
     files = pin(
         raw.groupBy("source_path").agg(
-            F.count_distinct("order_id").alias("file_ids"),
-            F.min("business_date").alias("file_date"),
+            F.count("order_id").alias("id_rows"), F.min("business_date").alias("file_date")
         )
     )
+    # A file's ids are its rows that are no later copies, and the ids first delivered elsewhere.
+    # Counting them so keeps all but the repeated rows out of a distinct count.
+    borrowed_id = F.when(F.col("source_path") != F.col("origin.source_path"), F.col("order_id"))
     main_origins = (
-        borrowed_ids(raw)
+        _later_copies(raw)
+        .groupBy("source_path", F.col("origin.source_path").alias("origin_path"))
+        .agg(F.count("*").alias("copies"), F.count_distinct(borrowed_id).alias("shared_ids"))
         .groupBy("source_path")
         .agg(
             F.max(F.struct("shared_ids", "origin_path")).alias("main"),
             F.sum("shared_ids").alias("all_shared_ids"),
+            F.sum("copies").alias("copies"),
         )
-        .select("source_path", "main.*", "all_shared_ids")
+        .select("source_path", "main.*", "all_shared_ids", "copies")
     )
     # Both sides of the last join are shuffled for it alone, so Spark can split a popular origin.
     origin_dates = files.selectExpr("source_path AS origin_path", "file_date AS origin_date")
     return (
         main_origins.join(files, "source_path")
+        .withColumn("file_ids", F.expr("id_rows - copies + all_shared_ids"))
         .where(F.col("shared_ids") * 2 > F.col("file_ids"))
         .join(origin_dates, "origin_path")
         .select(
@@ -120,7 +113,9 @@ def file_groups(raw: DataFrame) -> DataFrame:
 
     Reloading one file can change which copy of an order is kept, so a group is reloaded as one.
     """
-    groups = connected_components(borrowed_ids(raw).select("source_path", "origin_path"))
+    # A file is linked to an id's first file only, so an id in n files gives n - 1 links, not n².
+    links = _later_copies(raw).selectExpr("source_path", "origin.source_path AS origin_path")
+    groups = connected_components(links)
     files = stage(
         stack(raw.groupBy("source_path").count(), groups.toDF("source_path", "group_path"))
         .groupBy("source_path")

@@ -1,12 +1,14 @@
 """The command line: load a drop folder into a warehouse, and put questions to that warehouse."""
 
+import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import catalogue
 from tallyhouse.functions import money
 from tallyhouse.plans.issue_history import IssueHistory
 from tallyhouse.plans.load import inventory, load_folder
@@ -16,9 +18,8 @@ from tallyhouse.reporting.investigation import investigate
 from tallyhouse.session import build_session
 from tallyhouse.settings import REPORTING_PERIOD, Period, Run
 from tallyhouse.sources.streams import ArrivalLog
-from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.scratch import pin
-from tallyhouse.streaming.load import LiveLoad, open_live_warehouse
+from tallyhouse.streaming.load import LiveLoad, LiveWarehouse
 from tallyhouse.warehouse.integrity import constraint_violations
 from tallyhouse.warehouse.layout import (
     FACT_TABLE,
@@ -48,9 +49,9 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     """Replace the warehouse and the quality reports from all files of the drop folder."""
     warehouse, run = Warehouse(spark, options.warehouse, options.database), Run.start()
     summary = load_folder(options.drop_folder, warehouse, options.month, run=run)
-    if options.history:
+    if options.keep_history:
         issues = warehouse.issues.read().drop("run_id", "run_timestamp")
-        IssueHistory(spark, options.history).record(issues, run, options.drop_folder)
+        _history(spark, options).record(issues, run, options.drop_folder)
     _show_run(options, summary, warehouse.files.read())
 
 
@@ -60,7 +61,7 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     arrivals = ArrivalLog(spark, folder, f"{location}/arrivals")
     arrivals.poll()
     job = LiveLoad(spark, location, folder, options.month, database=options.database)
-    _show_run(options, job.catch_up(arrivals.stream()), job.files.read())
+    _show_run(options, job.catch_up(arrivals.stream()), job.warehouse.files.read())
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -86,6 +87,25 @@ def _investigate(spark: SparkSession, options: Namespace) -> None:
     _show(options, "Largest orders", detail.largest_orders)
 
 
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Compute one of the named reports; print it, or write all of it as Parquet."""
+    warehouse, report = _open(spark, options), catalogue.REPORTS[options.name]
+    readers = {
+        catalogue.RAW: lambda: warehouse.table(RAW_TABLE),
+        catalogue.FACT: lambda: warehouse.table(FACT_TABLE),
+        catalogue.FILES: lambda: warehouse.files.read().selectExpr("*", "modified_at delivered_at"),
+        catalogue.HISTORY: lambda: _history(spark, options).read(),
+    }
+    takes_period = "period" in inspect.signature(report.compute).parameters
+    settings = {"period": options.month} if takes_period else {}
+    rows = report.compute(*[readers[table]() for table in report.inputs], **settings)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        print(report.purpose)
+        rows.show(options.rows, truncate=False)
+
+
 def _release(spark: SparkSession, options: Namespace) -> None:
     """Share the revenue of the dates that no quality issue holds back."""
     stored = map(_open(spark, options).table, (RAW_TABLE, FACT_TABLE, ISSUE_TABLE))
@@ -108,14 +128,18 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     earlier = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(_open(spark, options).name)
     try:
-        _show(options, "Result", spark.sql(options.query))
+        spark.sql(options.query).show(options.rows, truncate=False)
     finally:
         spark.catalog.setCurrentDatabase(earlier)
 
 
-def _open(spark: SparkSession, options: Namespace) -> Database:
-    open_warehouse = open_live_warehouse if options.live else Warehouse.open
-    return open_warehouse(spark, options.warehouse, options.database)
+def _open(spark: SparkSession, options: Namespace) -> Warehouse | LiveWarehouse:
+    kind = LiveWarehouse if options.live else Warehouse
+    return kind.open(spark, options.warehouse, options.database)
+
+
+def _history(spark: SparkSession, options: Namespace) -> IssueHistory:
+    return IssueHistory(spark, f"{options.warehouse}/issue_history")
 
 
 def _show_run(options: Namespace, summary: DataFrame, files: DataFrame) -> None:
@@ -168,13 +192,18 @@ def _parser() -> ArgumentParser:
         return added
 
     load = add("load", _load, writing, monthly)
-    load.add_argument("--history", metavar="FOLDER", help="also append the issues to this history")
+    load.add_argument("--keep-history", action="store_true", help="add the issues to a history")
     add("catch-up", _catch_up, writing, monthly)
     dashboard = add("dashboard", _dashboard, reading)
     dashboard.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     dashboard.add_argument("--region", action="append", help="may be given several times")
     dashboard.add_argument("--category", action="append", help="may be given several times")
     add("investigate", _investigate, reading).add_argument("date", type=date.fromisoformat)
+    report = add("report", _report, reading, monthly)
+    report.add_argument("name", choices=catalogue.REPORTS, metavar="name")
+    report.add_argument("--output", metavar="FOLDER", help="a new folder to write the report to")
+    report.formatter_class = RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name:20}{r.purpose}" for name, r in catalogue.REPORTS.items())
     release = add("release", _release, reading, monthly)
     release.add_argument("shared_table", help="folder of the table that finance reads")
     add("verify", _verify, reading)

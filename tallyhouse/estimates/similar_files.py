@@ -63,7 +63,7 @@ def _ids_of_possible_matches(raw: DataFrame) -> DataFrame:
     That rules out nearly all files, also the crowds of small ones that only share a test order.
     """
     rows = raw.where(F.col("order_id").isNotNull()).select("source_path", "order_id")
-    sizes = rows.groupBy("source_path").agg(key_rows(), F.count_distinct("order_id").alias("ids"))
+    sizes = rows.groupBy("source_path").agg(key_rows())
     own = (
         rows.groupBy("order_id")
         .agg(F.min("source_path").alias("source_path"), F.max("source_path").alias("last_path"))
@@ -72,8 +72,10 @@ def _ids_of_possible_matches(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("own_ids"))
     )
     counts = side_by_side(sizes, own, on=["source_path"]).fillna(0)
+    # A file has no more ids than rows, so judging by its rows rules out no true match.
+    can_match = ~exceeds("own_ids", KEY_ROWS, 1 - _SOUGHT)
     return (
-        join_lookup(rows, counts, ["source_path"], where=~exceeds("own_ids", "ids", 1 - _SOUGHT))
+        join_lookup(rows, counts, ["source_path"], where=can_match)
         .select("source_path", F.xxhash64("order_id").alias("id_hash"))
         .distinct()
     )

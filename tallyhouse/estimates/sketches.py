@@ -16,6 +16,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 # An id is dominant from one in this many rows on.
 _DOMINANT_ONE_IN = 1_000
+_SKETCHES_PER_MERGE = 1_000
 
 
 def customer_sketches(fact: DataFrame) -> DataFrame:
@@ -61,12 +62,18 @@ def dominant_ids(
     undercounts. With the m below, no dominant id is missed and none on under half as many rows
     is reported.
     """
-    frequent = F.expr(f"approx_top_k(id, {2 * one_in}, {12 * one_in})")
+    counters = 12 * one_in
+    # Sketches are merged in two steps, so that no task has to take those of all the others.
+    task_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})"
     return (
-        raw.unpivot([], list(columns), "column_name", "id")
+        raw.select(*columns, task_group.alias("task_group"))
+        .unpivot("task_group", list(columns), "column_name", "id")
         .where(F.col("id").isNotNull())
+        .groupBy("column_name", "task_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {counters}) sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("non_null_rows"), frequent.alias("frequent"))
+        .agg(F.sum("rows").alias("non_null_rows"), F.expr(frequent).alias("frequent"))
         .select("column_name", "non_null_rows", F.inline("frequent"))
         .where(F.col("count") * one_in >= F.col("non_null_rows"))
         .selectExpr("column_name", "item AS id_value", "non_null_rows", "count AS rows_estimate")

@@ -38,6 +38,12 @@ class IssueHistory:
         rows = stamped(issues, run).withColumn("dataset_path", F.lit(dataset_path))
         self.table.append(_with_run_date(rows))
 
+    def read(self) -> DataFrame:
+        """The issues of all recorded runs."""
+        if not self.table.exists():
+            raise FileNotFoundError(f"No run has been recorded in {self.table.path}.")
+        return self.table.read()
+
     def by_day(self) -> DataFrame:
         """Runs, issues and affected rows per date of run and check."""
         return (

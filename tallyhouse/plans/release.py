@@ -8,12 +8,15 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import days_of
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.operators.stacking import side_by_side
-from tallyhouse.quality.checks import NULL_SPIKES, load_issues
+from tallyhouse.quality.checks import NULL_SPIKES, RULES, SCHEMA, run_checks
 from tallyhouse.settings import REPORTING_PERIOD, Period
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, pin
 from tallyhouse.storage.tables import Table
 
+# The other checks raise neither a critical issue nor a null spike.
+_DECIDING_CHECKS = (SCHEMA, RULES, NULL_SPIKES)
+
 
 def release_decisions(
     raw: DataFrame, orders: DataFrame, issues: DataFrame, period: Period = REPORTING_PERIOD
@@ -57,7 +60,7 @@ def revenue_release_gate(
 ) -> DataFrame:
     """Share the raw orders' revenue for the dates that may be released; return all decisions."""
     raw = tables.raw_orders(spark, data_dir)
-    orders = kept_orders(raw, "business_date")
-    decisions = pin(release_decisions(raw, orders, load_issues(spark, data_dir)))
+    issues = run_checks(raw, tables.raw_files(spark, data_dir), checks=_DECIDING_CHECKS)
+    decisions = pin(release_decisions(raw, kept_orders(raw, "business_date"), issues))
     share_released(decisions, location or new_folder(spark, "shared-revenue"))
     return decisions

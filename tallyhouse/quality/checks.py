@@ -3,6 +3,8 @@
 A check never stops a load. It returns issue rows, or one pass row if it found nothing.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ FRESHNESS = "freshness_check"
 NULL_SPIKES = "null_spike_check"
 RULES = "business_rule_check"
 DATE_MISMATCH = "date_mismatch_check"
+ALL_CHECKS = (SCHEMA, DUPLICATES, FRESHNESS, NULL_SPIKES, RULES, DATE_MISMATCH)
 
 # The wording of the quality report: first the message of each check's pass row, then the findings.
 _PASSED = {
@@ -61,25 +64,32 @@ def run_checks(
     files: DataFrame,
     period: Period = REPORTING_PERIOD,
     limits: SpikeLimits = SPIKE_LIMITS,
+    checks: Collection[str] = ALL_CHECKS,
 ) -> DataFrame:
-    """The issues of all six checks. Order ids are shuffled once; all else is one shared scan."""
-    profile = pin(file_profile(tally_everything(raw), tally_first_rows(raw)))
-    return judge_profile(profile, files, period, limits)
+    """The issues of these checks. They share one scan; only the duplicate check shuffles rows."""
+    duplicates = [tally_first_rows(raw)] if DUPLICATES in checks else []
+    profile = pin(file_profile(tally_everything(raw), *duplicates))
+    return judge_profile(profile, files, period, limits, checks)
 
 
 def judge_profile(
-    profile: DataFrame, files: DataFrame, period: Period, limits: SpikeLimits
+    profile: DataFrame,
+    files: DataFrame,
+    period: Period,
+    limits: SpikeLimits,
+    checks: Collection[str] = ALL_CHECKS,
 ) -> DataFrame:
-    """The issues of all six checks, from a complete ``file_profile`` and the load's files."""
+    """The issues of these checks, from a ``file_profile`` with their tallies, and the files."""
     findings = {
-        SCHEMA: _schema_findings(profile, files),
-        DUPLICATES: _duplicate_findings(profile),
-        FRESHNESS: _missing_date_findings(files, period),
-        NULL_SPIKES: _null_spike_findings(profile, limits),
-        RULES: _rule_findings(profile),
-        DATE_MISMATCH: _date_findings(profile),
+        SCHEMA: lambda: _schema_findings(profile, files),
+        DUPLICATES: lambda: _duplicate_findings(profile),
+        FRESHNESS: lambda: _missing_date_findings(files, period),
+        NULL_SPIKES: lambda: _null_spike_findings(profile, limits),
+        RULES: lambda: _rule_findings(profile),
+        DATE_MISMATCH: lambda: _date_findings(profile),
     }
-    return _with_pass_rows(findings, period).unionByName(_late_file_notes(files))
+    issues = _with_pass_rows({name: findings[name]() for name in checks}, period)
+    return issues.unionByName(_late_file_notes(files)) if FRESHNESS in checks else issues
 
 
 def check_schema(raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -237,32 +247,32 @@ def load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema check on the raw orders and files."""
+    """The raw files that lost an agreed column or gained an unknown one: the export changed."""
     return check_schema(tables.raw_orders(spark, data_dir), tables.raw_files(spark, data_dir))
 
 
 def duplicate_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate check on the raw orders."""
+    """How many rows of each raw file repeat an order, and would count its revenue twice."""
     return check_duplicates(tables.raw_orders(spark, data_dir))
 
 
 def freshness_check(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """The freshness check on the raw files."""
+    """The dates whose revenue is absent for want of a raw file, and the files that came late."""
     return check_freshness(tables.raw_files(spark, data_dir), period)
 
 
 def null_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null spike check on the raw orders."""
+    """The raw files with unusually many nulls in a key column, whose revenue is unreliable."""
     return check_null_spikes(tables.raw_orders(spark, data_dir))
 
 
 def business_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business rule check on the raw orders."""
+    """How many rows of each raw file have a missing id or an impossible value."""
     return check_business_rules(tables.raw_orders(spark, data_dir))
 
 
 def date_mismatch_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date mismatch check on the raw orders."""
+    """The raw files that hold orders of other days, and so may be misnamed or sent again."""
     return check_order_dates(tables.raw_orders(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.paths import in_load_order
 from tallyhouse.storage.batches import BATCH_ID, BatchTable
+from tallyhouse.storage.scratch import stage
 
 
 class FirstRowTable:
@@ -59,11 +60,13 @@ class FirstRowTable:
     def read(self) -> DataFrame:
         """The first row of each id, over all batches that were completely written."""
         versions = self.versions.read_batches(self.versions.batch_ids())
-        return versions.sparkSession.sql(self.query(self.columns), versions=versions)
+        # Few rows displace another. Knowing how few spares Spark a shuffle of all the others.
+        notes = stage(versions.select("order_id", f"displaced_{BATCH_ID}").dropna())
+        return versions.sparkSession.sql(self.query(self.columns), versions=versions, notes=notes)
 
     @staticmethod
     def query(columns: Sequence[str]) -> str:
-        """SQL for the current rows, in which {versions} stands for the stored table."""
+        """SQL for the current rows, from the stored {versions} and those of them with {notes}."""
         return f"""
-            SELECT {", ".join(columns)} FROM {{versions}} AS old ANTI JOIN {{versions}} AS new
+            SELECT {", ".join(columns)} FROM {{versions}} AS old ANTI JOIN {{notes}} AS new
             ON old.order_id = new.order_id AND old.{BATCH_ID} = new.displaced_{BATCH_ID}"""

@@ -3,6 +3,8 @@
 Each path is read once. For files that are overwritten in place, use ``plans.incremental``.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,31 +43,69 @@ from tallyhouse.warehouse.layout import (
 _FACT_VERSIONS = "fact_versions"
 
 
+class LiveWarehouse(Database):
+    """The warehouse that a ``LiveLoad`` keeps. It publishes the same names as a batch load's."""
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+        super().__init__(spark, location, name)
+        self.raw = BatchTable(spark, f"{location}/{RAW_TABLE}", schemas.INGESTED_ROWS)
+        self.files = BatchTable(spark, f"{location}/{FILE_LIST}", schemas.READ_FILES)
+        self.fact = LiveFact(spark, f"{location}/{FACT_TABLE}")
+        self.issues = Table(spark, f"{location}/{ISSUE_TABLE}", schemas.ISSUES)
+        self.reports = QualityReports(spark, f"{location}/{REPORT_FOLDER}")
+        self._is_published = False
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, name: str | None = None) -> LiveWarehouse:
+        """A live warehouse to read from, in another session than the one that keeps it."""
+        warehouse = cls(spark, location, name)
+        if not (warehouse.issues.exists() and warehouse.fact.orders.versions.exists()):
+            raise FileNotFoundError(f"No live warehouse at {location}. Start its load first.")
+        warehouse.publish()
+        return warehouse
+
+    def publish(self) -> None:
+        """Bring the catalog up to date. The fact table is a view that hides displaced orders."""
+        orders = self.fact.orders
+        stored = {RAW_TABLE: self.raw, ISSUE_TABLE: self.issues, _FACT_VERSIONS: orders.versions}
+        update = self.refresh_table if self._is_published else self.publish_table
+        for name, table in stored.items():
+            update(name, table)
+        if not self._is_published:
+            versions = self.full_name(_FACT_VERSIONS)
+            current = orders.query(schemas.FACT.names).format(versions=versions, notes=versions)
+            self.publish_view(FACT_TABLE, current)
+            publish_marts(self)
+            self._is_published = True
+
+
 class LiveIngest(StreamingJob):
-    """Append each landed sales file to a raw table. Failed files are listed in ``files``."""
+    """Append each landed sales file to a warehouse's raw table, and list it, failed or not."""
 
     input_schema = schemas.LISTING
 
-    def __init__(self, spark: SparkSession, location: str, folder: str):
+    def __init__(
+        self, spark: SparkSession, location: str, folder: str, database: str | None = None
+    ):
         super().__init__(spark, location)
         self.folder = folder
-        self.raw = BatchTable(spark, f"{location}/{RAW_TABLE}", schemas.INGESTED_ROWS)
-        self.files = BatchTable(spark, f"{location}/{FILE_LIST}", schemas.READ_FILES)
+        self.warehouse = LiveWarehouse(spark, location, database)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return sales_files(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.join(self.files.read(before=batch_id), "file_path", "left_anti")
+        raw, files = self.warehouse.raw, self.warehouse.files
+        unseen = batch.join(files.read(before=batch_id), "file_path", "left_anti")
         ingest = read_files(pin(unseen.dropDuplicates(["file_path"])), self.folder)
         run_together(
             self.spark,
-            lambda: self.raw.write(ingest.rows(), batch_id),
-            lambda: self.files.write(ingest.files, batch_id),
+            lambda: raw.write(ingest.rows(), batch_id),
+            lambda: files.write(ingest.files, batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self.raw.read()
+        return self.warehouse.raw.read()
 
 
 class LiveLoad(LiveIngest):
@@ -73,7 +113,7 @@ class LiveLoad(LiveIngest):
 
     Only new rows are parsed. They are merged into the fact table and into the running tallies
     behind the checks, and the issues are then judged again from those tallies alone, so outdated
-    ones vanish. Query the tables and marts through ``warehouse``.
+    ones vanish.
     """
 
     def __init__(
@@ -85,16 +125,10 @@ class LiveLoad(LiveIngest):
         limits: SpikeLimits = SPIKE_LIMITS,
         database: str | None = None,
     ):
-        super().__init__(spark, location, folder)
+        super().__init__(spark, location, folder, database)
         self.period = period
         self.limits = limits
-        self.warehouse = Database(spark, location, database)
-        self._is_published = False
-        self.fact = LiveFact(spark, f"{location}/{FACT_TABLE}")
-        self.issues = Table(spark, f"{location}/{ISSUE_TABLE}", schemas.ISSUES)
-        self.reports = QualityReports(spark, f"{location}/{REPORT_FOLDER}")
-
-        no_rows = self.raw.read_batches([])
+        no_rows = self.warehouse.raw.read_batches([])
         first_row = first_rows(no_rows, "source_path", "source_file").schema
         self.first_rows = FirstRowTable(spark, f"{location}/first_rows", first_row, ["source_file"])
         tally = add_tallies(tally_everything(no_rows), tally_first_rows(no_rows)).schema
@@ -102,32 +136,19 @@ class LiveLoad(LiveIngest):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
-        rows = self.raw.read_batches([batch_id])
+        rows = self.warehouse.raw.read_batches([batch_id])
         run_together(
             self.spark,
-            lambda: self.fact.write_batch(rows, batch_id),
+            lambda: self.warehouse.fact.write_batch(rows, batch_id),
             lambda: self._check(rows, batch_id),
         )
-        self.publish()
+        self.warehouse.publish()
 
     def result(self) -> DataFrame:
         """The run summary of all that has landed."""
-        stored = self.files.read(), self.tallies.read(), self.fact.result(), self.issues.read()
-        return run_summary(*stored, self.period)
-
-    def publish(self) -> None:
-        """Bring the catalog up to date. The fact table is a view that hides displaced orders."""
-        warehouse, orders = self.warehouse, self.fact.orders
-        stored = {RAW_TABLE: self.raw, ISSUE_TABLE: self.issues, _FACT_VERSIONS: orders.versions}
-        update = warehouse.refresh_table if self._is_published else warehouse.publish_table
-        for name, table in stored.items():
-            update(name, table)
-        if not self._is_published:
-            versions = warehouse.full_name(_FACT_VERSIONS)
-            current = orders.query(schemas.FACT.names).format(versions=versions)
-            warehouse.publish_view(FACT_TABLE, current)
-            publish_marts(warehouse)
-            self._is_published = True
+        files, fact, issues = self.warehouse.files, self.warehouse.fact, self.warehouse.issues
+        tallies = self.tallies.read()
+        return run_summary(files.read(), tallies, fact.result(), issues.read(), self.period)
 
     def _check(self, rows: DataFrame, batch_id: int) -> None:
         # To the duplicate check null is an id like any other, so it needs a key of its own.
@@ -137,19 +158,10 @@ class LiveLoad(LiveIngest):
         so_far = self.tallies.read(before=batch_id)
         self.tallies.write(add_tallies(so_far, tally_everything(rows), moved), batch_id)
 
-        profile = pin(file_profile(self.tallies.read()))
-        issues = judge_profile(profile, self.files.read(), self.period, self.limits)
-        self.issues.replace(stamped(issues, Run.start()))
-        self.reports.replace(self.issues.read())
-
-
-def open_live_warehouse(spark: SparkSession, location: str, name: str | None = None) -> Database:
-    """The warehouse that a ``LiveLoad`` keeps at this location, for another session to read."""
-    job = LiveLoad(spark, location, folder="", database=name)
-    if not job.issues.exists():
-        raise FileNotFoundError(f"No live warehouse at {location}. Start its load first.")
-    job.publish()
-    return job.warehouse
+        warehouse, profile = self.warehouse, pin(file_profile(self.tallies.read()))
+        issues = judge_profile(profile, warehouse.files.read(), self.period, self.limits)
+        warehouse.issues.replace(stamped(issues, Run.start()))
+        warehouse.reports.replace(warehouse.issues.read())
 
 
 def file_receipts(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from io import StringIO
 
 import pytest
 
+from tallyhouse.catalogue import REPORTS
 from tallyhouse.cli import main
 from tallyhouse.plans.issue_history import IssueHistory
 from tallyhouse.warehouse.layout import Warehouse
@@ -36,7 +37,7 @@ def run(spark):
 @pytest.fixture(scope="module")
 def loaded(run, home):
     folder = write_files(home / "drop", FILES)
-    return run("load", folder, home / "warehouse", "--history", home / "history")
+    return run("load", folder, home / "warehouse", "--keep-history")
 
 
 def test_a_load_with_critical_issues_succeeds_and_says_so(loaded):
@@ -47,7 +48,7 @@ def test_a_load_with_critical_issues_succeeds_and_says_so(loaded):
 
 def test_a_load_appends_its_issues_to_the_history(spark, home, loaded):
     issues = Warehouse(spark, str(home / "warehouse")).issues.read()
-    history = IssueHistory(spark, str(home / "history")).table.read()
+    history = IssueHistory(spark, str(home / "warehouse/issue_history")).read()
     assert rows_of(history.select(*issues.columns)) == rows_of(issues)
 
 
@@ -63,10 +64,21 @@ def test_a_date_is_investigated(run, home, loaded):
 
 
 def test_sql_sees_the_marts_by_their_plain_names(spark, run, home, loaded):
-    assert "|East|2|$60.00|" in run("sql", home / "warehouse", "FROM mart_region_revenue SELECT *")
+    assert "|East|2|60.0|" in run("sql", home / "warehouse", "FROM mart_region_revenue SELECT *")
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_runs_on_a_loaded_warehouse(run, home, loaded, name):
+    assert "+--" in run("report", home / "warehouse", name)
+
+
+def test_a_report_is_written_for_the_chosen_month(spark, run, home, loaded):
+    output = str(home / "gaps")
+    run("report", home / "warehouse", "delivery-gaps", "--month", "2025-02", "--output", output)
+    assert {gap.gap_days for gap in spark.read.parquet(output).collect()} == {28}
+
+
 def test_only_released_dates_are_shared(spark, run, home, loaded):
     assert "|hold|" in run("release", home / "warehouse", home / "shared", "--month", "2025-03")
     assert rows_of(spark.read.parquet(str(home / "shared"))) == [(march(1), 36.0)]

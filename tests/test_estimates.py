@@ -60,7 +60,9 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
             assert sum(x <= estimate for x in values) >= (share - 0.005) * len(values)
 
 
-def test_dominant_ids_are_found_among_far_more_ids_than_counters(spark):
+@pytest.mark.parametrize("per_merge", [3, 1000])
+def test_dominant_ids_are_found_among_far_more_ids_than_counters(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", per_merge)
     order_id = """CASE WHEN id < 100000 THEN '' WHEN id < 130000 THEN 'just' || id % 100
         WHEN id < 144900 THEN 'too rare' || id % 100 WHEN id < 300000 THEN string(id) END"""
     raw = spark.range(330_000).repartition(8, "id").selectExpr(f"{order_id} AS order_id")

@@ -145,7 +145,7 @@ def test_the_live_warehouse_equals_a_full_reload_after_every_batch(spark, tmp_pa
         job = new_job()
         summary = job.catch_up(arrivals.stream())
         assert rows_of(summary) == rows_of(load_folder(arrivals.folder, reloaded, period))
-        assert rows_of(job.reports.issues()) == rows_of(job.warehouse.table("dq_issues"))
+        assert rows_of(job.warehouse.reports.issues()) == rows_of(job.warehouse.table("dq_issues"))
         for name in [*reloaded.tables(), *MART_VIEWS]:
             expected = reloaded.table(name).drop("run_id", "run_timestamp", "ingested_at")
             assert rows_of(job.warehouse.table(name).select(*expected.columns)) == rows_of(expected)
