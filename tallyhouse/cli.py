@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         spark.sparkContext.setLogLevel("ERROR")
     try:
         return options.command(spark, options) or 0
-    except (FileNotFoundError, UnfinishedLoadError) as error:
+    except (FileExistsError, FileNotFoundError, UnfinishedLoadError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
 

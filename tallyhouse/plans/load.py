@@ -51,7 +51,7 @@ def replace_raw_rows(files: DataFrame, folder: str, warehouse: Warehouse) -> Dat
         ingest = read_files(files, folder)
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace_raw(ingest.rows(), gather=ingest.has_short_files()),
+            lambda: warehouse.replace_raw(ingest.rows(), gather=ingest.has_many_short_files()),
             lambda: warehouse.files.replace(ingest.files),
         )
     return ingest.files

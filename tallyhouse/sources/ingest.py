@@ -16,7 +16,8 @@ from tallyhouse.storage.scratch import pin
 # The exact field texts that mean "no value".
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NA", "NaN")
 _KNOWN_COLUMNS = BUSINESS_COLUMNS + OPTIONAL_COLUMNS
-_SHORT_FILE_RECORDS = 10_000
+_MANY_FILES_PER_DATE = 10
+_SHORT_FILE_RECORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,10 @@ class Ingest:
             F.expr(f"if(size(other_names) > 0, {others}, NULL) AS other_columns"),
         )
 
-    def has_short_files(self) -> bool:
-        """Whether storing the rows as they were read would leave many small files."""
-        (mean_records,) = self.files.agg(F.zeroifnull(F.avg("records"))).first()
-        return mean_records < _SHORT_FILE_RECORDS
+    def has_many_short_files(self) -> bool:
+        """Whether storing the rows as they were read would leave many small files per date."""
+        many = F.count("*") > F.count_distinct("business_date") * _MANY_FILES_PER_DATE
+        return self.files.agg(many & (F.avg("records") < _SHORT_FILE_RECORDS)).first()[0]
 
 
 def read_files(files: DataFrame, folder: str) -> Ingest:

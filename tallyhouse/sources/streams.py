@@ -1,16 +1,14 @@
 """Streaming sources: arrivals in a drop folder, and replays of stored tables."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.sources import tables
 from tallyhouse.sources.discovery import list_folder
 from tallyhouse.storage.filesystem import literal_path
-from tallyhouse.storage.scratch import new_folder, pin
-from tallyhouse.storage.tables import Table
+from tallyhouse.storage.scratch import pin
+from tallyhouse.storage.tables import MARK_SUCCESS, Table
 
 _BATCHES = 3
 _MIN_FILES_PER_BATCH = 4
@@ -24,26 +22,27 @@ def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
     return reader.parquet(literal_path(table.path))
 
 
-def replay(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """These columns of a data folder's table, as a stream of several batches.
+def replay(table: Table, copy_to: str) -> DataFrame:
+    """A stored table as a stream of several batches.
 
     A table of many files is streamed from where it lies. Only one of few files is cut up first.
     """
-    rows = tables.read(spark, data_dir, name).select(*columns)
+    rows = table.read()
     if (files := len(rows.inputFiles())) < _BATCHES:
-        return in_batches(rows)
-    table = Table(spark, tables.location(data_dir, name), rows.schema)
+        return in_batches(rows, copy_to)
     return stream_table(table, math.ceil(files / _BATCHES))
 
 
-def in_batches(rows: DataFrame, batches: int = _BATCHES) -> DataFrame:
-    """Any rows as a stream of about this many batches, by way of a copy in scratch space."""
-    spark = rows.sparkSession
-    copy = Table(spark, new_folder(spark, "replay"), rows.schema)
-    rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.path)
+def in_batches(rows: DataFrame, copy_to: str, batches: int = _BATCHES) -> DataFrame:
+    """Any rows as a stream of about this many batches, by way of a copy.
+
+    A complete copy is used again, so that a job that resumes finds the files it has already seen.
+    """
+    copy = Table(rows.sparkSession, copy_to, rows.schema)
+    if not copy.files.exists(f"{copy.path}/_SUCCESS"):
+        rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file).option(MARK_SUCCESS, True)
+        writer.parquet(copy.path, mode="overwrite")
     return stream_table(copy, math.ceil(len(copy.read().inputFiles()) / batches))
 
 

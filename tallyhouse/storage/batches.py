@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.storage.tables import Table
+from tallyhouse.storage.tables import MARK_SUCCESS, Table
 
 BATCH_ID = "batch_id"
 
@@ -27,8 +27,7 @@ class BatchTable(Table):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of any earlier attempt at it."""
-        writer = rows.select(*self.columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.select(*self.columns).write.option(MARK_SUCCESS, True)
         writer.parquet(self._folder(batch_id), mode="overwrite")
 
     def batch_ids(self, before: int | None = None) -> list[int]:

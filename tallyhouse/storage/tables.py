@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 
+# The write option that leaves a _SUCCESS file behind, which some clusters turn off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of it."""
@@ -45,7 +48,14 @@ class Table:
         return self._read([self.path] if self.exists() else [])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows, which must not be read from this table, its whole content."""
+        """Make these rows, which must not be read from this table, its whole content.
+
+        A folder that holds anything but such a table is refused, as its path is probably a slip.
+        """
+        own = ("part-", "_", ".", *(f"{column}=" for column in self.partition_columns))
+        for entry in self.files.entries(self.path):
+            if not entry.name.startswith(own):
+                raise FileExistsError(f"{self.path} is not replaced, as it holds {entry.name}.")
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
 
@@ -60,7 +70,9 @@ class Table:
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_columns:
+            reader = reader.option("basePath", self.path)
         return reader.parquet(*map(literal_path, folders)).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

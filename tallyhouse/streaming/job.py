@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import tables
 from tallyhouse.sources.streams import replay
 from tallyhouse.storage.batches import KeyedTable
 from tallyhouse.storage.scratch import scratch_scope
-from tallyhouse.storage.tables import local_table
+from tallyhouse.storage.tables import Table, local_table
 
 
 class StreamingJob(ABC):
@@ -61,8 +62,9 @@ class StreamingJob(ABC):
         return self.result()
 
     def backfill(self, data_dir: str, table_name: str) -> DataFrame:
-        """Catch up with a stored table of a data folder, batch by batch."""
-        return self.catch_up(replay(self.spark, data_dir, table_name, self.input_schema.names))
+        """Catch up with a stored table of a data folder, batch by batch. It can be resumed."""
+        table = Table(self.spark, tables.location(data_dir, table_name), self.input_schema)
+        return self.catch_up(replay(table, copy_to=f"{self.location}/replayed_{table_name}"))
 
 
 class LiveAggregate(StreamingJob):

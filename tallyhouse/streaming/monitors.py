@@ -180,26 +180,34 @@ class FreshnessBoard(StreamingJob):
         return self.table.read()
 
 
-def stream_file_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file's status after streaming the raw orders through ``FileQualityMonitor``."""
-    job = FileQualityMonitor(spark, new_folder(spark, "file-quality"))
+def stream_file_quality_monitor(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the raw orders and keep each file's status, to spot a bad one before it is booked."""
+    job = FileQualityMonitor(spark, location or new_folder(spark, "file-quality"))
     return job.backfill(data_dir, "raw_orders")
 
 
-def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox after streaming the issue log through ``CriticalAlerts``."""
-    job = CriticalAlerts(spark, new_folder(spark, "alerts"))
+def stream_critical_alerts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the issue log into an outbox of alerts, for the data team to act before finance."""
+    job = CriticalAlerts(spark, location or new_folder(spark, "alerts"))
     return job.backfill(data_dir, "issue_log")
 
 
-def stream_resent_order_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The findings of streaming the raw orders past the stored ones in ``ResentOrderWatch``."""
+def stream_resent_order_watch(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the raw orders past the stored ones, to catch those that a closed month holds."""
     booked = tables.stored_orders(spark, data_dir)
-    job = ResentOrderWatch(spark, new_folder(spark, "resent"), booked)
+    job = ResentOrderWatch(spark, location or new_folder(spark, "resent"), booked)
     return job.backfill(data_dir, "raw_orders")
 
 
-def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board after streaming the raw files through ``FreshnessBoard``."""
-    job = FreshnessBoard(spark, new_folder(spark, "freshness"))
+def stream_freshness_monitor(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the raw files onto a board that shows whose delivery is still to be chased."""
+    job = FreshnessBoard(spark, location or new_folder(spark, "freshness"))
     return job.backfill(data_dir, "raw_files")

@@ -94,19 +94,25 @@ class LiveHourlyRevenue(LiveAggregate):
         )
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after streaming the raw orders through ``LiveFact``."""
-    job = LiveFact(spark, new_folder(spark, "live-fact"))
+def stream_fact_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the raw orders into a fact table, which needs no reload to stay right."""
+    job = LiveFact(spark, location or new_folder(spark, "live-fact"))
     return job.backfill(data_dir, "raw_orders")
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue after streaming the raw orders through ``LiveDailyRevenue``."""
-    job = LiveDailyRevenue(spark, new_folder(spark, "live-daily-revenue"))
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the raw orders into daily revenue that counts no re-delivered order twice."""
+    job = LiveDailyRevenue(spark, location or new_folder(spark, "live-daily-revenue"))
     return job.backfill(data_dir, "raw_orders")
 
 
-def stream_hourly_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly revenue after streaming the stored orders through ``LiveHourlyRevenue``."""
-    job = LiveHourlyRevenue(spark, new_folder(spark, "live-hourly-revenue"))
+def stream_hourly_region_revenue(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stream the stored orders into revenue per region and hour, however late they come."""
+    job = LiveHourlyRevenue(spark, location or new_folder(spark, "live-hourly-revenue"))
     return job.backfill(data_dir, "stored_orders")

@@ -12,6 +12,8 @@ WITH kept AS (
                AS net_follows_gross,
            source_file = strftime(business_date, 'sales_%Y-%m-%d.csv') AS dated_as_its_file
     FROM stored_orders
+    -- A row that keeps all constraints, so that each is listed even for an empty table.
+    UNION ALL SELECT NULL, true, true, true, true, true, true, true, true
 )
 SELECT constraint_name, count(*) FILTER (holds IS NOT TRUE) AS violating_rows,
        min(order_id) FILTER (holds IS NOT TRUE) AS example_order_id

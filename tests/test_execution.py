@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.cleaning import audit
 from tallyhouse.cleaning.orders import fact_orders
-from tallyhouse.plans.load import inventory, rebuild
+from tallyhouse.plans.load import inventory, rebuild, replace_raw_rows
 from tallyhouse.quality import checks, nulls
 from tallyhouse.reporting import dashboard, investigation
 from tallyhouse.sources import tables
@@ -96,6 +96,13 @@ def test_one_long_file_is_spread_over_tasks(
     assert max(counts) < 333
 
 
+def test_the_short_files_of_many_shops_are_stored_as_one(spark, tmp_path):
+    files = {f"shop-{n}/sales_2025-03-01.csv": csv_text(raw_row(str(n))) for n in range(40)}
+    folder, warehouse = write_files(tmp_path / "drop", files), Warehouse(spark, str(tmp_path))
+    replace_raw_rows(discover(spark, folder), folder, warehouse)
+    assert (warehouse.raw.read().count(), len(warehouse.raw.read().inputFiles())) == (40, 1)
+
+
 def test_a_peak_date_is_written_by_several_tasks(spark, sample_dir, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100_000)
     peak = "if(hash(order_id) % 3 = 0, DATE '2025-03-01', business_date)"

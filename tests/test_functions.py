@@ -68,6 +68,13 @@ def test_labels_are_stripped_and_title_cased(spark):
     assert applied(spark, clean_label, labels) == labels
 
 
+def test_labels_equal_pythons_title_case_on_random_text(spark):
+    draw = random.Random(6)
+    characters = "aZxX  |-'3\t\néÑзЗ限🌿\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}$\\"
+    texts = {"".join(draw.choices(characters, k=draw.randrange(12))) for _ in range(3000)}
+    assert applied(spark, clean_label, texts) == {text: text.strip().title() for text in texts}
+
+
 def test_title_case_maps_one_character_to_one_and_is_stable(spark):
     has_case = [c for c in map(chr, range(0x10000)) if c.upper() != c or c.lower() != c]
     texts = [f"{c}x {c} x{c}x" for c in has_case if unicodedata.ucd_3_2_0.category(c) != "Cn"]

@@ -39,6 +39,12 @@ def test_replacing_drops_other_dates_whatever_the_session_says(spark, table, set
     assert keys(table) == "z"
 
 
+def test_a_folder_that_is_no_table_is_not_replaced(spark, table, tmp_path):
+    with pytest.raises(FileExistsError, match="not replaced"):
+        DatedTable(spark, str(tmp_path), table.schema).replace(dated(spark, z=1))
+    assert keys(table) == "abcd"
+
+
 def test_deleting_rewrites_only_the_dates_concerned_and_can_empty_one(spark, table, tmp_path):
     untouched = set(tmp_path.glob("*/business_date=2025-03-03/*"))
     table.delete(dated(spark, a=1, c=2), "key")

@@ -1,5 +1,6 @@
 """Streams must reach the batch result however they are cut, ordered, stopped and resumed."""
 
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from tallyhouse import schemas
 from tallyhouse.plans.load import load_folder
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
-from tallyhouse.sources.streams import ArrivalLog, in_batches, replay, stream_table
+from tallyhouse.sources.streams import ArrivalLog, in_batches, stream_table
 from tallyhouse.statements import statement
 from tallyhouse.storage.tables import Table
 from tallyhouse.streaming.load import LiveIngest, LiveLoad, file_receipts
@@ -37,7 +38,8 @@ from tests.builders import (
 from tests.comparing import assert_matches_sql, rows_of
 
 
-def run_until_killed(job, stream, last_batch: int) -> None:
+@contextmanager
+def killed(job, last_batch: int):
     """Kill the job when it has written a batch but not yet told its checkpoint so."""
     write_batch = job.write_batch
 
@@ -48,7 +50,7 @@ def run_until_killed(job, stream, last_batch: int) -> None:
 
     job.write_batch = write_and_stop
     with pytest.raises(StreamingQueryException, match="Stop"):
-        job.catch_up(stream)
+        yield job
 
 
 @pytest.mark.parametrize(
@@ -71,20 +73,25 @@ def test_a_shuffled_stream_that_is_killed_and_resumed(
         return job_class(spark, str(tmp_path), *booked)
 
     rows = source(spark, awkward_dir)
-    stream = in_batches(rows.orderBy(F.xxhash64(*rows.columns)), batches=4)
-    run_until_killed(new_job(), stream, last_batch=1)
+    stream = in_batches(rows.orderBy(F.xxhash64(*rows.columns)), str(tmp_path / "in"), batches=4)
+    with killed(new_job(), last_batch=1) as job:
+        job.catch_up(stream)
     assert_matches_sql(new_job().catch_up(stream), statement(expected), awkward_dir)
 
 
-def test_a_table_of_many_files_is_replayed_from_where_it_lies(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (6, False)])
+def test_a_backfill_resumes_without_counting_a_row_twice(
+    spark, awkward_dir, tmp_path, files, is_copied
+):
+    data_dir, location = str(tmp_path / "tables"), tmp_path / "job"
     log = tables.issue_log(spark, awkward_dir)
-    log.repartition(6).write.parquet(tables.location(str(tmp_path), "issue_log"))
-    job = CriticalAlerts(spark, str(tmp_path / "job"))
-    query = job.start(replay(spark, str(tmp_path), "issue_log"), availableNow=True)
-    query.awaitTermination()
-    assert [progress.batchId for progress in query.recentProgress] == [0, 1, 2]
-    assert "issue_log.parquet" in query.lastProgress.sources[0].description
-    assert_matches_sql(job.result(), statement("critical_alerts"), awkward_dir)
+    log.repartition(files).write.parquet(tables.location(data_dir, "issue_log"))
+    with killed(CriticalAlerts(spark, str(location)), last_batch=1) as job:
+        job.backfill(data_dir, "issue_log")
+    for _ in range(2):
+        alerts = CriticalAlerts(spark, str(location)).backfill(data_dir, "issue_log")
+        assert_matches_sql(alerts, statement("critical_alerts"), awkward_dir)
+    assert (location / "replayed_issue_log").exists() == is_copied
 
 
 def test_a_displaced_order_takes_its_revenue_to_the_new_date(spark, tmp_path):
@@ -119,7 +126,8 @@ def test_a_file_announced_again_is_read_once(spark, tmp_path):
     files = {"sales_2025-03-01.csv": csv_text(raw_row(None), raw_row("z")), "stray.csv": "x\n1"}
     job = LiveIngest(spark, str(tmp_path / "job"), write_files(tmp_path / "drop", files))
     notices = table(spark, schemas.LISTING, [{"file_path": path} for path in [*files] * 4])
-    receipts = file_receipts(job.catch_up(in_batches(notices.coalesce(1), batches=2)))
+    stream = in_batches(notices.coalesce(1), str(tmp_path / "notices"), batches=2)
+    receipts = file_receipts(job.catch_up(stream))
     assert rows_of(receipts) == [("sales_2025-03-01.csv", march(1), False, 2, 1, None, "z")]
 
 
@@ -141,7 +149,8 @@ def test_the_live_warehouse_equals_a_full_reload_after_every_batch(spark, tmp_pa
         write_files(tmp_path / "drop", files)
         arrivals.poll()
         if files is late:
-            run_until_killed(new_job(), arrivals.stream(), last_batch=batch_id)
+            with killed(new_job(), last_batch=batch_id) as job:
+                job.catch_up(arrivals.stream())
         job = new_job()
         summary = job.catch_up(arrivals.stream())
         assert rows_of(summary) == rows_of(load_folder(arrivals.folder, reloaded, period))
