@@ -17,7 +17,7 @@ _ORDINARY_FACTOR = 1.5
 def forecast_revenue(
     fact: DataFrame, days: int = 14, regions: Sequence[str] = SALES_REGIONS
 ) -> DataFrame:
-    """Forecast the table's last ``days`` from the days before, beside what was really booked.
+    """The table's last ``days`` as forecast from those before, beside what was really booked.
 
     A day is expected to bring its weekday's median revenue, scaled by a linear trend that is
     fitted to ordinary days only, so that a holiday peak does not raise later forecasts. A region

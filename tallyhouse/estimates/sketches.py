@@ -56,11 +56,11 @@ def dominant_ids(
     columns: Sequence[str] = ("order_id", "customer_id", "product_id"),
     one_in: int = _DOMINANT_ONE_IN,
 ) -> DataFrame:
-    """The ids on at least one in ``one_in`` of a column's non-null rows, without shuffling ids.
+    """The ids that dominate a column, such as guest accounts, found without shuffling ids.
 
-    A frequent-items sketch with m counters overcounts by at most 3.5 / m of the rows and never
-    undercounts. With the m below, no dominant id is missed and none on under half as many rows
-    is reported.
+    An id is dominant on at least one in ``one_in`` of the non-null rows. A frequent-items sketch
+    with m counters overcounts by at most 3.5 / m of the rows and never undercounts. With the m
+    below, no dominant id is missed and none on under half as many rows is reported.
     """
     counters = 12 * one_in
     # Sketches are merged in two steps, so that no task has to take those of all the others.

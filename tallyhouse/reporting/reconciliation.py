@@ -103,10 +103,10 @@ def compare_rerun(raw: DataFrame) -> DataFrame:
 
 
 def classify_changes(raw: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame:
-    """The shop days whose net is ``percent`` away from a week before, with the likely cause.
+    """The shop days whose net moved markedly from a week before, with the likely cause.
 
-    A late or second file on either day points to a data correction. With neither, the change is
-    real if no row was removed, and otherwise needs a review.
+    A move of ``percent`` counts. A late or second file on either day points to a data correction.
+    With neither, the change is real if no row was removed, and otherwise needs a review.
     """
     shop_day = ["shop", "business_date"]
     raw = raw.withColumn("shop", shop_of("source_path"))
