@@ -1,30 +1,47 @@
 """Rank each shop's files by how far they are from what that shop usually sends.
 
 The fixed checks know what is wrong. This finds what is merely odd: half the usual volume, prices
-in cents instead of dollars, a blanket discount, a delivery days off its usual time.
+in cents instead of dollars, a blanket discount, a delivery days late that is not marked as late.
+What a fixed check would report anyway is named beside the score, and adds nothing to it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import is_valid, screened_rows, text_of
+from tallyhouse.cleaning.orders import is_valid, screened_rows
 from tallyhouse.functions.paths import shop_of
+from tallyhouse.functions.ratios import exceeds
 from tallyhouse.operators.lookups import join_lookup, key_rows
 from tallyhouse.operators.sequences import with_position
 from tallyhouse.quality.deliveries import due_at
+from tallyhouse.quality.nulls import WATCHED_COLUMNS
+from tallyhouse.quality.profile import null_counts
 from tallyhouse.schemas import BUSINESS_COLUMNS
+from tallyhouse.settings import SPIKE_LIMITS
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import stage
 
-# Per trait: SQL for its value, and for the least spread to assume. The latter is about what chance
-# alone does to a file of that size, so that small files and very steady shops do not top the list.
+
+class _Trait(NamedTuple):
+    value_sql: str
+    # About what chance alone does to a file of that size, so that small files and very steady
+    # shops do not top the list.
+    least_spread_sql: str
+    explained_by: tuple[str, ...] = ()
+
+
+_NULL_ISSUES = ("missing_column", "null_spike")
 _TRAITS = {
-    "volume": ("log1p(row_count)", "greatest(0.1, pow(row_count + 1, -0.5))"),
-    "nulls": ("null_share", "0.005 + 0.05 / sqrt(row_count + 1)"),
-    "invalid_rows": ("invalid_share", "0.01 + 0.25 / sqrt(row_count + 1)"),
-    "prices": ("log1p(typical_price)", "0.02 + 1 / sqrt(valid_rows + 1)"),
-    "discounts": ("mean_discount", "0.005 + 0.15 / sqrt(valid_rows + 1)"),
-    "delay": ("asinh(hours_late / 24)", "0.25"),
+    "volume": _Trait(
+        "log1p(row_count)", "greatest(0.1, pow(row_count + 1, -0.5))", ("unreadable", "late_folder")
+    ),
+    "nulls": _Trait("null_share", "0.005 + 0.05 / sqrt(row_count + 1)", _NULL_ISSUES),
+    "invalid_rows": _Trait("invalid_share", "0.01 + 0.25 / sqrt(row_count + 1)", _NULL_ISSUES),
+    "prices": _Trait("log1p(typical_price)", "0.02 + 1 / sqrt(valid_rows + 1)"),
+    "discounts": _Trait("mean_discount", "0.005 + 0.15 / sqrt(valid_rows + 1)"),
+    "delay": _Trait("asinh(hours_late / 24)", "0.25", ("late_folder",)),
 }
 # The customary limit for a robust z-score (Iglewicz and Hoaglin, 1993).
 _UNUSUAL_SCORE = 3.5
@@ -33,41 +50,52 @@ _NORMAL_IQR = 1.349
 
 
 def file_traits(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """What each file looks like. A file without rows has only a volume and a delay."""
-    null_cells = " + ".join(f"int({text_of(name)} IS NULL)" for name in BUSINESS_COLUMNS)
+    """What each file looks like, and the ``known_issues`` that it has by the fixed checks' rules.
+
+    A file without rows has only a volume and a delay.
+    """
     contents = (
         screened_rows(raw)
         .groupBy(F.col("source_path").alias("file_path"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(is_valid()).alias("valid_rows"),
-            F.expr(f"avg({null_cells}) / {len(BUSINESS_COLUMNS)} AS null_share"),
-            F.avg((~is_valid()).cast("int")).alias("invalid_share"),
             F.expm1(F.avg(F.when(is_valid(), F.log1p("unit_price")))).alias("typical_price"),
             F.avg(F.when(is_valid(), F.col("discount_pct"))).alias("mean_discount"),
+            *null_counts(),
         )
-        # Rounding takes out the last digits, which depend on the order of adding.
-        .withColumns({name: F.round(name, 6) for name in ("typical_price", "mean_discount")})
     )
-    deliveries = files.select(
-        shop_of("file_path").alias("shop"),
-        "file_path",
-        "business_date",
-        ((F.col("delivered_at") - due_at()).cast("long") / 3600).alias("hours_late"),
+    null_cells = F.expr(" + ".join(f"null_{name}" for name in BUSINESS_COLUMNS))
+    rows = F.col("row_count")
+    return (
+        files.join(contents, "file_path", "left")
+        .fillna(0, ["row_count", "valid_rows"])
+        .select(
+            shop_of("file_path").alias("shop"),
+            "file_path",
+            "business_date",
+            ((F.col("delivered_at") - due_at()).cast("long") / 3600).alias("hours_late"),
+            "row_count",
+            "valid_rows",
+            F.try_divide(null_cells, rows * len(BUSINESS_COLUMNS)).alias("null_share"),
+            F.try_divide(rows - F.col("valid_rows"), rows).alias("invalid_share"),
+            # Rounding takes out the last digits, which depend on the order of adding.
+            *[F.round(name, 6).alias(name) for name in ("typical_price", "mean_discount")],
+            _known_issues().alias("known_issues"),
+        )
     )
-    return deliveries.join(contents, "file_path", "left").fillna(0, ["row_count", "valid_rows"])
 
 
 def score_files(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Every file's traits, its ``score``, the trait behind that and its rank within its shop.
 
-    The score is the largest robust z-score among the traits: the distance from the shop's median,
-    in standard deviations as the shop's quartiles imply them.
+    The score is the largest robust z-score among the traits that no known issue explains: the
+    distance from the shop's median, in standard deviations as the shop's quartiles imply them.
     """
     traits = stage(file_traits(raw, files))
     quartiles = [
-        F.percentile_approx(F.expr(value), [0.25, 0.5, 0.75]).alias(f"usual_{name}")
-        for name, (value, _) in _TRAITS.items()
+        F.percentile_approx(F.expr(trait.value_sql), [0.25, 0.5, 0.75]).alias(f"usual_{name}")
+        for name, trait in _TRAITS.items()
     ]
     norms = traits.groupBy("shop").agg(key_rows(), *quartiles)
     scored = (
@@ -79,17 +107,34 @@ def score_files(raw: DataFrame, files: DataFrame) -> DataFrame:
     return with_position(scored, "shop_rank", keys=["shop"], order=[F.desc("score"), "file_path"])
 
 
-def _deviation(trait: str) -> Column:
-    value, least_spread = map(F.expr, _TRAITS[trait])
-    low, median, high = (F.col(f"usual_{trait}")[index] for index in range(3))
-    z_score = F.zeroifnull((value - median) / F.greatest((high - low) / _NORMAL_IQR, least_spread))
+def _known_issues() -> Column:
+    def most_nulls(columns: tuple[str, ...]) -> Column:
+        return F.greatest(*[f"null_{name}" for name in columns])
+
+    issues = {
+        "late_folder": F.col("is_late_arrival"),
+        "missing_column": most_nulls(BUSINESS_COLUMNS) == F.col("row_count"),
+        "null_spike": exceeds(most_nulls(WATCHED_COLUMNS), "row_count", SPIKE_LIMITS.share),
+        "unreadable": F.col("header_columns").isNull(),
+    }
+    return F.concat_ws(", ", *[F.when(has_it, name) for name, has_it in issues.items()])
+
+
+def _deviation(name: str) -> Column:
+    trait = _TRAITS[name]
+    low, median, high = (F.col(f"usual_{name}")[index] for index in range(3))
+    spread = F.greatest((high - low) / _NORMAL_IQR, F.expr(trait.least_spread_sql))
+    z_score = F.zeroifnull((F.expr(trait.value_sql) - median) / spread)
+    if trait.explained_by:
+        is_explained = F.col("known_issues").rlike("|".join(trait.explained_by))
+        z_score = F.when(is_explained, 0.0).otherwise(z_score)
     return F.struct(
         F.round(F.abs(z_score), 4).alias("score"),
-        F.lit(trait).alias("oddest_trait"),
+        F.lit(name).alias("oddest_trait"),
         F.when(z_score < 0, "low").when(z_score > 0, "high").otherwise("usual").alias("direction"),
     )
 
 
 def unusual_file_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files, scored by how odd they are for their shop."""
+    """The raw files, scored by how odd they are for their shop in ways that no check covers."""
     return score_files(tables.raw_orders(spark, data_dir), tables.raw_files(spark, data_dir))

@@ -1,6 +1,7 @@
-"""Strict conversion of untrusted text. Unreadable text becomes null and never fails a job."""
+"""Strict conversion of untrusted text. Unreadable text becomes null and never fails a job.
 
-import math
+The functions take a column name or a SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,24 +16,23 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)?"
 _TIMESTAMP = rf"^\s*+({_DATE}(?:{_TIME}|(?=\s*+\z))){_ZONE}\s*+\z"
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """A finite decimal number with optional sign, point, exponent and outer white space."""
-    text = F.col(text) if isinstance(text, str) else text
-    number = text.try_cast("double")
-    is_readable = text.rlike(_USUAL_NUMBER) | (text.rlike(_NUMBER) & (F.abs(number) < math.inf))
-    return F.when(is_readable, number)
+    number = f"try_cast({text} AS DOUBLE)"
+    is_finite_number = f"{text} RLIKE r'{_NUMBER}' AND abs({number}) < double('Infinity')"
+    return F.expr(f"if({text} RLIKE r'{_USUAL_NUMBER}' OR {is_finite_number}, {number}, NULL)")
 
 
-def parse_timestamp(text: Column | str) -> Column:
+def parse_timestamp(text: str) -> Column:
     """An ISO 8601 date, with or without a time. A zone is ignored: the wall clock stays."""
-    return _matched(text, _TIMESTAMP).try_cast("timestamp_ntz")
+    return _cast_match(text, _TIMESTAMP, "TIMESTAMP_NTZ")
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: str) -> Column:
     """A real date written exactly as YYYY-MM-DD."""
-    return _matched(text, rf"^({_DATE})\z").try_cast("date")
+    return _cast_match(text, rf"^({_DATE})\z", "DATE")
 
 
-def _matched(text: Column | str, pattern: str) -> Column:
-    """The pattern's first group, or null. A cast that fails is far slower than one of null."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+def _cast_match(text: str, pattern: str, kind: str) -> Column:
+    """Cast the pattern's first group. Without a match that is null, as a failing cast is slow."""
+    return F.expr(f"try_cast(nullif(regexp_extract({text}, r'{pattern}', 1), '') AS {kind})")

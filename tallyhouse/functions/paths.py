@@ -20,9 +20,9 @@ def file_name_of(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def business_date_of(file_name: Column | str) -> Column:
+def business_date_of(file_name: str) -> Column:
     """The date in a sales file's name; null for other names and impossible dates."""
-    return parse_date(F.regexp_extract(file_name, SALES_FILE_NAME, 1))
+    return parse_date(f"regexp_extract({file_name}, r'{SALES_FILE_NAME}', 1)")
 
 
 def in_late_folder(path: Column | str) -> Column:

@@ -46,10 +46,9 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_files(listing: DataFrame) -> DataFrame:
     """Keep files named sales_YYYY-MM-DD.csv; add file_name, business_date and is_late_arrival."""
-    file_name = file_name_of("file_path")
-    described = {
-        "file_name": file_name,
-        "business_date": business_date_of(file_name),
-        "is_late_arrival": in_late_folder("file_path"),
-    }
-    return listing.withColumns(described).where(F.col("business_date").isNotNull())
+    return (
+        listing.withColumn("file_name", file_name_of("file_path"))
+        .withColumn("business_date", business_date_of("file_name"))
+        .withColumn("is_late_arrival", in_late_folder("file_path"))
+        .where(F.col("business_date").isNotNull())
+    )

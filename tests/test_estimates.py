@@ -227,17 +227,21 @@ def test_the_forecast_beats_the_mean_day(spark, sample_dir):
     assert error < sum(abs(mean_day[row.region] - row.actual_net) for row in found)
 
 
-def test_planted_oddities_top_their_shops_ranking(spark):
+def test_planted_oddities_top_their_shops_ranking_unless_a_check_covers_them(spark):
     draw = random.Random(2)
     oddities = {3: {"unit_price": "2500"}, 6: {"discount_pct": "0.7"}, 9: {"category": None}}
+    oddities |= {15: {"product_name": None}, 16: {"qty": None}}
     rows = [
         raw_row("a", day, unit_price=str(draw.randint(20, 30))) | oddities.get(day, {})
         for day in range(1, 21)
         for _ in range(0 if day == 12 else draw.randint(55, 65))
     ]
+    # With one value, a column is no longer missing from these files.
+    rows += [raw_row("a", day) for day in (9, 16)]
     rows += [raw_row("a", day, "luxury", unit_price="2500") for day in range(1, 4)]
     files = [sales_file(day) for day in range(1, 20)] + [sales_file(d, "luxury") for d in (1, 2, 3)]
     files.append(sales_file(20, delivered_at=datetime(2025, 3, 29)))
+    files.append(sales_file(17, "shop/late_arrivals", delivered_at=datetime(2025, 3, 29)))
     scored = score_files(raw_frame(spark, *rows), file_frame(spark, *files)).collect()
     unusual = [row for row in scored if row.is_unusual]
     assert len(scored) == len(files)
@@ -249,3 +253,5 @@ def test_planted_oddities_top_their_shops_ranking(spark):
         12: ("volume", "low"),
         20: ("delay", "high"),
     }
+    known = {row.business_date.day: row.known_issues for row in scored if row.known_issues}
+    assert known == {15: "missing_column", 16: "null_spike", 17: "late_folder"}
