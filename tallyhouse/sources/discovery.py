@@ -12,6 +12,7 @@ from tallyhouse.storage.filesystem import FileSystem
 from tallyhouse.storage.tables import local_table
 
 _LISTING_THREADS = 8
+_FILES_PER_TASK = 100_000
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -41,7 +42,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
                 for path, entry in found
                 if not entry.is_folder
             ]
-    return local_table(spark, listing, schemas.LISTING)
+    tasks = 1 + len(listing) // _FILES_PER_TASK
+    return local_table(spark, listing, schemas.LISTING).coalesce(tasks)
 
 
 def sales_files(listing: DataFrame) -> DataFrame:

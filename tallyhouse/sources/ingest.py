@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tallyhouse.functions.dates import wall_clock
 from tallyhouse.schemas import BUSINESS_COLUMNS, OPTIONAL_COLUMNS
 from tallyhouse.settings import utc_now
 from tallyhouse.sources.csv_records import CsvRecords
+from tallyhouse.storage.filesystem import FileSystem
 from tallyhouse.storage.scratch import pin
 
 # The exact field texts that mean "no value".
@@ -26,7 +28,7 @@ class Ingest:
 
     ``files`` has the columns of ``READ_FILES``. Its read_status is ``ok`` or ``header_only``, or,
     for a failed file, ``empty``, ``too_wide`` (a record has more fields than the header),
-    ``unclosed_quote`` or ``not_utf8``.
+    ``unclosed_quote``, ``not_utf8`` or ``gone`` (it was taken away before it could be read).
     """
 
     files: DataFrame
@@ -56,13 +58,23 @@ class Ingest:
 
 def read_files(files: DataFrame, folder: str) -> Ingest:
     """Read these discovered files, and no others, from the drop folder."""
+    spark, gone = files.sparkSession, set()
     # Spark's readers take their paths as a list; only the names pass through here.
     paths = [path for (path,) in files.select("file_path").collect()]
-    records = CsvRecords.read(files.sparkSession, folder, paths)
-    return Ingest(pin(_with_read_status(files, records.rows())), records, utc_now())
-
-
-def _with_read_status(files: DataFrame, records: DataFrame) -> DataFrame:
+    try:
+        records = CsvRecords.read(spark, folder, paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        storage = FileSystem(spark, folder)
+        if not storage.is_folder(folder):
+            raise FileNotFoundError(f"The drop folder {folder} does not exist.") from error
+        gone = {path for path in paths if not storage.exists(f"{folder}/{path}")}
+        records = CsvRecords.read(spark, folder, [path for path in paths if path not in gone])
+    return Ingest(pin(_with_read_status(files, records.rows(), gone)), records, utc_now())
+
+
+def _with_read_status(files: DataFrame, records: DataFrame, gone: set[str]) -> DataFrame:
     # A file's records are counted by width, as their header's width is not known beside them.
     shapes = (
         records.groupBy("file_path", "header_text", "defect", "width")
@@ -85,14 +97,15 @@ def _with_read_status(files: DataFrame, records: DataFrame) -> DataFrame:
         "wide_records": records_with("> header_fields"),
     }
     read_status = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
+        F.when(F.col("file_path").isin(gone), "gone")
+        .when(F.col("defect").isNotNull(), F.col("defect"))
         .when(F.col("header").isNull(), "empty")
         .when(F.col("wide_records") > 0, "too_wide")
         .when(F.col("records") == 0, "header_only")
         .otherwise("ok")
     )
     return (
-        files.join(shapes.hint("merge"), "file_path", "left")
+        files.join(shapes, "file_path", "left")
         .withColumn("header_fields", F.zeroifnull(F.array_size("header")))
         .withColumns(counts)
         .withColumn("read_status", read_status)

@@ -131,6 +131,16 @@ def test_a_file_announced_again_is_read_once(spark, tmp_path):
     assert rows_of(receipts) == [("sales_2025-03-01.csv", march(1), False, 2, 1, None, "z")]
 
 
+def test_a_file_that_is_gone_again_does_not_stop_the_stream(spark, tmp_path):
+    there, gone = "sales_2025-03-01.csv", "sales_2025-03-02.csv"
+    folder = write_files(tmp_path / "drop", {there: csv_text(raw_row("a"))})
+    notices = table(spark, schemas.LISTING, [{"file_path": there}, {"file_path": gone}])
+    job = LiveIngest(spark, str(tmp_path / "job"), folder)
+    assert job.catch_up(in_batches(notices, str(tmp_path / "notices"), batches=1)).count() == 1
+    statuses = job.warehouse.files.read().select("file_path", "read_status", "failed")
+    assert rows_of(statuses) == [(there, "ok", False), (gone, "gone", True)]
+
+
 def test_the_live_warehouse_equals_a_full_reload_after_every_batch(spark, tmp_path):
     period = Period(march(1), march(3))
     on_time = {
