@@ -11,7 +11,8 @@ WITH patterns AS (
 converted AS (
     SELECT *,
            CASE WHEN regexp_full_match(qty, number) THEN try_cast(qty AS DOUBLE) END AS q,
-           CASE WHEN regexp_full_match(unit_price, number) THEN try_cast(unit_price AS DOUBLE) END p,
+           CASE WHEN regexp_full_match(unit_price, number)
+                THEN try_cast(unit_price AS DOUBLE) END AS p,
            CASE WHEN regexp_full_match(discount_pct, number)
                 THEN try_cast(discount_pct AS DOUBLE) END AS d
     FROM patterns

@@ -1,6 +1,7 @@
 """The command line: load a drop folder into a warehouse, and put questions to that warehouse."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -36,6 +37,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit code. Quality issues never make a load fail."""
     options = _parser().parse_args(arguments)
     if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("tallyhouse").setLevel(logging.INFO)
         spark = build_session(options.master)
         spark.sparkContext.setLogLevel("ERROR")
     try:

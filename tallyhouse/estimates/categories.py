@@ -44,32 +44,22 @@ def product_catalogue(raw: DataFrame) -> DataFrame:
 def word_weights(examples: DataFrame) -> DataFrame:
     """The model: per word and category seen together, the ``weight`` of the word's vote.
 
-    The empty word, which every name has, gives the commonest category a vote of no weight, for
-    names without a known word. Weights are whole numbers, so the order of adding cannot matter.
+    Weights are whole numbers, so the order in which they are added cannot matter.
     """
     counts = stage(
         examples.select(_words(), F.col("known_category").alias("category"))
         .groupBy("word", "category")
         .count()
     )
-    words = counts.groupBy("word").agg(
-        key_rows(),
-        F.sum("count").alias("products"),
-        commonest(F.col("category"), "count").alias("commonest"),
-    )
+    words = counts.groupBy("word").agg(key_rows(), F.sum("count").alias("products"))
     # Counting one product more keeps a word that was seen once from being sure.
     share = F.col("count") / (F.col("products") + 1)
-    is_word = F.col("word") != ""
-    weight = F.when(is_word, F.ceil(share**_SHARPNESS * 1e9)).otherwise(0)
-    return (
-        join_lookup(counts, words, ["word"])
-        .where(is_word | (F.col("category") == F.col("commonest")))
-        .select("word", "category", weight.alias("weight"))
-    )
+    weight = F.ceil(share**_SHARPNESS * 1e9).alias("weight")
+    return join_lookup(counts, words, ["word"]).select("word", "category", weight)
 
 
 def classify(products: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each product_id's ``predicted_category``, from its name alone."""
+    """The ``predicted_category`` of each product_id whose name has a word of the model."""
     # Both sides are shuffled for this join alone, so Spark can split a word that most names have.
     return (
         products.select("product_id", _words())
@@ -87,16 +77,19 @@ def suggest_categories(raw: DataFrame) -> DataFrame:
         F.col("product_id").rlike(_HELD_OUT_IDS), "holdout"
     )
     products = stage(product_catalogue(raw).withColumn("row_role", role))
-    weights = stage(word_weights(products.where(F.col("row_role").isNull())))
+    examples = products.where(F.col("row_role").isNull())
     asked = products.where(F.col("row_role").isNotNull())
-    return asked.join(classify(asked, weights), "product_id", "left").select(
-        "product_id", "product_name", "row_role", "known_category", "predicted_category"
+    sizes = examples.groupBy("known_category").count()
+    commonest_category = sizes.agg(commonest(F.col("known_category"), "count")).scalar()
+    predicted = F.coalesce("predicted_category", commonest_category).alias("predicted_category")
+    return asked.join(classify(asked, stage(word_weights(examples))), "product_id", "left").select(
+        "product_id", "product_name", "row_role", "known_category", predicted
     )
 
 
 def _words() -> Column:
     words = F.regexp_extract_all("product_name", F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.explode(F.array_union(words, F.lit([""]))).alias("word")
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
 def missing_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

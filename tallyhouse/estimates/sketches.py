@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.reporting.dashboard import OrderFilter
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.tables import Table
@@ -28,6 +29,14 @@ def customer_sketches(fact: DataFrame) -> DataFrame:
     )
 
 
+def customers_within(sketches: DataFrame, choice: OrderFilter) -> DataFrame:
+    """One row: orders and estimated distinct customers of any choice of dates and regions."""
+    return choice.apply(sketches).agg(
+        F.zeroifnull(F.sum("orders_count")).alias("orders_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate"),
+    )
+
+
 def trailing_customers(sketches: DataFrame, days: int = 30) -> DataFrame:
     """Per date and region, orders and estimated distinct customers of the ``days`` up to it."""
     by_date = Window.partitionBy("region").orderBy(F.unix_date("business_date"))

@@ -70,8 +70,12 @@ def load_months(
 
 
 def monthly_load_backfill(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    months: Collection[date] | None = None,
 ) -> DataFrame:
-    """Load every month for which there are raw files."""
+    """Load these months of the raw orders, by default every month for which there are files."""
     fact = monthly_fact_table(spark, location or new_folder(spark, "monthly-fact"))
-    return load_months(tables.raw_orders(spark, data_dir), tables.raw_files(spark, data_dir), fact)
+    raw, files = tables.raw_orders(spark, data_dir), tables.raw_files(spark, data_dir)
+    return load_months(raw, files, fact, months)

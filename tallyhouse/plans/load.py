@@ -4,6 +4,8 @@ Every run reloads all files and replaces all outputs, so a run that stopped is s
 again. Quality issues are reported and never stop it.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from tallyhouse.storage.scratch import new_folder, pin, scratch_scope
 from tallyhouse.warehouse.layout import TABLES, Warehouse
 from tallyhouse.warehouse.marts import MART_VIEWS
 
+logger = logging.getLogger(__name__)
+
 
 def load_folder(
     folder: str,
@@ -36,9 +40,12 @@ def load_folder(
 ) -> DataFrame:
     """Run the whole load on a drop folder and return its ``run_summary``."""
     found = discover(warehouse.spark, folder)
+    run = run or Run.start()
+    logger.info("Run %s loads %s into %s", run.run_id, folder, warehouse.location)
     with warehouse.loading():
         files = replace_raw_rows(found, folder, warehouse)
         profile = _check_and_clean(warehouse.raw.read(), files, warehouse, period, limits, run)
+    logger.info("Run %s is published in database %s", run.run_id, warehouse.name)
     return pin(run_summary(files, profile, warehouse.fact.read(), warehouse.issues.read(), period))
 
 
@@ -69,7 +76,7 @@ def rebuild(
         run_together(
             warehouse.spark,
             lambda: warehouse.replace_raw(raw),
-            lambda: _check_and_clean(raw, files, warehouse, period, limits),
+            lambda: _check_and_clean(raw, files, warehouse, period, limits, Run.start()),
         )
 
 
@@ -79,14 +86,14 @@ def _check_and_clean(
     warehouse: Warehouse,
     period: Period,
     limits: SpikeLimits,
-    run: Run | None = None,
+    run: Run,
 ) -> DataFrame:
     """Replace the issue table, the reports and the fact table. Return the rows' file profile."""
 
     def check() -> DataFrame:
         profile = pin(file_profile(tally_everything(raw), tally_first_rows(raw)))
         issues = judge_profile(profile, files, period, limits)
-        warehouse.issues.replace(stamped(issues, run or Run.start()))
+        warehouse.issues.replace(stamped(issues, run))
         warehouse.reports.replace(warehouse.issues.read())
         return profile
 

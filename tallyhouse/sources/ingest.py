@@ -1,5 +1,6 @@
 """Read sales files, each by its own header, into raw text rows that carry their origin."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from tallyhouse.sources.csv_records import CsvRecords
 from tallyhouse.storage.filesystem import FileSystem
 from tallyhouse.storage.scratch import pin
 
+logger = logging.getLogger(__name__)
+
 # The exact field texts that mean "no value".
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NA", "NaN")
 _KNOWN_COLUMNS = BUSINESS_COLUMNS + OPTIONAL_COLUMNS
@@ -61,6 +64,7 @@ def read_files(files: DataFrame, folder: str) -> Ingest:
     spark, gone = files.sparkSession, set()
     # Spark's readers take their paths as a list; only the names pass through here.
     paths = [path for (path,) in files.select("file_path").collect()]
+    logger.info("Reading %d sales files from %s", len(paths), folder)
     try:
         records = CsvRecords.read(spark, folder, paths)
     except AnalysisException as error:
@@ -70,6 +74,7 @@ def read_files(files: DataFrame, folder: str) -> Ingest:
         if not storage.is_folder(folder):
             raise FileNotFoundError(f"The drop folder {folder} does not exist.") from error
         gone = {path for path in paths if not storage.exists(f"{folder}/{path}")}
+        logger.warning("%d files are gone from %s and are skipped", len(gone), folder)
         records = CsvRecords.read(spark, folder, [path for path in paths if path not in gone])
     return Ingest(pin(_with_read_status(files, records.rows(), gone)), records, utc_now())
 

@@ -6,6 +6,7 @@ A table has one writer at a time. Every change can be rerun after a stop.
 from __future__ import annotations
 
 import json
+import logging
 import random
 import uuid
 from collections.abc import Collection, Iterable, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 
+logger = logging.getLogger(__name__)
+
 # The write option that leaves a _SUCCESS file behind, which some clusters turn off.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -56,6 +59,7 @@ class Table:
         for entry in self.files.entries(self.path):
             if not entry.name.startswith(own):
                 raise FileExistsError(f"{self.path} is not replaced, as it holds {entry.name}.")
+        logger.info("Replacing %s", self.path)
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
 
@@ -125,6 +129,7 @@ class DatedTable(Table):
         """Make ``rows``, which may be read from this table, the whole content of these dates."""
         if not dates:
             return
+        logger.info("Rewriting %d dates of %s", len(dates), self.path)
         pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(f"{pending}/rows")
         self.files.write_text(f"{pending}/draft", json.dumps([day.isoformat() for day in dates]))
@@ -146,6 +151,7 @@ class DatedTable(Table):
         for entry in self.files.entries(f"{self.path}/_pending"):
             pending = f"{self.path}/_pending/{entry.name}"
             if self.files.exists(f"{pending}/ready"):
+                logger.warning("Finishing a stopped rewrite. %s can be deleted afterwards", pending)
                 self._publish(pending)
 
     def _publish(self, pending: str) -> None:

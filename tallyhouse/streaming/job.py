@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ from tallyhouse.storage.batches import KeyedTable
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table, local_table
 
+logger = logging.getLogger(__name__)
+
 
 class StreamingJob(ABC):
     """A job whose tables and checkpoint live in ``location``, from where it also resumes.
@@ -46,6 +49,7 @@ class StreamingJob(ABC):
         def write(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 self.write_batch(batch, batch_id)
+            logger.info("Batch %d is stored in %s", batch_id, self.location)
 
         return (
             self.transform(stream.select(*self.input_schema.names))

@@ -17,8 +17,19 @@ from tallyhouse.estimates.prices import suggest_prices
 from tallyhouse.estimates.sampling import sample_orders
 from tallyhouse.estimates.screening import BookedIdFilter
 from tallyhouse.estimates.unusual_files import score_files
+from tallyhouse.reporting.dashboard import OrderFilter, headline_figures
+from tallyhouse.settings import Period
 from tallyhouse.sources import tables
-from tests.builders import fact_frame, file_frame, frame, order, raw_frame, raw_row, sales_file
+from tests.builders import (
+    fact_frame,
+    file_frame,
+    frame,
+    march,
+    order,
+    raw_frame,
+    raw_row,
+    sales_file,
+)
 from tests.comparing import rows_of
 
 
@@ -46,6 +57,16 @@ def test_trailing_customers_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(len(set(customers)), rel=0.05)
 
 
+@pytest.mark.parametrize("regions", [["North", "West"], None, []])
+def test_customers_of_any_range_come_from_the_sketches(spark, sample_dir, regions):
+    fact = tables.stored_orders(spark, sample_dir)
+    choice = OrderFilter(Period(march(-80), march(-20)), regions)
+    exact = headline_figures(choice.apply(fact)).first()
+    found = sketches.customers_within(sketches.customer_sketches(fact), choice).first()
+    assert found.orders_count == exact.total_orders
+    assert found.customers_estimate == pytest.approx(exact.unique_customers, rel=0.05)
+
+
 def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
     fact = tables.stored_orders(spark, data_dir)
     groups = grouped(fact.collect(), lambda row: (row.business_date.replace(day=1), row.category))
