@@ -14,7 +14,8 @@ judged AS (
                 ELSE 'clean' END AS fate
     FROM {{typed_rows}}
 )
-SELECT months.*, count(fate) AS raw_rows, count(*) FILTER (fate = 'invalid') AS invalid_rows_dropped,
+SELECT months.*, count(fate) AS raw_rows,
+       count(*) FILTER (fate = 'invalid') AS invalid_rows_dropped,
        count(*) FILTER (fate = 'duplicate') AS duplicate_rows_removed,
        count(*) FILTER (fate = 'clean') AS clean_rows,
        round(sum(if(fate = 'clean', net, 0)), 2)::DOUBLE AS total_net_revenue

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.audit import stored_corrections
@@ -109,28 +109,33 @@ def best_sellers(fact: DataFrame, count: int = _TOP_PRODUCTS) -> DataFrame:
 def headline_cube(fact: DataFrame) -> DataFrame:
     """The headline figures for every choice of one or all dates, regions and categories.
 
-    Sums are rolled up from the finest cells. Distinct customers cannot be, so only the customer
-    ids, without the amounts, go through the cube's eight groupings.
+    Sums are rolled up from the finest cells. Distinct customers cannot be, and Spark's ``cube``
+    would shuffle every order eight times to count them. Here each customer's cells are brought
+    together first, so that they are multiplied by eight only after the last large shuffle.
     """
-
-    def cube(rows: DataFrame, *measures: Column) -> DataFrame:
-        flags = [(F.grouping(column) == 1).alias(flag) for column, flag in _ALL_FLAGS.items()]
-        return rows.cube(*_ALL_FLAGS).agg(*flags, *measures)
-
+    choice = [*_ALL_FLAGS.values(), *_ALL_FLAGS]
     cells = fact.groupBy(*_ALL_FLAGS).agg(
         F.count("*").alias("orders"), *[money.exact_total(a).alias(a) for a in _TOTALS.values()]
     )
-    sums = cube(
-        cells,
-        F.sum("orders").alias("total_orders"),
-        *[money.dollars(F.sum(amount)).alias(name) for name, amount in _TOTALS.items()],
+    totals = [money.dollars(F.sum(amount)).alias(name) for name, amount in _TOTALS.items()]
+    sums = _per_choice(cells).groupBy(*choice).agg(F.sum("orders").alias("total_orders"), *totals)
+    # After the distinct, even a guest account has no more rows than there are cells.
+    visits = fact.select("customer_id", *_ALL_FLAGS).distinct().repartition("customer_id")
+    customers = (
+        _per_choice(visits).distinct().groupBy(*choice).agg(F.count("*").alias("unique_customers"))
     )
-    customers = cube(fact, F.count_distinct("customer_id").alias("unique_customers"))
-    choice = [*_ALL_FLAGS.values(), *_ALL_FLAGS]
     figures = side_by_side(sums, customers, on=choice)
     return figures.select(*choice, "total_orders", "unique_customers", *_TOTALS)
 
 
+def _per_choice(rows: DataFrame) -> DataFrame:
+    """Each row once for every filter that it passes: by its own value or by all, per column."""
+    for column, flag in _ALL_FLAGS.items():
+        rows = rows.withColumn(flag, F.explode(F.lit([False, True])))
+        rows = rows.withColumn(column, F.when(~F.col(flag), F.col(column)))
+    return rows
+
+
 @dataclass(frozen=True)
 class Panels:
     """The tables that make up the dashboard."""

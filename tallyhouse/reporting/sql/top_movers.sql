@@ -8,8 +8,8 @@ moves AS (
     FULL JOIN totals b USING (week_start, product_id)
 )
 SELECT week_start,
-       (row_number() OVER (PARTITION BY week_start ORDER BY abs(now - before) DESC, product_id))::INT
-           AS position,
+       (row_number() OVER (PARTITION BY week_start
+                           ORDER BY abs(now - before) DESC, product_id))::INT AS position,
        product_id, before::DOUBLE AS previous_net, now::DOUBLE AS net_revenue,
        (now - before)::DOUBLE AS net_difference
 FROM moves

@@ -1,5 +1,6 @@
 -- What each file delivered and what was booked of it.
-SELECT r.business_date, source_path, if(bool_or(r.is_late_arrival), 'late', 'on_time') arrival_status,
+SELECT r.business_date, source_path,
+       if(bool_or(r.is_late_arrival), 'late', 'on_time') AS arrival_status,
        count(*) AS raw_rows, count(k.order_id) AS clean_orders,
        coalesce(sum(trunc(quantity)), 0)::BIGINT AS units_sold,
        coalesce(round(sum(gross), 2), 0)::DOUBLE AS gross_revenue,

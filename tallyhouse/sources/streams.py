@@ -11,7 +11,9 @@ from tallyhouse.storage.scratch import pin
 from tallyhouse.storage.tables import MARK_SUCCESS, Table
 
 _BATCHES = 3
+# Files of a copy are kept small, so that many tasks can share a batch.
 _MIN_FILES_PER_BATCH = 4
+_MAX_ROWS_PER_FILE = 100_000
 
 
 def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +42,8 @@ def in_batches(rows: DataFrame, copy_to: str, batches: int = _BATCHES) -> DataFr
     """
     copy = Table(rows.sparkSession, copy_to, rows.schema)
     if not copy.files.exists(f"{copy.path}/_SUCCESS"):
-        rows_per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
+        even_share = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
+        rows_per_file = min(even_share, _MAX_ROWS_PER_FILE)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file).option(MARK_SUCCESS, True)
         writer.parquet(copy.path, mode="overwrite")
     return stream_table(copy, math.ceil(len(copy.read().inputFiles()) / batches))

@@ -11,7 +11,8 @@ spikes AS (
     WHERE column_name NOT IN ('product_name', 'category', 'discount_pct')
     GROUP BY ALL HAVING 5 * (count(*) - count(text)) > count(*)
 )
-SELECT broken.*, coalesce(string_agg(column_name, ', ' ORDER BY column_name), '') AS spiking_columns,
+SELECT broken.*,
+       coalesce(string_agg(column_name, ', ' ORDER BY column_name), '') AS spiking_columns,
        CASE WHEN critical_rows > 0 THEN 'critical'
             WHEN warning_rows + count(column_name) > 0 THEN 'warning' ELSE 'pass' END AS file_status
 FROM broken LEFT JOIN spikes USING (source_path)

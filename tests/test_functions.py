@@ -72,6 +72,7 @@ def test_labels_equal_pythons_title_case_on_random_text(spark):
     draw = random.Random(6)
     characters = "aZxX  |-'3\t\néÑзЗ限🌿\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}$\\"
     texts = {"".join(draw.choices(characters, k=draw.randrange(12))) for _ in range(3000)}
+    texts.add("".join(draw.choices(characters, k=200_000)))
     assert applied(spark, clean_label, texts) == {text: text.strip().title() for text in texts}
 
 

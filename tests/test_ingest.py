@@ -98,6 +98,18 @@ def test_folder_names_may_hold_what_a_uri_reserves(spark, tmp_path):
     assert (row.source_path, row.order_id) == (path, "a")
 
 
+def test_very_long_and_very_wide_records_are_read_whole(spark, tmp_path):
+    long_name = 'a "quoted", line\n' * 30_000
+    quoted = long_name.replace('"', '""')
+    files = {
+        f"long/{NAME}": f'product_name,qty\n"{quoted}",1\n',
+        f"wide/{NAME}": "qty\n" + '"1",' * 50_000,
+    }
+    ingest = read_files(discover(spark, write_files(tmp_path, files)), str(tmp_path))
+    assert ingest.rows().select("product_name", "qty").collect() == [(long_name, "1")]
+    assert ingest.files.where("failed").first().read_status == "too_wide"
+
+
 def test_a_file_in_another_encoding_fails_alone(spark, tmp_path):
     folder = write_files(tmp_path, {f"{shop}/{NAME}": "region\nSüd\n" for shop in ("new", "old")})
     (tmp_path / "old" / NAME).write_text('region\nNord\n"Süd\n"\n', encoding="latin-1")
