@@ -140,8 +140,10 @@ def _join_by_tile(left: DataFrame, right: DataFrame, key: str, spread_by: str) -
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     left = left.withColumn("tile", every_tile).drop("tiles")
     right = right.withColumn("tile", F.pmod(F.xxhash64(spread_by), "tiles")).drop("tiles")
-    # Broadcasting one side would leave a crowd in whichever task holds the other.
-    return left.join(right.hint("merge"), [key, "tile"])
+    # Spark sizes tasks by their input, which is far smaller here than what the join makes of it.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, key, "tile") for side in (left, right))
+    return left.join(right, [key, "tile"])
 
 
 def approx_similar_files(spark: SparkSession, data_dir: str) -> DataFrame:
