@@ -29,8 +29,7 @@ _ON_ONE_MACHINE = {
 }
 # These apply only where the cluster's own configuration says nothing.
 _ON_A_CLUSTER = {
-    # Start a shuffle wide. Adaptive execution merges the partitions that turn out small.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    # This also sets the size of the files in a table's date folders.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # No row is too late for the monitors, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 # The exact field texts that mean "no value".
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NA", "NaN")
 _KNOWN_COLUMNS = BUSINESS_COLUMNS + OPTIONAL_COLUMNS
+# From this many files per date on, files below this length are worth a shuffle to merge them.
 _MANY_FILES_PER_DATE = 10
 _SHORT_FILE_RECORDS = 500_000
 
@@ -92,14 +93,14 @@ def _with_read_status(files: DataFrame, records: DataFrame, gone: set[str]) -> D
         )
     )
 
-    def records_with(width: str) -> Column:
-        total = f"aggregate(widths, 0L, (sum, of) -> sum + if(of.width {width}, of.count, 0))"
-        return F.zeroifnull(F.expr(total))
+    def records_of_width(test: str) -> Column:
+        counts = f"filter(widths, entry -> entry.width {test}).count"
+        return F.zeroifnull(F.expr(f"aggregate({counts}, 0L, (total, n) -> total + n)"))
 
     counts = {
-        "records": records_with("> 0"),
-        "short_records": records_with("< header_fields"),
-        "wide_records": records_with("> header_fields"),
+        "records": records_of_width("> 0"),
+        "short_records": records_of_width("< header_fields"),
+        "wide_records": records_of_width("> header_fields"),
     }
     read_status = (
         F.when(F.col("file_path").isin(gone), "gone")

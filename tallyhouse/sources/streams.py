@@ -29,6 +29,8 @@ def replay(table: Table, copy_to: str) -> DataFrame:
 
     A table of many files is streamed from where it lies. Only one of few files is cut up first.
     """
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table at {table.path}.")
     rows = table.read()
     if (files := len(rows.inputFiles())) < _BATCHES:
         return in_batches(rows, copy_to)

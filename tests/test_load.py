@@ -4,14 +4,19 @@ import json
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.plans.load import inventory, load_folder
+from tallyhouse.cleaning.orders import fact_orders
+from tallyhouse.plans.load import inventory, load_folder, run_summary
+from tallyhouse.quality.checks import run_checks
+from tallyhouse.quality.profile import tally_everything
 from tallyhouse.quality.reports import QualityReports
 from tallyhouse.reporting.dashboard import OrderFilter, dashboard_figures
 from tallyhouse.reporting.investigation import investigate
-from tallyhouse.settings import Period
+from tallyhouse.settings import REPORTING_PERIOD, Period
+from tallyhouse.sources import tables
+from tallyhouse.statements import statement
 from tallyhouse.warehouse.layout import UnfinishedLoadError, Warehouse
 from tests.builders import HEADER, Stop, csv_text, march, raw_row, stop, table, write_files
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 PERIOD = Period(march(1), march(4))
 ON_TIME = {
@@ -54,6 +59,13 @@ def test_the_summary_accounts_for_every_file_and_row(summary):
     }
 
 
+def test_the_summary_of_awkward_rows_equals_its_statement(spark, awkward_dir):
+    raw, files = tables.raw_orders(spark, awkward_dir), tables.raw_files(spark, awkward_dir)
+    outputs = tally_everything(raw), fact_orders(raw), run_checks(raw, files)
+    figures = run_summary(files, *outputs, REPORTING_PERIOD)
+    assert_matches_sql(figures, statement("run_summary"), awkward_dir)
+
+
 def test_tables_and_marts_answer_sql(spark, warehouse, summary):
     daily = spark.sql("SELECT business_date, net_revenue FROM finance.mart_daily_revenue")
     assert daily.collect() == [(march(1), 30), (march(2), 90)]

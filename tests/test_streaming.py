@@ -94,6 +94,11 @@ def test_a_backfill_resumes_without_counting_a_row_twice(
     assert (location / "replayed_issue_log").exists() == is_copied
 
 
+def test_a_backfill_from_an_absent_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table at"):
+        CriticalAlerts(spark, str(tmp_path / "job")).backfill(str(tmp_path), "issue_log")
+
+
 def test_a_displaced_order_takes_its_revenue_to_the_new_date(spark, tmp_path):
     arrivals = Table(spark, str(tmp_path / "arrivals"), schemas.RAW_ORDERS)
     job = LiveDailyRevenue(spark, str(tmp_path / "job"))
