@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.scratch import stage
 
 KEY_ROWS = "key_rows"
-# A key with more rows than this is hot.
-HOT_KEY_ROWS = 100_000
-# The bound on what is broadcast. A hot key beyond these holds under 1/10,000 of all rows, and
-# takes the ordinary join.
+# A key is split into parts of about this many rows, and at most this many parts.
+ROWS_PER_SALT = 256
+MAX_SALTS = 8192
+# The bound on what is broadcast. A key beyond the largest so many holds under 1/10,000 of all
+# rows, and is not split.
 BROADCAST_KEYS = 10_000
 
 
@@ -30,28 +31,30 @@ def join_lookup(
     """Give each row the columns of its key's lookup row. Null keys match each other.
 
     ``lookup`` has one row per key, and in ``key_rows`` the number of ``rows`` with that key. The
-    lookup rows of the hottest keys are broadcast, so the rows of those keys are not shuffled at
-    all. The other keys take an ordinary join, which Spark plans from the lookup's stored size.
+    rows of a large key are split by a hash of their content, and its lookup row is repeated for
+    each part. Only the hashes of those keys and their number of parts are broadcast.
 
     ``how`` is ``inner`` or ``left``. Narrow the lookup with ``where`` rather than beforehand, so
-    that a hot key without a match is still known to be hot.
+    that a large key without a match is split too.
     """
-    is_hot = F.col(KEY_ROWS) > HOT_KEY_ROWS
+    is_large = F.col(KEY_ROWS) > ROWS_PER_SALT
     wanted = F.lit(True) if where is None else where
-    lookup_keys = [f"lookup_{key}" for key in keys]
-    lookup = lookup.withColumn("is_wanted", wanted).where(F.col("is_wanted") | is_hot)
-    lookup = stage(lookup.withColumnsRenamed(dict(zip(keys, lookup_keys))))
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, lookup_keys)]
-
-    hot = lookup.where(is_hot)
-    if hot.isEmpty():
-        joined = rows.join(lookup.where("is_wanted"), same_key, how)
-    else:
-        hot = stage(hot.orderBy(F.desc(KEY_ROWS)).limit(BROADCAST_KEYS))
-        hot_keys = F.broadcast(hot.select(*lookup_keys))
-        hot_rows = rows.join(hot_keys, same_key, "left_semi")
-        cold_rows = rows.join(hot_keys, same_key, "left_anti")
-        joined = hot_rows.join(F.broadcast(hot.where("is_wanted")), same_key, how).unionByName(
-            cold_rows.join(lookup.where("is_wanted"), same_key, how)
-        )
-    return joined.drop(KEY_ROWS, "is_wanted", *lookup_keys)
+    lookup = stage(lookup.withColumn("is_wanted", wanted).where(F.col("is_wanted") | is_large))
+
+    key_hash = F.xxhash64(*[F.col(key).cast(lookup.schema[key].dataType) for key in keys])
+    salts = F.least(F.ceil(F.max(KEY_ROWS) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    large = lookup.where(is_large).groupBy(key_hash.alias("large_key")).agg(salts.alias("salts"))
+    large = F.broadcast(large.orderBy(F.desc("salts"), "large_key").limit(BROADCAST_KEYS))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(large, key_hash == F.col("large_key"), "left")
+        return side.withColumn("salt", salt).drop("large_key", "salts")
+
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    one_salt = F.coalesce(F.pmod(F.xxhash64(*hashable), F.col("salts")), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0))))
+    renamed = {key: f"lookup_{key}" for key in [*keys, "salt"]}
+    parts = with_salt(lookup.where("is_wanted"), every_salt).withColumnsRenamed(renamed)
+    same_part = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = with_salt(rows, one_salt).join(parts, same_part, how)
+    return joined.drop(KEY_ROWS, "is_wanted", "salt", *renamed.values())

@@ -18,6 +18,7 @@ from tallyhouse.session import is_local
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -78,3 +79,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _staged_in_scope.reset(outer)
         for folder in staged:
             FileSystem(spark, folder).remove(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action inside as soon as that action ends.
+
+    Otherwise they wait for a garbage collection, and a job of several large steps needs disk for
+    all of them at once.
+    """
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)

@@ -43,8 +43,8 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(monkeypatch):
-    """Make small data take the path for hot keys, with more of them than are broadcast."""
-    monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 3)
+    """Have keys of small data split like hot ones, with more of them than are broadcast."""
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(lookups, "BROADCAST_KEYS", 4)
 
 
