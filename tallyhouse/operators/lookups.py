@@ -31,8 +31,9 @@ def join_lookup(
     """Give each row the columns of its key's lookup row. Null keys match each other.
 
     ``lookup`` has one row per key, and in ``key_rows`` the number of ``rows`` with that key. The
-    rows of a large key are split by a hash of their content, and its lookup row is repeated for
-    each part. Only the hashes of those keys and their number of parts are broadcast.
+    rows of a large key are split by the partition that they come from, which a retried task finds
+    unchanged, and its lookup row is repeated for each part. Only the hashes of those keys and their
+    number of parts are broadcast.
 
     ``how`` is ``inner`` or ``left``. Narrow the lookup with ``where`` rather than beforehand, so
     that a large key without a match is split too.
@@ -50,8 +51,7 @@ def join_lookup(
         side = side.join(large, key_hash == F.col("large_key"), "left")
         return side.withColumn("salt", salt).drop("large_key", "salts")
 
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    one_salt = F.coalesce(F.pmod(F.xxhash64(*hashable), F.col("salts")), F.lit(0))
+    one_salt = F.coalesce(F.spark_partition_id() % F.col("salts"), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0))))
     renamed = {key: f"lookup_{key}" for key in [*keys, "salt"]}
     parts = with_salt(lookup.where("is_wanted"), every_salt).withColumnsRenamed(renamed)

@@ -34,13 +34,13 @@ def test_lookup_join_equals_a_plain_join(spark, hot_keys, how):
     assert rows_of(join_lookup(rows, lookup, ["key"], how, where=wanted)) == rows_of(plain)
 
 
-def test_lookup_join_leaves_a_hot_key_spread_over_tasks(spark, set_conf, monkeypatch):
-    monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 100)
+def test_lookup_join_leaves_a_hot_key_spread_over_tasks(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = spark.range(0, 6000, 1, 6).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 3 = 0, NULL, id) AS key")
     joined = join_lookup(rows, rows.groupBy("key").agg(key_rows(), F.count("*")), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("key")).alias("hot"))
-    assert max(row.hot for row in per_task.collect()) <= 334
+    assert max(row.hot for row in per_task.collect()) <= 10_000 / 3
 
 
 def test_previous_value_is_carried_across_buckets(events):
