@@ -18,13 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import from_binary, run_offsets, to_binary
-from tallyhouse.llm.corpus import carried
+from tallyhouse.llm.corpus import carried, text_bytes, valid_text
 from tallyhouse.llm.texts import Texts
 
 BLOCK = "_block"
 BLOCK_BYTES = 4 << 20
-# What a row weighs beside its text, so that a crowd of empty texts fills blocks too.
-_ROW_BYTES = 32
+# What a null doc_id counts as.
+LAST_ID = 2**63 - 1
 _HIGHEST_COUNT = np.iinfo(np.uint32).max
 _TALLIES = pa.schema(
     {BLOCK: pa.int64(), "bucket": pa.int64(), "counts": pa.binary(), "keys": pa.binary()}
@@ -44,10 +44,9 @@ class Blocks:
     def of(cls, documents: DataFrame, keep: Sequence[str] = (), size: int = BLOCK_BYTES) -> Self:
         """Deal doc_id, text and the ``keep`` columns into blocks of about ``size`` bytes."""
         others = carried(keep, ["doc_id", "text", BLOCK])
-        rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
-        weight = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + _ROW_BYTES
-        total = rows.agg(F.sum(weight)).first()[0] or 0
-        count = max(math.ceil(total / size), rows.sparkSession.sparkContext.defaultParallelism)
+        rows = documents.select(F.col("doc_id").cast("long"), valid_text(), *others)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(text_bytes(documents) / size), cores)
         return cls(rows.withColumn(BLOCK, block_of_id(count)), count)
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
@@ -63,7 +62,7 @@ class Blocks:
 
 def block_of_id(blocks: int) -> Column:
     """The block that holds a row's doc_id."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    return F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID))), F.lit(blocks))
 
 
 def sender(block: pa.Table, messages: int) -> pa.Array:

@@ -15,6 +15,8 @@ from tallyhouse.sources.tables import location
 from tallyhouse.storage.filesystem import literal_path
 
 BATCH_BYTES = 1 << 20
+# What a row weighs beside its text, so that a crowd of empty texts is divided too.
+_ROW_BYTES = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(location(data_dir, name)))
 
 
+def valid_text() -> Column:
+    """The ``text`` column, with U+FFFD for any bytes in it that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
+def text_bytes(documents: DataFrame) -> int:
+    """About how many bytes the documents take in a task."""
+    size = F.coalesce(F.octet_length(F.col("text").cast("string")).cast("long"), F.lit(0))
+    return documents.agg(F.sum(size + _ROW_BYTES)).first()[0] or 0
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's doc_id, as text, puts it in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -74,7 +87,7 @@ def map_texts(
             columns = [*batch.select(keep).columns, *results.columns]
             yield pa.record_batch(columns, names=[*keep, *computed.names])
 
-    needed = documents.select(*carried(keep, ["text"]), F.col("text").cast("string"))
+    needed = documents.select(*carried(keep, ["text"]), valid_text())
     return needed.mapInArrow(apply, extended_schema(needed, keep, computed))
 
 
@@ -91,5 +104,5 @@ def scan_texts(
         for columns in scan(texts):
             yield pa.record_batch(list(columns), schema=schema)
 
-    texts = documents.select(F.col("text").cast("string"))
+    texts = documents.select(valid_text())
     return texts.mapInArrow(apply, from_arrow_schema(schema))
