@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import (
-    chain,
     from_binary,
     mix,
     offsets_of,
     owners,
     ranges,
     row_sums,
-    run_offsets,
     to_binary,
     to_lists,
 )
@@ -137,31 +135,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return rows.join(verdicts, "doc_id", "left_anti").unionByName(once).select("row.*")
 
 
-def shingles(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of each text's distinct shingles in ascending order, and their offsets."""
-    words, offsets = texts.lowercased().word_fingerprints()
-    counts = np.diff(offsets)
-    missing = np.maximum(length - counts, 0)
-    words = np.insert(words, np.repeat(offsets[1:], missing), 0)
-    hashes = words[: len(words) - length + 1]
-    for place in range(1, length):
-        hashes = chain(hashes, words[place : place + len(hashes)])
-    windows = (counts + missing - length + 1) * (counts > 0)
-    hashes = hashes[ranges(offsets_of(counts + missing)[:-1], windows)]
-
-    offsets = offsets_of(windows)
-    for own in np.split(hashes, offsets[1:-1]):
-        own.sort()
-    distinct = run_offsets(hashes, owners(offsets))[:-1]
-    return hashes[distinct], np.searchsorted(distinct, offsets)
-
-
 def _shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's set. Only one that may link lists the shingles that other rows have too."""
     length, percent = similarity.shingle_words, similarity.percent
 
     def describe(block: pa.Table, count: CorpusCounts) -> pa.Table:
-        hashes, offsets = shingles(Texts.of(block["text"]), length)
+        hashes, offsets = Texts.of(block["text"]).shingles(length)
         sizes, frequencies = np.diff(offsets), count(hashes)
         digests = np.column_stack([row_sums(hashes, offsets), row_sums(mix(hashes), offsets)])
         n_shared = row_sums(frequencies > 1, offsets)
@@ -182,10 +161,11 @@ def _shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
         ]
         return pa.table(columns, schema=_SETS)
 
+    def shingles(texts: Texts) -> np.ndarray:
+        return texts.shingles(length)[0]
+
     blocks = Blocks.of(documents)
-    return stage(
-        with_corpus_counts(blocks, lambda texts: shingles(texts, length)[0], describe, _SETS, blocks.count)
-    )
+    return stage(with_corpus_counts(blocks, shingles, describe, _SETS, blocks.count))
 
 
 def _linkable(sets: DataFrame) -> DataFrame:

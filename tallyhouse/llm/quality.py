@@ -90,12 +90,10 @@ def _ngram_buckets(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray,
 
     A token is a run of letters, of digits or of ASCII punctuation. All digits count as the same.
     """
-    data = texts.data
-    is_digit = data - np.uint8(ord("0")) < 10
-    is_letter = ((data | np.uint8(32)) - np.uint8(ord("a")) < 26) | (data > 127)
-    kinds = texts.in_word().view(np.uint8) + is_digit + is_letter * np.uint8(2)
+    is_digit = texts.is_digit()
+    kinds = texts.in_word().view(np.uint8) + is_digit + texts.is_letter() * np.uint8(2)
     starts, ends, offsets = texts.runs(kinds)
-    tokens = texts._replace(data=data * ~is_digit).fingerprints(starts, ends)
+    tokens = texts._replace(data=texts.data * ~is_digit).fingerprints(starts, ends)
     previous = np.append(np.uint64(0), tokens)
     previous[offsets] = 0
     hashes = (tokens, chain(previous[:-1], tokens))

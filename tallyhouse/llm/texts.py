@@ -5,7 +5,16 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import chain, from_binary, mix, offsets_of, ranges, row_sums
+from tallyhouse.llm.arrays import (
+    chain,
+    from_binary,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    run_offsets,
+)
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -39,6 +48,14 @@ class Texts(NamedTuple):
         """Which bytes belong to a word."""
         return (self.data != ord(" ")) & (self.data - np.uint8(ord("\t")) > 4)
 
+    def is_letter(self) -> np.ndarray:
+        """Which bytes are ASCII letters or belong to a character beyond ASCII."""
+        return ((self.data | np.uint8(32)) - np.uint8(ord("a")) < 26) | (self.data > 127)
+
+    def is_digit(self) -> np.ndarray:
+        """Which bytes are ASCII digits."""
+        return self.data - np.uint8(ord("0")) < 10
+
     def words(self) -> Spans:
         """The matches of ``WORD_PATTERN``."""
         return self.runs(self.in_word())
@@ -80,3 +97,24 @@ class Texts(NamedTuple):
         """The fingerprint of every word, and the offsets of each text's words."""
         words = self.words()
         return self.fingerprints(words.starts, words.ends), words.offsets
+
+    def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints of each text's distinct runs of lowercased words, and their offsets.
+
+        They are in ascending order. A text of fewer words is one run, and one without words none.
+        """
+        words, offsets = self.lowercased().word_fingerprints()
+        counts = np.diff(offsets)
+        missing = np.maximum(length - counts, 0)
+        words = np.insert(words, np.repeat(offsets[1:], missing), 0)
+        hashes = words[: len(words) - length + 1]
+        for place in range(1, length):
+            hashes = chain(hashes, words[place : place + len(hashes)])
+        windows = (counts + missing - length + 1) * (counts > 0)
+        hashes = hashes[ranges(offsets_of(counts + missing)[:-1], windows)]
+
+        offsets = offsets_of(windows)
+        for own in np.split(hashes, offsets[1:-1]):
+            own.sort()
+        distinct = run_offsets(hashes, owners(offsets))[:-1]
+        return hashes[distinct], np.searchsorted(distinct, offsets)
