@@ -93,7 +93,7 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
         .agg(
             F.sum("sign").alias("row_count"),
             F.expr("sum(if(net_revenue IS NULL, 0, sign)) AS priced_rows"),
-            money.total("sign * net_revenue").alias("face_value"),
+            money.dollars(money.exact_total("sign * net_revenue")).alias("face_value"),
         )
         .where(F.col("row_count") > 0)
     )

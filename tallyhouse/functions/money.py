@@ -3,15 +3,22 @@
 Row amounts are rounded to six decimals, summed exactly and rounded half up to cents, so a total
 does not depend on how the rows were partitioned. The aggregates take a column name or a SQL
 expression, and also exist as SQL text because the warehouse's views are built from them.
+
+Any finite quantity is valid, so a row may be worth more than a decimal holds. Amounts from 10**18
+dollars on are therefore summed apart, as doubles. They make a total huge, never null, and once they
+are taken back every cent of the other rows is still there.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import rounded_ratio_sql
 
 # Amounts that differ by no more than this many dollars are the same amount.
 _TOLERANCE = 0.005
+_HUGE = "1e18"
+# The type of an ``exact_total``. Its checksum is 0 when each huge amount has been taken back.
+EXACT_TOTAL = "struct<ordinary: decimal(38,6), huge: double, checksum: bigint>"
 
 
 def revenue_columns() -> dict[str, Column]:
@@ -21,41 +28,82 @@ def revenue_columns() -> dict[str, Column]:
     return {"gross_revenue": gross, "discount_amount": discount, "net_revenue": gross - discount}
 
 
-def exact_total_sql(amount: str) -> str:
-    """SQL for the exact decimal sum of an amount: 0 over no rows, null beyond 10**31 dollars.
-
-    Whole dollars and the remaining millionths are summed apart. Both are whole numbers, so the
-    sums are exact, at a fraction of the cost of converting every row to a decimal.
-    """
-    size = f"abs({amount})"
-    rest = f"floor({size} * 1e6 - rint({size}) * 1e6 + 0.5d)"
-    whole = f"coalesce(sum(rint({amount})), 0d)"
-    millionths = f"coalesce(sum(if(({amount}) < 0, -{rest}, {rest})), 0)"
-    return f"(try_cast({whole} AS DECIMAL(31,0)) + {millionths} * 0.000001)"
-
-
 def total_sql(amount: str) -> str:
     """SQL for ``total``."""
-    return f"CAST(round({exact_total_sql(amount)}, 2) AS DOUBLE)"
+    return f"(CAST(round({_ordinary_sum(amount)}, 2) AS DOUBLE) + {_huge_sum(amount, amount)})"
 
 
 def average_sql(amount: str) -> str:
     """SQL for ``average``."""
-    return f"CAST({rounded_ratio_sql(exact_total_sql(amount), f'count({amount})', 2)} AS DOUBLE)"
+    ordinary = rounded_ratio_sql(_ordinary_sum(amount), f"count({amount})", 2)
+    return f"(double({ordinary}) + try_divide({_huge_sum(amount, amount)}, count({amount})))"
+
+
+def _ordinary_sum(amount: str) -> str:
+    """SQL for the exact decimal sum of the amounts that are not huge.
+
+    Billions, dollars and millionths are summed apart as whole numbers, at a fraction of the cost of
+    converting every row to a decimal.
+    """
+    size, whole = f"abs({amount})", f"bigint(rint({amount}))"
+    rest = f"bigint(signum({amount})) * floor({size} * 1e6 - rint({size}) * 1e6 + 0.5d)"
+    billions, units, millionths = (
+        f"coalesce(sum(if({size} < {_HUGE}, {part}, 0)), 0)"
+        for part in (f"{whole} div {10**9}", f"{whole} % {10**9}", rest)
+    )
+    return f"(CAST({billions} AS DECIMAL(19,0)) * {10**9} + {units} + {millionths} * 0.000001)"
+
+
+def _huge_sum(amount: str, summed: str) -> str:
+    return f"coalesce(sum(if(abs({amount}) >= {_HUGE}, {summed}, 0)), 0)"
 
 
 def exact_total(amount: str) -> Column:
-    """The unrounded decimal total, for partial sums that are added up again."""
-    return F.expr(exact_total_sql(amount))
+    """The unrounded total, for ``add_up``. A row is taken back by adding its negative."""
+    checksum = f"if(({amount}) < 0, -1L, 1L) * (hash(abs({amount})) | 1)"
+    return F.struct(
+        F.expr(_ordinary_sum(amount)).alias("ordinary"),
+        F.expr(_huge_sum(amount, amount)).alias("huge"),
+        F.expr(_huge_sum(amount, checksum)).alias("checksum"),
+    )
+
+
+def add_up(exact: str, over: WindowSpec | None = None) -> Column:
+    """The ``exact_total`` of exact totals, as an aggregate or over a window."""
+    sums = {part: F.sum(F.expr(exact)[part]) for part in ("ordinary", "huge", "checksum")}
+    sums = {part: summed.over(over) if over else summed for part, summed in sums.items()}
+    return F.struct(*(F.coalesce(summed, F.lit(0)).alias(part) for part, summed in sums.items()))
+
+
+def dollars(exact: Column) -> Column:
+    """An ``exact_total`` as reports show it."""
+    return F.round(exact["ordinary"], 2).cast("double") + _standing_huge(exact)
+
+
+def cents(exact: Column) -> Column:
+    """An ``exact_total`` in whole cents, like ``total_cents``."""
+    return (F.round(exact["ordinary"], 2) * 100).cast("double") + _standing_huge(exact) * 100
+
+
+def _standing_huge(exact: Column) -> Column:
+    return F.when(exact["checksum"] == 0, 0.0).otherwise(exact["huge"])
 
 
 def total_cents(amount: str) -> Column:
-    """The rounded total as a decimal, for totals that are subtracted or compared."""
-    return F.round(exact_total(amount), 2)
+    """The rounded total in whole cents, for totals that are subtracted or compared.
+
+    It is a double, in which both are exact up to ninety trillion dollars.
+    """
+    return cents(exact_total(amount))
+
+
+def from_cents(whole_cents: Column | str) -> Column:
+    """An amount in whole cents as reports show it."""
+    return F.try_divide(whole_cents, F.lit(100))
 
 
 def total(amount: str) -> Column:
-    """The rounded total as reports show it."""
+    """The rounded total as reports show it, 0 over no rows."""
     return F.expr(total_sql(amount))
 
 
@@ -69,23 +117,18 @@ def average(amount: str) -> Column:
     return F.expr(average_sql(amount))
 
 
-def dollars(exact: Column | str) -> Column:
-    """A decimal amount as reports show it."""
-    return F.round(exact, 2).cast("double")
-
-
 def as_text(amount: str) -> Column:
     """An amount as people read it, such as ``$1,234.50``."""
     return F.regexp_replace(F.format_number(F.round(amount, 2), 2), "^-?", r"$0\$")
 
 
 def ratio(part: Column, whole: Column) -> Column:
-    """The quotient of two decimal amounts, null where ``whole`` is 0."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    """The quotient of two amounts, null where ``whole`` is 0."""
+    return F.try_divide(part, whole)
 
 
 def moved_by(current: Column, previous: Column, percent: int) -> Column:
-    """Whether a decimal amount is at least ``percent`` away from a non-zero earlier one."""
+    """Whether an amount in cents is at least ``percent`` away from a non-zero earlier one."""
     moved = (previous != 0) & (F.abs(current - previous) * 100 >= F.abs(previous) * percent)
     return F.coalesce(moved, F.lit(False))
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -19,3 +20,9 @@ def side_by_side(*frames: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """
     rows = stack(*frames)
     return rows.groupBy(*on).agg(*[F.max(c).alias(c) for c in rows.columns if c not in on])
+
+
+def zero_if_absent(rows: DataFrame) -> DataFrame:
+    """The rows with 0 for every null number. Unlike ``fillna``, this does not hide a NaN."""
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in numbers})

@@ -11,7 +11,7 @@ from tallyhouse import schemas
 from tallyhouse.cleaning.orders import fact_orders, is_valid, screened_rows
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import month_start
-from tallyhouse.operators.stacking import side_by_side
+from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, pin
 from tallyhouse.storage.tables import DatedTable, local_table
@@ -53,7 +53,7 @@ def load_months(
     booked = fact.read_dates(months).groupBy(MONTH).agg(*totals)
     return (
         side_by_side(asked, found, read, booked, on=[MONTH])
-        .fillna(0)
+        .transform(zero_if_absent)
         .selectExpr(
             MONTH,
             "files",

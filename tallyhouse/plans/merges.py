@@ -13,7 +13,7 @@ from tallyhouse.cleaning.orders import fact_orders
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import week_start
-from tallyhouse.operators.stacking import side_by_side
+from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.schemas import FACT, NUMBER_COLUMNS
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, stage
@@ -113,7 +113,7 @@ def corrected_day_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = _copy_of_stored_orders(spark, data_dir)
     dates = replace_redelivered_dates(fact, tables.raw_orders(spark, data_dir))
     before = totals(tables.stored_orders(spark, data_dir), "before")
-    both = side_by_side(before, totals(fact.read(), "after"), on=["business_date"]).fillna(0)
+    both = zero_if_absent(side_by_side(before, totals(fact.read(), "after"), on=["business_date"]))
     replaced = F.col("business_date").isin(dates).alias("replaced")
     return both.select(
         "business_date", replaced, "orders_before", "orders_after", "net_before", "net_after"

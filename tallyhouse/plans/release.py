@@ -28,7 +28,8 @@ def release_decisions(
     """
     expected = raw.sparkSession.tvf.explode(days_of(period)).toDF("business_date")
     dates = raw.select("business_date").union(expected).distinct().withColumn("due", F.lit(True))
-    booked = orders.groupBy("business_date").agg(*money.totals("net_revenue"))
+    totals = F.count("*").alias("orders"), *money.totals("net_revenue")
+    booked = orders.groupBy("business_date").agg(*totals)
     is_spike = (F.col("check_name") == NULL_SPIKES) & (F.col("status") == "fail")
     found = issues.groupBy(parse_date("business_date").alias("business_date")).agg(
         F.count_if(F.col("severity") == "critical").alias("critical_issues"),
@@ -36,16 +37,16 @@ def release_decisions(
     )
     decision = (
         F.when(F.col("critical_issues") > 0, "hold")
-        .when(F.col("net_revenue").isNull(), "no_data")
+        .when(F.col("orders") == 0, "no_data")
         .when(F.col("null_spikes") > 0, "unreliable")
         .otherwise("release")
     )
     return (
         side_by_side(dates, booked, found, on=["business_date"])
         .where("due")
-        .drop("due")
-        .fillna(0, ["critical_issues", "null_spikes"])
+        .fillna(0, ["orders", "critical_issues", "null_spikes"])
         .withColumn("decision", decision)
+        .drop("due", "orders")
     )
 
 

@@ -117,7 +117,7 @@ def headline_cube(fact: DataFrame) -> DataFrame:
     cells = fact.groupBy(*_ALL_FLAGS).agg(
         F.count("*").alias("orders"), *[money.exact_total(a).alias(a) for a in _TOTALS.values()]
     )
-    totals = [money.dollars(F.sum(amount)).alias(name) for name, amount in _TOTALS.items()]
+    totals = [money.dollars(money.add_up(amount)).alias(name) for name, amount in _TOTALS.items()]
     sums = _per_choice(cells).groupBy(*choice).agg(F.sum("orders").alias("total_orders"), *totals)
     # After the distinct, even a guest account has no more rows than there are cells.
     visits = fact.select("customer_id", *_ALL_FLAGS).distinct().repartition("customer_id")

@@ -35,7 +35,7 @@ def drill_down(fact: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataF
         F.size("fixed").alias("depth"),
         "dimension",
         "dimension_value",
-        F.col("net_difference").cast("double"),
+        money.from_cents("net_difference").alias("net_difference"),
     )
 
 

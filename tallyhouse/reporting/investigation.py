@@ -1,5 +1,6 @@
 """Let finance verify a date's revenue: where it came from, what was removed, whether it adds up."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +11,7 @@ from tallyhouse.cleaning.orders import kept_orders
 from tallyhouse.functions import money
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.operators.sequences import top_per_group
-from tallyhouse.operators.stacking import side_by_side
+from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.quality.checks import load_issues
 from tallyhouse.quality.issues import is_open, severity_rank
 from tallyhouse.schemas import AMOUNT_COLUMNS, NUMBER_COLUMNS
@@ -61,7 +62,7 @@ def date_totals(raw: DataFrame, orders: DataFrame, issues: DataFrame) -> DataFra
     return (
         side_by_side(delivered, booked, found, on=["business_date"])
         .where(F.col("raw_rows") > 0)
-        .fillna(0, ["clean_orders", "unique_customers", *AMOUNT_COLUMNS, "open_issues"])
+        .transform(zero_if_absent)
         .select(
             "business_date",
             "raw_rows",
@@ -69,18 +70,19 @@ def date_totals(raw: DataFrame, orders: DataFrame, issues: DataFrame) -> DataFra
             (F.col("raw_rows") - F.col("clean_orders")).alias("rows_removed"),
             "unique_customers",
             *AMOUNT_COLUMNS,
-            "avg_order_value",
+            F.when(F.col("clean_orders") > 0, F.col("avg_order_value")).alias("avg_order_value"),
             "any_late",
             "open_issues",
         )
     )
 
 
-def revenue_by_file(orders: DataFrame, file: str = "source_file") -> DataFrame:
-    """What each file contributed to each date."""
-    return orders.groupBy("business_date", file).agg(
+def revenue_by_file(orders: DataFrame, file: Sequence[str] = ("source_file",)) -> DataFrame:
+    """What each file contributed to each date. Units beyond a bigint are null."""
+    units = F.when(F.max("qty") < 2.0**63, F.try_sum(F.col("qty").try_cast("long")))
+    return orders.groupBy("business_date", *file).agg(
         F.count("*").alias("clean_orders"),
-        F.sum(F.col("qty").try_cast("long")).alias("units_sold"),
+        units.alias("units_sold"),
         money.total("gross_revenue").alias("gross_revenue"),
         money.total("discount_amount").alias("discount_applied"),
         money.total("net_revenue").alias("net_revenue"),
@@ -94,8 +96,10 @@ def trace_files(raw: DataFrame) -> DataFrame:
         F.when(F.bool_or("is_late_arrival"), "late").otherwise("on_time").alias("arrival_status"),
         F.count("*").alias("raw_rows"),
     )
-    booked = revenue_by_file(kept_orders(raw, *file), "source_path")
-    return side_by_side(delivered, booked, on=file).fillna(0)
+    booked = revenue_by_file(kept_orders(raw, *file), ["source_path"])
+    totals = booked.drop(*file).columns
+    or_zero = {name: F.expr(f"if(clean_orders IS NULL, 0, {name})") for name in totals}
+    return side_by_side(delivered, booked, on=file).withColumns(or_zero)
 
 
 def open_issue_list(issues: DataFrame) -> DataFrame:
@@ -166,9 +170,9 @@ def late_revenue(fact: DataFrame) -> DataFrame:
         .select(
             "business_date",
             "late_orders",
-            F.col("late_net").cast("double"),
+            money.from_cents("late_net").alias("late_net"),
             "on_time_orders",
-            F.col("on_time_net").cast("double"),
+            money.from_cents("on_time_net").alias("on_time_net"),
             money.ratio(F.col("late_net"), F.expr("late_net + on_time_net")).alias("late_share"),
             "max_delay_days",
         )
@@ -194,8 +198,12 @@ def source_file_revenue_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booked_revenue_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders' revenue by date and file name, for months whose raw rows are gone."""
-    return revenue_by_file(tables.stored_orders(spark, data_dir))
+    """The stored orders' revenue by delivery, for months whose raw rows and paths are gone.
+
+    All shops use the same file names, so deliveries are told apart by when they were picked up.
+    """
+    delivery = ["source_file", "ingested_at", "is_late_arrival"]
+    return revenue_by_file(tables.stored_orders(spark, data_dir), delivery)
 
 
 def top_orders_formula_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.orders import is_valid, kept_orders, screened_rows
 from tallyhouse.functions import money
 from tallyhouse.functions.paths import first_loaded, shop_of
-from tallyhouse.operators.stacking import side_by_side
+from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.schemas import NUMBER_COLUMNS
 from tallyhouse.settings import REVIEW_PERCENT
 from tallyhouse.sources import tables
@@ -37,7 +37,7 @@ def compare_methods(raw: DataFrame, channel: str = _MAIN_CHANNEL) -> DataFrame:
     )
     methods = ["agreed_net", "net_with_duplicates", "net_one_channel", "net_tenfold_discount"]
     both = side_by_side(agreed, all_copies, on=["business_date"])
-    return both.where(F.col("valid_rows") > 0).select("business_date", *methods).fillna(0)
+    return zero_if_absent(both.where(F.col("valid_rows") > 0).select("business_date", *methods))
 
 
 def restate_by_order_date(orders: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def restate_by_order_date(orders: DataFrame) -> DataFrame:
     )
     return ends.groupBy("calendar_date").agg(
         F.expr("sum(if(is_booking, orders, 0)) AS booked_orders"),
-        money.dollars(F.expr("sum(if(is_booking, net, 0))")).alias("booked_net"),
+        money.dollars(money.add_up("if(is_booking, net, NULL)")).alias("booked_net"),
         F.expr("sum(if(is_booking, 0, orders)) AS placed_orders"),
-        money.dollars(F.expr("sum(if(is_booking, 0, net))")).alias("placed_net"),
+        money.dollars(money.add_up("if(is_booking, NULL, net)")).alias("placed_net"),
         F.expr("sum(if(is_booking, moved, 0)) AS moved_out"),
         F.expr("sum(if(is_booking, 0, moved)) AS moved_in"),
     )
@@ -98,7 +98,7 @@ def compare_rerun(raw: DataFrame) -> DataFrame:
             *[total.alias(name) for name, total in totals.items()],
         )
         .withColumns({"net_difference": F.expr("net_after - net_before"), "movement": movement})
-        .withColumns({name: money.dollars(name) for name in [*totals, "net_difference"]})
+        .withColumns({name: money.from_cents(name) for name in [*totals, "net_difference"]})
     )
 
 
@@ -128,14 +128,13 @@ def classify_changes(raw: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame
         .otherwise("needs_review")
     )
     return (
-        side_by_side(delivered, booked, on=shop_day)
-        .fillna(0)
+        zero_if_absent(side_by_side(delivered, booked, on=shop_day))
         .withColumn("previous", F.first(figures).over(by_date.rangeBetween(-7, -7)))
         .where(money.moved_by(net, previous_net, percent))
         .select(
             *shop_day,
-            previous_net.cast("double").alias("previous_net"),
-            net.cast("double").alias("net_revenue"),
+            money.from_cents(previous_net).alias("previous_net"),
+            money.from_cents(net).alias("net_revenue"),
             money.ratio(net - previous_net, previous_net).alias("net_change"),
             removed.alias("removed_rows"),
             cause.alias("classification"),

@@ -18,16 +18,18 @@ def revenue_revisions(raw: DataFrame) -> DataFrame:
     """
     # One row per business date and day of ingestion is left, so the calendar bounds the window.
     so_far = Window.partitionBy("business_date").orderBy("known_on")
-    net = F.sum("net_moved").over(so_far)
+    difference = F.col("cents") - F.lag("cents", 1, 0).over(so_far)
     return (
         _moves(raw)
         .groupBy("business_date", "known_on")
         .agg(F.sum("orders").alias("orders_moved"), money.exact_total("net").alias("net_moved"))
+        .withColumn("net", money.add_up("net_moved", over=so_far))
+        .withColumn("cents", money.cents(F.col("net")))
         .withColumns(
             {
                 "orders_count": F.sum("orders_moved").over(so_far),
-                "net_revenue": money.dollars(net),
-                "net_difference": F.round(net, 2) - F.round(net - F.col("net_moved"), 2),
+                "net_revenue": money.dollars(F.col("net")),
+                "net_difference": money.from_cents(difference),
             }
         )
         .where("orders_moved != 0 OR net_difference != 0")
@@ -37,7 +39,7 @@ def revenue_revisions(raw: DataFrame) -> DataFrame:
             "known_on",
             "orders_count",
             "net_revenue",
-            F.col("net_difference").cast("double"),
+            "net_difference",
         )
     )
 

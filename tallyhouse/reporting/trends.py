@@ -11,6 +11,13 @@ from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import pin
 
 _TOP_MOVERS = 10
+_BRIDGE = (
+    "net_difference",
+    "volume_effect",
+    "price_effect",
+    "discount_effect",
+    "assortment_effect",
+)
 
 
 def category_mix(fact: DataFrame) -> DataFrame:
@@ -27,7 +34,7 @@ def category_mix(fact: DataFrame) -> DataFrame:
     return (
         mix.join(F.broadcast(months), "month_start")
         .withColumn("net_share", money.ratio(F.col("net_revenue"), F.col("month_net")))
-        .withColumn("net_revenue", money.dollars("net_revenue"))
+        .withColumn("net_revenue", money.from_cents("net_revenue"))
         .drop("month_net")
     )
 
@@ -39,7 +46,8 @@ def weekly_changes(fact: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame:
         money.exact_total("gross_revenue").alias("gross"),
         money.exact_total("net_revenue").alias("net"),
     )
-    totals = F.struct(*[F.round(F.sum(name), 2).alias(name) for name in ("orders", "gross", "net")])
+    amounts = [money.cents(money.add_up(name)).alias(name) for name in ("gross", "net")]
+    totals = F.struct(F.sum("orders").alias("orders"), *amounts)
     # Each series becomes one map with an entry per week.
     series = (
         cells.groupingSets([["week"], ["week", "region"]], "week", "region")
@@ -61,8 +69,8 @@ def weekly_changes(fact: DataFrame, percent: int = REVIEW_PERCENT) -> DataFrame:
         "all_regions",
         "region",
         figure("orders").alias("orders_count"),
-        money.dollars(figure("gross")).alias("gross_revenue"),
-        money.dollars(figure("net")).alias("net_revenue"),
+        money.from_cents(figure("gross")).alias("gross_revenue"),
+        money.from_cents(figure("net")).alias("net_revenue"),
         change("gross").alias("gross_change"),
         change("net").alias("net_change"),
         money.moved_by(figure("net"), figure("net", 1), percent).alias("needs_review"),
@@ -78,16 +86,17 @@ def top_movers(fact: DataFrame, count: int = _TOP_MOVERS) -> DataFrame:
     )
     largest = [F.abs("net_difference").desc(), "product_id"]
     amounts = ["previous_net", "net_revenue", "net_difference"]
-    return top_per_group(moves, count, keys=["week_start"], order=largest).select(
-        "week_start", "position", "product_id", *[F.col(name).cast("double") for name in amounts]
-    )
+    movers = top_per_group(moves, count, keys=["week_start"], order=largest)
+    movers = movers.withColumns({name: money.from_cents(name) for name in amounts})
+    return movers.select("week_start", "position", "product_id", *amounts)
 
 
 def weekly_effects(fact: DataFrame) -> DataFrame:
     """Per week, the change in net revenue split into four effects that add up to it.
 
     For a product that sold in both weeks, its units are changed first, then its average price and
-    then its discount. The whole change of any other product is put down to the assortment.
+    then its discount. The whole change of any other product is put down to the assortment. The
+    discount effect is what the other three leave, so rounding never loses a cent.
     """
     in_both_weeks = "previous_units > 0 AND previous_gross > 0 AND units > 0"
     units, gross = "(units / previous_units)", "(gross / previous_gross)"
@@ -95,7 +104,6 @@ def weekly_effects(fact: DataFrame) -> DataFrame:
         "net_difference": "net - previous_net",
         "volume_effect": f"if({in_both_weeks}, previous_net * ({units} - 1), 0)",
         "price_effect": f"if({in_both_weeks}, previous_net * ({gross} - {units}), 0)",
-        "discount_effect": f"if({in_both_weeks}, net - previous_net * {gross}, 0)",
         "assortment_effect": f"if({in_both_weeks}, 0, net - previous_net)",
     }
     totals = {name: money.total(f"{name}_revenue") for name in ("gross", "net")}
@@ -103,7 +111,9 @@ def weekly_effects(fact: DataFrame) -> DataFrame:
         _product_weeks(fact, units=F.sum("qty"), **totals)
         .withColumns({name: F.expr(effect) for name, effect in effects.items()})
         .groupBy("week_start")
-        .agg(*money.totals(*effects))
+        .agg(*[money.total_cents(name).alias(name) for name in effects])
+        .withColumn("discount_effect", F.expr(" - ".join(effects)))
+        .select("week_start", *[money.from_cents(name).alias(name) for name in _BRIDGE])
     )
 
 

@@ -53,24 +53,26 @@ class LiveDailyRevenue(StreamingJob):
         noted = ("business_date", *AMOUNT_COLUMNS)
         schema = _order_schema("order_id", *noted)
         self.orders = FirstRowTable(spark, f"{location}/orders", schema, noted)
-        exact_totals = ", ".join(f"{amount} decimal(38,6)" for amount in AMOUNT_COLUMNS)
+        exact_totals = ", ".join(f"{amount} {money.EXACT_TOTAL}" for amount in AMOUNT_COLUMNS)
         days = StructType.fromDDL(f"business_date date, orders_count bigint, {exact_totals}")
         self.days = SnapshotTable(spark, f"{location}/days", days)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.upsert(kept_orders(batch, "business_date", "source_path"), batch, batch_id)
         moved = [money.exact_total(f"sign * {amount}").alias(amount) for amount in AMOUNT_COLUMNS]
+        added_up = [money.add_up(amount).alias(amount) for amount in AMOUNT_COLUMNS]
         changes = self.orders.changes(batch_id).groupBy("business_date")
         days = (
             changes.agg(F.sum("sign").alias("orders_count"), *moved)
             .unionByName(self.days.read(before=batch_id))
             .groupBy("business_date")
-            .agg(*[F.sum(name).alias(name) for name in ("orders_count", *AMOUNT_COLUMNS)])
+            .agg(F.sum("orders_count").alias("orders_count"), *added_up)
         )
         self.days.write(days.where(F.col("orders_count") > 0), batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read().withColumns({name: money.dollars(name) for name in AMOUNT_COLUMNS})
+        shown = {amount: money.dollars(F.col(amount)) for amount in AMOUNT_COLUMNS}
+        return self.days.read().withColumns(shown)
 
 
 class LiveHourlyRevenue(LiveAggregate):

@@ -107,7 +107,8 @@ def test_totals_equal_decimal_arithmetic_however_rows_are_split(spark):
         ([0.0049996], 0.01, 0.01),
         ([0.014999, 0.0, 0.0], 0.01, 0.0),
         ([1e20, 1e20], 2e20, 1e20),
-        ([1e300], None, None),
+        ([1e300, 5.0], 1e300, 5e299),
+        ([1e17, 5.0, 10.0, -1e17], 15.0, 3.75),
         ([], 0.0, None),
     ],
 )
