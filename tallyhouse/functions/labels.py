@@ -10,9 +10,6 @@ _WHITE_SPACE = (
 )
 # The cased letters, and the one combining mark whose capital is a letter.
 _CASED = r"\p{LC}\N{COMBINING GREEK YPOGEGRAMMENI}"
-# Letters whose other case is longer: a dotted capital I, and ß, ligatures and the like.
-_DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
-_WITHOUT_CAPITAL = "".join(letter for letter in map(chr, range(0x10000)) if len(letter.title()) > 1)
 
 
 def strip(text: Column | str) -> Column:
@@ -21,7 +18,7 @@ def strip(text: Column | str) -> Column:
 
 
 def clean_label(text: Column | str) -> Column:
-    """Strip and title-case a label. Null stays null, and cleaning twice changes nothing."""
+    """Strip and title-case a label. Null stays null."""
     return title_case(strip(text))
 
 
@@ -29,22 +26,12 @@ def title_case(text: Column) -> Column:
     """Lower-case each letter that follows a cased letter and capitalise the others.
 
     Unlike ``initcap`` alone, this starts a word after any non-letter, so "x-ray 3d" gives
-    "X-Ray 3D", and it never changes the length of the text.
+    "X-Ray 3D". Cases are Unicode's full ones, so a text may grow: "ßa" gives "Ssa".
     """
-    # Testing for any non-ASCII character first spares most text the long list of letters.
-    has_odd_letter = text.rlike(rf"\P{{ASCII}}(?<=[{_DOTTED_I}{_WITHOUT_CAPITAL}])")
     # initcap starts words after a blank only, so one is lent to every run of other non-letters.
     # What is lent is marked by a bar, which cannot be mistaken: the text's own bars end in one too.
     lent = F.regexp_replace(text, f"[^{_CASED} ]+", "$0| ")
-    recased = F.when(has_odd_letter, _initcap_of_same_length(lent)).otherwise(F.initcap(lent))
-    return F.replace(recased, F.lit("| "))
-
-
-def _initcap_of_same_length(text: Column) -> Column:
-    """Lend a first letter to the words whose own has no capital, and undot an I within a word."""
-    text = F.regexp_replace(text, f"(?<=[{_CASED}]){_DOTTED_I}", "I")
-    text = F.regexp_replace(text, f"(?<![{_CASED}])[{_WITHOUT_CAPITAL}]", "|x$0")
-    return F.replace(F.initcap(text), F.lit("|x"))
+    return F.replace(F.initcap(lent), F.lit("| "))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -62,8 +62,9 @@ def test_labels_are_stripped_and_title_cased(spark):
         "o'neil's x-ray 3d TV": "O'Neil'S X-Ray 3D Tv",
         "a| b|c |": "A| B|C |",
         "élite\nЗИМА限定x🌿y": "Élite\nЗима限定X🌿Y",
-        "STRAßE ßa": "Straße ßa",
-        "a|x |ß| \N{LATIN SMALL LIGATURE FI}X İZMİR": "A|X |ß| \N{LATIN SMALL LIGATURE FI}x İzmir",
+        "STRAßE ßa maß": "Straße Ssa Maß",
+        "ΟΔΟΣ ΟΔΟΣ-Σ": "Οδος Οδος-Σ",
+        "a|x |ß| \N{LATIN SMALL LIGATURE FI}NE": "A|X |Ss| Fine",
     }
     assert applied(spark, clean_label, labels) == labels
 
@@ -76,12 +77,11 @@ def test_labels_equal_pythons_title_case_on_random_text(spark):
     assert applied(spark, clean_label, texts) == {text: text.strip().title() for text in texts}
 
 
-def test_title_case_maps_one_character_to_one_and_is_stable(spark):
-    has_case = [c for c in map(chr, range(0x10000)) if c.upper() != c or c.lower() != c]
-    texts = [f"{c}x {c} x{c}x" for c in has_case if unicodedata.ucd_3_2_0.category(c) != "Cn"]
-    once = applied(spark, clean_label, texts)
-    assert [text for text in texts if len(once[text]) != len(text)] == []
-    assert applied(spark, lambda text: clean_label(clean_label(text)), texts) == once
+def test_every_letter_takes_its_full_unicode_case(spark):
+    cased = ("Lu", "Ll", "Lt")
+    letters = [c for c in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(c) in cased]
+    texts = [f"{c}x {c} x{c}x" for c in letters if c.upper() != c.lower()]
+    assert applied(spark, clean_label, texts) == {text: text.title() for text in texts}
 
 
 def cents(amount: Decimal) -> float:
