@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ratios import wide
 from tallyhouse.reporting.trends import date_span
 from tallyhouse.sources import tables
+from tallyhouse.storage.scratch import pin
 
 _OUTLIER_DEVIATIONS = 3
 
@@ -16,60 +17,74 @@ def volume_outliers(fact: DataFrame, deviations: int = _OUTLIER_DEVIATIONS) -> D
     """Per category and day, whether its order count is abnormal, by repeated sigma clipping.
 
     Each pass removes the days more than ``deviations`` standard deviations from the mean of the
-    remaining ones, until a pass removes none, so a big peak cannot hide a smaller one. A category's
-    series has one entry per calendar day, so all its passes run within one row.
+    remaining ones, until a pass removes none, so a big peak cannot hide a smaller one. Days with the
+    same count share their fate, so the passes run on a category's histogram of daily counts.
     """
-    counts = F.map_from_entries(F.collect_list(F.struct("business_date", "count")))
-    days = F.transform(
-        F.sequence("span.first", "span.last"),
-        lambda day: F.struct(
-            day.alias("business_date"),
-            F.coalesce(F.col("counts")[day], F.lit(0)).alias("orders_count"),
-            F.lit(None).cast("int").alias("removed_in_round"),
-        ),
+    busy = pin(fact.groupBy("category", "business_date").agg(F.count("*").alias("orders_count")))
+    calendar = (
+        busy.select("category")
+        .distinct()
+        .withColumn("span", date_span(busy))
+        .selectExpr("category", "explode(sequence(span.first, span.last))", "0L")
     )
-
-    def next_pass(series: Column, number: Column) -> Column:
-        goes_on = (number == 1) | F.array_contains(series["removed_in_round"], number - 1)
-        return F.when(goes_on, _clip(series, number, deviations)).otherwise(series)
-
-    usual = _over_remaining(F.col("days"), lambda n, total, _: total.cast("double") / n)
-    return (
-        fact.groupBy("category", "business_date")
+    days = busy.union(calendar).groupBy("category", "business_date")
+    days = days.agg(F.sum("orders_count").alias("orders_count"))
+
+    def next_pass(state: Column, number: Column) -> Column:
+        bars = _clip(state["bars"], number, deviations)
+        passed = F.transform(F.array(bars), lambda clipped: _state(clipped, number))[0]
+        return F.when(state["goes_on"], passed).otherwise(state)
+
+    bar = F.struct("orders_count", "count", F.lit(None).cast("int").alias("removed_in_round"))
+    passes = F.sequence(F.lit(1), F.size("bars"))
+    usual = _over_remaining(F.col("bars"), lambda n, total, _: total.cast("double") / n)
+    verdicts = (
+        days.groupBy("category", "orders_count")
         .count()
         .groupBy("category")
-        .agg(counts.alias("counts"))
-        .withColumn("span", date_span(fact))
-        .withColumn("days", days)
-        .withColumn("days", F.aggregate(F.sequence(F.lit(1), F.size("days")), "days", next_pass))
-        .select("category", "days", usual.alias("usual_orders"))
-        .select("category", F.inline("days"), "usual_orders")
+        .agg(F.collect_list(bar).alias("bars"))
+        .withColumn("start", F.struct("bars", F.lit(True).alias("goes_on")))
+        .withColumn("bars", F.aggregate(passes, "start", next_pass)["bars"])
+        .select("category", "bars", usual.alias("usual_orders"))
+        .select("category", F.inline("bars"), "usual_orders")
+        .toDF("own_category", "own_count", "count", "removed_in_round", "usual_orders")
     )
+    same_bar = F.expr("category <=> own_category AND orders_count = own_count")
+    return days.join(verdicts, same_bar).select(*days.columns, "removed_in_round", "usual_orders")
+
 
+def _state(bars: Column, number: Column) -> Column:
+    goes_on = F.array_contains(bars["removed_in_round"], number).eqNullSafe(True)
+    return F.struct(bars.alias("bars"), goes_on.alias("goes_on"))
 
-def _clip(series: Column, number: Column, deviations: int) -> Column:
-    """Mark the remaining days that lie too far from their mean as removed by pass ``number``."""
+
+def _clip(bars: Column, number: Column, deviations: int) -> Column:
+    """Mark the remaining counts that lie too far from their mean as removed by pass ``number``."""
 
     def mark_all(n: Column, total: Column, squares: Column) -> Column:
-        def mark(day: Column) -> Column:
+        def mark(bar: Column) -> Column:
             # |x - mean| > k * sigma, multiplied out so that it compares whole numbers.
-            distance = n * day["orders_count"] - total
+            distance = n * bar["orders_count"] - total
             is_far = distance * distance > (n * squares - total * total) * deviations**2
-            removed = F.coalesce(day["removed_in_round"], F.when(is_far, number))
-            return day.withField("removed_in_round", removed)
+            removed = F.coalesce(bar["removed_in_round"], F.when(is_far, number))
+            return bar.withField("removed_in_round", removed)
 
-        return F.transform(series, mark)
+        return F.transform(bars, mark)
 
-    return _over_remaining(series, mark_all)
+    return _over_remaining(bars, mark_all)
 
 
-def _over_remaining(series: Column, finish: Callable[[Column, Column, Column], Column]) -> Column:
+def _over_remaining(bars: Column, finish: Callable[[Column, Column, Column], Column]) -> Column:
     """Call ``finish`` with the number, sum and sum of squares of the remaining days' counts."""
-    remaining = F.filter(series, lambda day: day["removed_in_round"].isNull())["orders_count"]
+
+    def add(sums: Column, bar: Column) -> Column:
+        days, orders = wide(bar["count"]), bar["orders_count"]
+        return F.array(sums[0] + days, sums[1] + days * orders, sums[2] + days * orders * orders)
+
     return F.aggregate(
-        remaining,
+        F.filter(bars, lambda bar: bar["removed_in_round"].isNull()),
         F.array_repeat(wide(F.lit(0)), 3),
-        lambda sums, x: F.array(sums[0] + 1, sums[1] + x, sums[2] + wide(x) * x),
+        add,
         lambda sums: finish(sums[0], sums[1], sums[2]),
     )
 
