@@ -89,13 +89,15 @@ def redelivered_files(raw: DataFrame) -> DataFrame:
         )
         .select("source_path", "main.*", "all_shared_ids", "copies")
     )
-    # Both sides of the last join are shuffled for it alone, so Spark can split a popular origin.
-    origin_dates = files.selectExpr("source_path AS origin_path", "file_date AS origin_date")
-    return (
+    repeats = stage(
         main_origins.join(files, "source_path")
         .withColumn("file_ids", F.expr("id_rows - copies + all_shared_ids"))
         .where(F.col("shared_ids") * 2 > F.col("file_ids"))
-        .join(origin_dates, "origin_path")
+    )
+    origin_dates = files.selectExpr("source_path AS origin_path", "file_date AS origin_date")
+    origins = repeats.groupBy("origin_path").agg(key_rows()).join(origin_dates, "origin_path")
+    return (
+        join_lookup(repeats, origins, ["origin_path"])
         .select(
             "source_path",
             "origin_path",

@@ -60,10 +60,10 @@ def word_weights(examples: DataFrame) -> DataFrame:
 
 def classify(products: DataFrame, weights: DataFrame) -> DataFrame:
     """The ``predicted_category`` of each product_id whose name has a word of the model."""
-    # Both sides are shuffled for this join alone, so Spark can split a word that most names have.
+    words = products.select("product_id", _words())
+    votes = weights.join(words.groupBy("word").agg(key_rows()), "word")
     return (
-        products.select("product_id", _words())
-        .join(weights, "word")
+        join_lookup(words, votes, ["word"])
         .groupBy("product_id", "category")
         .agg(F.sum("weight").alias("score"))
         .groupBy("product_id")

@@ -105,16 +105,18 @@ def _candidates(members: DataFrame) -> DataFrame:
 def _measured(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """The pairs of contents that are similar enough, with the ``tiles`` of the second one."""
 
-    def side(suffix: str) -> DataFrame:
-        return contents.toDF(*[f"{name}_{suffix}" for name in contents.columns])
+    def with_side(rows: DataFrame, suffix: str) -> DataFrame:
+        key = f"content_{suffix}"
+        side = contents.toDF(*[f"{name}_{suffix}" for name in contents.columns])
+        return join_lookup(rows, pairs.groupBy(key).agg(key_rows()).join(side, key), [key])
 
+    pairs = stage(pairs)
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b"))
     same = F.col("content_a") == F.col("content_b")
     similarity = F.when(same, 1.0).otherwise(F.least(shared / either, F.lit(1.0)))
     return (
-        pairs.join(side("a"), "content_a")
-        .join(side("b"), "content_b")
+        with_side(with_side(pairs, "a"), "b")
         .withColumns({"similarity_estimate": similarity, "tiles": F.col("tiles_b")})
         .where(F.col("similarity_estimate") >= _REPORTED)
         .select("content_a", "content_b", "ids_a", "ids_b", "similarity_estimate", "tiles")

@@ -13,6 +13,7 @@ from tallyhouse.cleaning.orders import fact_orders
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import week_start
+from tallyhouse.operators.lookups import narrowed
 from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.schemas import FACT, NUMBER_COLUMNS
 from tallyhouse.sources import tables
@@ -24,7 +25,7 @@ from tallyhouse.warehouse.marts import daily_revenue
 def insert_new_orders(fact: DatedTable, orders: DataFrame) -> None:
     """Append the orders whose id is not stored yet. Stored orders never change."""
     fact.recover()
-    fact.append(orders.join(fact.read(), "order_id", "left_anti"))
+    fact.append(_unseen(orders, fact.read()))
 
 
 def upsert_late_orders(fact: DatedTable, orders: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def upsert_late_orders(fact: DatedTable, orders: DataFrame) -> DataFrame:
     Returns the order_id and merge_action (``inserted`` or ``replaced``) of what it changed.
     """
     fact.recover()
-    stored = fact.read().selectExpr(
+    stored = narrowed(fact.read(), orders, "order_id").selectExpr(
         "order_id", "business_date AS stored_date", "is_late_arrival AS stored_late"
     )
     is_new = F.col("stored_date").isNull()
@@ -58,10 +59,14 @@ def replace_redelivered_dates(fact: DatedTable, raw: DataFrame) -> list[date]:
     dates = fact.dates_in(stored.where(F.col("business_date").isin(fact.dates_in(raw))))
     redelivered = F.col("business_date").isin(dates)
     orders = fact_orders(raw.where(redelivered))
-    fact.rewrite_dates(orders.join(stored.where(~redelivered), "order_id", "left_anti"), dates)
+    fact.rewrite_dates(_unseen(orders, stored.where(~redelivered)), dates)
     return dates
 
 
+def _unseen(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    return orders.join(narrowed(stored, orders, "order_id"), "order_id", "left_anti")
+
+
 class DailyMart:
     """The daily revenue mart as a table, kept equal to its fact table one date at a time."""
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import days_of, within
 from tallyhouse.functions.labels import null_if_empty, sorted_list
 from tallyhouse.functions.paths import shop_of
 from tallyhouse.functions.ratios import exceeds
-from tallyhouse.operators.lookups import join_lookup, key_rows
+from tallyhouse.operators.lookups import join_lookup, key_rows, narrowed
 from tallyhouse.quality.deliveries import due_at
 from tallyhouse.quality.history import RUN
 from tallyhouse.quality.issues import is_open
@@ -114,6 +114,7 @@ def resent_rows(raw: DataFrame, booked: DataFrame) -> DataFrame:
     """The raw rows, valid or not, with a booked id: ``resent``, ``amended`` or ``unpriced``."""
     rows = raw.where(F.col("order_id").isNotNull())
     stored = booked.selectExpr("order_id", "business_date stored_date", "net_revenue stored_net")
+    stored = narrowed(stored, rows, "order_id")
     matches = rows.groupBy("order_id").agg(key_rows()).join(stored, "order_id", "left")
     verdict = (
         F.when(F.col("incoming_net").isNull(), "unpriced")
