@@ -16,6 +16,7 @@ from tallyhouse.estimates import (
     sketches,
     unusual_files,
 )
+from tallyhouse.plans import audit_log
 from tallyhouse.quality import breaches, conformance, deliveries, history, nulls
 from tallyhouse.reporting import (
     dashboard,
@@ -75,6 +76,7 @@ REPORTS = {
     "revenue-methods": Report(reconciliation.compare_methods, [RAW]),
     "late-file-effect": Report(reconciliation.compare_rerun, [RAW]),
     "revisions": Report(revisions.revenue_revisions, [RAW]),
+    "order-versions": Report(audit_log.order_versions, [RAW]),
     "by-order-date": Report(reconciliation.restate_by_order_date, [FACT]),
     "late-revenue": Report(investigation.late_revenue, [FACT]),
     "formula-breaks": Report(investigation.formula_breaks, [FACT]),

@@ -80,24 +80,27 @@ def defect() -> Column:
     return F.coalesce(*[F.expr(f"if({rule}, NULL, '{name}')") for name, rule in ROW_RULES.items()])
 
 
-def order_outcomes(raw: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
+def order_outcomes(
+    raw: DataFrame, *columns: str, within: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """One row per order id, null included, from one scan and one shuffle.
 
     It has the id's ``copies`` and ``valid_copies`` and, of its kept row, the row number, numbers,
     amounts and the named ``columns``; these are null if no copy is valid. Only what is named is
-    shuffled. ``within`` names columns that split the rows into loads that are cleaned apart.
+    shuffled. ``within`` names columns that split the rows into loads that are cleaned apart, and
+    ``also`` further aggregates over an id's rows.
     """
-    keys = [*within, "order_id"]
     return (
         screened_rows(raw)
-        .groupBy(*keys)
+        .groupBy(*within, "order_id")
         .agg(
             F.count("*").alias("copies"),
             F.count_if(is_valid()).alias("valid_copies"),
             first_loaded(*NUMBER_COLUMNS, *columns, where=is_valid()).alias("kept"),
+            *also,
         )
-        .select(*keys, "copies", "valid_copies", "kept.*")
-        .drop("path_key")
+        .select("*", "kept.*")
+        .drop("kept", "path_key")
         .withColumns(revenue_columns())
     )
 

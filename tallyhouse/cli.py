@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalogue
 from tallyhouse.functions import money
+from tallyhouse.plans.compaction import TARGET_BYTES, compact
 from tallyhouse.plans.issue_history import IssueHistory
-from tallyhouse.plans.load import inventory, load_folder
+from tallyhouse.plans.load import inventory, load_folder, load_gaps
 from tallyhouse.plans.release import release_decisions, share_released
 from tallyhouse.reporting.dashboard import OrderFilter, dashboard_panels
 from tallyhouse.reporting.investigation import investigate
@@ -26,12 +27,28 @@ from tallyhouse.warehouse.layout import (
     FACT_TABLE,
     ISSUE_TABLE,
     RAW_TABLE,
-    UnfinishedLoadError,
+    NoEarlierLoadError,
     Warehouse,
 )
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+# The column titles of the tables that finance reads.
+_TITLES = {
+    "business_date": "Date",
+    "source_file": "Source File",
+    "product_name": "Product",
+    "category": "Category",
+    "region": "Region",
+    "orders_count": "Orders",
+    "clean_orders": "Orders",
+    "units_sold": "Units Sold",
+    "gross_revenue": "Gross ($)",
+    "discount_amount": "Discount ($)",
+    "discount_applied": "Discount ($)",
+    "net_revenue": "Net ($)",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code. Quality issues never make a load fail."""
@@ -43,7 +60,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         spark.sparkContext.setLogLevel("ERROR")
     try:
         return options.command(spark, options) or 0
-    except (FileExistsError, FileNotFoundError, UnfinishedLoadError) as error:
+    except (FileExistsError, FileNotFoundError, NoEarlierLoadError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
 
@@ -67,6 +84,19 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     _show_run(options, job.catch_up(arrivals.stream()), job.warehouse.files.read())
 
 
+def _revert(spark: SparkSession, options: Namespace) -> None:
+    """Take the last load back, and publish the complete one before it again."""
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    warehouse.revert()
+    _show(options, "Tables and views", inventory(warehouse))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Join the small files that merges have left in the fact table."""
+    fact = Warehouse.open(spark, options.warehouse, options.database).edition.fact
+    print(f"Joined the files of {len(compact(fact, options.target_mb * 2**20))} dates.")
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Show the figures of the finance dashboard."""
     dates = Period(*options.dates) if options.dates else None
@@ -74,18 +104,20 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     panels = dashboard_panels(_open(spark, options), choice)
     _show(options, "What was corrected", panels.audit, vertical=True)
     _show(options, "Headline figures", panels.headline, vertical=True)
-    _show(options, "Daily revenue", panels.daily)
-    _show(options, "Best sellers", panels.products)
-    _show(options, "Regions", panels.regions)
+    _show(options, "Daily revenue", panels.daily, titled=True)
+    _show(options, "Best sellers", panels.products, titled=True)
+    _show(options, "Regions", panels.regions, titled=True)
     _show(options, "Quality", panels.quality, vertical=True)
     _show(options, "Open issues by check", panels.open_issues)
+    if not _show(options, "Open issues", panels.issue_rows):
+        print("All checks passed.")
 
 
 def _investigate(spark: SparkSession, options: Namespace) -> None:
     """Show one date's totals, source files, open issues and largest orders."""
     detail = investigate(_open(spark, options), options.date)
     _show(options, "Totals", detail.totals, vertical=True)
-    _show(options, "Revenue by file", detail.revenue_by_file)
+    _show(options, "Revenue by file", detail.revenue_by_file, titled=True)
     _show(options, "Open issues", detail.open_issues)
     _show(options, "Largest orders", detail.largest_orders)
 
@@ -105,8 +137,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        print(report.purpose)
-        rows.show(options.rows, truncate=False)
+        _print(options, report.purpose, pin(rows))
 
 
 def _release(spark: SparkSession, options: Namespace) -> None:
@@ -131,7 +162,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     earlier = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(_open(spark, options).name)
     try:
-        spark.sql(options.query).show(options.rows, truncate=False)
+        _print(options, "Result", pin(spark.sql(options.query)))
     finally:
         spark.catalog.setCurrentDatabase(earlier)
 
@@ -147,14 +178,32 @@ def _history(spark: SparkSession, options: Namespace) -> IssueHistory:
 
 def _show_run(options: Namespace, summary: DataFrame, files: DataFrame) -> None:
     _show(options, "Run summary", summary, vertical=True)
-    _show(options, "Failed files", files.where("failed").select("file_path", "read_status"))
-
-
-def _show(options: Namespace, title: str, rows: DataFrame, vertical: bool = False) -> None:
+    statuses = files.select("file_path", "read_status")
+    gaps = load_gaps(files, options.month).join(statuses, "file_path", "left")
+    for gap in gaps.orderBy(gaps.gap.desc(), "business_date", "file_path").toLocalIterator():
+        if gap.file_path is None:
+            print(f"Missing date: {gap.business_date}")
+        else:
+            print(f"Failed file: {gap.file_path} ({gap.read_status})")
+
+
+def _show(
+    options: Namespace, title: str, rows: DataFrame, vertical: bool = False, titled: bool = False
+) -> int:
+    """Print a table with its amounts in dollars, write all of it if asked, and return its size."""
+    rows = pin(rows)
+    if options.output:
+        rows.write.parquet(f"{options.output}/{title.lower().replace(' ', '_')}")
     amounts = [name for name, kind in rows.dtypes if kind == "double" and name != "discount_pct"]
-    print(title)
     rows = rows.withColumns({name: money.as_text(name) for name in amounts})
+    return _print(options, title, rows.withColumnsRenamed(_TITLES if titled else {}), vertical)
+
+
+def _print(options: Namespace, title: str, rows: DataFrame, vertical: bool = False) -> int:
+    count = rows.count()
+    print(title if count <= options.rows else f"{title} (the first {options.rows} of {count} rows)")
     rows.show(options.rows, truncate=False, vertical=vertical)
+    return count
 
 
 def _month(text: str) -> Period:
@@ -172,8 +221,13 @@ def _parser() -> ArgumentParser:
     writing.add_argument("drop_folder", help="folder with the daily sales files")
     writing.add_argument("warehouse", help="folder of the warehouse")
 
-    reading = ArgumentParser(add_help=False, parents=[common])
-    reading.add_argument("warehouse", help="folder of the warehouse")
+    stored = ArgumentParser(add_help=False, parents=[common])
+    stored.add_argument("warehouse", help="folder of the warehouse")
+
+    saving = ArgumentParser(add_help=False)
+    saving.add_argument("--output", metavar="FOLDER", help="a new folder to write all rows to")
+
+    reading = ArgumentParser(add_help=False, parents=[stored])
     reading.add_argument("--live", action="store_true", help="the warehouse is kept by catch-up")
 
     monthly = ArgumentParser(add_help=False)
@@ -191,20 +245,22 @@ def _parser() -> ArgumentParser:
     def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
         purpose = command.__doc__
         added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, output=None)
         return added
 
     load = add("load", _load, writing, monthly)
     load.add_argument("--keep-history", action="store_true", help="add the issues to a history")
     add("catch-up", _catch_up, writing, monthly)
-    dashboard = add("dashboard", _dashboard, reading)
+    add("revert", _revert, stored)
+    joining = add("compact", _compact, stored)
+    joining.add_argument("--target-mb", type=int, default=TARGET_BYTES // 2**20, help="file size")
+    dashboard = add("dashboard", _dashboard, reading, saving)
     dashboard.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     dashboard.add_argument("--region", action="append", help="may be given several times")
     dashboard.add_argument("--category", action="append", help="may be given several times")
-    add("investigate", _investigate, reading).add_argument("date", type=date.fromisoformat)
-    report = add("report", _report, reading, monthly)
+    add("investigate", _investigate, reading, saving).add_argument("date", type=date.fromisoformat)
+    report = add("report", _report, reading, monthly, saving)
     report.add_argument("name", choices=catalogue.REPORTS, metavar="name")
-    report.add_argument("--output", metavar="FOLDER", help="a new folder to write the report to")
     report.formatter_class = RawDescriptionHelpFormatter
     report.epilog = "\n".join(f"{name:20}{r.purpose}" for name, r in catalogue.REPORTS.items())
     release = add("release", _release, reading, monthly)

@@ -9,25 +9,6 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-
-
-def is_blank(line: Column) -> Column:
-    """Whether a line has nothing but blanks and tabs, and perhaps a closing carriage return."""
-    return line.rlike(r"^[ \t]*+\r?\z")
-
-
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    if starts_in_quotes:
-        return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
-
-
-def count_fields(record: Column) -> Column:
-    """The number of a record's fields. An empty last field counts."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.size(_fields_with_quotes(record))).otherwise(commas + 1)
 
 
 def split_fields(record: Column) -> Column:

@@ -1,7 +1,7 @@
 """The daily load: from a drop folder to the warehouse, its marts and the quality reports.
 
 Every run reloads all files and replaces all outputs, so a run that stopped is simply started
-again. Quality issues are reported and never stop it.
+again. Until a run is complete, readers see the one before. Quality issues never stop a run.
 """
 
 import logging
@@ -9,23 +9,30 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import fact_orders
+from tallyhouse.cleaning.orders import (
+    FACT_DETAILS,
+    fact_orders,
+    is_kept,
+    order_outcomes,
+    with_fact_values,
+)
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
 from tallyhouse.operators.stacking import side_by_side, stack
 from tallyhouse.quality.checks import judge_profile, load_issues
 from tallyhouse.quality.deliveries import missing_dates
 from tallyhouse.quality.issues import stamped, summarise
-from tallyhouse.quality.profile import file_profile, tally_everything, tally_first_rows
+from tallyhouse.quality.profile import file_profile, first_file, tally_everything, tally_first_files
 from tallyhouse.quality.reports import QualityReports
-from tallyhouse.reporting.dashboard import dashboard_figures
+from tallyhouse.reporting.dashboard import dashboard_figures, issue_panels
+from tallyhouse.schemas import FACT, READ_FILES
 from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS, Period, Run, SpikeLimits
 from tallyhouse.sources import tables
 from tallyhouse.sources.discovery import discover
 from tallyhouse.sources.ingest import read_files
 from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.scratch import new_folder, pin, scratch_scope
-from tallyhouse.warehouse.layout import TABLES, Warehouse
+from tallyhouse.warehouse.layout import IS_BOOKED, ISSUE_TABLE, TABLES, Edition, Warehouse
 from tallyhouse.warehouse.marts import MART_VIEWS
 
 logger = logging.getLogger(__name__)
@@ -39,27 +46,25 @@ def load_folder(
     run: Run | None = None,
 ) -> DataFrame:
     """Run the whole load on a drop folder and return its ``run_summary``."""
-    found = discover(warehouse.spark, folder)
     run = run or Run.start()
     logger.info("Run %s loads %s into %s", run.run_id, folder, warehouse.location)
-    with warehouse.loading():
-        files = replace_raw_rows(found, folder, warehouse)
-        profile = _check_and_clean(warehouse.raw.read(), files, warehouse, period, limits, run)
-    logger.info("Run %s is published in database %s", run.run_id, warehouse.name)
-    return pin(run_summary(files, profile, warehouse.fact.read(), warehouse.issues.read(), period))
+    with scratch_scope(warehouse.spark), warehouse.loading() as edition:
+        files = replace_raw_rows(discover(warehouse.spark, folder), folder, edition)
+        profile = _check_and_clean(edition.raw.read(), files, edition, period, limits, run)
+    return pin(run_summary(files, profile, edition.fact.read(), edition.issues.read(), period))
 
 
-def replace_raw_rows(files: DataFrame, folder: str, warehouse: Warehouse) -> DataFrame:
+def replace_raw_rows(files: DataFrame, folder: str, edition: Edition) -> DataFrame:
     """Replace the raw table by the rows of these discovered files; return their read status.
 
     That list, which shows the files that were skipped, is stored beside the tables too.
     """
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(files.sparkSession):
         ingest = read_files(files, folder)
         run_together(
-            warehouse.spark,
-            lambda: warehouse.replace_raw(ingest.rows(), gather=ingest.has_many_short_files()),
-            lambda: warehouse.files.replace(ingest.files),
+            files.sparkSession,
+            lambda: edition.replace_raw(ingest.rows(), gather=False),
+            lambda: edition.files.replace(ingest.files),
         )
     return ingest.files
 
@@ -72,36 +77,41 @@ def rebuild(
     limits: SpikeLimits = SPIKE_LIMITS,
 ) -> None:
     """Replace the warehouse from rows and files that were read earlier and are stored elsewhere."""
-    with warehouse.loading():
+    listed = files.selectExpr("*", "delivered_at AS modified_at", "header_columns IS NULL AS failed")
+    with warehouse.loading() as edition:
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace_raw(raw),
-            lambda: _check_and_clean(raw, files, warehouse, period, limits, Run.start()),
+            lambda: edition.replace_raw(raw),
+            lambda: edition.files.replace(listed.to(READ_FILES)),
+            lambda: _check_and_clean(raw, files, edition, period, limits, Run.start()),
         )
 
 
 def _check_and_clean(
-    raw: DataFrame,
-    files: DataFrame,
-    warehouse: Warehouse,
-    period: Period,
-    limits: SpikeLimits,
-    run: Run,
+    raw: DataFrame, files: DataFrame, edition: Edition, period: Period, limits: SpikeLimits, run: Run
 ) -> DataFrame:
-    """Replace the issue table, the reports and the fact table. Return the rows' file profile."""
+    """Replace the fact and the issue table, and return the rows' file profile.
 
-    def check() -> DataFrame:
-        profile = pin(file_profile(tally_everything(raw), tally_first_rows(raw)))
-        issues = judge_profile(profile, files, period, limits)
-        warehouse.issues.replace(stamped(issues, run))
-        warehouse.reports.replace(warehouse.issues.read())
-        return profile
+    One shuffle by order id finds both its first row, for the duplicate check, and its kept row.
+    """
+    outcomes = with_fact_values(order_outcomes(raw, *FACT_DETAILS, also=[first_file()]))
+    outcomes = outcomes.select(*FACT.names, "first_file", is_kept().alias(IS_BOOKED))
+    tally, order_ids = run_together(
+        raw.sparkSession,
+        lambda: pin(tally_everything(raw)),
+        lambda: edition.replace_order_ids(outcomes),
+    )
+    profile = pin(file_profile(tally, tally_first_files(order_ids)))
+    edition.issues.replace(stamped(judge_profile(profile, files, period, limits), run))
+    return profile
 
-    def clean() -> None:
-        warehouse.fact.replace(fact_orders(raw))
 
-    profile, _ = run_together(warehouse.spark, check, clean)
-    return profile
+def load_gaps(files: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """What to fetch before a rerun: the dates without a file, in order, and then the failed files."""
+    missing = missing_dates(files, period).selectExpr("'missing_date' AS gap", "business_date")
+    failed = files.where(F.col("header_columns").isNull())
+    failed = failed.selectExpr("'failed_file' AS gap", "business_date", "file_path", "file_name")
+    return stack(missing, failed).orderBy(F.desc("gap"), "business_date", "file_path")
 
 
 def run_summary(
@@ -154,16 +164,16 @@ def inventory(warehouse: Database) -> DataFrame:
 
 def fact_orders_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace a warehouse's fact table by the cleaned raw orders and return it."""
-    warehouse = _warehouse_at(spark, location)
-    warehouse.fact.replace(fact_orders(tables.raw_orders(spark, data_dir)))
-    return warehouse.fact.read()
+    fact = _warehouse_at(spark, location).edition.fact
+    fact.replace(fact_orders(tables.raw_orders(spark, data_dir)))
+    return fact.read()
 
 
 def quality_check_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace a warehouse's issue table by a new run of all checks and return the findings."""
-    warehouse = _warehouse_at(spark, location)
-    warehouse.issues.replace(stamped(load_issues(spark, data_dir), Run.start()))
-    return warehouse.issues.read().drop("run_id", "run_timestamp")
+    issues = _warehouse_at(spark, location).edition.issues
+    issues.replace(stamped(load_issues(spark, data_dir), Run.start()))
+    return issues.read().drop("run_id", "run_timestamp")
 
 
 def quality_report_export(
@@ -185,8 +195,18 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, location: str | None =
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The dashboard's figures from the warehouse at ``location``, or from one built for them."""
-    location = location or _rebuilt_warehouse(spark, data_dir, None).location
-    return dashboard_figures(Warehouse.open(spark, location))
+    return dashboard_figures(_readable_warehouse(spark, data_dir, location))
+
+
+def dashboard_issue_panels(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Why the badge is what it is: the open issues of that warehouse, in one panel per check."""
+    return issue_panels(_readable_warehouse(spark, data_dir, location).table(ISSUE_TABLE))
+
+
+def _readable_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    return Warehouse.open(spark, location) if location else _rebuilt_warehouse(spark, data_dir, None)
 
 
 def _rebuilt_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:

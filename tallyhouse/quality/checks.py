@@ -66,7 +66,7 @@ def run_checks(
     limits: SpikeLimits = SPIKE_LIMITS,
     checks: Collection[str] = ALL_CHECKS,
 ) -> DataFrame:
-    """The issues of these checks. They share one scan; only the duplicate check shuffles rows."""
+    """The issues of these checks. They share a scan, but the duplicate check needs its own."""
     duplicates = [tally_first_rows(raw)] if DUPLICATES in checks else []
     profile = pin(file_profile(tally_everything(raw), *duplicates))
     return judge_profile(profile, files, period, limits, checks)

@@ -62,15 +62,16 @@ def tally_rows(raw: DataFrame, *counts: Column, by_order_date: bool = False) ->
     order_date = F.col("order_timestamp").cast("date").alias("order_date")
     return (
         screened_rows(raw)
-        .groupBy("source_file", *([order_date] if by_order_date else []))
-        .agg(_file_date(), F.count("*").alias("row_count"), *counts)
+        .groupBy("source_file", *(["business_date", order_date] if by_order_date else []))
+        .agg(*([] if by_order_date else [_file_date()]), F.count("*").alias("row_count"), *counts)
     )
 
 
 def tally_everything(raw: DataFrame) -> DataFrame:
-    """From one scan, ``valid_rows`` and the tally for all checks but the duplicate check."""
+    """From one scan, valid and late rows and the tally for all checks but the duplicate check."""
     valid_rows = F.count_if(is_valid()).alias("valid_rows")
-    return tally_rows(raw, valid_rows, *null_counts(), *rule_counts(), by_order_date=True)
+    late_rows = F.count_if("is_late_arrival").alias("late_rows")
+    return tally_rows(raw, valid_rows, late_rows, *null_counts(), *rule_counts(), by_order_date=True)
 
 
 def first_rows(raw: DataFrame, *columns: str) -> DataFrame:
@@ -81,8 +82,18 @@ def first_rows(raw: DataFrame, *columns: str) -> DataFrame:
 
 def tally_first_rows(raw: DataFrame) -> DataFrame:
     """Tally ``first_rows``. A file's other rows are its duplicates."""
-    firsts = first_rows(raw, "source_file")
-    return firsts.groupBy("source_file").agg(F.count("*").alias("first_rows"))
+    return tally_first_files(raw.groupBy("order_id").agg(first_file()))
+
+
+def first_file() -> Column:
+    """Aggregate over an id's rows, for jobs that shuffle them anyway: the first one's file."""
+    return first_loaded("source_file")["source_file"].alias("first_file")
+
+
+def tally_first_files(order_ids: DataFrame) -> DataFrame:
+    """Tally ``first_rows`` from the ``first_file`` of every order id."""
+    files = order_ids.groupBy(F.col("first_file").alias("source_file"))
+    return files.agg(F.count("*").alias("first_rows"))
 
 
 def add_tallies(*tallies: DataFrame) -> DataFrame:

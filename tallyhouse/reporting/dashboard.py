@@ -12,8 +12,9 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.sequences import with_position
 from tallyhouse.operators.stacking import side_by_side, stack
+from tallyhouse.quality import checks
 from tallyhouse.quality.history import open_issues_by_check
-from tallyhouse.quality.issues import summarise
+from tallyhouse.quality.issues import is_open, severity_rank, summarise
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
 from tallyhouse.storage.catalog import Database
@@ -28,6 +29,15 @@ _TOTALS = {
 }
 # Each column that the dashboard filters by, and the flag that says it is not filtered.
 _ALL_FLAGS = {"business_date": "all_dates", "region": "all_regions", "category": "all_categories"}
+# The titles of the issue panels, in the order in which they are shown.
+_PANEL_TITLES = {
+    checks.SCHEMA: "Schema Drift",
+    checks.DUPLICATES: "Duplicate Orders",
+    checks.DATE_MISMATCH: "Date Mismatch (wrong-date file)",
+    checks.NULL_SPIKES: "Null Spike",
+    checks.FRESHNESS: "Missing / Late Files",
+    checks.RULES: "Business Rule Violation",
+}
 
 
 @dataclass(frozen=True)
@@ -136,6 +146,22 @@ def _per_choice(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def issue_panels(issues: DataFrame) -> DataFrame:
+    """Every open issue with the position, title, worst severity and size of its check's panel."""
+    position = F.array_position(F.lit(list(_PANEL_TITLES)), F.col("check_name")).cast("int")
+    panels = open_issues_by_check(issues).select(
+        position.alias("panel_position"),
+        F.get(F.lit(list(_PANEL_TITLES.values())), position - 1).alias("panel_title"),
+        F.col("worst_severity").alias("panel_severity"),
+        F.col("issue_count").alias("panel_issues"),
+        "check_name",
+    )
+    shown = ["severity", "source_file", "business_date", "affected_column", "affected_rows", "message"]
+    # One row per check bounds the broadcast.
+    listed = issues.where(is_open()).join(F.broadcast(panels), "check_name")
+    return listed.select(*panels.columns, *shown).orderBy("panel_position", severity_rank(), *shown)
+
+
 @dataclass(frozen=True)
 class Panels:
     """The tables that make up the dashboard."""
@@ -147,6 +173,7 @@ class Panels:
     regions: DataFrame
     quality: DataFrame
     open_issues: DataFrame
+    issue_rows: DataFrame
 
 
 def dashboard_panels(warehouse: Database, choice: OrderFilter = NO_FILTER) -> Panels:
@@ -167,6 +194,7 @@ def dashboard_panels(warehouse: Database, choice: OrderFilter = NO_FILTER) -> Pa
         regions=region_revenue(fact),
         quality=summarise(issues),
         open_issues=open_issues_by_check(issues),
+        issue_rows=issue_panels(issues),
     )
 
 

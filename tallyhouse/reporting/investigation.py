@@ -7,16 +7,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import kept_orders
+from tallyhouse.cleaning.orders import is_kept, kept_orders, order_outcomes
+from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.operators.sequences import top_per_group
 from tallyhouse.operators.stacking import side_by_side, zero_if_absent
-from tallyhouse.quality.checks import load_issues
+from tallyhouse.quality.checks import judge_profile, load_issues
 from tallyhouse.quality.issues import is_open, severity_rank
+from tallyhouse.quality.profile import file_profile, first_file, tally_everything, tally_first_files
 from tallyhouse.schemas import AMOUNT_COLUMNS, NUMBER_COLUMNS
+from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS
 from tallyhouse.sources import tables
 from tallyhouse.storage.catalog import Database
+from tallyhouse.storage.scratch import pin, stage
 from tallyhouse.warehouse.layout import FACT_TABLE, ISSUE_TABLE, RAW_TABLE
 
 _LARGEST_ORDERS = 5
@@ -38,17 +42,17 @@ def investigate(warehouse: Database, day: date) -> DateDetail:
     fact = warehouse.table(FACT_TABLE).where(F.col("business_date") == day)
     issues = warehouse.table(ISSUE_TABLE).where(F.col("business_date") == day.isoformat())
     return DateDetail(
-        totals=date_totals(raw, fact, issues),
+        totals=date_totals(tally_everything(raw), fact, issues),
         revenue_by_file=revenue_by_file(fact),
         open_issues=open_issue_list(issues),
         largest_orders=largest_orders(fact),
     )
 
 
-def date_totals(raw: DataFrame, orders: DataFrame, issues: DataFrame) -> DataFrame:
-    """Per date with raw rows: those against its orders, their revenue and its open issues."""
-    delivered = raw.groupBy("business_date").agg(
-        F.count("*").alias("raw_rows"), F.bool_or("is_late_arrival").alias("any_late")
+def date_totals(tally: DataFrame, orders: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per date of a tally of raw rows: those against its orders, their revenue and open issues."""
+    delivered = tally.groupBy("business_date").agg(
+        F.sum("row_count").alias("raw_rows"), (F.sum("late_rows") > 0).alias("any_late")
     )
     booked = orders.groupBy("business_date").agg(
         F.count("*").alias("clean_orders"),
@@ -182,8 +186,14 @@ def late_revenue(fact: DataFrame) -> DataFrame:
 def date_investigation(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The totals of every date of the raw orders, or of one. Duplicates are judged over all."""
     raw = tables.raw_orders(spark, data_dir)
-    orders = kept_orders(raw, "business_date", "customer_id")
-    totals = date_totals(raw, orders, load_issues(spark, data_dir))
+    outcomes = order_outcomes(raw, "business_date", "customer_id", also=[first_file()])
+    needed = ["valid_copies", "first_file", "business_date", "customer_id", *AMOUNT_COLUMNS]
+    tally, order_ids = run_together(
+        spark, lambda: pin(tally_everything(raw)), lambda: stage(outcomes.select(needed))
+    )
+    profile = pin(file_profile(tally, tally_first_files(order_ids)))
+    issues = judge_profile(profile, tables.raw_files(spark, data_dir), REPORTING_PERIOD, SPIKE_LIMITS)
+    totals = date_totals(tally, order_ids.where(is_kept()), issues)
     return totals if day is None else totals.where(F.col("business_date") == day)
 
 

@@ -1,153 +1,125 @@
 """Read CSV files as numbered records, with many tasks per file and without shuffling their text.
 
 Spark's CSV source does not fit this feed. It binds all files to one file's header, hides how many
-fields a record had, and needs a single task per file once a quoted field may hold a line feed.
+fields a record had, needs a single task per file once a quoted field may hold a line feed, takes
+its paths as one list, and stops at the first file that it cannot open.
 
-So the files are read once as text, which Spark cuts into splits. Each split is followed for both
-ways in which it can start (see ``quote_state``). One row per split then settles which of them
-holds and how many records came before. Only a record that lies across a cut is ever grouped.
+Here the files are a table, which tasks cut into splits (see ``csv_splits``). A first reading surveys
+the splits, so that every file's fate is known before any of its rows is written. Only the rows that
+describe splits are ever joined or shuffled; the text stays in the task that reads it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions import csv_text
 from tallyhouse.operators.sequences import earlier_rows
-from tallyhouse.sources.quote_state import CASES, join_quoted_lines
-from tallyhouse.storage.filesystem import FileSystem, literal_path
+from tallyhouse.sources.csv_splits import SplitReader, Step, describe, read_blocks
+from tallyhouse.sources.discovery import existing_folder
 from tallyhouse.storage.scratch import stage
 
-_SPLIT_STATE = ("split_id", "split_starts_open", "records_before", "unclosed_record")
+_RANGE = "size bigint, version bigint, start bigint, end bigint, defect string"
+_QUOTES = "opens boolean, stays_open boolean"
+_SURVEY = "first_record string, records bigint, widths array<struct<width int, count bigint>>"
+_TO_READ = ("size", "version", "start", "end", "starts_open", "records_before")
+# However short they are, a task opens about so many files at most.
+_FILES_PER_TASK = 512
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The records of some files, held in scratch space. Blank lines are no records."""
+    """Some files that have been surveyed, with one row per split in ``splits``.
 
-    fragments: DataFrame
+    A split has its file_path, its number of ``records`` and their ``widths``, the file's ``header``
+    if it holds that, and perhaps a ``defect``: gone, unreadable, not_utf8 or unclosed_quote.
+    """
+
+    folder: str
+    split_bytes: int
     splits: DataFrame
+    tasks: int = 1
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, file_paths: Sequence[str]) -> CsvRecords:
-        """Read the files at these paths below the folder."""
-        root = FileSystem(spark, folder).qualify(folder).rstrip("/")
-        fragments = stage(_fragments(spark, [literal_path(f"{root}/{p}") for p in file_paths]))
-        return cls(fragments, stage(_settled_splits(fragments, root)))
-
-    def of(self, files: DataFrame) -> CsvRecords:
-        """Only the records of these files, each with the columns of its file's row.
-
-        The columns are joined by split, so a very long file does not end up in one task.
-        """
-        return CsvRecords(self.fragments, stage(self.splits.join(files, "file_path")))
-
-    def rows(self) -> DataFrame:
-        """One row per record, with its file_path and record_number; the header has number 0.
-
-        ``text`` is the record and ``width`` its number of fields. ``header_text`` repeats the text
-        of headers only, which spares reading all others. ``defect`` is null, ``not_utf8`` or
-        ``unclosed_quote``; an unclosed record has no text.
+    def survey(cls, files: DataFrame, folder: str) -> CsvRecords:
+        """Survey the files at these values of file_path below the folder."""
+        spark = files.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        paths = files.select("file_path").repartition(cores, "file_path")
+        records = cls(existing_folder(spark, folder), _split_bytes(spark), paths)
+
+        splits = stage(records._described(paths, SplitReader.cut, _RANGE))
+        count, work = splits.agg(F.count("*"), F.zeroifnull(F.sum(records._work()))).first()
+        tasks = max(math.ceil(work), min(count, cores), 1)
+        spread = splits.repartition(tasks, "file_path", "start")
+        settled = _settled(records._described(spread, SplitReader.follow_quotes, _QUOTES))
+        spread = settled.repartition(tasks, "file_path", "start")
+        surveyed = _numbered(records._described(spread, SplitReader.survey, _SURVEY))
+        return replace(records, splits=stage(surveyed), tasks=tasks)
+
+    def rows(self, files: DataFrame, gather_by: str) -> DataFrame:
+        """The ``text`` and ``record_number`` of each record of these files, with its file's columns.
+
+        The header has number 0. A task reads files of few values of ``gather_by``, such as a date, of
+        which there must be a bounded number. The files must have no defect, and one that has changed
+        since the survey is an error.
         """
-        file = [name for name in self.splits.columns if name not in _SPLIT_STATE]
-        whole = self._placed(self.fragments).where("NOT is_piece AND NOT is_blank")
-        rejoined = self._rejoined(file)
-        header_text = F.when(F.col("record_number") == 0, F.col("first_text")).alias("header_text")
-        return (
-            whole.select(*rejoined.columns)
-            .union(rejoined)
-            .select(*file, "record_number", "text", "width", header_text, "defect")
+        splits = self.splits.select("file_path", *_TO_READ).join(files, "file_path")
+        shares = splits.groupBy(gather_by).agg(F.ceil(F.sum(self._work())).alias("shares"))
+        share = F.pmod(F.xxhash64("file_path", "start"), F.col("shares"))
+        dealt = splits.join(F.broadcast(shares), gather_by).repartition(self.tasks, gather_by, share)
+
+        folder, split_bytes = self.folder, self.split_bytes
+        blocks = dealt.mapInArrow(
+            lambda batches: read_blocks(batches, SplitReader(folder, split_bytes)),
+            _extended(dealt, "first_number bigint, texts array<string>"),
         )
-
-    def _placed(self, fragments: DataFrame) -> DataFrame:
-        """Fragments with the number of their record, and whether they are only a piece of it."""
-
-        def actual(state: str) -> str:
-            return f"if(split_starts_open, {state}_if_open, {state}_if_closed)"
-
-        return fragments.join(self.splits, "split_id").selectExpr(
-            "*",
-            f"records_before + {actual('records')} - 1 AS record_number",
-            f"{actual('starts_open')} OR {actual('ends_open')} AS is_piece",
+        records = blocks.selectExpr(*files.columns, "first_number", "posexplode(texts) AS (n, text)")
+        return records.selectExpr(*files.columns, "first_number + n AS record_number", "text")
+
+    def _described(self, splits: DataFrame, step: Step, fields: str) -> DataFrame:
+        folder, split_bytes, schema = self.folder, self.split_bytes, _extended(splits, fields)
+        in_arrow = to_arrow_schema(schema)
+        return splits.mapInArrow(
+            lambda batches: describe(batches, SplitReader(folder, split_bytes), step, in_arrow), schema
         )
 
-    def _rejoined(self, file: list[str]) -> DataFrame:
-        """The records that were cut into pieces."""
-        may_be_piece = " OR ".join(f"starts_open_{case} OR ends_open_{case}" for case in CASES)
-        is_unclosed = F.col("record_number").eqNullSafe(F.col("unclosed_record"))
-        # An unclosed record is all the rest of its file, so its pieces are not gathered.
-        piece = F.when(~is_unclosed, F.struct("split_start", "line", "text"))
-        text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
-        defect = F.max(F.when(is_unclosed, "unclosed_quote").otherwise(F.col("defect")))
-        return (
-            self._placed(self.fragments.where(may_be_piece))
-            .where("is_piece")
-            .groupBy(*file, "record_number")
-            .agg(F.nullif(text, F.lit("")).alias("text"), defect.alias("defect"))
-            .withColumn("width", csv_text.count_fields(F.col("text")))
-            .withColumn("first_text", F.col("text"))
-        )
+    def _work(self) -> Column:
+        """The share of a task that a split takes."""
+        return F.greatest(F.expr("`end` - start") / self.split_bytes, F.lit(1 / _FILES_PER_TASK))
 
 
-def _fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files' fragments, each measured as if it were a whole record, as nearly all are."""
-    line, text = F.col("value"), F.col("text")
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        # Only orders the lines of one task, which a retry reads in the same order.
-        F.monotonically_increasing_id().alias("line"),
-        line.alias("text"),
-        csv_text.is_blank(line).alias("is_blank"),
-        csv_text.ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
-        csv_text.ends_in_quotes(line, starts_in_quotes=True).alias("stays_open"),
-    )
-    return join_quoted_lines(lines).withColumns(
-        {
-            "width": csv_text.count_fields(text),
-            "defect": F.when(~F.is_valid_utf8(text), "not_utf8"),
-            "first_text": F.when(F.col("records_if_closed") == 1, text),
-        }
-    )
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def _settled_splits(fragments: DataFrame, root: str) -> DataFrame:
-    """One row per split: its file, whether it starts within quotes and the records before it."""
-    whole_file = Window.partitionBy("file_uri")
-    in_order = ["split_start", "line"]
-    earlier = earlier_rows(["file_uri"], in_order)
-    next_split = F.lead("split_id").over(whole_file.orderBy(*in_order))
+def _extended(rows: DataFrame, fields: str) -> StructType:
+    return StructType([*rows.schema.toNullable(), *StructType.fromDDL(fields)])
 
+
+def _settled(splits: DataFrame) -> DataFrame:
+    """Add whether each split starts within quotes. A file that ends within them is not read on."""
+    earlier = earlier_rows(["file_path"], ["start"])
     # Like a line, a split keeps the quote state, flips it, or sets it whatever it was.
-    opens, stays_open = F.col("ends_open_if_closed"), F.col("ends_open_if_open")
+    opens, stays_open = F.col("opens"), F.col("stays_open")
     flipped = F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
     last_set = F.last(F.when(opens == stays_open, opens != F.col("flipped")), True).over(earlier)
-    starts_open = F.coalesce(last_set, F.lit(False)) != F.col("flipped")
-
-    records = F.sum(F.expr("if(split_starts_open, records_if_open, records_if_closed)"))
-    ends_open = F.when(F.col("split_starts_open"), stays_open).otherwise(opens)
-    file_ends_open = F.max_by(ends_open, "split_start").over(whole_file)
+    ends_open = F.when(F.col("starts_open"), stays_open).otherwise(opens)
+    file_ends_open = F.max_by(ends_open, "start").over(Window.partitionBy("file_path"))
     return (
-        fragments.where("ends_block")
-        .withColumn("next_split", next_split)
-        .where("next_split IS DISTINCT FROM split_id")
-        .withColumn("flipped", flipped)
-        .withColumn("split_starts_open", starts_open)
-        .select(
-            _relative_path(root).alias("file_path"),
-            "split_id",
-            "split_starts_open",
-            F.zeroifnull(records.over(earlier)).alias("records_before"),
-            F.when(file_ends_open, records.over(whole_file) - 1).alias("unclosed_record"),
-        )
+        splits.withColumn("flipped", flipped)
+        .withColumn("starts_open", F.coalesce(last_set, F.lit(False)) != F.col("flipped"))
+        .withColumn("defect", F.coalesce("defect", F.when(file_ends_open, "unclosed_quote")))
+        .drop("opens", "stays_open", "flipped")
     )
 
 
-def _relative_path(root: str) -> Column:
-    # url_decode alone would turn a plus sign into a blank.
-    path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2))
+def _numbered(splits: DataFrame) -> DataFrame:
+    before = F.zeroifnull(F.sum("records").over(earlier_rows(["file_path"], ["start"])))
+    header = F.when(F.col("records_before") == 0, F.col("first_record"))
+    return splits.withColumn("records_before", before).withColumn("header", header).drop("first_record")

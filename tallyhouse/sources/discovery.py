@@ -1,20 +1,17 @@
 """Find the daily sales files below a drop folder."""
 
-from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse import schemas
 from tallyhouse.functions.paths import business_date_of, file_name_of, in_late_folder
+from tallyhouse.sources.stores import ENTRIES, list_further
 from tallyhouse.storage.filesystem import FileSystem
+from tallyhouse.storage.scratch import stage
 from tallyhouse.storage.tables import local_table
 
-_LISTING_THREADS = 8
-_FILES_PER_TASK = 100_000
-_EPOCH = datetime(1970, 1, 1)
-
 
 def discover(spark: SparkSession, folder: str) -> DataFrame:
     """The sales files at any depth below the folder, as ``sales_files`` describes them."""
@@ -25,25 +22,25 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The relative file_path and UTC modified_at of every file below the folder.
 
     Spark's own file sources cannot give this listing: they leave out empty files and folders
-    whose name starts with an underscore, and both have to be accounted for. Where the storage
-    keeps an inventory table, pass that to ``sales_files`` instead.
+    whose name starts with an underscore, and both have to be accounted for. So tasks list the
+    folder: first the shops, then each shop, then all that lies below each of its subfolders. Where
+    the storage keeps an inventory table, pass that to ``sales_files`` instead.
     """
+    root, schema = existing_folder(spark, folder), from_arrow_schema(ENTRIES, True)
+    entries = local_table(spark, [("", None, True)], schema)
+    entries = entries.mapInArrow(partial(list_further, folder=root, recursive=False), schema)
+    for recursive in (False, True):
+        spread = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        entries = spread.mapInArrow(partial(list_further, folder=root, recursive=recursive), schema)
+    return stage(entries.drop("is_unlisted"))
+
+
+def existing_folder(spark: SparkSession, folder: str) -> str:
+    """The absolute form of a drop folder's path. It is an error if the folder is not there."""
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
         raise FileNotFoundError(f"The drop folder {folder} does not exist.")
-    listing, level = [], [""]
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-        while level:
-            contents = pool.map(files.entries, [f"{folder}/{parent}" for parent in level])
-            found = [(at + e.name, e) for at, entries in zip(level, contents) for e in entries]
-            level = [f"{path}/" for path, entry in found if entry.is_folder]
-            listing += [
-                (path, _EPOCH + timedelta(milliseconds=entry.modified_millis))
-                for path, entry in found
-                if not entry.is_folder
-            ]
-    tasks = 1 + len(listing) // _FILES_PER_TASK
-    return local_table(spark, listing, schemas.LISTING).coalesce(tasks)
+    return files.qualify(folder)
 
 
 def sales_files(listing: DataFrame) -> DataFrame:

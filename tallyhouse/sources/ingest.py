@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from tallyhouse.functions.dates import wall_clock
 from tallyhouse.schemas import BUSINESS_COLUMNS, OPTIONAL_COLUMNS
 from tallyhouse.settings import utc_now
 from tallyhouse.sources.csv_records import CsvRecords
-from tallyhouse.storage.filesystem import FileSystem
 from tallyhouse.storage.scratch import pin
 
 logger = logging.getLogger(__name__)
@@ -21,9 +19,6 @@ logger = logging.getLogger(__name__)
 # The exact field texts that mean "no value".
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NA", "NaN")
 _KNOWN_COLUMNS = BUSINESS_COLUMNS + OPTIONAL_COLUMNS
-# From this many files per date on, files below this length are worth a shuffle to merge them.
-_MANY_FILES_PER_DATE = 10
-_SHORT_FILE_RECORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +27,8 @@ class Ingest:
 
     ``files`` has the columns of ``READ_FILES``. Its read_status is ``ok`` or ``header_only``, or,
     for a failed file, ``empty``, ``too_wide`` (a record has more fields than the header),
-    ``unclosed_quote``, ``not_utf8`` or ``gone`` (it was taken away before it could be read).
+    ``unclosed_quote``, ``not_utf8``, ``gone`` (it was taken away before it could be read) or
+    ``unreadable`` (the storage refuses it, or it changed while it was read).
     """
 
     files: DataFrame
@@ -40,8 +36,11 @@ class Ingest:
     ingested_at: datetime
 
     def rows(self) -> DataFrame:
-        """The raw rows of the readable files, in the schema ``INGESTED_ROWS``."""
-        body = self.records.of(_layouts(self.files)).rows().where(F.col("record_number") > 0)
+        """The raw rows of the readable files, in the schema ``INGESTED_ROWS``.
+
+        Each task holds few dates, so the rows can be stored by date without a shuffle.
+        """
+        body = self.records.rows(_layouts(self.files), "business_date").where("record_number > 0")
         others = "map_from_arrays(other_names, transform(others_at, at -> get(values, at)))"
         return body.withColumn("values", F.transform(split_fields(F.col("text")), _value)).select(
             *[F.expr(f"get(values, {name}_at) AS {name}") for name in _KNOWN_COLUMNS],
@@ -54,43 +53,20 @@ class Ingest:
             F.expr(f"if(size(other_names) > 0, {others}, NULL) AS other_columns"),
         )
 
-    def has_many_short_files(self) -> bool:
-        """Whether storing the rows as they were read would leave many small files per date."""
-        many = F.count("*") > F.count_distinct("business_date") * _MANY_FILES_PER_DATE
-        return self.files.agg(many & (F.avg("records") < _SHORT_FILE_RECORDS)).first()[0]
-
 
 def read_files(files: DataFrame, folder: str) -> Ingest:
     """Read these discovered files, and no others, from the drop folder."""
-    spark, gone = files.sparkSession, set()
-    # Spark's readers take their paths as a list; only the names pass through here.
-    paths = [path for (path,) in files.select("file_path").collect()]
-    logger.info("Reading %d sales files from %s", len(paths), folder)
-    try:
-        records = CsvRecords.read(spark, folder, paths)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        storage = FileSystem(spark, folder)
-        if not storage.is_folder(folder):
-            raise FileNotFoundError(f"The drop folder {folder} does not exist.") from error
-        gone = {path for path in paths if not storage.exists(f"{folder}/{path}")}
-        logger.warning("%d files are gone from %s and are skipped", len(gone), folder)
-        records = CsvRecords.read(spark, folder, [path for path in paths if path not in gone])
-    return Ingest(pin(_with_read_status(files, records.rows(), gone)), records, utc_now())
-
-
-def _with_read_status(files: DataFrame, records: DataFrame, gone: set[str]) -> DataFrame:
+    logger.info("Reading sales files from %s", folder)
+    records = CsvRecords.survey(files, folder)
+    return Ingest(pin(_with_read_status(files, records.splits)), records, utc_now())
+
+
+def _with_read_status(files: DataFrame, splits: DataFrame) -> DataFrame:
     # A file's records are counted by width, as their header's width is not known beside them.
-    shapes = (
-        records.groupBy("file_path", "header_text", "defect", "width")
-        .count()
-        .groupBy("file_path")
-        .agg(
-            F.transform(split_fields(F.max("header_text")), unquote).alias("header"),
-            F.max("defect").alias("defect"),
-            F.expr("collect_list(struct(width, count)) FILTER (WHERE header_text IS NULL) widths"),
-        )
+    shapes = splits.groupBy("file_path").agg(
+        F.transform(split_fields(F.max("header")), unquote).alias("header"),
+        F.max("defect").alias("defect"),
+        F.flatten(F.collect_list("widths")).alias("widths"),
     )
 
     def records_of_width(test: str) -> Column:
@@ -98,13 +74,12 @@ def _with_read_status(files: DataFrame, records: DataFrame, gone: set[str]) -> D
         return F.zeroifnull(F.expr(f"aggregate({counts}, 0L, (total, n) -> total + n)"))
 
     counts = {
-        "records": records_of_width("> 0"),
+        "records": F.greatest(records_of_width("> 0") - 1, F.lit(0)),
         "short_records": records_of_width("< header_fields"),
         "wide_records": records_of_width("> header_fields"),
     }
     read_status = (
-        F.when(F.col("file_path").isin(gone), "gone")
-        .when(F.col("defect").isNotNull(), F.col("defect"))
+        F.when(F.col("defect").isNotNull(), F.col("defect"))
         .when(F.col("header").isNull(), "empty")
         .when(F.col("wide_records") > 0, "too_wide")
         .when(F.col("records") == 0, "header_only")

@@ -1,54 +1,60 @@
 """Streaming sources: arrivals in a drop folder, and replays of stored tables."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.sources.discovery import list_folder
 from tallyhouse.storage.filesystem import literal_path
-from tallyhouse.storage.scratch import pin
-from tallyhouse.storage.tables import MARK_SUCCESS, Table
+from tallyhouse.storage.scratch import pin, scratch_scope
+from tallyhouse.storage.tables import Table
 
-_BATCHES = 3
-# Files of a copy are kept small, so that many tasks can share a batch.
-_MIN_FILES_PER_BATCH = 4
-_MAX_ROWS_PER_FILE = 100_000
+# Spark would otherwise pass over a file that lands with a time a week behind the newest one.
+_ANY_AGE = "100000d"
+
+
+@dataclass(frozen=True)
+class BatchSize:
+    """The most that a batch of a replay holds. Small files let many tasks share a batch.
+
+    Batches and files are made smaller where there would be fewer than ``min_batches``.
+    """
+
+    files: int = 2000
+    rows_per_file: int = 500_000
+    min_batches: int = 3
 
 
 def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows that a table holds and is later appended, as a stream with its declared schema."""
-    reader = table.spark.readStream.schema(table.schema)
+    reader = table.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(literal_path(table.path))
+    path = literal_path(table.path)
+    if table.exists() and not table.files.is_folder(table.path):
+        # Spark streams folders and patterns only.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return reader.parquet(path)
 
 
-def replay(table: Table, copy_to: str) -> DataFrame:
-    """A stored table as a stream of several batches.
+def replay(table: Table, location: str, size: BatchSize = BatchSize()) -> DataFrame:
+    """All that a stored table holds now, as a stream of bounded batches, whatever its own files.
 
-    A table of many files is streamed from where it lies. Only one of few files is cut up first.
+    A stream of its own first cuts the table's files into small ones in ``location``. Its checkpoint
+    records which are done, so each is cut just once, however often the table is replayed or grows.
     """
     if not table.exists():
         raise FileNotFoundError(f"There is no table at {table.path}.")
-    rows = table.read()
-    if (files := len(rows.inputFiles())) < _BATCHES:
-        return in_batches(rows, copy_to)
-    return stream_table(table, math.ceil(files / _BATCHES))
-
-
-def in_batches(rows: DataFrame, copy_to: str, batches: int = _BATCHES) -> DataFrame:
-    """Any rows as a stream of about this many batches, by way of a copy.
-
-    A complete copy is used again, so that a job that resumes finds the files it has already seen.
-    """
-    copy = Table(rows.sparkSession, copy_to, rows.schema)
-    if not copy.files.exists(f"{copy.path}/_SUCCESS"):
-        even_share = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
-        rows_per_file = min(even_share, _MAX_ROWS_PER_FILE)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file).option(MARK_SUCCESS, True)
-        writer.parquet(copy.path, mode="overwrite")
-    return stream_table(copy, math.ceil(len(copy.read().inputFiles()) / batches))
+    rows = max(table.read().count(), 1)
+    rows_per_file = min(size.rows_per_file, math.ceil(rows / size.min_batches / 4))
+    pieces = Table(table.spark, f"{location}/pieces", table.schema)
+    cutting = stream_table(table, size.files).writeStream.trigger(availableNow=True)
+    options = {"checkpointLocation": f"{location}/checkpoint", "maxRecordsPerFile": rows_per_file}
+    cutting.start(pieces.path, "parquet", **options).awaitTermination()
+    return stream_table(pieces, min(size.files, math.ceil(rows / rows_per_file / size.min_batches)))
 
 
 class ArrivalLog:
@@ -64,8 +70,9 @@ class ArrivalLog:
 
     def poll(self) -> None:
         """Add a notice for every file that has none yet."""
-        listing = list_folder(self.table.spark, self.folder)
-        unseen = pin(listing.join(self.table.read(), "file_path", "left_anti"))
+        with scratch_scope(self.table.spark):
+            listing = list_folder(self.table.spark, self.folder)
+            unseen = pin(listing.join(self.table.read(), "file_path", "left_anti"))
         if not (self.table.exists() and unseen.isEmpty()):
             self.table.append(unseen)
 

@@ -5,6 +5,7 @@ replayed after a stop overwrites its first attempt, and the cost of a write foll
 the batch, not that of the table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.storage.tables import MARK_SUCCESS, Table
 
+logger = logging.getLogger(__name__)
+
 BATCH_ID = "batch_id"
+# An outdated folder is kept for at least so many batches.
+_GRACE = 3
 
 
 class BatchTable(Table):
@@ -32,7 +37,7 @@ class BatchTable(Table):
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The completely written batches in order, optionally only those before a given one."""
-        names = [entry.name.partition("=") for entry in self.files.entries(self.path)]
+        names = [name.partition("=") for name in self.files.names(self.path)]
         ids = sorted(int(value) for key, _, value in names if key == BATCH_ID)
         if ids and not self.files.exists(f"{self._folder(ids[-1])}/_SUCCESS"):
             ids.pop()
@@ -50,19 +55,49 @@ class BatchTable(Table):
         return f"{self.path}/{BATCH_ID}={batch_id}"
 
 
-class SnapshotTable(BatchTable):
-    """A small table that every batch writes anew. Readers see the last complete version."""
+class CompactedTable(BatchTable):
+    """A table in which every ``compact_every``-th batch carries over all that still holds.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches(self.batch_ids(before)[-1:]).drop(BATCH_ID)
+    Readers look no further back than the last such batch that is complete, so a stop within one
+    loses nothing. A writer removes its own folders once they have been outdated for a while, which
+    leaves time for running readers and for a replay. Those of earlier writers it only reports.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_every: int = 20):
+        super().__init__(spark, path, schema)
+        self.compact_every = compact_every
+        self._own_batches: set[int] = set()
 
-class KeyedTable(BatchTable):
-    """One row per key, where a batch's row replaces the earlier one.
+    def compacts(self, batch_id: int) -> bool:
+        """Whether this batch has to carry over the earlier ones."""
+        return batch_id > 0 and batch_id % self.compact_every == 0
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        ids = super().batch_ids(before)
+        start = max(filter(self.compacts, ids), default=0)
+        return [batch_id for batch_id in ids if batch_id >= start]
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, batch_id)
+        self._own_batches.add(batch_id)
+        if self.compacts(batch_id):
+            outdated = set(super().batch_ids(before=batch_id - max(self.compact_every, _GRACE)))
+            for own in outdated & self._own_batches:
+                self.files.remove(self._folder(own))
+            if left := outdated - self._own_batches:
+                logger.info("Batches up to %d in %s can be deleted", max(left), self.path)
+            self._own_batches -= outdated
+
+
+class SnapshotTable(CompactedTable):
+    """A small table that every batch writes anew. Readers see the last complete version."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema, compact_every=1)
 
-    A batch writes only the keys it changes. Every ``compact_every``-th batch also carries over all
-    other keys, so readers need not look further back than that.
-    """
+
+class KeyedTable(CompactedTable):
+    """One row per key, where a batch's row replaces the earlier one."""
 
     def __init__(
         self,
@@ -72,24 +107,18 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         compact_every: int = 20,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_every)
         self.keys = keys
-        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, of which there is at most one per key."""
-        if batch_id and batch_id % self.compact_every == 0:
-            earlier = self._versions(before=batch_id)
-            rows = self._latest(earlier.unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id))))
+        if self.compacts(batch_id):
+            new = rows.select(*self.columns, F.lit(batch_id).alias(BATCH_ID))
+            rows = self._latest(self.read_batches(self.batch_ids(batch_id)).unionByName(new))
         self.write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._latest(self._versions(before))
-
-    def _versions(self, before: int | None) -> DataFrame:
-        ids = self.batch_ids(before)
-        start = max((batch for batch in ids if batch % self.compact_every == 0), default=0)
-        return self.read_batches([batch for batch in ids if batch >= start])
+        return self._latest(self.read_batches(self.batch_ids(before)))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [F.max_by(c, BATCH_ID).alias(c) for c in self.columns if c not in self.keys]

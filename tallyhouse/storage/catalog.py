@@ -2,11 +2,15 @@
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.filesystem import FileSystem, literal_path
 from tallyhouse.storage.tables import Table
 
+# The property by which a table is known to be this library's definition of a folder.
+_FOLDER = "'tallyhouse.folder'"
+
 
 class Database:
     """A folder of tables, and the catalog database through which SQL reaches them.
@@ -32,34 +36,38 @@ class Database:
         """The name of a table or view as SQL needs it."""
         return f"{_sql_name(self.name)}.{_sql_name(name)}"
 
-    def publish_table(self, name: str, table: Table) -> None:
-        """Define an external table over the files. Redefining it leaves them alone."""
+    def publish_table(self, name: str, table: Table, anew: bool = False) -> None:
+        """Define an external table over the files, or let it see those that were written since.
+
+        Only ``anew`` drops an earlier definition, as a changed schema needs. No file is touched.
+        """
         database, full_name = _sql_name(self.name), self.full_name(name)
         sql = self.spark.sql
-        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.location)}")
-        if self.has(name):
+        if is_defined := self.has(name):
             # Dropping a managed table would delete its files, which are not this library's.
-            if self.spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            if sql(f"SHOW TBLPROPERTIES {full_name} ({_FOLDER})").first().value != table.path:
                 raise ValueError(f"{full_name} is already in use. Choose another database.")
-            sql(f"DROP TABLE {full_name}")
-        create = f"CREATE TABLE {full_name} ({table.schema.toNullable().toDDL()}) USING parquet"
-        if partitioning := ", ".join(table.partition_columns):
-            sql(f"{create} PARTITIONED BY ({partitioning}) LOCATION {_sql_text(table.path)}")
-            self.spark.catalog.recoverPartitions(full_name)
-        else:
+            if anew:
+                sql(f"DROP TABLE {full_name}")
+        partitioning = ", ".join(table.partition_columns)
+        if anew or not is_defined:
             # Spark takes the location of a table without partitions for a pattern.
-            sql(f"{create} LOCATION {_sql_text(literal_path(table.path))}")
-
-    def refresh_table(self, name: str, table: Table) -> None:
-        """Let a published table see the files and partitions that were written since."""
-        if table.partition_columns:
-            self.spark.catalog.recoverPartitions(self.full_name(name))
-        else:
-            self.spark.catalog.refreshTable(self.full_name(name))
+            location = table.path if partitioning else literal_path(table.path)
+            sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.location)}")
+            sql(f"""
+                CREATE TABLE {full_name} ({table.schema.toNullable().toDDL()}) USING parquet
+                {partitioning and f"PARTITIONED BY ({partitioning})"} LOCATION {_sql_text(location)}
+                TBLPROPERTIES ({_FOLDER} = {_sql_text(table.path)})""")
+        sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS" if partitioning else f"REFRESH TABLE {full_name}")
 
     def publish_view(self, name: str, query: str) -> None:
-        """Define a view, in place of any earlier one."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+        """Define a view, in place of any earlier one but never of a table."""
+        try:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+        except AnalysisException as error:
+            if "EXPECT_VIEW_NOT_TABLE" not in (error.getCondition() or ""):
+                raise
+            raise ValueError(f"{name} is already in use. Choose another database.") from error
 
 
 def _sql_name(name: str) -> str:

@@ -1,19 +1,10 @@
 """File metadata through the session's Hadoop file systems, so that any URI Spark reads works."""
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder within a folder."""
-
-    name: str
-    is_folder: bool
-    modified_millis: int
-
-
 class FileSystem:
     """The file system that holds ``location``."""
 
@@ -34,14 +25,15 @@ class FileSystem:
         """Whether there is a folder at the path."""
         return self._fs.isDirectory(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """Everything directly in the folder, hidden names and empty files included."""
+    def names(self, folder: str) -> list[str]:
+        """The names of everything directly in the folder, hidden ones included."""
         if not self.exists(folder):
             return []
-        return [
-            Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path(folder))
-        ]
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, and those above it, unless it is there."""
+        self._fs.mkdirs(self._path(path))
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -9,11 +9,12 @@ import json
 import logging
 import random
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 # The write option that leaves a _SUCCESS file behind, which some clusters turn off.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+FilesByDate = Mapping[date, int]
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of it."""
@@ -56,9 +59,9 @@ class Table:
         A folder that holds anything but such a table is refused, as its path is probably a slip.
         """
         own = ("part-", "_", ".", *(f"{column}=" for column in self.partition_columns))
-        for entry in self.files.entries(self.path):
-            if not entry.name.startswith(own):
-                raise FileExistsError(f"{self.path} is not replaced, as it holds {entry.name}.")
+        for name in self.files.names(self.path):
+            if not name.startswith(own):
+                raise FileExistsError(f"{self.path} is not replaced, as it holds {name}.")
         logger.info("Replacing %s", self.path)
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
@@ -91,7 +94,8 @@ class DatedTable(Table):
     ``recover`` finishes from there whatever an earlier writer left undone.
 
     Rows are gathered by date before they are written. Unset ``gather`` to save that shuffle where
-    every task already holds many rows of few dates.
+    every task already holds many rows of few dates. With ``within``, the table is written as one
+    dated table per value of those columns, and can only be replaced or read as a whole.
     """
 
     def __init__(
@@ -101,10 +105,11 @@ class DatedTable(Table):
         schema: StructType,
         date_column: str = "business_date",
         gather: bool = True,
+        within: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self.date_column = date_column
-        self.partition_columns = (date_column,)
+        self.partition_columns = (*within, date_column)
         self.gather = gather
 
     def dates_in(self, rows: DataFrame) -> list[date]:
@@ -115,17 +120,31 @@ class DatedTable(Table):
         """The rows of these dates, without listing the folders of the others."""
         return self._read([path for path in map(self._folder, dates) if self.files.exists(path)])
 
-    def overwrite_dates(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
+    def file_counts(self) -> DataFrame:
+        """Per ``date``, the number of ``files`` that hold its rows, and their ``bytes``."""
+        if not self.exists():
+            return local_table(self.spark, [], StructType.fromDDL("date date, files long, bytes long"))
+        rows = self.spark.read.schema(self.schema).parquet(literal_path(self.path))
+        files = rows.selectExpr(f"{self.date_column} date", "_metadata.file_path", "_metadata.file_size")
+        sizes = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        return files.distinct().groupBy("date").agg(*sizes)
+
+    def overwrite_dates(
+        self, rows: DataFrame, emptied: Collection[date] = (), files: FilesByDate | None = None
+    ) -> None:
         """Replace the dates that occur in ``rows`` and clear the ``emptied`` ones.
 
         For rows that a rerun can compute again from elsewhere; otherwise use ``rewrite_dates``.
+        ``files`` says in how many files at most each date is to be written.
         """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer = self._writer_of_few(rows, files) if files else self._writer(rows)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for day in emptied:
             self._read([]).drop(self.date_column).write.parquet(self._folder(day), mode="overwrite")
 
-    def rewrite_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def rewrite_dates(
+        self, rows: DataFrame, dates: Collection[date], files: FilesByDate | None = None
+    ) -> None:
         """Make ``rows``, which may be read from this table, the whole content of these dates."""
         if not dates:
             return
@@ -134,7 +153,7 @@ class DatedTable(Table):
         rows.select(*self.schema.names).write.parquet(f"{pending}/rows")
         self.files.write_text(f"{pending}/draft", json.dumps([day.isoformat() for day in dates]))
         self.files.rename(f"{pending}/draft", f"{pending}/ready")
-        self._publish(pending)
+        self._publish(pending, files)
         self.files.remove(pending)
 
     def delete(self, doomed: DataFrame, key: str) -> None:
@@ -148,16 +167,16 @@ class DatedTable(Table):
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. A job calls this before it reads in order to write."""
-        for entry in self.files.entries(f"{self.path}/_pending"):
-            pending = f"{self.path}/_pending/{entry.name}"
+        for name in self.files.names(f"{self.path}/_pending"):
+            pending = f"{self.path}/_pending/{name}"
             if self.files.exists(f"{pending}/ready"):
                 logger.warning("Finishing a stopped rewrite. %s can be deleted afterwards", pending)
                 self._publish(pending)
 
-    def _publish(self, pending: str) -> None:
+    def _publish(self, pending: str, files: FilesByDate | None = None) -> None:
         dates = map(date.fromisoformat, json.loads(self.files.read_text(f"{pending}/ready")))
         rows = self.spark.read.schema(self.schema).parquet(literal_path(f"{pending}/rows"))
-        self.overwrite_dates(rows, emptied=set(dates) - set(self.dates_in(rows)))
+        self.overwrite_dates(rows, set(dates) - set(self.dates_in(rows)), files)
         self.files.rename(f"{pending}/ready", f"{pending}/published")
 
     def _folder(self, day: date) -> str:
@@ -168,4 +187,12 @@ class DatedTable(Table):
         if self.gather:
             # Rebalancing puts a small date into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.date_column)
-        return rows.write.partitionBy(self.date_column)
+        return rows.write.partitionBy(*self.partition_columns)
+
+    def _writer_of_few(self, rows: DataFrame, files: FilesByDate) -> DataFrameWriter:
+        counts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+        hashable = [name for name, kind in rows.dtypes if not kind.startswith("map")]
+        file = F.pmod(F.xxhash64(*hashable), counts[F.col(self.date_column)])
+        dealt = rows.repartition(sum(files.values()), self.date_column, file)
+        writer = dealt.select(*self.schema.names).write.option("maxRecordsPerFile", 0)
+        return writer.partitionBy(self.date_column)

@@ -4,20 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyhouse.functions.paths import in_load_order
-from tallyhouse.storage.batches import BATCH_ID, BatchTable
+from tallyhouse.operators.lookups import narrowed
+from tallyhouse.operators.stacking import stack
+from tallyhouse.storage.batches import BATCH_ID, CompactedTable
 from tallyhouse.storage.scratch import stage
 
+_CARRIED = "is_carried_over"
+
 
 class FirstRowTable:
     """One row per order_id, which must not be null. Rows carry source_path and row_number_in_file.
 
     A batch stores only its rows that are new or come earlier than the stored one. The latter note
-    the batch of the row that they displace, and readers leave that row out. So nothing is ever
-    rewritten, however old the row that a late file displaces. ``noted`` names columns to copy from
-    a displaced row, so that totals over them can be corrected from ``changes``.
+    the batch of the row that they displace, and readers leave that row out. So a late file
+    rewrites nothing, however old the row that it displaces, until the table is next compacted.
+    ``noted`` names columns to copy from a displaced row, so that totals over them can be corrected
+    from ``changes``.
     """
 
     def __init__(
@@ -27,7 +32,8 @@ class FirstRowTable:
         self.noted = noted
         notes = [StructField(BATCH_ID, LongType()), *(schema[name] for name in noted)]
         displaced = [StructField(f"displaced_{note.name}", note.dataType) for note in notes]
-        self.versions = BatchTable(spark, path, StructType([*schema, *displaced]))
+        carried = StructField(_CARRIED, BooleanType())
+        self.versions = CompactedTable(spark, path, StructType([*schema, *displaced, carried]))
 
     def upsert(self, firsts: DataFrame, ids: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has one row per order_id.
@@ -38,7 +44,7 @@ class FirstRowTable:
         stored = self.versions.read_batches(self.versions.batch_ids(before=batch_id))
         notes = [BATCH_ID, *self.noted]
         rivals = (
-            stored.join(ids.select("order_id").distinct(), "order_id", "left_semi")
+            narrowed(stored, ids, "order_id")
             .groupBy("order_id")
             .agg(F.min(F.struct(in_load_order().alias("place"), *notes)).alias("rival"))
         )
@@ -46,20 +52,26 @@ class FirstRowTable:
             firsts.join(rivals, "order_id", "left")
             .where(F.col("rival").isNull() | (in_load_order() < F.col("rival.place")))
             .withColumns({f"displaced_{name}": F.col("rival")[name] for name in notes})
+            .withColumn(_CARRIED, F.lit(False))
+            .select(*self.versions.columns)
         )
+        if self.versions.compacts(batch_id):
+            winners = stage(winners)
+            others = self.read(before=batch_id).join(winners, "order_id", "left_anti")
+            winners = stack(winners, others.withColumn(_CARRIED, F.lit(True)))
         self.versions.write(winners, batch_id)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The noted columns of what a batch added (``sign`` 1) and took away (``sign`` -1)."""
-        written = self.versions.read_batches([batch_id])
+        written = self.versions.read_batches([batch_id]).where(~F.col(_CARRIED))
         removed = written.where(F.col(f"displaced_{BATCH_ID}").isNotNull())
         return written.selectExpr(*self.noted, "1L AS sign").union(
             removed.selectExpr(*[f"displaced_{name}" for name in self.noted], "-1L")
         )
 
-    def read(self) -> DataFrame:
-        """The first row of each id, over all batches that were completely written."""
-        versions = self.versions.read_batches(self.versions.batch_ids())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The first row of each id, over all complete batches or those before a given one."""
+        versions = self.versions.read_batches(self.versions.batch_ids(before))
         # Few rows displace another. Knowing how few spares Spark a shuffle of all the others.
         notes = stage(versions.select("order_id", f"displaced_{BATCH_ID}").dropna())
         return versions.sparkSession.sql(self.query(self.columns), versions=versions, notes=notes)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import tables
-from tallyhouse.sources.streams import replay
+from tallyhouse.sources.streams import BatchSize, replay
 from tallyhouse.storage.batches import KeyedTable
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Table, local_table
@@ -65,10 +65,10 @@ class StreamingJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def backfill(self, data_dir: str, table_name: str) -> DataFrame:
+    def backfill(self, data_dir: str, table_name: str, size: BatchSize = BatchSize()) -> DataFrame:
         """Catch up with a stored table of a data folder, batch by batch. It can be resumed."""
         table = Table(self.spark, tables.location(data_dir, table_name), self.input_schema)
-        return self.catch_up(replay(table, copy_to=f"{self.location}/replayed_{table_name}"))
+        return self.catch_up(replay(table, f"{self.location}/replayed_{table_name}", size))
 
 
 class LiveAggregate(StreamingJob):

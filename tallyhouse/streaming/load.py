@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.concurrency import run_together
+from tallyhouse.operators.lookups import narrowed
 from tallyhouse.plans.load import run_summary
 from tallyhouse.quality.checks import judge_profile
 from tallyhouse.quality.issues import stamped
@@ -24,10 +25,9 @@ from tallyhouse.quality.reports import QualityReports
 from tallyhouse.settings import REPORTING_PERIOD, SPIKE_LIMITS, Period, Run, SpikeLimits
 from tallyhouse.sources.discovery import sales_files
 from tallyhouse.sources.ingest import read_files
-from tallyhouse.storage.batches import BatchTable, SnapshotTable
+from tallyhouse.storage.batches import BATCH_ID, BatchTable, KeyedTable, SnapshotTable
 from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.scratch import pin
-from tallyhouse.storage.tables import Table
 from tallyhouse.streaming.first_rows import FirstRowTable
 from tallyhouse.streaming.job import StreamingJob
 from tallyhouse.streaming.revenue import LiveFact
@@ -40,8 +40,6 @@ from tallyhouse.warehouse.layout import (
     publish_marts,
 )
 
-_FACT_VERSIONS = "fact_versions"
-
 
 class LiveWarehouse(Database):
     """The warehouse that a ``LiveLoad`` keeps. It publishes the same names as a batch load's."""
@@ -49,34 +47,40 @@ class LiveWarehouse(Database):
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         super().__init__(spark, location, name)
         self.raw = BatchTable(spark, f"{location}/{RAW_TABLE}", schemas.INGESTED_ROWS)
-        self.files = BatchTable(spark, f"{location}/{FILE_LIST}", schemas.READ_FILES)
+        self.files = KeyedTable(spark, f"{location}/{FILE_LIST}", schemas.READ_FILES, ["file_path"])
         self.fact = LiveFact(spark, f"{location}/{FACT_TABLE}")
-        self.issues = Table(spark, f"{location}/{ISSUE_TABLE}", schemas.ISSUES)
+        self.issues = SnapshotTable(spark, f"{location}/{ISSUE_TABLE}", schemas.ISSUES)
         self.reports = QualityReports(spark, f"{location}/{REPORT_FOLDER}")
-        self._is_published = False
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, name: str | None = None) -> LiveWarehouse:
         """A live warehouse to read from, in another session than the one that keeps it."""
         warehouse = cls(spark, location, name)
-        if not (warehouse.issues.exists() and warehouse.fact.orders.versions.exists()):
+        if not warehouse.issues.batch_ids():
             raise FileNotFoundError(f"No live warehouse at {location}. Start its load first.")
         warehouse.publish()
         return warehouse
 
     def publish(self) -> None:
-        """Bring the catalog up to date. The fact table is a view that hides displaced orders."""
+        """Make the usual names show the last batch that is complete in all tables.
+
+        That is the last one with issues, as those are written last. No table is dropped.
+        """
+        (last,) = self.issues.batch_ids()
         orders = self.fact.orders
-        stored = {RAW_TABLE: self.raw, ISSUE_TABLE: self.issues, _FACT_VERSIONS: orders.versions}
-        update = self.refresh_table if self._is_published else self.publish_table
+        stored = {RAW_TABLE: self.raw, FACT_TABLE: orders.versions, ISSUE_TABLE: self.issues}
+        queries = {}
         for name, table in stored.items():
-            update(name, table)
-        if not self._is_published:
-            versions = self.full_name(_FACT_VERSIONS)
-            current = orders.query(schemas.FACT.names).format(versions=versions, notes=versions)
-            self.publish_view(FACT_TABLE, current)
-            publish_marts(self)
-            self._is_published = True
+            self.publish_table(f"{name}_batches", table)
+            queries[name] = f"""
+                SELECT * FROM {self.full_name(f"{name}_batches")}
+                WHERE {BATCH_ID} BETWEEN {table.batch_ids(before=last + 1)[0]} AND {last}"""
+        versions = f"({queries[FACT_TABLE]})"
+        current = orders.query(schemas.FACT.names).format(versions=versions, notes=versions)
+        for name, query in queries.items():
+            plain = f"SELECT * EXCEPT ({BATCH_ID}) FROM ({query})"
+            self.publish_view(name, current if name == FACT_TABLE else plain)
+        publish_marts(self)
 
 
 class LiveIngest(StreamingJob):
@@ -96,12 +100,13 @@ class LiveIngest(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         raw, files = self.warehouse.raw, self.warehouse.files
-        unseen = batch.join(files.read(before=batch_id), "file_path", "left_anti")
+        seen = narrowed(files.read_batches(files.batch_ids(before=batch_id)), batch, "file_path")
+        unseen = batch.join(seen, "file_path", "left_anti")
         ingest = read_files(pin(unseen.dropDuplicates(["file_path"])), self.folder)
         run_together(
             self.spark,
             lambda: raw.write(ingest.rows(), batch_id),
-            lambda: files.write(ingest.files, batch_id),
+            lambda: files.upsert(ingest.files, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -135,14 +140,19 @@ class LiveLoad(LiveIngest):
         self.tallies = SnapshotTable(spark, f"{location}/tallies", tally)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().write_batch(batch, batch_id)
-        rows = self.warehouse.raw.read_batches([batch_id])
-        run_together(
-            self.spark,
-            lambda: self.warehouse.fact.write_batch(rows, batch_id),
-            lambda: self._check(rows, batch_id),
-        )
-        self.warehouse.publish()
+        warehouse = self.warehouse
+        # A batch that is replayed may be published already, and is then not written over.
+        if batch_id not in warehouse.issues.batch_ids():
+            super().write_batch(batch, batch_id)
+            rows = warehouse.raw.read_batches([batch_id])
+            _, issues = run_together(
+                self.spark,
+                lambda: warehouse.fact.write_batch(rows, batch_id),
+                lambda: self._check(rows, batch_id),
+            )
+            warehouse.issues.write(stamped(issues, Run.start()), batch_id)
+        warehouse.publish()
+        warehouse.reports.replace(warehouse.issues.read())
 
     def result(self) -> DataFrame:
         """The run summary of all that has landed."""
@@ -150,18 +160,15 @@ class LiveLoad(LiveIngest):
         tallies = self.tallies.read()
         return run_summary(files.read(), tallies, fact.result(), issues.read(), self.period)
 
-    def _check(self, rows: DataFrame, batch_id: int) -> None:
+    def _check(self, rows: DataFrame, batch_id: int) -> DataFrame:
         # To the duplicate check null is an id like any other, so it needs a key of its own.
         keyed = rows.withColumn("order_id", F.expr("coalesce('id ' || order_id, 'no id')"))
         self.first_rows.upsert(first_rows(keyed, "source_path", "source_file"), keyed, batch_id)
         moved = self.first_rows.changes(batch_id).withColumnRenamed("sign", "first_rows")
         so_far = self.tallies.read(before=batch_id)
         self.tallies.write(add_tallies(so_far, tally_everything(rows), moved), batch_id)
-
-        warehouse, profile = self.warehouse, pin(file_profile(self.tallies.read()))
-        issues = judge_profile(profile, warehouse.files.read(), self.period, self.limits)
-        warehouse.issues.replace(stamped(issues, Run.start()))
-        warehouse.reports.replace(warehouse.issues.read())
+        profile = pin(file_profile(self.tallies.read()))
+        return judge_profile(profile, self.warehouse.files.read(), self.period, self.limits)
 
 
 def file_receipts(raw: DataFrame) -> DataFrame:

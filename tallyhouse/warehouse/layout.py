@@ -1,7 +1,14 @@
-"""The warehouse: raw, fact and issue tables in one folder, and the mart views over them."""
+"""The warehouse: raw, fact and issue tables in one folder, and the mart views over them.
+
+Plain Parquet has no transaction over several tables. So a load writes an *edition* of them all that
+no reader knows of, and then publishes it with one small file. Three folders take turns: one holds
+the published edition, one the edition before it, and the next load overwrites the third.
+"""
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +21,8 @@ from tallyhouse.storage.filesystem import FileSystem
 from tallyhouse.storage.tables import DatedTable, Table
 from tallyhouse.warehouse.marts import MART_VIEWS
 
+logger = logging.getLogger(__name__)
+
 RAW_TABLE = "raw_sales_orders"
 FACT_TABLE = "fact_sales_orders"
 ISSUE_TABLE = "dq_issues"
@@ -21,78 +30,117 @@ TABLES = (RAW_TABLE, FACT_TABLE, ISSUE_TABLE)
 FILE_LIST = "loaded_files"
 LEDGER = "load_ledger"
 REPORT_FOLDER = "dq_reports"
-_LOAD_STATE = "_load_state"
+IS_BOOKED = "is_booked"
+_EDITIONS = ("edition_a", "edition_b", "edition_c")
+
+
+class NoEarlierLoadError(RuntimeError):
+    """There is no complete load to go back to."""
+
+
+class Edition:
+    """The tables of one load. Raw and fact rows are partitioned by date."""
 
+    def __init__(self, spark: SparkSession, location: str, name: str):
+        folder = f"{location}/{name}"
+        self.name = name
+        self._order_ids = f"{folder}/order_ids"
+        self.raw = DatedTable(spark, f"{folder}/{RAW_TABLE}", schemas.INGESTED_ROWS)
+        self.fact = DatedTable(spark, f"{self._order_ids}/{IS_BOOKED}=true", schemas.FACT)
+        self.issues = Table(spark, f"{folder}/{ISSUE_TABLE}", schemas.ISSUES)
+        self.files = Table(spark, f"{folder}/{FILE_LIST}", schemas.READ_FILES)
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that are published, by name."""
+        return {RAW_TABLE: self.raw, FACT_TABLE: self.fact, ISSUE_TABLE: self.issues}
+
+    def replace_raw(self, raw: DataFrame, gather: bool = True) -> None:
+        """Replace the raw table, which keeps whatever extra columns the rows have."""
+        self.raw = DatedTable(raw.sparkSession, self.raw.path, raw.schema, gather=gather)
+        self.raw.replace(raw)
 
-class UnfinishedLoadError(RuntimeError):
-    """The warehouse's tables stem from different loads, so their figures do not add up."""
+    def replace_order_ids(self, order_ids: DataFrame) -> DataFrame:
+        """Store one row per order id and read them back. Those ``is_booked`` are the fact table."""
+        table = DatedTable(self.fact.spark, self._order_ids, order_ids.schema, within=[IS_BOOKED])
+        table.replace(order_ids)
+        return table.read()
 
 
 class Warehouse(Database):
-    """The warehouse that a batch load replaces. Raw and fact rows are partitioned by date."""
+    """The warehouse that a batch load replaces."""
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         super().__init__(spark, location, name)
-        self.raw = DatedTable(spark, f"{self.location}/{RAW_TABLE}", schemas.INGESTED_ROWS)
-        self.fact = DatedTable(spark, f"{self.location}/{FACT_TABLE}", schemas.FACT)
-        self.issues = Table(spark, f"{self.location}/{ISSUE_TABLE}", schemas.ISSUES)
-        self.files = Table(spark, f"{self.location}/{FILE_LIST}", schemas.READ_FILES)
         self.ledger = Table(spark, f"{self.location}/{LEDGER}", schemas.LEDGER)
         self.reports = QualityReports(spark, f"{self.location}/{REPORT_FOLDER}")
         self._storage = FileSystem(spark, self.location)
-        self._state = f"{self.location}/{_LOAD_STATE}"
+        self._log = f"{self.location}/_published"
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, name: str | None = None) -> Warehouse:
-        """A warehouse to read from, without changing a file. It must be there and be complete."""
+        """The last complete load, to read from. No file is changed and no table dropped."""
         warehouse = cls(spark, location, name)
-        if warehouse.is_loading():
-            raise UnfinishedLoadError(
-                f"The last load of {location} has not finished. Wait for it, or run it again."
-            )
-        if absent := [name for name, table in warehouse.tables().items() if not table.exists()]:
-            raise FileNotFoundError(
-                f"No warehouse at {location}: it lacks {', '.join(absent)}. Run the load first."
-            )
-        if all(map(warehouse.has, MART_VIEWS)):
-            for table_name, table in warehouse.tables().items():
-                warehouse.refresh_table(table_name, table)
-        else:
-            warehouse.publish()
+        if not warehouse._complete_editions():
+            raise FileNotFoundError(f"No warehouse at {location} is complete. Run the load first.")
+        warehouse._point_at(warehouse.edition)
         return warehouse
 
-    def tables(self) -> dict[str, Table]:
-        """The tables that are published, by name."""
-        return {RAW_TABLE: self.raw, FACT_TABLE: self.fact, ISSUE_TABLE: self.issues}
-
-    @contextmanager
-    def loading(self) -> Iterator[None]:
-        """Replace the tables within this block; they are published when it ends without an error.
-
-        Plain Parquet has no transaction over several tables. Instead, ``open`` refuses the
-        warehouse from the start of a load until one has come to its end.
-        """
-        self._storage.write_text(self._state, "loading")
-        yield
-        self.publish()
-        self._storage.write_text(self._state, "complete")
-
-    def is_loading(self) -> bool:
-        """Whether a load is running, or was stopped and has not been run again."""
-        storage = self._storage
-        return storage.exists(self._state) and storage.read_text(self._state) != "complete"
+    @property
+    def edition(self) -> Edition:
+        """The tables of the last complete load. Without one, they are empty until written."""
+        return Edition(self.spark, self.location, (self._complete_editions() or _EDITIONS)[0])
 
-    def replace_raw(self, raw: DataFrame, gather: bool = True) -> None:
-        """Replace the raw table, which keeps whatever extra columns the rows have."""
-        self.raw = DatedTable(self.spark, self.raw.path, raw.schema, gather=gather)
-        self.raw.replace(raw)
+    @property
+    def files(self) -> Table:
+        """The files that the last complete load found, with their read status."""
+        return self.edition.files
 
-    def publish(self) -> None:
-        """Put the three tables and then the four views into the catalog."""
-        for name, table in self.tables().items():
-            self.publish_table(name, table)
+    @contextmanager
+    def loading(self) -> Iterator[Edition]:
+        """Give an edition to replace all tables of. It is published if the block ends well."""
+        complete = self._complete_editions()
+        free = next(name for name in _EDITIONS if name not in complete)
+        yield (edition := Edition(self.spark, self.location, free))
+        for name, table in edition.tables().items():
+            self._storage.make_folder(table.path)
+            self.publish_table(f"{free}_{name}", table, anew=True)
+        self._publish(edition, complete[:1])
+
+    def revert(self) -> None:
+        """Take the last load back, and publish the complete one before it again."""
+        if not (earlier := self._complete_editions()[1:]):
+            raise NoEarlierLoadError(f"{self.location} has no earlier complete load to revert to.")
+        self._publish(Edition(self.spark, self.location, earlier[0]), earlier[1:])
+
+    def _publish(self, edition: Edition, earlier: list[str]) -> None:
+        # Nothing is overwritten, so a stop leaves either the old entry or the new one as the last.
+        self._storage.write_text(f"{self._log}/draft", json.dumps([edition.name, *earlier]))
+        self._storage.rename(f"{self._log}/draft", f"{self._log}/{self._last_entry() + 1}")
+        logger.info("%s of %s is published as database %s", edition.name, self.location, self.name)
+        self._point_at(edition)
+        self.reports.replace(edition.issues.read())
+
+    def _point_at(self, edition: Edition) -> None:
+        """Make the usual names, which are views so that they are never absent, show an edition."""
+        for name, table in edition.tables().items():
+            self.publish_table(f"{edition.name}_{name}", table)
+        for name in TABLES:
+            self.publish_view(name, f"SELECT * FROM {self.full_name(f'{edition.name}_{name}')}")
         publish_marts(self)
 
+    def _complete_editions(self) -> list[str]:
+        """The published edition, and then the one that a revert would go back to."""
+        entry = self._last_entry()
+        return json.loads(self._storage.read_text(f"{self._log}/{entry}")) if entry else []
+
+    def _last_entry(self) -> int:
+        """The log's entries are numbered from 1 without gaps, so few probes find the last."""
+        found, step = 0, 1
+        while step:
+            exists = self._storage.exists(f"{self._log}/{found + step}")
+            found, step = (found + step, step * 2) if exists else (found, step // 2)
+        return found
+
 
 def publish_marts(database: Database) -> None:
     """Create or replace the mart views over a database's fact and issue tables."""

@@ -94,6 +94,27 @@ def fact_frame(spark: SparkSession, *orders: dict) -> DataFrame:
     return table(spark, schemas.FACT, orders)
 
 
+def run_time(day: int) -> datetime:
+    return datetime.combine(march(day), time(6))
+
+
+def logged_issue(run_id: str, day: int, **changes) -> dict:
+    """One duplicate row that a run has found, unless changed."""
+    return {
+        "dataset_path": "shop",
+        "run_id": run_id,
+        "run_timestamp": run_time(day),
+        "check_name": "duplicate_check",
+        "severity": "warning",
+        "status": "fail",
+        "source_file": "x.csv",
+        "business_date": "2025-03-01",
+        "affected_column": "",
+        "affected_rows": 1,
+        "message": "",
+    } | changes
+
+
 def csv_text(*rows: dict) -> str:
     lines = [",".join(row[name] or "" for name in schemas.BUSINESS_COLUMNS) for row in rows]
     return "\n".join([HEADER, *lines, ""])

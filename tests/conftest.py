@@ -5,7 +5,6 @@ import pytest
 from tallyhouse.operators import lookups
 from tallyhouse.session import build_session
 from tallyhouse.sources import csv_records
-from tallyhouse.storage.scratch import stage
 from tests import awkward
 
 
@@ -27,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of about 20,000 raw rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -66,15 +67,6 @@ def set_conf(spark):
 
 
 @pytest.fixture
-def split_csv_every(spark, set_conf, monkeypatch):
+def split_csv_every(monkeypatch):
     """Have CSV files read in tiny splits, without cutting up the staged tables likewise."""
-    setting = "spark.sql.files.maxPartitionBytes"
-    usual = spark.conf.get(setting)
-
-    def stage_and_restore(rows):
-        staged = stage(rows)
-        set_conf(setting, usual)
-        return staged
-
-    monkeypatch.setattr(csv_records, "stage", stage_and_restore)
-    return lambda split_bytes: set_conf(setting, split_bytes)
+    return lambda size: monkeypatch.setattr(csv_records, "_split_bytes", lambda spark: size)

@@ -1,3 +1,4 @@
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -43,11 +44,12 @@ def loaded(run, home):
 def test_a_load_with_critical_issues_succeeds_and_says_so(loaded):
     assert "overall_status|critical" in loaded
     assert "total_net_revenue|$66.00" in loaded
-    assert "|sales_2025-03-03.csv|empty|" in loaded
+    assert "Failedfile:sales_2025-03-03.csv(empty)" in loaded
+    assert re.findall("Missingdate:(.*)", loaded) == [str(march(day)) for day in range(4, 32)]
 
 
 def test_a_load_appends_its_issues_to_the_history(spark, home, loaded):
-    issues = Warehouse(spark, str(home / "warehouse")).issues.read()
+    issues = Warehouse(spark, str(home / "warehouse")).edition.issues.read()
     history = IssueHistory(spark, str(home / "warehouse/issue_history")).read()
     assert rows_of(history.select(*issues.columns)) == rows_of(issues)
 
@@ -57,9 +59,19 @@ def test_the_dashboard_takes_a_filter(run, home, loaded):
     assert "total_net|$6.00" in run("dashboard", home / "warehouse", *choice)
 
 
+def test_the_dashboard_says_why_it_is_critical_and_cuts_nothing_silently(spark, run, home, loaded):
+    printed = run("dashboard", home / "warehouse")
+    assert "|Date|Orders|Gross($)|Discount($)|Net($)|" in printed
+    assert "|BusinessRuleViolation|critical|1|" in printed and "Allcheckspassed" not in printed
+    printed = run("dashboard", home / "warehouse", "--rows", "3", "--output", home / "panels")
+    assert "Openissues(thefirst3of30rows)" in printed
+    assert spark.read.parquet(str(home / "panels/open_issues")).count() == 30
+
+
 def test_a_date_is_investigated(run, home, loaded):
     printed = run("investigate", home / "warehouse", "2025-03-02")
     assert "rows_removed|1" in printed
+    assert "|SourceFile|Orders|UnitsSold|Gross($)|Discount($)|Net($)|" in printed
     assert "|business_rule_check|critical|" in printed
 
 
@@ -87,10 +99,14 @@ def test_only_released_dates_are_shared(spark, run, home, loaded):
 def test_verify_fails_on_a_doubled_order(spark, run, home, loaded, tmp_path):
     run("verify", home / "warehouse")
     stored, edited = Warehouse(spark, str(home / "warehouse")), Warehouse(spark, str(tmp_path))
-    edited.raw.replace(stored.raw.read())
-    edited.issues.replace(stored.issues.read())
-    edited.fact.replace(fact_frame(spark, order("a", 1), order("a", 2)))
+    with edited.loading() as edition:
+        edition.raw.replace(stored.edition.raw.read())
+        edition.issues.replace(stored.edition.issues.read().where("status = 'pass'"))
+        edition.fact.replace(fact_frame(spark, order("a", 1)))
+        edition.fact.append(fact_frame(spark, order("a", 2), order("b", 1)))
+    assert "of1dates" in run("compact", tmp_path)
     assert "|unique_order_id|1|a|" in run("verify", tmp_path, code=1)
+    assert "Allcheckspassed." in run("dashboard", tmp_path)
 
 
 def test_a_live_warehouse_is_caught_up_and_read(run, tmp_path):
@@ -100,7 +116,9 @@ def test_a_live_warehouse_is_caught_up_and_read(run, tmp_path):
     assert "total_net|$66.00" in run("dashboard", tmp_path / "live", "--live")
 
 
-@pytest.mark.parametrize("command", [["load", "nowhere"], ["dashboard"], ["verify", "--live"]])
+@pytest.mark.parametrize(
+    "command", [["load", "nowhere"], ["dashboard"], ["verify", "--live"], ["revert"]]
+)
 def test_what_is_absent_is_one_line_of_error(run, tmp_path, capsys, command):
     run(*command, tmp_path, code=1)
     assert capsys.readouterr().err.startswith("tallyhouse: ")

@@ -1,6 +1,8 @@
 """How the jobs run: what they read and shuffle, and that hot keys and failed tasks do no harm."""
 
 import re
+from collections.abc import Iterator
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.cleaning import audit
 from tallyhouse.cleaning.orders import fact_orders
-from tallyhouse.plans.load import inventory, rebuild, replace_raw_rows
+from tallyhouse.plans import merges
+from tallyhouse.plans.load import inventory, load_folder, rebuild, replace_raw_rows
 from tallyhouse.quality import checks, nulls
 from tallyhouse.reporting import dashboard, investigation
 from tallyhouse.sources import tables
@@ -19,9 +22,10 @@ from tallyhouse.sources.discovery import discover
 from tallyhouse.sources.ingest import read_files
 from tallyhouse.statements import statement
 from tallyhouse.storage.tables import DatedTable
+from tallyhouse.streaming.monitors import resent_rows
 from tallyhouse.warehouse import marts
 from tallyhouse.warehouse.layout import Warehouse
-from tests.builders import csv_text, raw_row, write_files
+from tests.builders import csv_text, raw_frame, raw_row, write_files
 from tests.comparing import assert_matches_sql
 
 
@@ -39,6 +43,22 @@ def rows_per_task(frame: DataFrame) -> list[int]:
     return [rows for _, rows in frame.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def shuffles_of(spark, action) -> list[int]:
+    """How many rows each stage of the action writes to a shuffle."""
+
+    def stages() -> Iterator:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (newest_first.apply(number) for number in range(newest_first.size()))
+
+    last_before = next(stages()).stageId()
+    action()
+    new = takewhile(lambda stage: stage.stageId() > last_before, stages())
+    return [stage.shuffleWriteRecords() for stage in new]
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -96,11 +116,45 @@ def test_one_long_file_is_spread_over_tasks(
     assert max(counts) < 333
 
 
+def test_a_load_shuffles_its_rows_once_by_id_and_once_by_date(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [raw_row(str(number)) for number in range(3000)]
+    folder = write_files(tmp_path / "drop", {"sales_2025-03-01.csv": csv_text(*rows)})
+    warehouse, files = Warehouse(spark, str(tmp_path / "warehouse")), discover(spark, folder)
+    assert max(shuffles_of(spark, lambda: replace_raw_rows(files, folder, warehouse.edition))) == 1
+    loading = shuffles_of(spark, lambda: load_folder(folder, warehouse))
+    assert [rows for rows in loading if rows > 100] == [3000, 3000]
+
+
+def test_investigating_dates_shuffles_the_order_ids_once(spark, sample_dir):
+    ids = tables.raw_orders(spark, sample_dir).select("order_id").distinct().count()
+    moved = shuffles_of(spark, lambda: investigation.date_investigation(spark, sample_dir).collect())
+    assert len([rows for rows in moved if rows >= ids]) == 1
+
+
+@pytest.mark.parametrize(
+    "merge",
+    [
+        lambda fact, raw: merges.insert_new_orders(fact, fact_orders(raw)),
+        lambda fact, raw: merges.upsert_late_orders(fact, fact_orders(raw)),
+        merges.replace_redelivered_dates,
+        lambda fact, raw: resent_rows(raw, fact.read()).collect(),
+    ],
+)
+def test_a_small_load_does_not_shuffle_the_history(spark, sample_dir, tmp_path, set_conf, merge):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 5000)
+    two_dates = F.expr("date_add(DATE '2025-03-01', pmod(hash(order_id), 2))")
+    fact = DatedTable(spark, str(tmp_path), schemas.FACT)
+    fact.replace(tables.stored_orders(spark, sample_dir).withColumn("business_date", two_dates))
+    raw = raw_frame(spark, raw_row("new"), raw_row(fact.read().first().order_id))
+    assert fact.read().count() > 5000 and max(shuffles_of(spark, lambda: merge(fact, raw))) <= 4
+
+
 def test_the_short_files_of_many_shops_are_stored_as_one(spark, tmp_path):
     files = {f"shop-{n}/sales_2025-03-01.csv": csv_text(raw_row(str(n))) for n in range(40)}
-    folder, warehouse = write_files(tmp_path / "drop", files), Warehouse(spark, str(tmp_path))
-    replace_raw_rows(discover(spark, folder), folder, warehouse)
-    assert (warehouse.raw.read().count(), len(warehouse.raw.read().inputFiles())) == (40, 1)
+    folder, edition = write_files(tmp_path / "drop", files), Warehouse(spark, str(tmp_path)).edition
+    replace_raw_rows(discover(spark, folder), folder, edition)
+    assert (edition.raw.read().count(), len(edition.raw.read().inputFiles())) == (40, 1)
 
 
 def test_a_peak_date_is_written_by_several_tasks(spark, sample_dir, tmp_path, set_conf):

@@ -5,14 +5,16 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.csv_text import split_fields, unquote
+from tallyhouse.sources import csv_splits
 from tallyhouse.sources.csv_records import CsvRecords
-from tallyhouse.sources.discovery import discover
+from tallyhouse.sources.discovery import discover, sales_files
 from tallyhouse.sources.ingest import NULL_TOKENS, read_files
-from tests.builders import march, write_files
+from tests.builders import march, table, write_files
 
 NOT_NULL = [" n/a", "none", "nan", "#N/A", "Null", " "]
 FILES = {
@@ -119,6 +121,26 @@ def test_a_file_in_another_encoding_fails_alone(spark, tmp_path):
     assert [row.region for row in ingest.rows().collect()] == ["Süd"]
 
 
+def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
+    folder = write_files(tmp_path, {f"good: [1]/{NAME}": "qty\n1\n", f"folder/{NAME}/x": ""})
+    (tmp_path / "loop").mkdir()
+    (tmp_path / "loop" / NAME).symlink_to(NAME)
+    statuses = {"folder": "unreadable", "good: [1]": "ok", "loop": "gone", "nowhere": "gone"}
+    listing = table(spark, schemas.LISTING, [{"file_path": f"{at}/{NAME}"} for at in statuses])
+    ingest = read_files(sales_files(listing), folder)
+    found = [file.read_status for file in ingest.files.orderBy("file_path").collect()]
+    assert found == list(statuses.values())
+    assert [row.qty for row in ingest.rows().collect()] == ["1"]
+
+
+def test_a_file_is_never_read_by_the_header_of_an_earlier_version(spark, tmp_path):
+    folder = write_files(tmp_path, {NAME: "qty\n1\n"})
+    ingest = read_files(discover(spark, folder), folder)
+    write_files(tmp_path, {NAME: "region\nEast\n"})
+    with pytest.raises(PythonException, match="has changed"):
+        ingest.rows().collect()
+
+
 def test_headers_and_failures_are_found_wherever_files_are_split(spark, tmp_path, split_csv_every):
     files = {
         f"a/{NAME}": "\n" * 40 + 'qty,"a long\nand broken\nname",order_id\n1,x,a\n2,y,b\n',
@@ -135,10 +157,10 @@ def test_headers_and_failures_are_found_wherever_files_are_split(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("split_bytes", "block_lines"), [(23, 100), (150, 100), (400, 3), (10**6, 1), (10**6, 10_000)]
+    ("split_bytes", "block_bytes"), [(23, 999), (150, 999), (400, 30), (10**6, 1), (10**6, 10**6)]
 )
 def test_records_equal_pythons_csv_reader_wherever_files_are_split(
-    spark, tmp_path, set_conf, split_csv_every, split_bytes, block_lines
+    spark, tmp_path, monkeypatch, split_csv_every, split_bytes, block_bytes
 ):
     draw = random.Random(split_bytes)
     fields = ["", "x", "é🌿", '5" pan', '""', '"a,b"', '"a""\n""b"', '"\n\n\n"', '"a"tail', '",\n,"']
@@ -148,14 +170,17 @@ def test_records_equal_pythons_csv_reader_wherever_files_are_split(
         for name in ("one.csv", "two.csv")
     }
     split_csv_every(split_bytes)
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", block_lines)
-    records = CsvRecords.read(spark, write_files(tmp_path, texts), list(texts))
+    monkeypatch.setattr(csv_splits, "BLOCK_BYTES", block_bytes)
+    files = table(spark, schemas.LISTING, [{"file_path": name} for name in texts])
+    records = CsvRecords.survey(files, write_files(tmp_path, texts))
     assert records.splits.count() >= sum(map(len, texts.values())) / split_bytes / 2
     fields = F.transform(split_fields(F.col("text")), unquote)
-    found = records.rows().select("file_path", "record_number", "width", fields).collect()
+    found = records.rows(files, "file_path").select("file_path", "record_number", fields).collect()
     expected = [
-        (name, number, len(record), record)
+        (name, number, record)
         for name, text in texts.items()
         for number, record in enumerate(filter(None, csv.reader(io.StringIO(text))))
     ]
     assert sorted(map(tuple, found)) == expected
+    widths = records.splits.select(F.inline("widths")).groupBy("width").sum("count").collect()
+    assert widths == [(4, len(expected))]

@@ -5,16 +5,16 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.cleaning.orders import fact_orders
-from tallyhouse.plans.load import inventory, load_folder, run_summary
+from tallyhouse.plans.load import inventory, load_folder, load_gaps, run_summary
 from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.profile import tally_everything
 from tallyhouse.quality.reports import QualityReports
-from tallyhouse.reporting.dashboard import OrderFilter, dashboard_figures
+from tallyhouse.reporting.dashboard import OrderFilter, dashboard_figures, dashboard_panels
 from tallyhouse.reporting.investigation import investigate
 from tallyhouse.settings import REPORTING_PERIOD, Period
 from tallyhouse.sources import tables
 from tallyhouse.statements import statement
-from tallyhouse.warehouse.layout import UnfinishedLoadError, Warehouse
+from tallyhouse.warehouse.layout import Edition, NoEarlierLoadError, Warehouse
 from tests.builders import HEADER, Stop, csv_text, march, raw_row, stop, table, write_files
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -78,6 +78,31 @@ def test_failed_files_are_listed(warehouse, summary):
     assert rows_of(failed) == [("sales_2025-03-03.csv", "empty")]
 
 
+def test_the_gaps_are_named(warehouse, summary):
+    assert load_gaps(warehouse.files.read(), Period(march(0), march(4))).collect() == [
+        ("missing_date", march(0), None, None),
+        ("missing_date", march(4), None, None),
+        ("failed_file", march(3), "sales_2025-03-03.csv", "sales_2025-03-03.csv"),
+    ]
+
+
+def test_the_dashboard_lists_each_checks_open_issues(warehouse, summary):
+    assert [(*row[:4], row.severity) for row in dashboard_panels(warehouse).issue_rows.collect()] == [
+        (2, "Duplicate Orders", "warning", 1, "warning"),
+        (4, "Null Spike", "warning", 1, "warning"),
+        (5, "Missing / Late Files", "warning", 2, "warning"),
+        (5, "Missing / Late Files", "warning", 2, "info"),
+        (6, "Business Rule Violation", "critical", 1, "critical"),
+    ]
+
+
+def test_opening_drops_no_table(spark, warehouse, summary, monkeypatch):
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    Warehouse.open(spark, warehouse.location, "finance")
+    assert statements and not [text for text in statements if "DROP" in text]
+
+
 def test_reports_are_plain_json_and_csv_of_one_run(home, warehouse, summary):
     reports = home / "warehouse/dq_reports"
     report = json.loads("".join(p.read_text() for p in reports.glob("latest_dq_report/*.json")))
@@ -129,7 +154,7 @@ def test_an_absent_warehouse_is_a_clear_error(spark, tmp_path):
 def test_an_absent_drop_folder_leaves_the_warehouse_readable(spark, tmp_path, warehouse, summary):
     with pytest.raises(FileNotFoundError, match="drop folder"):
         load_folder(str(tmp_path / "nowhere"), warehouse)
-    assert Warehouse.open(spark, warehouse.location, "finance").fact.read().count() == 3
+    assert Warehouse.open(spark, warehouse.location, "finance").edition.fact.read().count() == 3
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, summary):
@@ -140,16 +165,23 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, sum
     assert spark.table("taken.raw_sales_orders").count() == 2
 
 
-def test_a_rerun_after_a_stop_shows_only_itself(spark, tmp_path, monkeypatch, warehouse, summary):
+def test_readers_see_only_complete_loads(spark, tmp_path, monkeypatch, warehouse, summary):
     reloaded = Warehouse(spark, str(tmp_path / "warehouse"))
     load_folder(write_files(tmp_path / "drop", ON_TIME), reloaded, PERIOD)
     assert reloaded.table("mart_daily_revenue").first().net_revenue == 60
     folder = write_files(tmp_path / "drop", LATE)
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(reloaded.fact, "replace", stop)
-        load_folder(folder, reloaded, PERIOD)
-    with pytest.raises(UnfinishedLoadError):
-        Warehouse.open(spark, reloaded.location)
+    first = rows_of(inventory(reloaded))
+
+    def load_and_stop():
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Edition, "replace_order_ids", stop)
+            load_folder(folder, reloaded, PERIOD)
+
+    load_and_stop()
+    assert spark.sql(f"FROM {reloaded.name}.raw_sales_orders SELECT *").count() == 5
+    assert rows_of(inventory(Warehouse.open(spark, reloaded.location, "meanwhile"))) == first
+    with pytest.raises(NoEarlierLoadError):
+        reloaded.revert()
 
     assert load_folder(folder, reloaded, PERIOD).first() == summary
     reopened = Warehouse.open(spark, reloaded.location)
@@ -157,6 +189,13 @@ def test_a_rerun_after_a_stop_shows_only_itself(spark, tmp_path, monkeypatch, wa
     outputs = [reloaded.table("dq_issues"), reloaded.reports.issues(), reloaded.reports.summary()]
     assert len({row.run_id for output in outputs for row in output.collect()}) == 1
 
+    load_and_stop()
+    reloaded.revert()
+    assert rows_of(inventory(reloaded)) == first
+    assert rows_of(reloaded.reports.issues()) == rows_of(reloaded.table("dq_issues"))
+    with pytest.raises(NoEarlierLoadError):
+        reloaded.revert()
+
 
 def test_with_nothing_readable_the_tables_are_empty(spark, tmp_path):
     unreadable = {"sales_2025-03-01.csv": "", "sales_2025-03-02.csv": f"qty\n{HEADER}\n"}

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.cleaning import audit, duplicates, orders, repairs
-from tallyhouse.plans import backfill, issue_history, load, merges, release
+from tallyhouse.plans import audit_log, backfill, issue_history, load, merges, release
 from tallyhouse.quality import breaches, checks, conformance, deliveries, history, nulls
 from tallyhouse.reporting import dashboard, investigation, reconciliation, revisions, trends
 from tallyhouse.statements import statement
@@ -17,6 +17,8 @@ STATEMENTS = {
     load.fact_orders_build: "fact_orders",
     load.warehouse_rebuild: "warehouse_inventory",
     load.dashboard_refresh: "dashboard_figures",
+    load.dashboard_issue_panels: "issue_panels",
+    audit_log.order_audit_log: "order_versions",
     merges.fact_merge_new_orders: "merged_orders",
     merges.fact_upsert_late_corrections: "upserted_orders",
     merges.corrected_day_replace: "replaced_dates",

@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans.compaction import compact
 from tallyhouse.storage.batches import BatchTable, KeyedTable, SnapshotTable
 from tallyhouse.storage.scratch import scratch_root, scratch_scope, stage
 from tallyhouse.storage.tables import DatedTable
+from tallyhouse.streaming.first_rows import FirstRowTable
 from tests.builders import Stop, frame, march, stop
 
 DATED = "key string, business_date date"
@@ -110,6 +112,54 @@ def test_a_keyed_table_keeps_the_latest_row_and_compacts(spark, tmp_path):
     assert folders == {"batch_id=2", "batch_id=3"}
 
 
+def test_old_snapshots_go_but_never_those_of_another_writer(spark, tmp_path):
+    earlier, table = (SnapshotTable(spark, str(tmp_path), StructType.fromDDL(KEYED)) for _ in "12")
+    for batch_id in range(8):
+        (table if batch_id else earlier).write(frame(spark, KEYED, [("a", batch_id)]), batch_id)
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == list("04567")
+
+
+def test_first_rows_are_compacted_and_a_stop_meanwhile_loses_none(spark, tmp_path):
+    ddl = "order_id string, source_path string, row_number_in_file long"
+    table = FirstRowTable(spark, str(tmp_path), StructType.fromDDL(ddl), ["row_number_in_file"])
+    table.versions.compact_every, expected = 3, {}
+    for batch_id in range(10):
+        (tmp_path / f"batch_id={batch_id}").mkdir()
+        (tmp_path / f"batch_id={batch_id}/part-torn.parquet").write_text("made up: half a file")
+        assert {row[0]: row[2] for row in table.read().collect()} == expected
+        arriving = {f"new {batch_id}": 0, "displacing": -batch_id, "repeated": batch_id}
+        rows = frame(spark, ddl, [(key, "file", number) for key, number in arriving.items()])
+        table.upsert(rows, rows, batch_id)
+        expected |= arriving | {"repeated": 0}
+        assert len(table.versions.batch_ids()) <= 3 and len(list(tmp_path.iterdir())) <= 6
+    assert sorted(table.changes(9).collect()) == [(-9, 1), (-8, -1), (0, 1)]
+    assert table.read().count() == len(expected)
+
+
+def test_compaction_joins_only_what_needs_it_and_survives_a_stop(spark, table, monkeypatch):
+    for key in "xyz":
+        table.append(dated(spark, **{key: 1, key.upper(): 2}))
+    untouched = [path for path in table.read().inputFiles() if "03-03" in path]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(table, "overwrite_dates", stop)
+        compact(table)
+    table.recover()
+    table.append(dated(spark, w=1))
+    assert compact(table) == [march(1)]
+    assert (keys(table), len(table.read().inputFiles())) == ("XYZabcdwxyz", 3)
+    assert set(untouched) < set(table.read().inputFiles())
+    assert compact(table) == []
+
+
+def test_a_large_date_is_compacted_towards_the_target_size(spark, table):
+    rows = spark.range(0, 4000, 1, 40).selectExpr("md5(string(id)) key", "DATE '2025-03-09'")
+    rows = rows.toDF("key", "business_date")
+    DatedTable(spark, table.path, table.schema, gather=False).replace(rows)
+    assert compact(table, target_bytes=30_000) == [march(9)]
+    assert 2 <= len(table.read().inputFiles()) <= 6 and table.read().distinct().count() == 4000
+    assert compact(table, target_bytes=30_000) == []
+
+
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = stage(spark.range(3))

@@ -3,18 +3,20 @@
 from contextlib import contextmanager
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.plans.load import load_folder
+from tallyhouse.plans.load import inventory, load_folder
 from tallyhouse.settings import Period
 from tallyhouse.sources import tables
-from tallyhouse.sources.streams import ArrivalLog, in_batches, stream_table
+from tallyhouse.sources.streams import ArrivalLog, BatchSize, replay, stream_table
 from tallyhouse.statements import statement
 from tallyhouse.storage.tables import Table
-from tallyhouse.streaming.load import LiveIngest, LiveLoad, file_receipts
+from tallyhouse.streaming import monitors, revenue
+from tallyhouse.streaming.load import LiveIngest, LiveLoad, LiveWarehouse, file_receipts
 from tallyhouse.streaming.monitors import (
     CriticalAlerts,
     FileQualityMonitor,
@@ -22,7 +24,7 @@ from tallyhouse.streaming.monitors import (
     ResentOrderWatch,
 )
 from tallyhouse.streaming.revenue import LiveDailyRevenue, LiveFact, LiveHourlyRevenue
-from tallyhouse.warehouse.layout import Warehouse
+from tallyhouse.warehouse.layout import TABLES, Warehouse
 from tallyhouse.warehouse.marts import MART_VIEWS
 from tests.builders import (
     Stop,
@@ -32,12 +34,19 @@ from tests.builders import (
     raw_frame,
     raw_row,
     sales_file,
+    stop,
     table,
     write_files,
 )
 from tests.comparing import assert_matches_sql, rows_of
 
 
+def in_batches(rows, folder: str, batches: int):
+    stored = Table(rows.sparkSession, f"{folder}/rows", rows.schema)
+    stored.replace(rows)
+    return replay(stored, folder, BatchSize(min_batches=batches))
+
+
 @contextmanager
 def killed(job, last_batch: int):
     """Kill the job when it has written a batch but not yet told its checkpoint so."""
@@ -79,10 +88,8 @@ def test_a_shuffled_stream_that_is_killed_and_resumed(
     assert_matches_sql(new_job().catch_up(stream), statement(expected), awkward_dir)
 
 
-@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (6, False)])
-def test_a_backfill_resumes_without_counting_a_row_twice(
-    spark, awkward_dir, tmp_path, files, is_copied
-):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_resumes_without_counting_a_row_twice(spark, awkward_dir, tmp_path, files):
     data_dir, location = str(tmp_path / "tables"), tmp_path / "job"
     log = tables.issue_log(spark, awkward_dir)
     log.repartition(files).write.parquet(tables.location(data_dir, "issue_log"))
@@ -91,7 +98,42 @@ def test_a_backfill_resumes_without_counting_a_row_twice(
     for _ in range(2):
         alerts = CriticalAlerts(spark, str(location)).backfill(data_dir, "issue_log")
         assert_matches_sql(alerts, statement("critical_alerts"), awkward_dir)
-    assert (location / "replayed_issue_log").exists() == is_copied
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "expected"),
+    [
+        (revenue.stream_fact_upsert, "raw_orders", "fact_orders"),
+        (revenue.stream_daily_revenue, "raw_orders", "kept_daily_revenue"),
+        (revenue.stream_hourly_region_revenue, "stored_orders", "hourly_revenue"),
+        (monitors.stream_file_quality_monitor, "raw_orders", "file_statuses"),
+        (monitors.stream_resent_order_watch, "raw_orders", "resent_rows"),
+        (monitors.stream_freshness_monitor, "raw_files", "delivery_board"),
+        (monitors.stream_critical_alerts, "issue_log", "critical_alerts"),
+    ],
+)
+def test_a_job_follows_a_table_that_grows_from_one_file_to_four(
+    spark, awkward_dir, tmp_path, set_conf, job, source, expected
+):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    rows = pq.read_table(tables.location(awkward_dir, source))
+    (tmp_path / f"{source}.parquet").mkdir()
+    if source != "stored_orders":
+        (tmp_path / "stored_orders.parquet").symlink_to(f"{awkward_dir}/stored_orders.parquet")
+    for new_files in ([0], [1], [2, 3]):
+        for number in new_files:
+            pq.write_table(rows[number::4], tmp_path / f"{source}.parquet/part-{number}.parquet")
+        result = job(spark, str(tmp_path), str(tmp_path / "job"))
+        assert_matches_sql(result, statement(expected), str(tmp_path))
+
+
+def test_no_batch_is_larger_than_asked(spark, tmp_path):
+    stored, sizes = Table(spark, str(tmp_path / "rows [1]"), spark.range(0).schema), []
+    stored.replace(spark.range(0, 1000, 1, 1))
+    stream = replay(stored, str(tmp_path / "replay [1]"), BatchSize(files=3, rows_per_file=50))
+    counting = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    assert (sum(sizes), max(sizes)) == (1000, 150)
 
 
 def test_a_backfill_from_an_absent_table_is_an_error(spark, tmp_path):
@@ -164,12 +206,17 @@ def test_the_live_warehouse_equals_a_full_reload_after_every_batch(spark, tmp_pa
         write_files(tmp_path / "drop", files)
         arrivals.poll()
         if files is late:
+            stopping, before = new_job(), rows_of(inventory(reloaded))
+            stopping.warehouse.issues.write = stop
+            with pytest.raises(StreamingQueryException, match="Stop"):
+                stopping.catch_up(arrivals.stream())
+            assert rows_of(inventory(LiveWarehouse.open(spark, stopping.location))) == before
             with killed(new_job(), last_batch=batch_id) as job:
                 job.catch_up(arrivals.stream())
         job = new_job()
         summary = job.catch_up(arrivals.stream())
         assert rows_of(summary) == rows_of(load_folder(arrivals.folder, reloaded, period))
         assert rows_of(job.warehouse.reports.issues()) == rows_of(job.warehouse.table("dq_issues"))
-        for name in [*reloaded.tables(), *MART_VIEWS]:
+        for name in [*TABLES, *MART_VIEWS]:
             expected = reloaded.table(name).drop("run_id", "run_timestamp", "ingested_at")
             assert rows_of(job.warehouse.table(name).select(*expected.columns)) == rows_of(expected)
