@@ -70,7 +70,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     warehouse, run = Warehouse(spark, options.warehouse, options.database), Run.start()
     summary = load_folder(options.drop_folder, warehouse, options.month, run=run)
     if options.keep_history:
-        issues = warehouse.issues.read().drop("run_id", "run_timestamp")
+        issues = warehouse.table(ISSUE_TABLE).drop("run_id", "run_timestamp")
         _history(spark, options).record(issues, run, options.drop_folder)
     _show_run(options, summary, warehouse.files.read())
 

@@ -30,9 +30,11 @@ class BatchSize:
 def stream_table(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows that a table holds and is later appended, as a stream with its declared schema."""
     reader = table.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
+    if (path := literal_path(table.path)) != table.path:
+        # Where paths hold glob characters, Spark reads all files of a batch once for each of them.
+        files_per_batch = 1
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = literal_path(table.path)
     if table.exists() and not table.files.is_folder(table.path):
         # Spark streams folders and patterns only.
         folder, _, name = path.rpartition("/")

@@ -127,13 +127,14 @@ def test_a_job_follows_a_table_that_grows_from_one_file_to_four(
         assert_matches_sql(result, statement(expected), str(tmp_path))
 
 
-def test_no_batch_is_larger_than_asked(spark, tmp_path):
-    stored, sizes = Table(spark, str(tmp_path / "rows [1]"), spark.range(0).schema), []
-    stored.replace(spark.range(0, 1000, 1, 1))
-    stream = replay(stored, str(tmp_path / "replay [1]"), BatchSize(files=3, rows_per_file=50))
+@pytest.mark.parametrize("name", ["plain", "pattern [1]"])
+def test_every_row_comes_once_in_batches_no_larger_than_asked(spark, tmp_path, name):
+    stored, sizes = Table(spark, str(tmp_path / name / "rows"), spark.range(0).schema), []
+    stored.replace(spark.range(0, 600, 1, 2))
+    stream = replay(stored, str(tmp_path / name), BatchSize(files=3, rows_per_file=50))
     counting = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     counting.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
-    assert (sum(sizes), max(sizes)) == (1000, 150)
+    assert sum(sizes) == 600 and max(sizes) <= 150
 
 
 def test_a_backfill_from_an_absent_table_is_an_error(spark, tmp_path):
