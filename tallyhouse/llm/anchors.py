@@ -1,8 +1,8 @@
 """Cut texts into overlapping pieces so that equal strings of a given length get the same key.
 
 Each window of that length has an anchor: the leftmost of its short substrings with the smallest
-hash. It depends on the window's content alone. Neighbouring windows mostly have the same anchor, and
-together they form a piece. See Schleimer, Wilkerson and Aiken, "Winnowing" (SIGMOD 2003).
+hash. It depends on the window's content alone. Neighbouring windows mostly have the same anchor,
+and together they form a piece. See Schleimer, Wilkerson and Aiken, "Winnowing" (SIGMOD 2003).
 """
 
 from typing import NamedTuple

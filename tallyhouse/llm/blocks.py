@@ -92,7 +92,9 @@ def with_corpus_counts(
         bucket = (distinct >> 32).astype(np.int64)
         cuts = run_offsets(bucket)
         payload = [to_binary(values.astype(np.uint32), cuts) for values in (counts, distinct)]
-        return pa.table([sender(block, len(cuts) - 1), bucket[cuts[:-1]], *payload], schema=_TALLIES)
+        return pa.table(
+            [sender(block, len(cuts) - 1), bucket[cuts[:-1]], *payload], schema=_TALLIES
+        )
 
     def add_up(tallies: pa.Table) -> pa.Table:
         keys, cuts = from_binary(tallies["keys"], np.uint32)

@@ -57,7 +57,9 @@ def encode(
     return map_texts(documents, compute, computed, keep, byte_level.BATCH_BYTES)
 
 
-def decode(encoded: DataFrame, automaton: Automaton, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def decode(
+    encoded: DataFrame, automaton: Automaton, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """One row per input row, with the text that its ``token_ids`` spell as ``decoded``.
 
     Null spells the empty text, and null or unknown ids are skipped. Bytes that are not UTF-8, as

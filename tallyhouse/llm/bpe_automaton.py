@@ -59,7 +59,7 @@ class LabelTrie(NamedTuple):
 
 
 class Automaton(NamedTuple):
-    """Bit ``columns[token]`` of row ``lost[state]`` is set if the state has no arc for the token."""
+    """Bit ``columns[token]`` of row ``lost[state]`` is set if the state lacks that arc."""
 
     targets: np.ndarray
     columns: np.ndarray
@@ -89,7 +89,9 @@ class Automaton(NamedTuple):
         for token, state in target_of.items():
             targets[token] = states.setdefault(state, len(states))
         width = int(columns.max()) // 8 + 1
-        lost = np.frombuffer(b"".join(state.to_bytes(width, "little") for state in states), np.uint8)
+        lost = np.frombuffer(
+            b"".join(state.to_bytes(width, "little") for state in states), np.uint8
+        )
         trie = LabelTrie.of({label_of[token]: token for token in target_of})
         labels = pa.array([label_of.get(token, b"") for token in range(size + 1)], pa.binary())
         return cls(targets, columns, lost.reshape(-1, width), trie, labels, file.added_ids)
@@ -115,7 +117,8 @@ class Automaton(NamedTuple):
         after = self.targets[tokens]
         for first, stop in zip(steps[1:], steps[2:]):
             states = after[arriving[starts[first:stop]]]
-            arcs = (self.lost[states, cells[first:stop]] & bits[first:stop] == 0).nonzero()[0] + first
+            exists = self.lost[states, cells[first:stop]] & bits[first:stop] == 0
+            arcs = first + exists.nonzero()[0]
             arriving[ends[arcs]] = arcs
 
         on_path = np.zeros(len(word_of) + 1, bool)

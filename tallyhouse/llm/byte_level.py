@@ -1,8 +1,8 @@
 """Byte-level BPE tokenizer files, and the split of texts into the pieces that are encoded apart.
 
-The split is that of the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|
-\\s+(?!\\S)|\\s+``, worked out for a whole batch at once. Text repeats its pieces, so an encoder only
-ever sees the distinct ones.
+The split is that of the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+|
+?[^\\s\\p{L}\\p{N}]+| \\s+(?!\\S)|\\s+``, worked out for a whole batch at once. Text repeats its
+pieces, so an encoder only ever sees the distinct ones.
 """
 
 import codecs
@@ -74,7 +74,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(option) for option in options),
-        *(token[rule] for token in settings["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")),
+        *(t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"]),
     ]
     return (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE") and not any(extras)
 
@@ -129,9 +129,13 @@ def piece_offsets(texts: Texts, added_tokens: list[bytes]) -> np.ndarray:
 
 def _find_all(texts: Texts, tokens: list[bytes]) -> np.ndarray:
     """The starts and the ends of the leftmost, longest matches of the tokens within each text."""
-    pattern = re.compile(b"|".join(map(re.escape, sorted(tokens, key=len, reverse=True))) or b"(?!)")
+    pattern = re.compile(
+        b"|".join(map(re.escape, sorted(tokens, key=len, reverse=True))) or b"(?!)"
+    )
     data, bounds = texts.data.tobytes(), texts.offsets.tolist()
-    spans = [hit.span() for text in zip(bounds, bounds[1:]) for hit in pattern.finditer(data, *text)]
+    spans = [
+        hit.span() for text in zip(bounds, bounds[1:]) for hit in pattern.finditer(data, *text)
+    ]
     return np.array(spans, np.int64).reshape(-1, 2).T
 
 

@@ -1,8 +1,8 @@
 """An R-tree over count vectors, which finds the sets that may be similar to a given one.
 
-A set's elements are hashed into groups, and its counts per group are a point. Two sets share at most
-the sum of their coordinate minima, and the upper corner of a box bounds that for all points in it.
-See Zhang et al., "An Efficient Framework for Exact Set Similarity Search Using Tree Structure
+A set's elements are hashed into groups, and its counts per group are a point. Two sets share at
+most the sum of their coordinate minima, and the upper corner of a box bounds that for all points in
+it. See Zhang et al., "An Efficient Framework for Exact Set Similarity Search Using Tree Structure
 Indexes" (ICDE 2017).
 """
 
@@ -52,7 +52,9 @@ class CountTree:
         for boxes in self._levels:
             nodes = (nodes[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
             nodes = nodes[nodes < len(boxes.upper)]
-            overlap = np.minimum(np.minimum(boxes.upper[nodes], point).sum(axis=1), boxes.largest[nodes])
+            overlap = np.minimum(
+                np.minimum(boxes.upper[nodes], point).sum(axis=1), boxes.largest[nodes]
+            )
             slack = 100 * overlap - percent * (size + boxes.smallest[nodes] - overlap)
             nodes, slack = nodes[slack >= 0], slack[slack >= 0]
         return self._order[nodes[np.argsort(-slack, kind="stable")]]
@@ -65,4 +67,6 @@ def _packing_order(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
     widest = np.ptp(points[rows], axis=0).argmax()
     rows = rows[np.argsort(points[rows, widest], kind="stable")]
     half = 1 << (len(rows) - 1).bit_length() - 1
-    return np.concatenate([_packing_order(points, rows[:half]), _packing_order(points, rows[half:])])
+    return np.concatenate(
+        [_packing_order(points, rows[:half]), _packing_order(points, rows[half:])]
+    )

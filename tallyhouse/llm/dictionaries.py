@@ -17,8 +17,8 @@ DICTIONARY_BYTES = 32 << 10
 # Shorter matches happen by chance. The openings of windows, from this length on, are segments too.
 _MIN_MATCH = 6
 _OPENINGS = range(_MIN_MATCH, _MIN_MATCH + 3)
-# A segment is typical if it is this much likelier, in nats, that so large a share of its occurrences
-# is in toxic text than that it occurs anywhere alike.
+# A segment is typical if its counts fit "toxic text has this share of it" better, by so many nats,
+# than "it occurs anywhere alike".
 _MIN_EVIDENCE = 7.0
 _TYPICAL_SHARE = 0.85
 # Zstandard stores a short input as it is unless that wastes several bytes. With this tail it never
@@ -36,14 +36,16 @@ class DictionaryPair(NamedTuple):
 
     @classmethod
     def train(cls, counts: pd.DataFrame) -> Self:
-        """Train on windows, the index, and how many ``toxic`` and ``ordinary`` documents have each."""
+        """Train on how many ``toxic`` and ``ordinary`` documents hold each window of the index."""
         toxic_share = (counts.toxic.sum() + 1) / (counts.to_numpy().sum() + 2)
         typical_share = toxic_share + _TYPICAL_SHARE * (1 - toxic_share)
         pro = math.log(typical_share / toxic_share)
         contra = math.log(1 - _TYPICAL_SHARE)
         evidence = counts.toxic * pro + counts.ordinary * contra
 
-        openings = [evidence.groupby([text[:size] for text in counts.index]).sum() for size in _OPENINGS]
+        openings = [
+            evidence.groupby([text[:size] for text in counts.index]).sum() for size in _OPENINGS
+        ]
         segments = pd.concat([evidence, *openings])
         toxic = _content(segments[segments >= _MIN_EVIDENCE])
 
@@ -82,4 +84,6 @@ def _savings(content: bytes, windows: Iterable[bytes]) -> np.ndarray:
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     overhead = len(compress(b" " + _TAIL)) - 1
-    return overhead + np.array([len(text) - len(compress(text + _TAIL)) for text in windows], np.int64)
+    return overhead + np.array(
+        [len(text) - len(compress(text + _TAIL)) for text in windows], np.int64
+    )

@@ -56,9 +56,10 @@ _LINKS = pa.schema({"doc_id": pa.int64(), "partner_id": pa.int64(), "similarity"
 class Similarity:
     """When two documents link, and how they are searched. Only the first two decide the result.
 
-    A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case. With
-    fewer words it is that one sequence. Sets link at a Jaccard similarity of ``percent`` or more.
-    Count vectors have ``groups`` dimensions, and a tile holds about ``tile_shingles`` shingles.
+    A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case.
+    With fewer words it is that one sequence. Sets link at a Jaccard similarity of ``percent`` or
+    more. Count vectors have ``groups`` dimensions, and a tile holds about ``tile_shingles``
+    shingles.
     """
 
     shingle_words: int = 5
@@ -67,7 +68,8 @@ class Similarity:
     tile_shingles: int = 1 << 16
 
     def __post_init__(self):
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.groups, self.tile_shingles) < 1:
+        sizes = (self.shingle_words, self.groups, self.tile_shingles)
+        if not 0 < self.percent <= 100 or min(sizes) < 1:
             raise ValueError("The percentage must be from 1 to 100, and all sizes positive.")
 
 
@@ -92,7 +94,9 @@ def similarity_components(documents: DataFrame, similarity: Similarity = Similar
         within = within.groupBy("pivot", "tile").applyInArrow(
             lambda tile: search(tile, tile), from_arrow_schema(_LINKS)
         )
-        components = connected_components(_membership(sets, classes).union(within.drop("similarity")))
+        components = connected_components(
+            _membership(sets, classes).union(within.drop("similarity"))
+        )
 
         # A link that is still missing has an end outside its canopy's largest component.
         divided = stage(_labelled(members.where("tiles > 1").drop("tiles"), components, "label"))
@@ -123,7 +127,8 @@ def similar_pairs(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component only the document with the smallest doc_id, with all its columns.
 
-    Of rows that share that id one stays, chosen by a hash of its text. Rows with a null doc_id stay.
+    Of rows that share that id one stays, chosen by a hash of its text. Rows with a null doc_id
+    stay.
     """
     found = similarity_components(documents, similarity).where("doc_id IS NOT NULL")
     found = found.groupBy("doc_id", "component_id").count()
@@ -144,7 +149,7 @@ def _shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sizes, frequencies = np.diff(offsets), count(hashes)
         digests = np.column_stack([row_sums(hashes, offsets), row_sums(mix(hashes), offsets)])
         n_shared = row_sums(frequencies > 1, offsets)
-        # A partner lacks fewer of the shared shingles than this, so it has one of the rarest so many.
+        # A partner lacks fewer shared shingles than this, so it has one of the rarest so many.
         n_rarest = np.maximum(n_shared - (percent * sizes + 99) // 100 + 1, 0) * (sizes > 0)
         may_link = n_rarest > 0
 
@@ -157,7 +162,9 @@ def _shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
             may_link,
             to_binary(digests.ravel(), 2 * np.arange(len(offsets))),
             to_binary(hashes[shared], cuts),
-            to_lists(hashes[by_rarity[ranges(cuts[:-1], n_rarest)]].view(np.int64), offsets_of(n_rarest)),
+            to_lists(
+                hashes[by_rarity[ranges(cuts[:-1], n_rarest)]].view(np.int64), offsets_of(n_rarest)
+            ),
         ]
         return pa.table(columns, schema=_SETS)
 
@@ -249,17 +256,22 @@ def _visit(
     return homes.cogroup(parties).applyInArrow(search, from_arrow_schema(_LINKS))
 
 
-def _tile_search(similarity: Similarity, spanning: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A search of one tile. If ``spanning``, it only verifies pairs whose labels it has not joined."""
+def _tile_search(
+    similarity: Similarity, spanning: bool
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A search of one tile. If ``spanning``, it skips pairs whose labels it has joined."""
     percent, groups = similarity.percent, similarity.groups
 
     def search(residents: pa.Table, visitors: pa.Table) -> pa.Table:
         links = []
         if len(residents) and len(visitors):
             both = pa.concat_tables([residents, visitors], promote_options="default")
-            ids, sizes, labels = (np.array(both[name]) for name in ("doc_id", "n_shingles", "label"))
+            ids, sizes, labels = (
+                np.array(both[name]) for name in ("doc_id", "n_shingles", "label")
+            )
             elements, offsets = from_binary(both["shared"], np.uint64)
-            sets, points = np.split(elements, offsets[1:-1]), count_vectors(elements, offsets, groups)
+            sets = np.split(elements, offsets[1:-1])
+            points = count_vectors(elements, offsets, groups)
             tree = CountTree(points[: len(residents)], sizes[: len(residents)])
             for one in range(len(residents), len(both)):
                 found = tree.candidates(points[one], sizes[one], percent)

@@ -36,7 +36,12 @@ _NOMINATIONS = pa.schema(
     {"depth": pa.int64(), "context": pa.int64(), "suffix": pa.int64(), "count": pa.int64()}
 )
 _SCORES = pa.schema(
-    {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    {
+        "n_tokens": pa.int64(),
+        "n_known": pa.int64(),
+        "base_score": pa.float64(),
+        "score": pa.float64(),
+    }
 )
 
 
@@ -101,7 +106,9 @@ def fit_suffix_tree(
         contexts = _candidates(documents, max_depth, min_share)
         followers = stage(_count_followers(documents, contexts, buckets))
         totals, distinct = follower_counts.context_totals(followers, len(contexts.parents))
-        own, inherited = _left_out_likelihoods(followers, contexts, totals, distinct[_ROOT], buckets)
+        own, inherited = _left_out_likelihoods(
+            followers, contexts, totals, distinct[_ROOT], buckets
+        )
 
     best = own.argmax(axis=1)
     gain = own.max(axis=1) - inherited[np.arange(len(best)), best[contexts.parents]]
@@ -151,7 +158,9 @@ def score_texts(
         base = (anywhere + 1) / root_total
         own = after_state / np.maximum(totals, 1)[states]
         smoothed = base + weights[states] * (own - base)
-        sums = [row_sums(each, offsets) for each in (anywhere > 0, np.log10(base), np.log10(smoothed))]
+        sums = [
+            row_sums(each, offsets) for each in (anywhere > 0, np.log10(base), np.log10(smoothed))
+        ]
         columns = [*block.select(keep).columns, np.diff(offsets), *sums]
         return pa.table(columns, names=[*keep, *_SCORES.names])
 
@@ -220,7 +229,7 @@ def _count_followers(documents: DataFrame, contexts: Contexts, buckets: int) ->
 def _left_out_likelihoods(
     followers: DataFrame, contexts: Contexts, totals: np.ndarray, vocabulary: int, buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per context and weight, how likely its followers are under its own and its suffix's counts."""
+    """Per context and weight, its followers' likelihood by its own counts and its suffix's."""
 
     def likelihoods(pairs: Followers) -> Iterator[np.ndarray]:
         suffixes = contexts.parents[pairs.contexts]

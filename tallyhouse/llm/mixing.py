@@ -29,9 +29,9 @@ _RESULT = ("size", "source_size", "target", "taken", "pieces")
 class Recipe:
     """What a mix should hold.
 
-    Sources in code point order, null last, take the ``weights`` in turn. They share ``budget`` times
-    the words of the corpus, but none gives more than ``max_epochs`` times its own words; what it
-    cannot give is shared among the others by weight. Blocks have ``block_words`` words, or fewer
+    Sources in code point order, null last, take the ``weights`` in turn. They share ``budget``
+    times the words of the corpus, but none gives more than ``max_epochs`` times its own words; what
+    it cannot give is shared among the others by weight. Blocks have ``block_words`` words, or fewer
     where the average source would otherwise get under ``min_blocks``.
     """
 
@@ -54,10 +54,10 @@ def plan_mix(
 ) -> DataFrame:
     """One row per input row: its ``size`` in words, and how many the mix has ``taken`` of it.
 
-    ``source_size`` and ``target`` are its source's. ``pieces`` lists what is taken, as epoch, shard,
-    first word and number of words. Null is a source of its own. A null or empty text has size 0 and
-    is never taken. Rows with a null or repeated doc_id are rows like any other. Of equal quotients
-    the earlier source wins.
+    ``source_size`` and ``target`` are its source's. ``pieces`` lists what is taken, as epoch,
+    shard, first word and number of words. Null is a source of its own. A null or empty text has
+    size 0 and is never taken. Rows with a null or repeated doc_id are rows like any other. Of equal
+    quotients the earlier source wins.
     """
     keep = carried(keep, _RESULT)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -67,7 +67,7 @@ def plan_mix(
         documents.select(
             F.struct(*keep, size).alias("row"),
             # A key that is never null and sorts the null source last.
-            F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("source"),
+            F.expr("coalesce('0' || source, '1') AS source"),
             draw.alias("draw"),
         )
     ).withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
@@ -75,7 +75,9 @@ def plan_mix(
     cell = ["source", "bucket"]
     cells = rows.groupBy(*cell).agg(F.sum("row.size").alias("words"))
     cells = cells.select(*cell, _sum_before("words", ["source"], ["bucket"]).alias("cell_start"))
-    sources = pin(_targets(rows.groupBy("source").agg(F.sum("row.size").alias("source_size")), recipe))
+    sources = pin(
+        _targets(rows.groupBy("source").agg(F.sum("row.size").alias("source_size")), recipe)
+    )
     seats = apportion(sources.select("source", "votes"), recipe.shards)
     quotas = seats.groupBy("source").agg(F.sort_array(F.collect_list("seats")).alias("seats"))
 
@@ -102,7 +104,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         parts = F.transform(pieces, lambda piece: F.slice(words, piece.first_word + 2, piece.words))
         return F.array_join(F.flatten(parts), "")
 
-    # Behind the added blank, word n is element n + 2. The outer transform splits the text only once.
+    # Behind the added blank, word n is element n + 2. The outer transform splits the text once.
     words = F.split(F.concat(F.lit(" "), "document.text"), _BEFORE_A_WORD)
     text = F.when(taken == F.col("size"), F.col("document.text"))
     text = text.otherwise(F.transform(F.array(words), cut)[0])
@@ -112,10 +114,10 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def apportion(sources: DataFrame, shards: int) -> DataFrame:
     """Per ``source`` and ``shard``, the ``seats`` that it holds in that shard and all earlier ones.
 
-    There are as many seats as ``votes``, rounded. A source's k-th seat has the quotient
-    ``votes / (2k - 1)``, and it never holds more than its votes rounded up. Seats are not listed one
-    by one: a source is sure of all that it would get by rounding in a house that is one seat per
-    source smaller, so only the few quotients around the cut are ranked.
+    There are as many seats as ``votes``, rounded. A source's k-th seat has the quotient ``votes /
+    (2k - 1)``, and it never holds more than its votes rounded up. Seats are not listed one by one:
+    a source is sure of all that it would get by rounding in a house that is one seat per source
+    smaller, so only the few quotients around the cut are ranked.
     """
     everyone = Window.partitionBy()
     houses = sources.select(
@@ -154,7 +156,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     # If just the sources before this one stop at their ceilings, the others get so many words per
     # unit of weight. The highest of these levels is the one at which nothing is left to reshare.
     order = [F.col("ceiling") / F.col("weight"), "source"]
-    words_left = F.sum("source_size").over(everyone) * recipe.budget - _sum_before("ceiling", [], order)
+    budget = F.sum("source_size").over(everyone) * recipe.budget
+    words_left = budget - _sum_before("ceiling", [], order)
     weight_left = F.sum("weight").over(everyone) - _sum_before("weight", [], order)
     target = F.least("ceiling", F.col("weight") * F.max("level").over(everyone))
     fine_enough = F.greatest(F.floor(F.avg("target").over(everyone) / recipe.min_blocks), F.lit(1))
@@ -169,7 +172,7 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _pieces(recipe: Recipe) -> Column:
-    """What the chosen blocks hold of the document whose first word is word ``start`` of its source."""
+    """What the chosen blocks hold of the document that begins at word ``start`` of its source."""
     start, size, block_words = F.col("start"), F.col("row.size"), F.col("block_words")
     opening = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.col("blocks"))
 
@@ -183,7 +186,9 @@ def _pieces(recipe: Recipe) -> Column:
 
     blocks = F.expr("sequence(start div block_words, (start + row.size - 1) div block_words)")
     epochs = F.filter(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)), lambda _: size > 0)
-    offered = F.transform(epochs, lambda epoch: F.transform(blocks, lambda block: piece(epoch, block)))
+    offered = F.transform(
+        epochs, lambda epoch: F.transform(blocks, lambda block: piece(epoch, block))
+    )
     return F.filter(F.flatten(offered), lambda each: each.shard < recipe.shards)
 
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, through random-projection forests.
 
-The vectors are dealt by id into segments of bounded size, so a crowd of equal vectors is spread out.
-Each segment gets a forest over all its rows, which blocks of queries search. The rows of the leaves
-they reach are ranked by their exact distance, and the best of all segments are merged.
+The vectors are dealt by id into segments of bounded size, so a crowd of equal vectors is spread
+out. Each segment gets a forest over all its rows, which blocks of queries search. The rows of the
+leaves they reach are ranked by their exact distance, and the best of all segments are merged.
 
 How many leaves a query needs depends on the data. So every task measures that: it answers a few of
 its queries by brute force, and finds the number of leaves that reaches the wanted recall on them.
@@ -30,7 +30,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class Search:
-    """The shape of the forests, the ``recall`` to reach on so many ``probes``, and a task's share."""
+    """The forests' shape, the ``recall`` to reach on so many ``probes``, and a task's share."""
 
     trees: int = 16
     leaf_size: int = 32
@@ -68,7 +68,7 @@ _Candidates = Callable[[_Vectors, _Vectors], Iterator[np.ndarray]]
 def nearest_neighbours(
     queries: DataFrame, items: DataFrame, count: int = 10, search: Search = Search()
 ) -> DataFrame:
-    """Each query's nearest items found: query_id, ``rank`` from 1, vec_id and distance as ``score``.
+    """Each query's nearest items found: query_id, ``rank`` from 1, vec_id and distance ``score``.
 
     Both inputs have vec_id and embedding. A query never finds its own id, and meets only vectors of
     its own length; with fewer than ``count`` it gets them all. Ties go to the smaller vec_id. Rows
@@ -90,7 +90,9 @@ def nearest_neighbours(
     return _rank(queries, items, count, search, candidates)
 
 
-def measure_recall(found: DataFrame, queries: DataFrame, items: DataFrame, count: int = 10) -> float:
+def measure_recall(
+    found: DataFrame, queries: DataFrame, items: DataFrame, count: int = 10
+) -> float:
     """The share of these queries' true neighbours, by brute force, in ``found``. 1 without any."""
 
     def everything(segment: _Vectors, block: _Vectors) -> Iterator[np.ndarray]:
@@ -101,11 +103,15 @@ def measure_recall(found: DataFrame, queries: DataFrame, items: DataFrame, count
     return hits.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _leaves_needed(forest: Forest, segment: _Vectors, block: _Vectors, count: int, search: Search) -> int:
+def _leaves_needed(
+    forest: Forest, segment: _Vectors, block: _Vectors, count: int, search: Search
+) -> int:
     """After how many leaves the probes have met the wanted share of their true neighbours."""
     met_at = []
     for query_id, query in islice(block, 0, None, math.ceil(len(block.ids) / search.probes)):
-        missing = set(segment.nearest(query_id, query, np.arange(len(segment.ids)), count)[0].tolist())
+        missing = set(
+            segment.nearest(query_id, query, np.arange(len(segment.ids)), count)[0].tolist()
+        )
         for visited, leaf in enumerate(forest.leaves(query), start=1):
             if not missing:
                 break

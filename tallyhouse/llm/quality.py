@@ -32,12 +32,14 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """Per bucket, the natural log of its probability in ``trusted`` over that in ``raw``.
 
-    Every whole text of both is counted, and a repeated row again. The trusted model is drawn towards
-    the raw one by ``prior_count`` observations per bucket, so that little trusted text gives ratios
-    near 0 rather than noise. Without any, all ratios are 0.
+    Every whole text of both is counted, and a repeated row again. The trusted model is drawn
+    towards the raw one by ``prior_count`` observations per bucket, so that little trusted text
+    gives ratios near 0 rather than noise. Without any, all ratios are 0.
     """
     seen, everywhere = run_together(
-        raw.sparkSession, lambda: _count_ngrams(trusted, buckets), lambda: _count_ngrams(raw, buckets)
+        raw.sparkSession,
+        lambda: _count_ngrams(trusted, buckets),
+        lambda: _count_ngrams(raw, buckets),
     )
     raw_shares = (everywhere + 1) / (everywhere.sum() + buckets)
     ratios = (seen + prior_count) / (seen.sum() * raw_shares + prior_count)
@@ -54,11 +56,11 @@ def judge_quality(
 ) -> DataFrame:
     """One verdict per input row, whatever its doc_id, from that row's whole text alone.
 
-    ``base_failed`` marks texts of under ``min_words`` words, null and empty ones included, and those
-    with too many words in three-word windows that recur. ``log_ratio`` is the mean over a text's
-    n-grams, 0 without any. A text is ``kept`` if it has not failed and that mean is ``min_log_ratio``
-    or more. Also given are the code points in words, the characters among ``#*$%&|<>``, and the lines
-    that hold a word and equal an earlier line.
+    ``base_failed`` marks texts of under ``min_words`` words, null and empty ones included, and
+    those with too many words in three-word windows that recur. ``log_ratio`` is the mean over a
+    text's n-grams, 0 without any. A text is ``kept`` if it has not failed and that mean is
+    ``min_log_ratio`` or more. Also given are the code points in words, the characters among
+    ``#*$%&|<>``, and the lines that hold a word and equal an earlier line.
     """
 
     def judge(texts: Texts) -> list[np.ndarray]:
@@ -108,7 +110,7 @@ def _statistics(texts: Texts) -> list[np.ndarray]:
     symbols = np.flatnonzero(np.logical_or.reduce([texts.data == symbol for symbol in _SYMBOLS]))
 
     lines = texts.runs(texts.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     line_keys = chain(texts.fingerprints(lines.starts, lines.ends), owners(lines.offsets))
 
     text_of = owners(words.offsets)

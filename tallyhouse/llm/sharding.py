@@ -39,9 +39,9 @@ def assign_shards(
     """Give every row its ``size``, a ``shard`` from 0 and a gapless ``slot`` from 0 within it.
 
     The size is the text's UTF-8 bytes plus one; null is the empty text. Rows with an equal value of
-    ``together``, by default the text, share a shard, however large their group. So two shards differ
-    by no more than the largest group. Equal loads go to the lower shard. Slots follow a hash of the
-    kept columns, which shuffles a shard alike in every run. Repeated rows get a slot each.
+    ``together``, by default the text, share a shard, however large their group. So two shards
+    differ by no more than the largest group. Equal loads go to the lower shard. Slots follow a hash
+    of the kept columns, which shuffles a shard alike in every run. Repeated rows get a slot each.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -81,14 +81,15 @@ def deal_runs(runs: Iterable[tuple[int, int]], shards: int) -> Iterator[list[int
 
 
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
-    """Write the documents to a new folder with a subfolder per shard, in the order of their slots."""
+    """Write the documents to a new folder with a subfolder per shard, ordered by slot."""
     assigned = assign_shards(documents, shards, keep=documents.columns)
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.parquet(path, partitionBy="shard")
 
 
 def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
-    histogram = groups.groupBy("group_size").count().toArrow().sort_by([("group_size", "descending")])
+    histogram = groups.groupBy("group_size").count().toArrow()
+    histogram = histogram.sort_by([("group_size", "descending")])
     sizes, counts = (column.to_pylist() for column in histogram.columns)
     takers, last_ranks = [], []
     for taken in deal_runs(zip(sizes, counts), shards):

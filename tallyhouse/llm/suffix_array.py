@@ -18,8 +18,9 @@ from tallyhouse.llm.texts import Texts
 class EnhancedSuffixArray(NamedTuple):
     """Suffixes of short strings in sorted order.
 
-    ``common[i]`` is the length of the prefix that entry ``i`` shares with the one before it, and 0 at
-    both ends. ``preceding`` is the byte before each suffix, or a number of its own if there is none.
+    ``common[i]`` is the length of the prefix that entry ``i`` shares with the one before it, and 0
+    at both ends. ``preceding`` is the byte before each suffix, or a number of its own if there is
+    none.
     """
 
     order: np.ndarray

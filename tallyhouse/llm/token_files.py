@@ -61,8 +61,8 @@ def write_token_store(
 ) -> None:
     """Tokenize all texts, close each with ``end_id``, and write them to a new folder by doc_id.
 
-    A null or empty text is just the end id. Rows with a null doc_id come last. Rows that share an id
-    are all written, ordered by a hash of the text. A part holds about ``part_bytes`` of text.
+    A null or empty text is just the end id. Rows with a null doc_id come last. Rows that share an
+    id are all written, ordered by a hash of the text. A part holds about ``part_bytes`` of text.
     """
     spark = documents.sparkSession
     content, _, _, added_ids = TokenizerFile.read(tokenizer_path)
@@ -111,12 +111,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` to ``stop`` as rows of ``start`` and ``token_ids``, one per segment."""
+    """The stream from ``start`` to ``stop``, as a ``start`` and ``token_ids`` per segment."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in _one_by_one(batches):
             first = max(start, segment["start"])
-            ids = frames.unpack(segment["blocks"], first - segment["start"], stop - segment["start"])
+            ids = frames.unpack(
+                segment["blocks"], first - segment["start"], stop - segment["start"]
+            )
             yield pa.record_batch({"start": [first], "token_ids": [ids.astype(np.int64)]})
 
     overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)

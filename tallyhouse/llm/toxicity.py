@@ -1,9 +1,9 @@
 """Score toxicity by which of two Zstandard dictionaries compresses a text's windows better.
 
-Abuse is often a few words in a long text, so every window is compressed on its own. Thresholds on the
-two compressed lengths sort the windows into grades of suspicion, and a logistic model turns a text's
-counts per grade into a probability. It is calibrated on documents that the dictionaries which
-measured them have not seen.
+Abuse is often a few words in a long text, so every window is compressed on its own. Thresholds on
+the two compressed lengths sort the windows into grades of suspicion, and a logistic model turns a
+text's counts per grade into a probability. It is calibrated on documents that the dictionaries
+which measured them have not seen.
 """
 
 from collections.abc import Sequence
@@ -51,10 +51,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``sample_size`` documents whose ``toxic`` label is known.
 
-    ``labels`` has doc_id and toxic. Nulls there are left out, and of an id's labels the highest holds.
-    Copies and near copies count once, lest every word of a much copied toxic text look toxic. A window
-    has ``window_words`` words; raise that where phrases offend rather than words. Without any label
-    the model finds nothing toxic.
+    ``labels`` has doc_id and toxic. Nulls there are left out, and of an id's labels the highest
+    holds. Copies and near copies count once, lest every word of a much copied toxic text look
+    toxic. A window has ``window_words`` words; raise that where phrases offend rather than words.
+    Without any label the model finds nothing toxic.
     """
     spark, labels = documents.sparkSession, labels.select("doc_id", F.col("toxic").alias("label"))
     with scratch_scope(spark), releasing_shuffles(spark):
@@ -85,7 +85,9 @@ def score_toxicity(
     return map_texts(documents, score, _SCORES, keep, _BATCH_BYTES)
 
 
-def drop_toxic(model: ToxicityModel, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    model: ToxicityModel, documents: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents, with all their columns, that score below the threshold."""
     others = F.struct("*").withField("text", F.lit(""))
     scored = score_toxicity(model, documents.select("text", others.alias("row")), ["row", "text"])
@@ -176,7 +178,9 @@ def _window_counts(sample: DataFrame, window_words: int) -> list[pd.DataFrame]:
         .limit(_MAX_WINDOWS)
     )
     table = commonest.toArrow().to_pandas().set_index("window")
-    return [pd.DataFrame({kind: table[f"{kind}_{fold}"] for kind in kinds}) for fold in range(_FOLDS)]
+    return [
+        pd.DataFrame({kind: table[f"{kind}_{fold}"] for kind in kinds}) for fold in range(_FOLDS)
+    ]
 
 
 def _measure(fold: DataFrame, other_counts: pd.DataFrame, window_words: int) -> DataFrame:
@@ -196,7 +200,8 @@ def _fit_logistic(features: np.ndarray, is_toxic: np.ndarray, ridge: float = 0.5
     for _ in range(100):
         predicted = _sigmoid(features @ weights)
         slope = features.T @ (is_toxic - predicted) - ridge * (weights - prior)
-        curvature = features.T * (predicted * (1 - predicted)) @ features + ridge * np.eye(len(prior))
+        variances = predicted * (1 - predicted)
+        curvature = (features.T * variances) @ features + ridge * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights = weights + step / max(np.linalg.norm(step), 1)
     return weights

@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tä", "ro", "vé", "dis", "pun", "shi", "gor", "bel", "Za"]
+_SYLLABLES = [
+    "ka", "lo", "mi", "ne", "su", "tä", "ro", "vé", "dis", "pun", "shi", "gor", "bel", "Za"
+]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 VOCABULARY = [
     "".join(_SYLLABLES[number // 14**place % 14] for place in range(len(f"{number:x}")))
@@ -52,7 +54,7 @@ def words(text: str | None, lower: bool = False) -> list[str]:
 
 
 def documents(spark: SparkSession, texts, ids=None, sources=None) -> DataFrame:
-    """The texts in three partitions, by default numbered from 0, beside columns of clashing names."""
+    """The texts in three partitions, by default numbered from 0, beside clashing columns."""
     table = pa.table(
         {
             "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
@@ -60,7 +62,8 @@ def documents(spark: SparkSession, texts, ids=None, sources=None) -> DataFrame:
             "source": pa.array(sources or [None] * len(texts), pa.string()),
         }
     )
-    return spark.createDataFrame(table).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    clashing = dict.fromkeys(CLASHING, F.lit("x"))
+    return spark.createDataFrame(table).repartition(3).withColumns(clashing)
 
 
 def by_id(frame: DataFrame) -> list:

@@ -107,5 +107,7 @@ def test_the_samples_digests(spark, sample_dir, library):
     for doc_id, *found in automaton_round_trip(spark, sample_dir).collect():
         ids = library.encode(texts.pop(doc_id), add_special_tokens=False).ids
         digested = (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
-        assert found == [len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in digested)]
+        assert found == [
+            len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in digested)
+        ]
     assert not texts

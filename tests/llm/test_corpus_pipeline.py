@@ -15,7 +15,8 @@ from tests.llm.test_toxicity import LABELS, insulting
 
 
 def write_tables(spark, folder, rows, labels):
-    rows.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    counted = rows.withColumn("n_chars", F.length("text").cast("long"))
+    counted.write.parquet(f"{folder}/documents.parquet")
     frame(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -15,7 +15,9 @@ def plain_targets(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source or ""))
     weights, targets, left = dict(zip(order, cycle((5, 2, 1)))), {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         full = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not full:
             return targets | shares
@@ -100,4 +102,5 @@ def test_a_recipe_needs_positive_weights():
 
 def test_the_sample_mix_is_half_as_large_again(spark, sample_dir):
     rows = apportioned_mix(spark, sample_dir).collect()
-    assert sum(row.taken for row in rows) == pytest.approx(1.5 * sum(r.size for r in rows), rel=1e-3)
+    corpus_words = sum(row.size for row in rows)
+    assert sum(row.taken for row in rows) == pytest.approx(1.5 * corpus_words, rel=1e-3)

@@ -67,7 +67,7 @@ def test_without_trusted_text_nothing_is_preferred(spark):
 
 def test_held_out_labels_agree_with_the_verdicts(spark, sample_dir):
     texts = read_table(spark, sample_dir, "documents")
-    labels = read_table(spark, sample_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, sample_dir, "labels").withColumn("label", F.col("quality"))
     trusted = labelled_sample(texts, labels.where("label = 1").where(in_fold(0, 2)), 1000)
     verdicts = judge_quality(texts, fit_log_ratios(trusted, texts)).where("n_words >= 50")
     rows = verdicts.join(labels.where(in_fold(1, 2)), "doc_id").collect()

@@ -46,14 +46,17 @@ def texts():
         *(edited(draw, original, draw.randint(1, 20)) for _ in range(30)),
         *(prose(draw, 9) + passage[draw.randrange(200) :] + prose(draw, 9) for _ in range(40)),
         *(digits[:100], f"<{digits[:100]}>", digits[100:199], f"<{digits[100:199]}>"),
-        *(digits[:50], digits[50:100], "\x00" * 150, "\x00" * 120 + "\x01", "ab" * 90 + "c" + "ab" * 70),
+        *(digits[:50], digits[50:100]),
+        *("\x00" * 150, "\x00" * 120 + "\x01", "ab" * 90 + "c" + "ab" * 70),
         prose(draw, 40_000) * 2,
     ]
     return draw.sample(made, len(made))
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("ab\x00", min_size=1, max_size=14), min_size=1, max_size=4), st.integers(1, 4))
+@given(
+    st.lists(st.text("ab\x00", min_size=1, max_size=14), min_size=1, max_size=4), st.integers(1, 4)
+)
 def test_the_scan_finds_every_maximal_repeat_with_all_its_places(strings, min_length):
     suffixes = [(row, at) for row, string in enumerate(strings) for at in range(len(string))]
     places, sides = defaultdict(set), defaultdict(set)
@@ -86,7 +89,9 @@ def test_a_group_lists_all_occurrences_in_the_corpus(spark, texts):
     assert max(map(len, groups.values())) > 30
     for (doc_id, start, length), places in groups.items():
         ahead = re.compile(b"(?=%s)" % re.escape(encoded[doc_id][start : start + length]))
-        everywhere = [(at, hit.start()) for at, own in enumerate(encoded) for hit in ahead.finditer(own)]
+        everywhere = [
+            (at, hit.start()) for at, own in enumerate(encoded) for hit in ahead.finditer(own)
+        ]
         assert sorted(places) == everywhere and everywhere[0] == (doc_id, start)
 
 

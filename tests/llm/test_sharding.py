@@ -61,7 +61,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_shards_are_written_as_folders(spark, tmp_path):
     write_shards(documents(spark, ["long text", "b", "c"]), f"{tmp_path}/out", 2)
-    assert {row.text for row in spark.read.parquet(f"{tmp_path}/out/shard=1").collect()} == {"b", "c"}
+    second = spark.read.parquet(f"{tmp_path}/out/shard=1")
+    assert {row.text for row in second.collect()} == {"b", "c"}
 
 
 def test_the_sample_is_balanced(spark, sample_dir):

@@ -23,7 +23,9 @@ def test_words_get_equal_fingerprints_just_when_they_are_equal(texts):
 
 def test_the_order_of_a_long_words_parts_matters():
     parts = ["a" * 8, "b" * 8, "c" * 8]
-    text = " ".join(first + second + third for first in parts for second in parts for third in parts)
+    text = " ".join(
+        first + second + third for first in parts for second in parts for third in parts
+    )
     assert len(set(Texts.of(pa.array([text])).word_fingerprints()[0])) == 27
 
 

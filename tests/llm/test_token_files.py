@@ -50,7 +50,9 @@ def test_other_bytes_are_no_segment():
 
 def test_the_stream_holds_all_documents_by_id(spark, tmp_path, closed_ids):
     draw = random.Random(7)
-    texts = [*ODD_TEXTS, "a<|endoftext|>b", *(prose(draw, n) for n in (60_000, 3, 900)), "z", "z", "?"]
+    texts = [
+        *ODD_TEXTS, "a<|endoftext|>b", *(prose(draw, n) for n in (60_000, 3, 900)), "z", "z", "?"
+    ]
     ids = [*range(-3, 3 * (len(texts) - 4), 3), 2**62, 2**62, None]
     path = f"{tmp_path}/store"
     write_token_store(documents(spark, texts[::-1], ids[::-1]), path, end_id=2)

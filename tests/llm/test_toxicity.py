@@ -58,7 +58,9 @@ def test_new_texts_are_told_apart_by_all_their_words(spark, model):
 
 def test_a_score_depends_on_the_text_alone(spark, model):
     rows = documents(spark, ["a quaggle"] * 3 + [None, ""], ids=[1, 1, None, 2, 3])
-    first, again, null, empty, without_id = (row.score for row in by_id(score_toxicity(model, rows)))
+    first, again, null, empty, without_id = (
+        row.score for row in by_id(score_toxicity(model, rows))
+    )
     assert 1 > first == again == without_id > null == empty > 0
     assert score_toxicity(model, documents(spark, [])).count() == 0
 
