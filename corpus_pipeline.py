@@ -33,7 +33,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every epoch that takes it. Texts without words are never taken."""
+    """Give each document once per epoch that takes it. Texts without words are never taken."""
     return _recounted(mix_documents(docs))
 
 
