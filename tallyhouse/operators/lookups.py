@@ -24,8 +24,9 @@ def key_rows() -> Column:
 def narrowed(history: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a load.
 
-    In an outer or anti join the load could not be broadcast, and all history would be shuffled. Here
-    the load's keys are stored first, so Spark knows their size and broadcasts them if they are few.
+    In an outer or anti join the load could not be broadcast, and all history would be shuffled.
+    Here the load's keys are stored first, so Spark knows their size and broadcasts them if they are
+    few.
     """
     return history.join(stage(load.select(key).distinct()), key, "left_semi")
 
@@ -39,10 +40,10 @@ def join_lookup(
 ) -> DataFrame:
     """Give each row the columns of its key's lookup row. Null keys match each other.
 
-    ``lookup`` has one row per key, or a few, and in ``key_rows`` the number of ``rows`` with it. The
-    rows of a large key are split by the partition that they come from, which a retried task finds
-    unchanged, and its lookup row is repeated for each part. Only the hashes of those keys and their
-    number of parts are broadcast.
+    ``lookup`` has one row per key, or a few, and in ``key_rows`` the number of ``rows`` with it.
+    The rows of a large key are split by the partition that they come from, which a retried task
+    finds unchanged, and its lookup row is repeated for each part. Only the hashes of those keys and
+    their number of parts are broadcast.
 
     ``how`` is ``inner`` or ``left``. Narrow the lookup with ``where`` rather than beforehand, so
     that a large key without a match is split too.

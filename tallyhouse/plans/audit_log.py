@@ -54,7 +54,9 @@ def order_versions(raw: DataFrame) -> DataFrame:
     figures = F.struct("ingested_at", "business_date", "net_revenue")
     by_hour = Window.partitionBy("order_id").orderBy("hour")
     hours = versions.groupBy(*_HOUR).agg(
-        F.count("*").alias("count"), F.min("ingested_at").alias("first"), F.max(figures).alias("last")
+        F.count("*").alias("count"),
+        F.min("ingested_at").alias("first"),
+        F.max(figures).alias("last"),
     )
     around = hours.select(
         *_HOUR,
@@ -75,7 +77,8 @@ def order_versions(raw: DataFrame) -> DataFrame:
         .when(F.round(F.col("net_revenue") - F.col("before.net_revenue"), 6) != 0, "repriced")
         .otherwise("resent")
     )
-    logged = versions.join(around, _HOUR).withColumns(history).withColumn("change_kind", change_kind)
+    logged = versions.join(around, _HOUR).withColumns(history)
+    logged = logged.withColumn("change_kind", change_kind)
     return with_fact_values(logged.drop("hour", "versions_before", "before", "after"))
 
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.tables import DatedTable
@@ -14,8 +13,8 @@ def compact(table: DatedTable, target_bytes: int = TARGET_BYTES) -> list[date]:
     """Rewrite the dates that have too many files for their size, and return those dates.
 
     A date under the target size becomes one file. A larger one is joined if it has more than twice
-    the files that it needs. The new rows are saved before any file is replaced, so a compaction that
-    was stopped is finished by the next.
+    the files that it needs. The new rows are saved before any file is replaced, so a compaction
+    that was stopped is finished by the next.
     """
     table.recover()
     needed = F.ceil(F.col("bytes") / target_bytes)

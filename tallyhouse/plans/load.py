@@ -77,7 +77,9 @@ def rebuild(
     limits: SpikeLimits = SPIKE_LIMITS,
 ) -> None:
     """Replace the warehouse from rows and files that were read earlier and are stored elsewhere."""
-    listed = files.selectExpr("*", "delivered_at AS modified_at", "header_columns IS NULL AS failed")
+    listed = files.selectExpr(
+        "*", "delivered_at AS modified_at", "header_columns IS NULL AS failed"
+    )
     with warehouse.loading() as edition:
         run_together(
             warehouse.spark,
@@ -88,7 +90,12 @@ def rebuild(
 
 
 def _check_and_clean(
-    raw: DataFrame, files: DataFrame, edition: Edition, period: Period, limits: SpikeLimits, run: Run
+    raw: DataFrame,
+    files: DataFrame,
+    edition: Edition,
+    period: Period,
+    limits: SpikeLimits,
+    run: Run,
 ) -> DataFrame:
     """Replace the fact and the issue table, and return the rows' file profile.
 
@@ -107,7 +114,7 @@ def _check_and_clean(
 
 
 def load_gaps(files: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """What to fetch before a rerun: the dates without a file, in order, and then the failed files."""
+    """What to fetch before a rerun: the dates without a file, in order, then the failed files."""
     missing = missing_dates(files, period).selectExpr("'missing_date' AS gap", "business_date")
     failed = files.where(F.col("header_columns").isNull())
     failed = failed.selectExpr("'failed_file' AS gap", "business_date", "file_path", "file_name")
@@ -206,7 +213,9 @@ def dashboard_issue_panels(
 
 
 def _readable_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
-    return Warehouse.open(spark, location) if location else _rebuilt_warehouse(spark, data_dir, None)
+    if location is None:
+        return _rebuilt_warehouse(spark, data_dir, None)
+    return Warehouse.open(spark, location)
 
 
 def _rebuilt_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:

@@ -71,7 +71,9 @@ def tally_everything(raw: DataFrame) -> DataFrame:
     """From one scan, valid and late rows and the tally for all checks but the duplicate check."""
     valid_rows = F.count_if(is_valid()).alias("valid_rows")
     late_rows = F.count_if("is_late_arrival").alias("late_rows")
-    return tally_rows(raw, valid_rows, late_rows, *null_counts(), *rule_counts(), by_order_date=True)
+    return tally_rows(
+        raw, valid_rows, late_rows, *null_counts(), *rule_counts(), by_order_date=True
+    )
 
 
 def first_rows(raw: DataFrame, *columns: str) -> DataFrame:

@@ -156,7 +156,9 @@ def issue_panels(issues: DataFrame) -> DataFrame:
         F.col("issue_count").alias("panel_issues"),
         "check_name",
     )
-    shown = ["severity", "source_file", "business_date", "affected_column", "affected_rows", "message"]
+    shown = [
+        "severity", "source_file", "business_date", "affected_column", "affected_rows", "message"
+    ]
     # One row per check bounds the broadcast.
     listed = issues.where(is_open()).join(F.broadcast(panels), "check_name")
     return listed.select(*panels.columns, *shown).orderBy("panel_position", severity_rank(), *shown)

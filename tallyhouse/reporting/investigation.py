@@ -192,7 +192,9 @@ def date_investigation(spark: SparkSession, data_dir: str, day: date | None = No
         spark, lambda: pin(tally_everything(raw)), lambda: stage(outcomes.select(needed))
     )
     profile = pin(file_profile(tally, tally_first_files(order_ids)))
-    issues = judge_profile(profile, tables.raw_files(spark, data_dir), REPORTING_PERIOD, SPIKE_LIMITS)
+    issues = judge_profile(
+        profile, tables.raw_files(spark, data_dir), REPORTING_PERIOD, SPIKE_LIMITS
+    )
     totals = date_totals(tally, order_ids.where(is_kept()), issues)
     return totals if day is None else totals.where(F.col("business_date") == day)
 

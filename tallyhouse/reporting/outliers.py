@@ -17,8 +17,8 @@ def volume_outliers(fact: DataFrame, deviations: int = _OUTLIER_DEVIATIONS) -> D
     """Per category and day, whether its order count is abnormal, by repeated sigma clipping.
 
     Each pass removes the days more than ``deviations`` standard deviations from the mean of the
-    remaining ones, until a pass removes none, so a big peak cannot hide a smaller one. Days with the
-    same count share their fate, so the passes run on a category's histogram of daily counts.
+    remaining ones, until a pass removes none, so a big peak cannot hide a smaller one. Days with
+    the same count share their fate, so the passes run on a category's histogram of daily counts.
     """
     busy = pin(fact.groupBy("category", "business_date").agg(F.count("*").alias("orders_count")))
     calendar = (

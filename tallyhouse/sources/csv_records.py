@@ -4,9 +4,9 @@ Spark's CSV source does not fit this feed. It binds all files to one file's head
 fields a record had, needs a single task per file once a quoted field may hold a line feed, takes
 its paths as one list, and stops at the first file that it cannot open.
 
-Here the files are a table, which tasks cut into splits (see ``csv_splits``). A first reading surveys
-the splits, so that every file's fate is known before any of its rows is written. Only the rows that
-describe splits are ever joined or shuffled; the text stays in the task that reads it.
+Here the files are a table, which tasks cut into splits (see ``csv_splits``). A first reading
+surveys the splits, so that every file's fate is known before any of its rows is written. Only the
+rows that describe splits are ever joined or shuffled; the text stays in the task that reads it.
 """
 
 from __future__ import annotations
@@ -63,30 +63,34 @@ class CsvRecords:
         return replace(records, splits=stage(surveyed), tasks=tasks)
 
     def rows(self, files: DataFrame, gather_by: str) -> DataFrame:
-        """The ``text`` and ``record_number`` of each record of these files, with its file's columns.
+        """The ``text`` and ``record_number`` of these files' records, with their file's columns.
 
-        The header has number 0. A task reads files of few values of ``gather_by``, such as a date, of
-        which there must be a bounded number. The files must have no defect, and one that has changed
-        since the survey is an error.
+        The header has number 0. A task reads files of few values of ``gather_by``, such as a date,
+        of which there must be a bounded number. The files must have no defect, and one that has
+        changed since the survey is an error.
         """
         splits = self.splits.select("file_path", *_TO_READ).join(files, "file_path")
         shares = splits.groupBy(gather_by).agg(F.ceil(F.sum(self._work())).alias("shares"))
         share = F.pmod(F.xxhash64("file_path", "start"), F.col("shares"))
-        dealt = splits.join(F.broadcast(shares), gather_by).repartition(self.tasks, gather_by, share)
+        dealt = splits.join(F.broadcast(shares), gather_by)
+        dealt = dealt.repartition(self.tasks, gather_by, share)
 
         folder, split_bytes = self.folder, self.split_bytes
         blocks = dealt.mapInArrow(
             lambda batches: read_blocks(batches, SplitReader(folder, split_bytes)),
             _extended(dealt, "first_number bigint, texts array<string>"),
         )
-        records = blocks.selectExpr(*files.columns, "first_number", "posexplode(texts) AS (n, text)")
+        records = blocks.selectExpr(
+            *files.columns, "first_number", "posexplode(texts) AS (n, text)"
+        )
         return records.selectExpr(*files.columns, "first_number + n AS record_number", "text")
 
     def _described(self, splits: DataFrame, step: Step, fields: str) -> DataFrame:
         folder, split_bytes, schema = self.folder, self.split_bytes, _extended(splits, fields)
         in_arrow = to_arrow_schema(schema)
         return splits.mapInArrow(
-            lambda batches: describe(batches, SplitReader(folder, split_bytes), step, in_arrow), schema
+            lambda batches: describe(batches, SplitReader(folder, split_bytes), step, in_arrow),
+            schema,
         )
 
     def _work(self) -> Column:
@@ -122,4 +126,5 @@ def _settled(splits: DataFrame) -> DataFrame:
 def _numbered(splits: DataFrame) -> DataFrame:
     before = F.zeroifnull(F.sum("records").over(earlier_rows(["file_path"], ["start"])))
     header = F.when(F.col("records_before") == 0, F.col("first_record"))
-    return splits.withColumn("records_before", before).withColumn("header", header).drop("first_record")
+    numbered = splits.withColumn("records_before", before)
+    return numbered.withColumn("header", header).drop("first_record")

@@ -30,7 +30,7 @@ _BLANK = r"^[ \t]*\r?\z"
 
 
 class SplitReader:
-    """Each public method takes a row that describes a split, and gives the fields to add to it."""
+    """Reads the splits that rows describe. Each of the first three steps gives fields to add."""
 
     def __init__(self, folder: str, split_bytes: int):
         self.store, self.prefix = open_store(folder)
@@ -54,7 +54,7 @@ class SplitReader:
     def survey(self, split: dict) -> Iterator[dict]:
         """The split's first record, and how many records it has of each number of fields."""
         first, widths = None, Counter()
-        for records in self._records(split):
+        for records in self.records(split):
             first = first or records[0].as_py()
             commas = pc.count_substring(records, ",").to_numpy().copy()
             if (quoted := np.asarray(pc.match_substring(records, '"'))).any():
@@ -63,13 +63,6 @@ class SplitReader:
             widths.update(dict(zip(*(each.tolist() for each in np.unique_counts(commas + 1)))))
         yield {"first_record": first, "records": widths.total(), "widths": list(widths.items())}
 
-    def read(self, split: dict) -> Iterator[dict]:
-        """The split's records in blocks, each with the number that its first has in the file."""
-        number = split["records_before"]
-        for records in self._records(split):
-            yield {"first_number": number, "texts": records}
-            number += len(records)
-
     def _entry(self, file: dict):
         entry = self.store.get_file_info(self.prefix + file["file_path"])
         if entry.type.name == "NotFound":
@@ -88,13 +81,14 @@ class SplitReader:
                 file.seek(split["start"] - 1)
                 file.readline()
             while (is_own := (place := file.tell()) < split["end"]) or read_on:
-                if not (data := file.read(min(BLOCK_BYTES, split["end"] - place) if is_own else 4096)):
+                wanted = split["end"] - place if is_own else io.DEFAULT_BUFFER_SIZE
+                if not (data := file.read(min(wanted, BLOCK_BYTES))):
                     return
                 data += b"" if data.endswith(b"\n") else file.readline()
                 data = data.removeprefix(b"" if place else codecs.BOM_UTF8).removesuffix(b"\n")
                 yield pc.split_pattern(pa.array([data]), "\n").flatten(), is_own
 
-    def _records(self, split: dict) -> Iterator[pa.Array]:
+    def records(self, split: dict) -> Iterator[pa.Array]:
         """The records that the split owns, in blocks that are never empty. Blank lines are none."""
         is_open = is_foreign = split["starts_open"]
         unfinished: list[pa.Array] = []
@@ -145,13 +139,15 @@ def describe(
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch], reader: SplitReader) -> Iterator[pa.RecordBatch]:
-    """Each split's row once for every block of its records."""
+    """Each split's row once for every block of its records, with the first one's number."""
     for batch in batches:
         for row, split in enumerate(batch.to_pylist()):
-            for block in reader.read(split):
-                texts = pa.ListArray.from_arrays([0, len(block["texts"])], block["texts"])
-                numbered = batch.slice(row, 1).append_column("first_number", [block["first_number"]])
+            number = split["records_before"]
+            for records in reader.records(split):
+                texts = pa.ListArray.from_arrays([0, len(records)], records)
+                numbered = batch[row : row + 1].append_column("first_number", [number])
                 yield numbered.append_column("texts", texts)
+                number += len(records)
 
 
 def _as_text(records: pa.Array) -> pa.Array:

@@ -38,7 +38,9 @@ def list_further(
         is_unlisted = batch["is_unlisted"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_unlisted).cast(ENTRIES)
         for subfolder in batch["file_path"].filter(is_unlisted).to_pylist():
-            selector = fs.FileSelector(prefix + subfolder, allow_not_found=True, recursive=recursive)
+            selector = fs.FileSelector(
+                prefix + subfolder, allow_not_found=True, recursive=recursive
+            )
             found = [
                 (entry.path.removeprefix(prefix), (entry.mtime_ns or 0) // 10**6 * 1000, is_folder)
                 for entry in store.get_file_info(selector)

@@ -58,7 +58,10 @@ class Database:
                 CREATE TABLE {full_name} ({table.schema.toNullable().toDDL()}) USING parquet
                 {partitioning and f"PARTITIONED BY ({partitioning})"} LOCATION {_sql_text(location)}
                 TBLPROPERTIES ({_FOLDER} = {_sql_text(table.path)})""")
-        sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS" if partitioning else f"REFRESH TABLE {full_name}")
+        if partitioning:
+            sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+        else:
+            sql(f"REFRESH TABLE {full_name}")
 
     def publish_view(self, name: str, query: str) -> None:
         """Define a view, in place of any earlier one but never of a table."""

@@ -123,9 +123,13 @@ class DatedTable(Table):
     def file_counts(self) -> DataFrame:
         """Per ``date``, the number of ``files`` that hold its rows, and their ``bytes``."""
         if not self.exists():
-            return local_table(self.spark, [], StructType.fromDDL("date date, files long, bytes long"))
+            return local_table(
+                self.spark, [], StructType.fromDDL("date date, files long, bytes long")
+            )
         rows = self.spark.read.schema(self.schema).parquet(literal_path(self.path))
-        files = rows.selectExpr(f"{self.date_column} date", "_metadata.file_path", "_metadata.file_size")
+        files = rows.selectExpr(
+            f"{self.date_column} date", "_metadata.file_path", "_metadata.file_size"
+        )
         sizes = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
         return files.distinct().groupBy("date").agg(*sizes)
 

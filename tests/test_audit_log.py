@@ -25,7 +25,9 @@ def test_each_row_that_takes_over_is_a_version(spark):
         raw_row("a", 1, "w", ingested_at=at(4), qty="1"),
         raw_row("a", 2, "v", ingested_at=at(4, 5), qty="2"),
     )
-    shown = ["version", "valid_from", "valid_to", "row_number_in_file", "net_revenue", "change_kind"]
+    shown = [
+        "version", "valid_from", "valid_to", "row_number_in_file", "net_revenue", "change_kind"
+    ]
     assert rows_of(order_versions(raw).select(shown)) == [
         (1, at(1), at(1, 30), 2, 30, "new"),
         (2, at(1, 30), at(4), 4, 30, "resent"),

@@ -128,7 +128,9 @@ def test_a_load_shuffles_its_rows_once_by_id_and_once_by_date(spark, tmp_path, s
 
 def test_investigating_dates_shuffles_the_order_ids_once(spark, sample_dir):
     ids = tables.raw_orders(spark, sample_dir).select("order_id").distinct().count()
-    moved = shuffles_of(spark, lambda: investigation.date_investigation(spark, sample_dir).collect())
+    moved = shuffles_of(
+        spark, lambda: investigation.date_investigation(spark, sample_dir).collect()
+    )
     assert len([rows for rows in moved if rows >= ids]) == 1
 
 

@@ -29,11 +29,12 @@ def test_header_drift(spark):
         sales_file(3, "shop/z", header_columns=[*BUSINESS_COLUMNS, "b", "a"]),
         sales_file(9, "other", header_columns=header_without("qty", "category")),
     )
+    renamed = ("region", "Region")
     assert_same_rows(
         conformance.header_drift(files).collect(),
         [
             ("shop/sales_2025-03-01.csv", "", "", None, None, "info", False),
-            ("shop/sales_2025-03-03.csv", "region", "Region", "Region", "region", "critical", False),
+            ("shop/sales_2025-03-03.csv", *renamed, *renamed[::-1], "critical", False),
             ("shop/z/sales_2025-03-03.csv", "", "a, b", "a, b, region", "Region", "warning", False),
             ("other/sales_2025-03-09.csv", "category, qty", "", None, None, "critical", True),
         ],
@@ -43,7 +44,9 @@ def test_header_drift(spark):
 def test_a_value_counts_under_its_first_breach_only(spark):
     values = [("2.0", "\N{NO-BREAK SPACE}nORTH"), ("-0.5", ""), ("0", None), (None, "East")]
     raw = raw_frame(spark, *(raw_row("a", qty=q, region=r, category=None) for q, r in values))
-    found = conformance.column_conformance(raw).where("column_name IN ('qty', 'region', 'category')")
+    found = conformance.column_conformance(raw).where(
+        "column_name IN ('qty', 'region', 'category')"
+    )
     assert_same_rows(
         found.collect(),
         [
@@ -99,16 +102,19 @@ def test_null_rates_rise_only_strictly_and_look_back_seven_days(spark):
 
 def test_a_delivery_is_overdue_after_two_and_escalated_after_48_hours(spark):
     two_days = DUE + timedelta(hours=48)
+    just_over = two_days + INSTANT
     arrivals = {"a": DUE, "a/late_arrivals": two_days, "b/y": DUE + INSTANT, "b/x": DUE + INSTANT}
-    arrivals |= {"c": two_days, "d/late_arrivals": two_days + INSTANT}
-    files = file_frame(spark, *(sales_file(1, at, delivered_at=time) for at, time in arrivals.items()))
+    arrivals |= {"c": two_days, "d/late_arrivals": just_over}
+    files = file_frame(
+        spark, *(sales_file(1, at, delivered_at=time) for at, time in arrivals.items())
+    )
     name, tick = "sales_2025-03-01.csv", 1 / 3.6e9
     assert_same_rows(
         deliveries.overdue_deliveries(files).collect(),
         [
             ("b", march(1), f"b/x/{name}", DUE, DUE + INSTANT, False, tick, False),
             ("c", march(1), f"c/{name}", DUE, two_days, False, 48.0, False),
-            ("d", march(1), f"d/late_arrivals/{name}", DUE, two_days + INSTANT, True, 48 + tick, True),
+            ("d", march(1), f"d/late_arrivals/{name}", DUE, just_over, True, 48 + tick, True),
         ],
     )
 
@@ -131,7 +137,9 @@ def test_breach_notices(spark):
     files = file_frame(
         spark,
         sales_file(1, delivered_at=DUE + timedelta(hours=48), header_columns=None),
-        sales_file(2, delivered_at=DUE + timedelta(hours=72.5), header_columns=header_without("qty")),
+        sales_file(
+            2, delivered_at=DUE + timedelta(hours=72.5), header_columns=header_without("qty")
+        ),
     )
     assert_same_rows(
         breaches.breach_notices(files, Period(march(1), march(4))).collect(),

@@ -10,14 +10,16 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture(scope="module")
 def log(spark):
-    """A finding lasts two runs, goes and comes back. The last two runs start at the same instant."""
+    """A finding lasts two runs, goes and comes back. The last two runs start together."""
     rows = [
         logged_issue("r1", 1, affected_rows=5),
         logged_issue("r2", 2, affected_rows=2),
         logged_issue("r2", 2, affected_rows=3),
         logged_issue("r3", 3, status="pass", severity="info"),
         logged_issue("r4", 3, affected_rows=7),
-        logged_issue("r4", 3, check_name="schema_check", status="warn", affected_column="qty, region"),
+        logged_issue(
+            "r4", 3, check_name="schema_check", status="warn", affected_column="qty, region"
+        ),
         logged_issue("r4", 3, check_name="schema_check", status="warn", affected_column="Z"),
         logged_issue("r4", 3, check_name="schema_check", status="FAIL", severity="critical"),
         logged_issue("r4", 3, status="warn", severity="critical", source_file="", business_date=""),
@@ -31,7 +33,10 @@ def test_only_the_latest_run_has_open_issues(log):
     found = history.open_issues_by_check(history.current_issues(log), by=("dataset_path",))
     assert_same_rows(
         found.collect(),
-        [("shop", "duplicate_check", 2, 8, 1, "critical"), ("shop", "schema_check", 2, 2, 1, "warning")],
+        [
+            ("shop", "duplicate_check", 2, 8, 1, "critical"),
+            ("shop", "schema_check", 2, 2, 1, "warning"),
+        ],
     )
 
 

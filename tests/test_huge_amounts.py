@@ -57,7 +57,8 @@ def test_a_date_with_a_huge_total_has_data(spark, swamped_dir):
 
 def test_a_huge_week_needs_review(spark):
     weeks = trends.weekly_changes(fact_frame(spark, order("a", 3, 5.0), order("b", 10, 1e40)))
-    assert rows_of(weeks.where("all_regions AND needs_review").select("week_start")) == [(march(10),)]
+    (flagged,) = weeks.where("all_regions AND needs_review").collect()
+    assert flagged.week_start == march(10)
 
 
 @pytest.mark.parametrize("qty", ["1e17", "1e40"])

@@ -87,7 +87,8 @@ def test_the_gaps_are_named(warehouse, summary):
 
 
 def test_the_dashboard_lists_each_checks_open_issues(warehouse, summary):
-    assert [(*row[:4], row.severity) for row in dashboard_panels(warehouse).issue_rows.collect()] == [
+    listed = dashboard_panels(warehouse).issue_rows.collect()
+    assert [(*row[:4], row.severity) for row in listed] == [
         (2, "Duplicate Orders", "warning", 1, "warning"),
         (4, "Null Spike", "warning", 1, "warning"),
         (5, "Missing / Late Files", "warning", 2, "warning"),

@@ -6,7 +6,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.operators import lookups
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.histograms import commonest, with_middle_values
 from tallyhouse.operators.lookups import join_lookup, key_rows

@@ -38,7 +38,9 @@ def test_the_cube_rounds_and_counts_each_group_on_its_own(spark):
 
 
 def test_an_order_is_traced_to_one_file(spark):
-    raw = raw_frame(spark, raw_row("a"), raw_row("a", 1, LATE, qty="2.5"), raw_row("b", 1, LATE, qty=".5"))
+    raw = raw_frame(
+        spark, raw_row("a"), raw_row("a", 1, LATE, qty="2.5"), raw_row("b", 1, LATE, qty=".5")
+    )
     assert_same_rows(
         investigation.trace_files(raw).collect(),
         [
@@ -89,7 +91,9 @@ def test_three_mistakes_beside_the_agreed_figure(spark):
 
 
 def test_orders_move_to_the_date_on_their_own_clock(spark):
-    raw = raw_frame(spark, raw_row("a", 2), raw_row("b", 2, order_timestamp="2025-03-01T23:59-08:00"))
+    raw = raw_frame(
+        spark, raw_row("a", 2), raw_row("b", 2, order_timestamp="2025-03-01T23:59-08:00")
+    )
     orders = kept_orders(raw, "business_date", "order_timestamp")
     assert_same_rows(
         reconciliation.restate_by_order_date(orders).collect(),
@@ -116,7 +120,9 @@ def test_a_change_of_exactly_three_percent_is_classified(spark):
         return raw_row(f"{folder} {day}", day, folder, qty="1", unit_price=price, discount_pct=None)
 
     later = {"a": "103", "b": "102.99", "c/late_arrivals": "97", "d": "-1"}
-    rows = [sale(1, shop, "100") for shop in "abcd"] + [sale(8, *change) for change in later.items()]
+    rows = [sale(1, shop, "100") for shop in "abcd"] + [
+        sale(8, *change) for change in later.items()
+    ]
     assert_same_rows(
         reconciliation.classify_changes(raw_frame(spark, *rows)).collect(),
         [
@@ -140,7 +146,9 @@ def test_shares_of_null_and_empty_categories(spark):
 
 
 def test_new_and_vanished_products_move_from_sunday_to_monday(spark):
-    sales = [("gone", 2, 5.0), ("New", 3, 5.0), ("flat", 2, 1.001), ("flat", 3, 1.004), ("up", 9, 6.0)]
+    sales = [
+        ("gone", 2, 5.0), ("New", 3, 5.0), ("flat", 2, 1.001), ("flat", 3, 1.004), ("up", 9, 6.0)
+    ]
     fact = fact_frame(spark, *(order("a", day, net, product_id=name) for name, day, net in sales))
     assert_same_rows(
         trends.top_movers(fact).collect(),

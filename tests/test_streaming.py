@@ -133,7 +133,8 @@ def test_every_row_comes_once_in_batches_no_larger_than_asked(spark, tmp_path, n
     stored.replace(spark.range(0, 600, 1, 2))
     stream = replay(stored, str(tmp_path / name), BatchSize(files=3, rows_per_file=50))
     counting = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    counting.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    counting = counting.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/log")
+    counting.start().awaitTermination()
     assert sum(sizes) == 600 and max(sizes) <= 150
 
 

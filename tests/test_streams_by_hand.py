@@ -55,7 +55,9 @@ def test_an_hour_includes_its_start_even_where_clocks_skip_it(run):
         order("a", order_timestamp=three),
         order("b", order_timestamp=two, region=None),
         order("c", order_timestamp=two),
-        order("d", 1, 0.005, order_timestamp=two.replace(minute=59, second=59), is_late_arrival=True),
+        order(
+            "d", 1, 0.005, order_timestamp=two.replace(minute=59, second=59), is_late_arrival=True
+        ),
     ]
     assert_same_rows(
         run(revenue.stream_hourly_region_revenue, stored_orders=orders),
