@@ -77,9 +77,8 @@ def rebuild(
     limits: SpikeLimits = SPIKE_LIMITS,
 ) -> None:
     """Replace the warehouse from rows and files that were read earlier and are stored elsewhere."""
-    listed = files.selectExpr(
-        "*", "delivered_at AS modified_at", "header_columns IS NULL AS failed"
-    )
+    listed = files.withColumnRenamed("delivered_at", "modified_at")
+    listed = listed.withColumn("failed", F.col("header_columns").isNull())
     with warehouse.loading() as edition:
         run_together(
             warehouse.spark,

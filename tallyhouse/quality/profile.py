@@ -59,12 +59,11 @@ def rule_counts() -> list[Column]:
 
 def tally_rows(raw: DataFrame, *counts: Column, by_order_date: bool = False) -> DataFrame:
     """Tally ``row_count`` and the given counts."""
+    rows, row_count = screened_rows(raw), F.count("*").alias("row_count")
+    if not by_order_date:
+        return rows.groupBy("source_file").agg(_file_date(), row_count, *counts)
     order_date = F.col("order_timestamp").cast("date").alias("order_date")
-    return (
-        screened_rows(raw)
-        .groupBy("source_file", *(["business_date", order_date] if by_order_date else []))
-        .agg(*([] if by_order_date else [_file_date()]), F.count("*").alias("row_count"), *counts)
-    )
+    return rows.groupBy("source_file", "business_date", order_date).agg(row_count, *counts)
 
 
 def tally_everything(raw: DataFrame) -> DataFrame:

@@ -54,7 +54,10 @@ class LiveWarehouse(Database):
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, name: str | None = None) -> LiveWarehouse:
-        """A live warehouse to read from, in another session than the one that keeps it."""
+        """A live warehouse to read from, in another session than the one that keeps it.
+
+        It shows the batch that is the last now. Old batches expire, so open it for each report.
+        """
         warehouse = cls(spark, location, name)
         if not warehouse.issues.batch_ids():
             raise FileNotFoundError(f"No live warehouse at {location}. Start its load first.")
