@@ -2,7 +2,7 @@
 
 Toxic documents go, then near duplicates, then passages that occur earlier. What is left is mixed to
 the sources' weights and tokenized. Each stage's result is written to shared scratch space and read
-back, so that a lost executor costs one stage at most.
+back, so that a lost executor costs one stage at most. It is removed once the next one is complete.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.mixing import mix_documents
 from tallyhouse.llm.repeats import drop_repeated_passages
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tallyhouse.storage.scratch import releasing_shuffles, stage
+from tallyhouse.storage.filesystem import FileSystem, literal_path
+from tallyhouse.storage.scratch import new_folder, releasing_shuffles, scratch_root, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +54,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. All but the last keep every column."""
-    docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, apply in STAGES:
-            docs = stage(apply(spark, docs, sf_dir))
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    scratch = FileSystem(spark, scratch_root(spark))
+    for name, apply in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark), releasing_shuffles(spark):
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        if earlier:
+            scratch.remove(earlier)
+        docs, earlier = spark.read.parquet(literal_path(folder)), folder
+    scratch.remove_at_exit(earlier)
     return docs
 
 
