@@ -19,13 +19,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.anchors import MIN_WINDOW, anchored_pieces
 from tallyhouse.llm.arrays import (
-    chain,
     from_binary,
     offsets_of,
     owners,
@@ -56,6 +55,7 @@ _OCCURRENCES = pa.schema(
         "start": pa.int32(),
     }
 )
+_COPIES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _REMAINDERS = pa.schema(
     {"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()}
@@ -67,7 +67,9 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, crowd: int =
 
     A group is named by its ``length`` and its earliest occurrence, which is listed too.
     """
-    return _occurrences(Blocks.of(documents, size=_BLOCK_BYTES), min_bytes, crowd)
+    buckets = _buckets(Blocks.of(documents, size=_BLOCK_BYTES), min_bytes, crowd)
+    schema = from_arrow_schema(_OCCURRENCES)
+    return buckets.applyInArrow(lambda bucket: _occurrences(bucket, min_bytes), schema)
 
 
 def remove_repeats(
@@ -103,8 +105,10 @@ def remove_repeats(
         return pa.table([*block.select(keep).columns, *results], names=[*keep, *_REMAINDERS.names])
 
     blocks = Blocks.of(documents, keep, _BLOCK_BYTES)
-    copies = _occurrences(blocks, min_bytes, crowd).where("doc_id != first_doc_id OR start != first_start")
-    copies = copies.select(block_of_id(blocks.count).alias(BLOCK), "doc_id", "start", "length")
+    copies = _buckets(blocks, min_bytes, crowd).applyInArrow(
+        lambda bucket: _later_copies(_occurrences(bucket, min_bytes)), from_arrow_schema(_COPIES)
+    )
+    copies = copies.withColumn(BLOCK, block_of_id(blocks.count))
     return blocks.meet(copies, cut, extended_schema(blocks.rows, keep, _REMAINDERS))
 
 
@@ -121,7 +125,8 @@ def drop_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) ->
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _occurrences(blocks: Blocks, min_bytes: int, crowd: int) -> DataFrame:
+def _buckets(blocks: Blocks, min_bytes: int, crowd: int) -> GroupedData:
+    """The pieces that may hold a repeat, grouped by the upper half of their route."""
     if min_bytes < MIN_WINDOW:
         raise ValueError(f"Repeats must have at least {MIN_WINDOW} bytes.")
 
@@ -132,10 +137,8 @@ def _occurrences(blocks: Blocks, min_bytes: int, crowd: int) -> DataFrame:
     pieces = with_corpus_counts(
         blocks, lambda texts: anchored_pieces(texts, min_bytes).anchors, send, _PIECES, tallies
     )
-    dealt = pieces.withColumn("bucket", F.pmod("route", F.lit(blocks.count * _ARRAYS_PER_BLOCK)))
-    return dealt.groupBy("bucket").applyInArrow(
-        lambda bucket: _scan_bucket(bucket, min_bytes), from_arrow_schema(_OCCURRENCES)
-    )
+    bucket = F.shiftrightunsigned("route", 32) % (blocks.count * _ARRAYS_PER_BLOCK)
+    return pieces.withColumn("bucket", bucket).groupBy("bucket")
 
 
 def _in_order(block: pa.Table) -> tuple[pa.Table, np.ndarray, Texts]:
@@ -157,11 +160,11 @@ def _repeated_pieces(
         return pa.record_batch([routes.view(np.int64), strings, to_binary(places, cuts)], schema=_PIECES)
 
     def local_groups(starts: np.ndarray, lengths: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-        """The strings that these ranges hold twice, to be sent anywhere, and each one's first range."""
+        """The strings that the ranges hold twice, and each distinct string's first range."""
         strings, order, cuts = _equal_strings(texts, starts, lengths)
         firsts = order[cuts[:-1]]
-        anywhere = chain(np.full(len(firsts), block[BLOCK][0].as_py()), starts[firsts])
-        return rows(anywhere, strings, starts[order], cuts).filter(np.diff(cuts) > 1), firsts
+        routes = block[BLOCK][0].as_py() << 32 | starts[firsts]
+        return rows(routes, strings, starts[order], cuts).filter(np.diff(cuts) > 1), firsts
 
     starts, lengths, anchors = anchored_pieces(texts, min_bytes)
     counts = count(anchors)
@@ -199,7 +202,7 @@ def _grouped(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, np.argsort(codes, kind="stable"), offsets_of(np.bincount(codes))
 
 
-def _scan_bucket(bucket: pa.Table, min_bytes: int) -> pa.Table:
+def _occurrences(bucket: pa.Table, min_bytes: int) -> pa.Table:
     """All occurrences of the maximal repeats among a bucket's pieces."""
     distinct, order, cuts = _grouped(bucket["piece"].combine_chunks())
     places, offsets = from_binary(bucket["places"].take(order), _PLACE)
@@ -227,12 +230,26 @@ def _scan_bucket(bucket: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table(columns, schema=_OCCURRENCES)
 
 
+def _later_copies(occurrences: pa.Table) -> pa.Table:
+    """What the occurrences but each group's first cover. Nested repeats mostly cover the same."""
+    first_ids, first_starts, lengths, ids, starts = (each.to_numpy() for each in occurrences.columns)
+    later = np.flatnonzero((ids != first_ids) | (starts != first_starts))
+    documents, distinct_ids = pd.factorize(ids[later])
+    places = documents << 32 | starts[later]
+    places, ends = _merged(places, places + lengths[later])
+    return pa.table([distinct_ids[places >> 32], places & 0xFFFFFFFF, ends - places], schema=_COPIES)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal ranges that these cover. Starts and ends paired in sorted order cover the same."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    touching = np.flatnonzero(ends[:-1] >= starts[1:])
+    return np.delete(starts, touching + 1), np.delete(ends, touching)
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of so many positions lie in one of the ranges."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    # Paired in sorted order the ranges cover the same, and each can stop where the next starts.
-    ends[:-1] = np.minimum(ends[:-1], starts[1:])
-    bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
+    bounds = np.concatenate([[0], np.column_stack(_merged(starts, ends)).ravel(), [size]])
     return np.repeat(np.arange(len(bounds) - 1) % 2 == 1, np.diff(bounds))
 
 
