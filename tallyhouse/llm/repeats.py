@@ -3,11 +3,11 @@
 Suffixes that share ``min_bytes`` have the same anchor, so bucketing them by anchor cuts no interval
 of the array that is deep enough to matter. Suffixes travel as the pieces of ``anchors``, and only
 if their anchor occurs twice. A bucket sorts them and scans its intervals for maximal repeats. A
-repeat that runs on beyond its piece comes out as a chain of overlapping groups.
+repeat that runs on beyond its piece is found in parts, which ``repeat_groups`` joins again.
 
-An anchor with more than ``crowd`` occurrences is too much for one bucket. Its equal strings form one
-group per block of documents, and the first of each block form a further group, so every occurrence
-is still reported and only the very first one is nowhere a copy.
+An anchor with more than ``crowd`` occurrences is too much for one bucket. Its equal strings form
+one group per block of documents, and the first of each block form a further group, so every
+occurrence is still reported and only the very first one is nowhere a copy.
 
 Texts are UTF-8 bytes, null being none, and no match crosses from one row into another. Rows are in
 the order of their doc_id, where null counts as the largest. Rows that share an id are laid end to
@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,10 +34,20 @@ from tallyhouse.llm.arrays import (
     to_binary,
     to_lists,
 )
-from tallyhouse.llm.blocks import BLOCK, LAST_ID, Blocks, CorpusCounts, block_of_id, with_corpus_counts
+from tallyhouse.llm.blocks import (
+    BLOCK,
+    LAST_ID,
+    Blocks,
+    CorpusCounts,
+    block_of_id,
+    with_corpus_counts,
+)
 from tallyhouse.llm.corpus import carried, extended_schema, read_table
 from tallyhouse.llm.suffix_array import EnhancedSuffixArray
 from tallyhouse.llm.texts import Texts
+from tallyhouse.operators.lookups import join_lookup, key_rows
+from tallyhouse.operators.sequences import earlier_rows
+from tallyhouse.storage.scratch import stage
 
 MIN_BYTES = 100
 CROWD = 4096
@@ -62,14 +72,34 @@ _REMAINDERS = pa.schema(
 )
 
 
-def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
+def repeat_groups(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD
+) -> DataFrame:
     """A row for every occurrence, at ``start`` in ``doc_id``, of every maximal repeat.
 
-    A group is named by its ``length`` and its earliest occurrence, which is listed too.
+    A group is named by its ``length`` and its earliest occurrence, which is listed too. A repeat
+    that contains a long passage with further occurrences is given as the groups on either side of
+    it, as a crowd of near copies would otherwise have a group for every two of its differences.
     """
     buckets = _buckets(Blocks.of(documents, size=_BLOCK_BYTES), min_bytes, crowd)
     schema = from_arrow_schema(_OCCURRENCES)
-    return buckets.applyInArrow(lambda bucket: _occurrences(bucket, min_bytes), schema)
+    parts = stage(buckets.applyInArrow(lambda bucket: _occurrences(bucket, min_bytes), schema))
+
+    # Parts belong to one repeat if they overlap and their occurrences lie at the same distances.
+    group = ["first_doc_id", "first_start", "length"]
+    distances = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start")))
+    alike, end = ["first_doc_id", "distances"], F.col("first_start") + F.col("length")
+    reached = F.max(end).over(earlier_rows(alike, group))
+    so_far = Window.partitionBy(*alike).orderBy(*group)
+    repeats = (
+        parts.groupBy(*group)
+        .agg(key_rows(), distances.alias("distances"))
+        .withColumn("opens", F.coalesce(reached < F.col("first_start"), F.lit(True)))
+        .withColumn("repeat", F.count_if("opens").over(so_far))
+        .withColumn("end", F.max(end).over(Window.partitionBy(*alike, "repeat")))
+    )
+    whole = join_lookup(parts, repeats, group, where=F.col("opens"))
+    return whole.withColumn("length", F.col("end") - F.col("first_start")).select(*parts.columns)
 
 
 def remove_repeats(
@@ -98,7 +128,9 @@ def remove_repeats(
         removed = _covered(starts, ends, len(texts.data))
         runs = texts.runs(removed)
         base = texts.offsets[owners(runs.offsets)]
-        spans = pa.StructArray.from_arrays([runs.starts - base, runs.ends - base], fields=list(_SPAN))
+        spans = pa.StructArray.from_arrays(
+            [runs.starts - base, runs.ends - base], fields=list(_SPAN)
+        )
         n_bytes, n_removed = np.diff(texts.offsets), row_sums(runs.ends - runs.starts, runs.offsets)
         kept = to_binary(texts.data[~removed], offsets_of(n_bytes - n_removed))
         results = [n_bytes, n_removed, to_lists(spans, runs.offsets), kept]
@@ -157,7 +189,9 @@ def _repeated_pieces(
         row_of = np.searchsorted(texts.offsets, starts, side="right") - 1
         places = np.empty(len(starts), _PLACE)
         places["doc_id"], places["start"] = ids[row_of], starts - id_starts[row_of]
-        return pa.record_batch([routes.view(np.int64), strings, to_binary(places, cuts)], schema=_PIECES)
+        return pa.record_batch(
+            [routes.view(np.int64), strings, to_binary(places, cuts)], schema=_PIECES
+        )
 
     def local_groups(starts: np.ndarray, lengths: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
         """The strings that the ranges hold twice, and each distinct string's first range."""
@@ -184,7 +218,9 @@ def _repeated_pieces(
             yield groups
             lone = windows[part][firsts]
             strings = _substrings(texts, lone, widths[: len(lone)])
-            yield rows(texts.fingerprints(lone, lone + min_bytes), strings, lone, np.arange(len(lone) + 1))
+            yield rows(
+                texts.fingerprints(lone, lone + min_bytes), strings, lone, np.arange(len(lone) + 1)
+            )
 
 
 def _substrings(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -196,7 +232,7 @@ def _equal_strings(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> tup
 
 
 def _grouped(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct strings, the rows that hold each in ascending order, and the offsets of those."""
+    """The distinct strings, the rows that hold each in ascending order, and their offsets."""
     encoded = strings.dictionary_encode()
     codes = encoded.indices.to_numpy()
     return encoded.dictionary, np.argsort(codes, kind="stable"), offsets_of(np.bincount(codes))
@@ -232,16 +268,20 @@ def _occurrences(bucket: pa.Table, min_bytes: int) -> pa.Table:
 
 def _later_copies(occurrences: pa.Table) -> pa.Table:
     """What the occurrences but each group's first cover. Nested repeats mostly cover the same."""
-    first_ids, first_starts, lengths, ids, starts = (each.to_numpy() for each in occurrences.columns)
+    first_ids, first_starts, lengths, ids, starts = (
+        each.to_numpy() for each in occurrences.columns
+    )
     later = np.flatnonzero((ids != first_ids) | (starts != first_starts))
     documents, distinct_ids = pd.factorize(ids[later])
     places = documents << 32 | starts[later]
     places, ends = _merged(places, places + lengths[later])
-    return pa.table([distinct_ids[places >> 32], places & 0xFFFFFFFF, ends - places], schema=_COPIES)
+    return pa.table(
+        [distinct_ids[places >> 32], places & 0xFFFFFFFF, ends - places], schema=_COPIES
+    )
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal ranges that these cover. Starts and ends paired in sorted order cover the same."""
+    """The maximal ranges that these cover. Sorting starts and ends apart does not change that."""
     starts, ends = np.sort(starts), np.sort(ends)
     touching = np.flatnonzero(ends[:-1] >= starts[1:])
     return np.delete(starts, touching + 1), np.delete(ends, touching)

@@ -95,6 +95,14 @@ def test_a_group_lists_all_occurrences_in_the_corpus(spark, texts):
         assert sorted(places) == everywhere and everywhere[0] == (doc_id, start)
 
 
+def test_a_long_passage_is_one_group(spark):
+    passage = prose(random.Random(19), 500)
+    rows = documents(spark, [f"<{passage}>", passage, f"(({passage}){passage}"])
+    group = (0, 1, len(passage.encode()))
+    places = [(0, 1), (1, 0), (2, 2), (2, 3 + len(passage.encode()))]
+    assert sorted(repeat_groups(rows).collect()) == [(*group, *place) for place in places]
+
+
 def test_documents_lose_whole_characters_and_go_when_nothing_is_left(spark):
     passage = prose(random.Random(12), 60)
     texts = [f"{passage}é", f"{passage}é", f"{passage}è!", None, "", passage]
