@@ -4,11 +4,13 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 links never grows, and each pass about halves the length of a chain.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
-from tallyhouse.storage.scratch import pin, scratch_scope
+from tallyhouse.storage.scratch import pin, scratch_scope, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,33 +19,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns, the nodes at either end. The smallest nodes themselves get no row.
     """
     one, other = links.columns
-    ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("peer"))
-    edges = pin(ordered.where("node != peer").distinct())
-    while not _are_stars(edges):
-        with scratch_scope(links.sparkSession):
-            edges = pin(_small_star(pin(_large_star(edges))))
-    return edges.toDF("node", "component")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("peer"))
+    steps = cycle([_large_star, _small_star])
+    with scratch_scope(links.sparkSession):
+        while True:
+            edges = stage(edges.where("node != peer").distinct())
+            neighbourhoods = stage(_neighbourhoods(edges))
+            # In a star, a node that has a smaller neighbour has no other.
+            if neighbourhoods.where(f"lowest < node AND {KEY_ROWS} > 1").isEmpty():
+                return pin(edges.toDF("node", "component"))
+            edges = next(steps)(edges, neighbourhoods)
+
+
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Move each node's larger neighbours over to the smallest of its neighbourhood."""
-    lowest = _neighbourhoods(edges).withColumnRenamed("node", "peer")
+    lowest = neighbourhoods.withColumnRenamed("node", "peer")
     return join_lookup(edges, lowest, ["peer"]).selectExpr("node", "least(peer, lowest) AS peer")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(key_rows(), F.min("peer").alias("lowest"))
-    return (
-        join_lookup(edges, lowest, ["node"])
-        .selectExpr("if(peer = lowest, node, peer) AS node", "lowest AS peer")
-        .distinct()
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    return _neighbourhoods(edges).where(f"lowest < node AND {KEY_ROWS} > 1").isEmpty()
+    linked = join_lookup(edges, neighbourhoods, ["node"])
+    return linked.selectExpr("if(peer = lowest, node, peer) AS node", "lowest AS peer")
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def join_lookup(
 
     key_hash = F.xxhash64(*[F.col(key).cast(lookup.schema[key].dataType) for key in keys])
     salts = F.least(F.ceil(F.max(KEY_ROWS) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    large = lookup.where(is_large).groupBy(key_hash.alias("large_key")).agg(salts.alias("salts"))
-    large = F.broadcast(large.orderBy(F.desc("salts"), "large_key").limit(BROADCAST_KEYS))
+    sizes = lookup.where(is_large).select(key_hash.alias("large_key"), KEY_ROWS)
+    largest = sizes.orderBy(F.desc(KEY_ROWS), "large_key").limit(BROADCAST_KEYS)
+    large = F.broadcast(largest.groupBy("large_key").agg(salts.alias("salts")))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         side = side.join(large, key_hash == F.col("large_key"), "left")
