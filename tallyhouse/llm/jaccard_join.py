@@ -12,7 +12,7 @@ One tree cannot hold a corpus, so the sets are first divided without losing a li
 Shingles are told apart by 64-bit fingerprints.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +49,7 @@ _SETS = pa.schema(
         "rarest": pa.list_(pa.int64()),
     }
 )
+_JOINED = pa.schema({"label": pa.int64(), "lowest": pa.int64()})
 _LINKS = pa.schema({"doc_id": pa.int64(), "partner_id": pa.int64(), "similarity": pa.float64()})
 
 
@@ -73,6 +74,46 @@ class Similarity:
             raise ValueError("The percentage must be from 1 to 100, and all sizes positive.")
 
 
+class _Tile:
+    """The sets of some residents in a tree, and those of the visitors that search it."""
+
+    def __init__(self, residents: pa.Table, visitors: pa.Table, similarity: Similarity):
+        both = pa.concat_tables([residents, visitors], promote_options="default")
+        elements, offsets = from_binary(both["shared"], np.uint64)
+        self._percent = similarity.percent
+        self._visitors = range(len(residents), len(both))
+        self._labels, self._sizes = np.array(both["label"]), np.array(both["n_shingles"])
+        self._sets = np.split(elements, offsets[1:-1])
+        self._points = count_vectors(elements, offsets, similarity.groups)
+        self._tree = CountTree(self._points[: len(residents)], self._sizes[: len(residents)])
+
+    def all_links(self) -> pa.Table:
+        """Every link from a visitor's label to a higher one."""
+        labels = self._labels
+        links = self._links(lambda one, others: labels[others] > labels[one])
+        rows = [(labels[one], labels[other], similarity) for one, other, similarity in links]
+        return pa.table(list(zip(*rows)), schema=_LINKS) if rows else _LINKS.empty_table()
+
+    def joined_labels(self) -> pa.Table:
+        """The lowest label that each one reaches. Pairs already joined are not verified."""
+        lowest = self._labels.copy()
+        for one, other, _ in self._links(lambda one, others: lowest[others] != lowest[one]):
+            low, high = sorted(lowest[[one, other]])
+            lowest[lowest == high] = low
+        labels, firsts = np.unique(self._labels, return_index=True)
+        return pa.table([labels, lowest[firsts]], schema=_JOINED)
+
+    def _links(self, is_wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple]:
+        for one in self._visitors:
+            found = self._tree.candidates(self._points[one], self._sizes[one], self._percent)
+            while len(found := found[is_wanted(one, found)]):
+                other, found = found[0], found[1:]
+                common = np.intersect1d(self._sets[one], self._sets[other], assume_unique=True)
+                union = self._sizes[one] + self._sizes[other] - len(common)
+                if 100 * len(common) >= self._percent * union:
+                    yield one, other, len(common) / union
+
+
 def similarity_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per input row: doc_id, ``n_shingles`` and ``component_id``, the smallest id its links reach.
 
@@ -89,20 +130,17 @@ def similarity_components(documents: DataFrame, similarity: Similarity = Similar
         own_tile = F.array(_own_tile())
         tiles = F.when(F.col("doc_id") == F.col("pivot"), _every("tiles")).otherwise(own_tile)
         seated = members.select("pivot", F.explode(tiles).alias("tile"), "doc_id")
-        search = _tile_search(similarity, spanning=True)
         within = _with_sets(seated.withColumn("label", F.col("doc_id")), classes)
         within = within.groupBy("pivot", "tile").applyInArrow(
-            lambda tile: search(tile, tile), from_arrow_schema(_LINKS)
-        )
-        components = connected_components(
-            _membership(sets, classes).union(within.drop("similarity"))
+            lambda tile: _Tile(tile, tile, similarity).joined_labels(), from_arrow_schema(_JOINED)
         )
+        components = connected_components(_membership(sets, classes).union(within))
 
         # A link that is still missing has an end outside its canopy's largest component.
         divided = stage(_labelled(members.where("tiles > 1").drop("tiles"), components, "label"))
         outsiders = stage(_outsiders(divided))
         if not outsiders.isEmpty():
-            across = _visit(divided, outsiders, classes, similarity, search).drop("similarity")
+            across = _visit(divided, outsiders, classes, similarity, _Tile.joined_labels, _JOINED)
             components = connected_components(components.union(across))
     return _labelled(sets.select("doc_id", "n_shingles"), components, "component_id")
 
@@ -119,8 +157,7 @@ def similar_pairs(
         sets = _shingle_sets(documents, similarity)
         classes = _classes(sets)
         members = _canopies(classes, similarity).withColumn("label", F.col("doc_id"))
-        search = _tile_search(similarity, spanning=False)
-        links = _visit(members, members, classes, similarity, search).distinct()
+        links = _visit(members, members, classes, similarity, _Tile.all_links, _LINKS).distinct()
         return links, _membership(sets, classes).where("doc_id != class_id")
 
 
@@ -238,9 +275,10 @@ def _visit(
     visitors: DataFrame,
     classes: DataFrame,
     similarity: Similarity,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
+    search: Callable[[_Tile], pa.Table],
+    schema: pa.Schema,
 ) -> DataFrame:
-    """The links found when each tile of visitors searches each tile of its canopy's residents."""
+    """What is found when each tile of visitors searches each tile of its canopy's residents."""
 
     def seated(members: DataFrame, others: DataFrame, own: str, other: str):
         met = _tile_counts(others, similarity).selectExpr("pivot", "tiles AS other_tiles")
@@ -251,42 +289,13 @@ def _visit(
         names = ["pivot", "home", "party", "doc_id", "label", "n_shingles", "shared"]
         return rows.select(*names).toDF(*names).groupBy("pivot", "home", "party")
 
+    def meet(home: pa.Table, party: pa.Table) -> pa.Table:
+        has_both = len(home) and len(party)
+        return search(_Tile(home, party, similarity)) if has_both else schema.empty_table()
+
     homes = seated(residents, visitors, "home", "party")
     parties = seated(visitors, residents, "party", "home")
-    return homes.cogroup(parties).applyInArrow(search, from_arrow_schema(_LINKS))
-
-
-def _tile_search(
-    similarity: Similarity, spanning: bool
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A search of one tile. If ``spanning``, it skips pairs whose labels it has joined."""
-    percent, groups = similarity.percent, similarity.groups
-
-    def search(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        links = []
-        if len(residents) and len(visitors):
-            both = pa.concat_tables([residents, visitors], promote_options="default")
-            ids, sizes, labels = (
-                np.array(both[name]) for name in ("doc_id", "n_shingles", "label")
-            )
-            elements, offsets = from_binary(both["shared"], np.uint64)
-            sets = np.split(elements, offsets[1:-1])
-            points = count_vectors(elements, offsets, groups)
-            tree = CountTree(points[: len(residents)], sizes[: len(residents)])
-            for one in range(len(residents), len(both)):
-                found = tree.candidates(points[one], sizes[one], percent)
-                found = found if spanning else found[ids[found] > ids[one]]
-                while len(found := found[labels[found] != labels[one]]):
-                    other, found = found[0], found[1:]
-                    overlap = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                    union = sizes[one] + sizes[other] - overlap
-                    if 100 * overlap >= percent * union:
-                        links.append((ids[one], ids[other], overlap / union))
-                        if spanning:
-                            labels[labels == labels[other]] = labels[one]
-        return pa.table(list(zip(*links)), schema=_LINKS) if links else _LINKS.empty_table()
-
-    return search
+    return homes.cogroup(parties).applyInArrow(meet, from_arrow_schema(schema))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
