@@ -43,10 +43,9 @@ class DictionaryPair(NamedTuple):
         contra = math.log(1 - _TYPICAL_SHARE)
         evidence = counts.toxic * pro + counts.ordinary * contra
 
-        openings = [
-            evidence.groupby([text[:size] for text in counts.index]).sum() for size in _OPENINGS
-        ]
-        segments = pd.concat([evidence, *openings])
+        openings = (pd.Index([text[:size] for text in counts.index]) for size in _OPENINGS)
+        by_opening = (evidence.groupby(opening, sort=False).sum() for opening in openings)
+        segments = pd.concat([evidence, *by_opening])
         toxic = _content(segments[segments >= _MIN_EVIDENCE])
 
         harmless = counts.ordinary[(evidence < 0) & (counts.ordinary > 1)]
