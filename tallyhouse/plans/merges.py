@@ -1,7 +1,8 @@
 """Bring a new load into the stored fact table, instead of replacing the table.
 
 New orders are appended, and only dates that lose an order are rewritten. Each job decides what to
-do from the table as it finds it, so running it again, after a stop or not, doubles nothing.
+do from the table as it finds it, so running it again, after a stop or not, doubles nothing. The new
+orders are read twice, first for their ids, so stage them if they are costly.
 """
 
 from datetime import date
@@ -94,16 +95,16 @@ class DailyMart:
 
 def fact_merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the unseen raw orders into a copy of the stored orders, and list the result."""
-    fact = _copy_of_stored_orders(spark, data_dir)
-    insert_new_orders(fact, fact_orders(tables.raw_orders(spark, data_dir)))
+    fact, orders = _copy_and_load(spark, data_dir)
+    insert_new_orders(fact, orders)
     known = tables.stored_orders(spark, data_dir).selectExpr("order_id", "'unchanged' merge_action")
     return _merge_report(fact, known, otherwise="inserted")
 
 
 def fact_upsert_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw orders into a copy of the stored orders, and list the result."""
-    fact = _copy_of_stored_orders(spark, data_dir)
-    changed = upsert_late_orders(fact, fact_orders(tables.raw_orders(spark, data_dir)))
+    fact, orders = _copy_and_load(spark, data_dir)
+    changed = upsert_late_orders(fact, orders)
     return _merge_report(fact, changed, otherwise="unchanged")
 
 
@@ -143,6 +144,15 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.table.read()
 
 
+def _copy_and_load(spark: SparkSession, data_dir: str) -> tuple[DatedTable, DataFrame]:
+    fact, orders = run_together(
+        spark,
+        lambda: _copy_of_stored_orders(spark, data_dir),
+        lambda: stage(fact_orders(tables.raw_orders(spark, data_dir))),
+    )
+    return fact, orders
+
+
 def _copy_of_stored_orders(spark: SparkSession, data_dir: str) -> DatedTable:
     fact = DatedTable(spark, new_folder(spark, "fact"), FACT)
     fact.replace(tables.stored_orders(spark, data_dir))

@@ -19,7 +19,7 @@ _ANY_AGE = "100000d"
 class BatchSize:
     """The most that a batch of a replay holds. Small files let many tasks share a batch.
 
-    Batches and files are made smaller where there would be fewer than ``min_batches``.
+    For a small table, batches and files are made smaller, so that there are about ``min_batches``.
     """
 
     files: int = 2000
@@ -56,7 +56,8 @@ def replay(table: Table, location: str, size: BatchSize = BatchSize()) -> DataFr
     cutting = stream_table(table, size.files).writeStream.trigger(availableNow=True)
     options = {"checkpointLocation": f"{location}/checkpoint", "maxRecordsPerFile": rows_per_file}
     cutting.start(pieces.path, "parquet", **options).awaitTermination()
-    return stream_table(pieces, min(size.files, math.ceil(rows / rows_per_file / size.min_batches)))
+    even_share = math.ceil(rows / rows_per_file) // size.min_batches + 1
+    return stream_table(pieces, min(size.files, even_share))
 
 
 class ArrivalLog:

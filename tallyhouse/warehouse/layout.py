@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.concurrency import run_together
 from tallyhouse.quality.reports import QualityReports
 from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.filesystem import FileSystem
@@ -82,7 +83,7 @@ class Warehouse(Database):
         warehouse = cls(spark, location, name)
         if not warehouse._complete_editions():
             raise FileNotFoundError(f"No warehouse at {location} is complete. Run the load first.")
-        warehouse._point_at(warehouse.edition)
+        warehouse._point_at(warehouse._defined(warehouse.edition))
         return warehouse
 
     @property
@@ -101,29 +102,35 @@ class Warehouse(Database):
         complete = self._complete_editions()
         free = next(name for name in _EDITIONS if name not in complete)
         yield (edition := Edition(self.spark, self.location, free))
-        for name, table in edition.tables().items():
+        for table in edition.tables().values():
             self._storage.make_folder(table.path)
-            self.publish_table(f"{free}_{name}", table, anew=True)
-        self._publish(edition, complete[:1])
+        self._publish(self._defined(edition, anew=True), complete[:1])
 
     def revert(self) -> None:
         """Take the last load back, and publish the complete one before it again."""
         if not (earlier := self._complete_editions()[1:]):
             raise NoEarlierLoadError(f"{self.location} has no earlier complete load to revert to.")
-        self._publish(Edition(self.spark, self.location, earlier[0]), earlier[1:])
+        self._publish(self._defined(Edition(self.spark, self.location, earlier[0])), earlier[1:])
+
+    def _defined(self, edition: Edition, anew: bool = False) -> Edition:
+        """The edition, once its tables are in the catalog under names of their own."""
+        for name, table in edition.tables().items():
+            self.publish_table(f"{edition.name}_{name}", table, anew)
+        return edition
 
     def _publish(self, edition: Edition, earlier: list[str]) -> None:
         # Nothing is overwritten, so a stop leaves either the old entry or the new one as the last.
         self._storage.write_text(f"{self._log}/draft", json.dumps([edition.name, *earlier]))
         self._storage.rename(f"{self._log}/draft", f"{self._log}/{self._last_entry() + 1}")
         logger.info("%s of %s is published as database %s", edition.name, self.location, self.name)
-        self._point_at(edition)
-        self.reports.replace(edition.issues.read())
+        run_together(
+            self.spark,
+            lambda: self._point_at(edition),
+            lambda: self.reports.replace(edition.issues.read()),
+        )
 
     def _point_at(self, edition: Edition) -> None:
         """Make the usual names, which are views so that they are never absent, show an edition."""
-        for name, table in edition.tables().items():
-            self.publish_table(f"{edition.name}_{name}", table)
         for name in TABLES:
             self.publish_view(name, f"SELECT * FROM {self.full_name(f'{edition.name}_{name}')}")
         publish_marts(self)
