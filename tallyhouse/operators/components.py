@@ -34,12 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Move each node's larger neighbours over to the smallest of its neighbourhood."""
     lowest = neighbourhoods.withColumnRenamed("node", "peer")
-    return join_lookup(edges, lowest, ["peer"]).selectExpr("node", "least(peer, lowest) AS peer")
+    linked = join_lookup(edges, lowest, ["peer"], is_staged=True)
+    return linked.selectExpr("node", "least(peer, lowest) AS peer")
 
 
 def _small_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    linked = join_lookup(edges, neighbourhoods, ["node"])
+    linked = join_lookup(edges, neighbourhoods, ["node"], is_staged=True)
     return linked.selectExpr("if(peer = lowest, node, peer) AS node", "lowest AS peer")
 
 

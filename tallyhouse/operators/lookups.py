@@ -37,6 +37,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    is_staged: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its key's lookup row. Null keys match each other.
 
@@ -46,11 +47,13 @@ def join_lookup(
     their number of parts are broadcast.
 
     ``how`` is ``inner`` or ``left``. Narrow the lookup with ``where`` rather than beforehand, so
-    that a large key without a match is split too.
+    that a large key without a match is split too. The lookup is read more than once, so it is
+    staged here unless it ``is_staged`` already.
     """
     is_large = F.col(KEY_ROWS) > ROWS_PER_SALT
     wanted = F.lit(True) if where is None else where
-    lookup = stage(lookup.withColumn("is_wanted", wanted).where(F.col("is_wanted") | is_large))
+    lookup = lookup.withColumn("is_wanted", wanted).where(F.col("is_wanted") | is_large)
+    lookup = lookup if is_staged else stage(lookup)
 
     key_hash = F.xxhash64(*[F.col(key).cast(lookup.schema[key].dataType) for key in keys])
     salts = F.least(F.ceil(F.max(KEY_ROWS) / ROWS_PER_SALT), F.lit(MAX_SALTS))

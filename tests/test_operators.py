@@ -6,11 +6,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
+from tallyhouse.operators import lookups
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.histograms import commonest, with_middle_values
 from tallyhouse.operators.lookups import join_lookup, key_rows
 from tallyhouse.operators.sequences import top_per_group, with_position, with_previous
 from tallyhouse.operators.stacking import side_by_side
+from tallyhouse.storage.scratch import stage
 from tests.builders import Stop, frame, stop
 from tests.comparing import rows_of
 
@@ -33,6 +35,14 @@ def test_lookup_join_equals_a_plain_join(spark, hot_keys, how):
     assert rows_of(join_lookup(rows, lookup, ["key"], how, where=wanted)) == rows_of(plain)
 
 
+def test_staged_lookup_is_not_written_again(spark, hot_keys, monkeypatch):
+    rows = frame(spark, "key int", [[None]] * 9 + [[1]] * 4 + [[2]])
+    lookup = stage(rows.groupBy("key").agg(key_rows(), F.count("*").alias("size")))
+    expected = frame(spark, "key int, size long", [(None, 9)] * 9 + [(1, 4)] * 4 + [(2, 1)])
+    monkeypatch.setattr(lookups, "stage", stop)
+    assert rows_of(join_lookup(rows, lookup, ["key"], is_staged=True)) == rows_of(expected)
+
+
 def test_lookup_join_leaves_a_hot_key_spread_over_tasks(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
