@@ -35,19 +35,30 @@ CorpusCounts = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt by the hash of their id. All uses within one plan share one shuffle."""
+    """Documents dealt by a hash, alike in every retry. All uses in one plan share one shuffle."""
 
     rows: DataFrame
     count: int
 
     @classmethod
-    def of(cls, documents: DataFrame, keep: Sequence[str] = (), size: int = BLOCK_BYTES) -> Self:
-        """Deal doc_id, text and the ``keep`` columns into blocks of about ``size`` bytes."""
+    def of(
+        cls,
+        documents: DataFrame,
+        keep: Sequence[str] = (),
+        size: int = BLOCK_BYTES,
+        by_id: bool = False,
+    ) -> Self:
+        """Deal doc_id, text and the ``keep`` columns into blocks of about ``size`` bytes.
+
+        Id and text decide, so the texts of a null or much repeated id are spread like any others.
+        With ``by_id`` they stay together instead, and ``block_of_id`` finds them.
+        """
         others = carried(keep, ["doc_id", "text", BLOCK])
         rows = documents.select(F.col("doc_id").cast("long"), valid_text(), *others)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(text_bytes(documents) / size), cores)
-        return cls(rows.withColumn(BLOCK, block_of_id(count)), count)
+        block = block_of_id(count) if by_id else F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+        return cls(rows.withColumn(BLOCK, block), count)
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
         """The rows that ``work`` makes of each block."""
@@ -61,7 +72,7 @@ class Blocks:
 
 
 def block_of_id(blocks: int) -> Column:
-    """The block that holds a row's doc_id."""
+    """The block that holds a row's doc_id, where documents are dealt ``by_id``."""
     return F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID))), F.lit(blocks))
 
 

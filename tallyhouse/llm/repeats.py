@@ -81,7 +81,7 @@ def repeat_groups(
     that contains a long passage with further occurrences is given as the groups on either side of
     it, as a crowd of near copies would otherwise have a group for every two of its differences.
     """
-    buckets = _buckets(Blocks.of(documents, size=_BLOCK_BYTES), min_bytes, crowd)
+    buckets = _buckets(Blocks.of(documents, size=_BLOCK_BYTES, by_id=True), min_bytes, crowd)
     schema = from_arrow_schema(_OCCURRENCES)
     parts = stage(buckets.applyInArrow(lambda bucket: _occurrences(bucket, min_bytes), schema))
 
@@ -136,7 +136,7 @@ def remove_repeats(
         results = [n_bytes, n_removed, to_lists(spans, runs.offsets), kept]
         return pa.table([*block.select(keep).columns, *results], names=[*keep, *_REMAINDERS.names])
 
-    blocks = Blocks.of(documents, keep, _BLOCK_BYTES)
+    blocks = Blocks.of(documents, keep, _BLOCK_BYTES, by_id=True)
     copies = _buckets(blocks, min_bytes, crowd).applyInArrow(
         lambda bucket: _later_copies(_occurrences(bucket, min_bytes)), from_arrow_schema(_COPIES)
     )
