@@ -161,6 +161,29 @@ def similar_pairs(
         return links, _membership(sets, classes).where("doc_id != class_id")
 
 
+def link_counts(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per doc_id its ``class_id`` and ``n_links``, the number of other documents it links with.
+
+    Links are counted from the sizes of classes, so copies are never spelled out as pairs. A null or
+    wordless text is a class of its own without links. Of rows that share a doc_id, one stands for
+    all, chosen by a hash of its text. Rows with a null doc_id are left out.
+    """
+    by_id = documents.where("doc_id IS NOT NULL").groupBy("doc_id")
+    texts = stage(by_id.agg(F.min_by("text", F.xxhash64("text")).alias("text")))
+    links, copies = similar_pairs(texts, similarity)
+    members = texts.select("doc_id").join(copies, "doc_id", "left")
+    members = stage(members.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    classes = members.groupBy("class_id").agg(key_rows(), F.count("*").alias("size"))
+
+    both_ways = "stack(2, doc_id, partner_id, partner_id, doc_id) AS (linked_id, class_id)"
+    ends = stage(links.selectExpr(both_ways))
+    sizes = ends.groupBy("class_id").agg(key_rows()).join(classes.drop(KEY_ROWS), "class_id")
+    reached = join_lookup(ends, sizes, ["class_id"]).groupBy(F.col("linked_id").alias("class_id"))
+    totals = classes.join(reached.agg(F.sum("size").alias("beyond")), "class_id", "left")
+    counted = totals.selectExpr("class_id", KEY_ROWS, "size - 1 + zeroifnull(beyond) AS n_links")
+    return join_lookup(members, counted, ["class_id"])
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component only the document with the smallest doc_id, with all its columns.
 
@@ -225,7 +248,8 @@ def _classes(sets: DataFrame) -> DataFrame:
 def _membership(sets: DataFrame, classes: DataFrame) -> DataFrame:
     leaders = classes.select("digest", KEY_ROWS, F.col("doc_id").alias("class_id"))
     rows = _linkable(sets).select("doc_id", "digest")
-    return join_lookup(rows, leaders, ["digest"], where=F.col(KEY_ROWS) > 1).drop("digest")
+    has_copies = F.col(KEY_ROWS) > 1
+    return join_lookup(rows, leaders, ["digest"], where=has_copies, is_staged=True).drop("digest")
 
 
 def _canopies(classes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ from tallyhouse.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
     jaccard_components,
+    link_counts,
     similar_pairs,
     similarity_components,
 )
@@ -87,6 +89,21 @@ def test_no_link_between_classes_is_lost(spark, texts):
     assert 0.75 in {similarity for *_, similarity in between}
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, texts):
+    links = list(plain_links(texts))
+    classes = {other: one for one, other, similarity in reversed(links) if similarity == 1}
+    counts = Counter(end for *ends, _ in links for end in ends)
+    ((busiest, _),) = counts.most_common(1)
+    ids = range(len(texts))
+    rows = documents(spark, texts + [texts[busiest]] * 2, ids=[*ids, busiest, None])
+    found = link_counts(rows).select("doc_id", "class_id", "n_links")
+    assert by_id(found) == [(at, classes.get(at, at), counts[at]) for at in ids]
+
+
+def test_no_documents_have_no_link_counts(spark):
+    assert link_counts(documents(spark, [])).count() == 0
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(random.Random(10), 100)
     texts = [text, text, f"{text} more", text, None, "", "alone"]
