@@ -1,17 +1,18 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree's states are contexts of varying length. A context is a candidate if it precedes a minimum
-share of all tokens, which bounds the tree, and a state if what follows it diverges from what
-follows its shorter suffix. The tree is broadcast. The counts of what follows each context grow with
-the corpus, so they stay in a table, where blocks of documents look them up.
+The tree's states are contexts of varying length. A context is a candidate if it occurs a minimum
+number of times, and a state if what follows it diverges from what follows its shorter suffix. So
+the tree grows with the corpus. Only its trunk, the commonest contexts, is broadcast. The counts of
+what follows those, and the ``branches`` with all other states, stay in tables, where blocks of
+documents look them up.
 
 Tokens are the words of a text with A to Z in lower case, and then one end token. Words are told
 apart by 64-bit fingerprints.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,16 +23,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import follower_counts
 from tallyhouse.llm.arrays import chain, row_sums
-from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks, sender
+from tallyhouse.llm.blocks import BLOCK, BLOCK_BYTES, Blocks, sender
+from tallyhouse.llm.branches import PASS, Branches
+from tallyhouse.llm.contexts import (
+    PACKED_TOKENS,
+    ROOT,
+    WEIGHTS,
+    Contexts,
+    histories,
+    left_out_likelihoods,
+    pack_tokens,
+    tokens_of,
+    unpack_tokens,
+)
 from tallyhouse.llm.corpus import carried, extended_schema, in_fold, read_table, scan_texts
 from tallyhouse.llm.follower_counts import Followers
 from tallyhouse.llm.texts import Texts
-from tallyhouse.storage.scratch import releasing_shuffles, stage
+from tallyhouse.operators.stacking import stack
+from tallyhouse.storage.scratch import releasing_shuffles, stage, staged_briefly
 
-_END = np.uint64(0xE0D)
-_ROOT = 0
-# The weights that a state's own frequencies may get. The root's distribution gets the rest.
-_WEIGHTS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.95)
+# Arrays of small numbers fill the staged tables, and Parquet's default codec barely shrinks them.
+_CODEC = "zstd"
 _NOMINATIONS = pa.schema(
     {"depth": pa.int64(), "context": pa.int64(), "suffix": pa.int64(), "count": pa.int64()}
 )
@@ -45,34 +57,9 @@ _SCORES = pa.schema(
 )
 
 
-class Contexts(NamedTuple):
-    """Candidate contexts by number, from the empty one on: their fingerprints and suffixes."""
-
-    fingerprints: pd.Index
-    parents: np.ndarray
-    max_depth: int
-
-    def matches(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per depth from 0: the positions of the tokens that follow a context, and its number."""
-        positions, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        yield positions, np.full(len(tokens), _ROOT)
-        for earlier in _histories(tokens, offsets, self.max_depth):
-            keys = chain(keys, earlier[positions])
-            contexts = self.fingerprints.get_indexer(keys)
-            found = np.flatnonzero(contexts >= 0)
-            positions, keys = positions[found], keys[found]
-            yield positions, contexts[found]
-
-    def buckets(self, pairs: Followers, count: int) -> np.ndarray:
-        """Where pairs are stored: a rare word's in one bucket, a frequent word's spread out."""
-        as_context = chain(np.zeros_like(pairs.words), pairs.words)
-        salts = pairs.contexts * (self.fingerprints.get_indexer(as_context) >= 0)
-        return (pairs.words + salts.astype(np.uint64)) % np.uint64(count)
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree. The contexts with a weight above 0 are its states."""
+    """A fitted tree. Its states are the trunk's contexts of weight above 0, and ``states``."""
 
     contexts: Contexts
     totals: np.ndarray
@@ -80,42 +67,64 @@ class SuffixTreeModel:
     vocabulary_size: int
     followers: DataFrame
     buckets: int
+    branches: Branches
+    states: DataFrame
 
     @property
     def train_tokens(self) -> int:
         """The number of tokens that the model has learnt from."""
-        return int(self.totals[_ROOT])
+        return int(self.totals[ROOT])
+
+    def count_states(self) -> int:
+        """The number of states in the trunk and in all branches."""
+        in_branches = self.states.agg(F.sum(F.octet_length("choices"))).first()[0] or 0
+        return int(np.count_nonzero(self.weights)) + in_branches
 
 
 def fit_suffix_tree(
     documents: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-4,
+    trunk_share: float = 1e-4,
     min_count: int = 20,
     min_divergence: float = 0.01,
 ) -> SuffixTreeModel:
     """Learn from every whole ``text``. Null is the empty text, and a repeated row counts again.
 
-    A context of up to ``max_depth`` words becomes a state if it precedes ``min_share`` of all
-    tokens and ``min_count`` at least, and if its next-word distribution diverges from its suffix's
-    by ``min_divergence`` nats. Divergences and smoothing weights are estimated with each occurrence
-    left out in turn, as plain frequencies would make every rare context look special.
+    A context of up to ``max_depth`` words becomes a state if it precedes ``min_count`` tokens, and
+    if its next-word distribution diverges from its suffix's by ``min_divergence`` nats. Divergences
+    and smoothing weights are estimated with each occurrence left out in turn, as plain frequencies
+    would make every rare context look special.
+
+    The contexts that precede ``trunk_share`` of all tokens are broadcast. That decides where a
+    state is kept, never whether it is one.
     """
     buckets = Blocks.of(documents).count
-    with releasing_shuffles(documents.sparkSession):
-        contexts = _candidates(documents, max_depth, min_share)
-        followers = stage(_count_followers(documents, contexts, buckets))
+    packed = scan_texts(documents, lambda each: map(pack_tokens, each), PACKED_TOKENS, BLOCK_BYTES)
+    packed = packed.withColumn(BLOCK, F.monotonically_increasing_id())
+    with releasing_shuffles(documents.sparkSession), ExitStack() as until_fitted:
+        with staged_briefly(packed, _CODEC) as packed:
+            contexts = _trunk(packed, max_depth, trunk_share)
+            followers = stage(_count_followers(packed, contexts, buckets), compression=_CODEC)
+            branches = Branches.of(contexts, buckets)
+            passes = (branches.grow(packed, number, min_count) for number in range(branches.passes))
+            grown = [until_fitted.enter_context(staged_briefly(each, _CODEC)) for each in passes]
+
         totals, distinct = follower_counts.context_totals(followers, len(contexts.parents))
-        own, inherited = _left_out_likelihoods(
-            followers, contexts, totals, distinct[_ROOT], buckets
+        root_total = totals[ROOT] + distinct[ROOT]
+        own, inherited = _trunk_likelihoods(followers, contexts, totals, root_total, buckets)
+        best = own.argmax(axis=1)
+        states = branches.states(
+            stack(*grown), followers, buckets, totals, best, root_total, min_divergence
         )
+        states = stage(states, [PASS], _CODEC)
 
-    best = own.argmax(axis=1)
     gain = own.max(axis=1) - inherited[np.arange(len(best)), best[contexts.parents]]
-    is_frequent = totals >= max(min_share * totals[_ROOT], min_count)
-    weights = np.where(is_frequent & (gain >= min_divergence * totals), np.take(_WEIGHTS, best), 0)
-    weights[_ROOT] = 0
-    return SuffixTreeModel(contexts, totals, weights, int(distinct[_ROOT]), followers, buckets)
+    is_state = (totals >= min_count) & (gain >= min_divergence * totals)
+    weights = np.where(is_state, np.take(WEIGHTS, best), 0)
+    weights[ROOT] = 0
+    return SuffixTreeModel(
+        contexts, totals, weights, int(distinct[ROOT]), followers, buckets, branches, states
+    )
 
 
 def score_texts(
@@ -127,37 +136,46 @@ def score_texts(
     its history that is a state. ``base_score`` uses the root alone, whose counts are smoothed by
     adding one, with one more entry for all unknown words. ``n_known`` counts the tokens that were
     seen in training. A model that has learnt nothing scores every text 0.
+
+    The documents are read more than once, and must give the same rows each time.
     """
     contexts, totals, weights, buckets = model.contexts, model.totals, model.weights, model.buckets
-    root_total = model.train_tokens + model.vocabulary_size + 1
+    branches, root_total = model.branches, model.train_tokens + model.vocabulary_size + 1
     keep = carried(keep, _SCORES.names)
+    packed_block = PACKED_TOKENS.append(pa.field(BLOCK, pa.int64()))
+
+    def pack(block: pa.Table) -> pa.Table:
+        columns = [*pack_tokens(Texts.of(block["text"])), sender(block, 1)]
+        return pa.table(columns, schema=packed_block)
 
-    def states_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens, offsets = _tokens(Texts.of(block["text"]))
-        states = np.full(len(tokens), _ROOT)
+    def trunk_states(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        states = np.full(len(tokens), ROOT)
         for positions, found in contexts.matches(tokens, offsets):
             is_state = np.flatnonzero(weights[found])
             states[positions[is_state]] = found[is_state]
-        return tokens, offsets, states
+        return states
 
     def needs(states: np.ndarray) -> list[tuple[slice, np.ndarray]]:
-        return [(slice(None), np.full_like(states, _ROOT)), (slice(None), states)]
+        return [(slice(None), np.full_like(states, ROOT)), (slice(None), states)]
 
-    def ask(block: pa.Table) -> pa.Table:
-        tokens, _, states = states_of(block)
-        pairs = Followers.counted(tokens, needs(states))
-        messages = pairs.messages(contexts.buckets(pairs, buckets)).drop_columns("counts")
-        columns = [*messages.columns, sender(block, len(messages))]
-        return pa.table(columns, schema=follower_counts.QUESTIONS)
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, tokens, offsets in unpack_tokens(batches):
+            pairs = Followers.counted(tokens, needs(trunk_states(tokens, offsets)))
+            yield from contexts.questions(pairs, buckets, block).to_batches()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, offsets, states = states_of(block)
+        tokens, offsets = tokens_of(Texts.of(block["text"]))
+        states = trunk_states(tokens, offsets)
         pairs, places = Followers.indexed(tokens, needs(states))
-        counts = follower_counts.answered(contexts.buckets(pairs, buckets), answers)
+        of_trunk = answers.filter(answers["choices"].is_null())
+        counts = follower_counts.answered(contexts.buckets(pairs, buckets), of_trunk)
         anywhere, after_state = counts[places].reshape(2, -1)
+        weight, own = weights[states], after_state / np.maximum(totals, 1)[states]
+        of_branches = answers.filter(answers["choices"].is_valid())
+        for positions, *longer in branches.answered(tokens, offsets, of_branches):
+            weight[positions], own[positions] = longer
         base = (anywhere + 1) / root_total
-        own = after_state / np.maximum(totals, 1)[states]
-        smoothed = base + weights[states] * (own - base)
+        smoothed = base + weight * (own - base)
         sums = [
             row_sums(each, offsets) for each in (anywhere > 0, np.log10(base), np.log10(smoothed))
         ]
@@ -165,46 +183,38 @@ def score_texts(
         return pa.table(columns, names=[*keep, *_SCORES.names])
 
     blocks = Blocks.of(documents, keep)
-    questions = blocks.apply(ask, from_arrow_schema(follower_counts.QUESTIONS))
-    answers = follower_counts.look_up(model.followers, questions)
+    packed = blocks.apply(pack, from_arrow_schema(packed_block))
+    with releasing_shuffles(documents.sparkSession), staged_briefly(packed, _CODEC) as packed:
+        questions = packed.mapInArrow(ask, from_arrow_schema(follower_counts.QUESTIONS))
+        answers = stage(follower_counts.look_up(model.followers, questions), compression=_CODEC)
+        for number in range(branches.passes):
+            further = stage(branches.look_up(model.states, packed, number), compression=_CODEC)
+            answers = answers.unionByName(further, allowMissingColumns=True)
     return blocks.meet(answers, score, extended_schema(blocks.rows, keep, _SCORES))
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = texts.lowercased().word_fingerprints()
-    return np.insert(words, offsets[1:], _END), offsets + np.arange(len(offsets))
-
-
-def _histories(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """The token one, two and more places before each token. Before a text there are only ends."""
-    for _ in range(depth):
-        tokens = np.roll(tokens, 1)
-        tokens[offsets[:-1]] = _END
-        yield tokens
-
-
-def _candidates(documents: DataFrame, max_depth: int, min_share: float) -> Contexts:
+def _trunk(packed: DataFrame, max_depth: int, min_share: float) -> Contexts:
     """All contexts with ``min_share`` of the tokens, among at most ``2 / min_share`` per depth.
 
     A batch reports only the contexts that have half that share in it. What goes unreported is thus
     less than half the share overall, and a frequent context reaches the other half.
     """
 
-    def nominate(batches: Iterable[Texts]) -> Iterator[list]:
-        for texts in batches:
-            tokens, offsets = _tokens(texts)
+    def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, offsets in unpack_tokens(batches):
             keys = np.zeros(len(tokens), np.int64)
-            yield [[0], [0], [0], [len(tokens)]]
-            for depth, earlier in enumerate(_histories(tokens, offsets, max_depth), start=1):
+            yield pa.record_batch([[0], [0], [0], [len(tokens)]], schema=_NOMINATIONS)
+            for depth, earlier in enumerate(histories(tokens, offsets, max_depth), start=1):
                 suffixes, keys = keys, chain(keys, earlier).view(np.int64)
                 codes, distinct = pd.factorize(keys)
                 suffix_of = np.empty_like(distinct)
                 suffix_of[codes] = suffixes
                 counts = np.bincount(codes)
                 often = np.flatnonzero(counts >= min_share / 2 * len(tokens))
-                yield [np.full(len(often), depth), distinct[often], suffix_of[often], counts[often]]
+                found = [distinct[often], suffix_of[often], counts[often]]
+                yield pa.record_batch([np.full(len(often), depth), *found], schema=_NOMINATIONS)
 
-    nominations = scan_texts(documents, nominate, _NOMINATIONS)
+    nominations = packed.mapInArrow(nominate, from_arrow_schema(_NOMINATIONS))
     reported = stage(
         nominations.groupBy("depth", "context", "suffix").agg(F.sum("count").alias("count"))
     )
@@ -213,35 +223,34 @@ def _candidates(documents: DataFrame, max_depth: int, min_share: float) -> Conte
     rows = sorted(frequent.collect())
     fingerprints = pd.Index(np.array([0, *(row.context for row in rows)]).view(np.uint64))
     suffixes = np.array([0, *(row.suffix for row in rows)]).view(np.uint64)
-    return Contexts(fingerprints, fingerprints.get_indexer(suffixes), max_depth)
+    depths = np.array([0, *(row.depth for row in rows)])
+    return Contexts(fingerprints, fingerprints.get_indexer(suffixes), depths, max_depth)
 
 
-def _count_followers(documents: DataFrame, contexts: Contexts, buckets: int) -> DataFrame:
-    def count(batches: Iterable[Texts]) -> Iterator[list]:
-        for texts in batches:
-            tokens, offsets = _tokens(texts)
+def _count_followers(packed: DataFrame, contexts: Contexts, buckets: int) -> DataFrame:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, offsets in unpack_tokens(batches):
             pairs = Followers.counted(tokens, contexts.matches(tokens, offsets))
-            yield pairs.messages(contexts.buckets(pairs, buckets)).columns
+            yield pairs.messages(contexts.buckets(pairs, buckets))
 
-    return follower_counts.add_up(scan_texts(documents, count, follower_counts.COUNTS, BLOCK_BYTES))
+    messages = packed.mapInArrow(count, from_arrow_schema(follower_counts.COUNTS))
+    return follower_counts.add_up(messages)
 
 
-def _left_out_likelihoods(
-    followers: DataFrame, contexts: Contexts, totals: np.ndarray, vocabulary: int, buckets: int
+def _trunk_likelihoods(
+    followers: DataFrame, contexts: Contexts, totals: np.ndarray, root_total: int, buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per context and weight, its followers' likelihood by its own counts and its suffix's."""
 
     def likelihoods(pairs: Followers) -> Iterator[np.ndarray]:
-        suffixes = contexts.parents[pairs.contexts]
-        base = pairs.count_of(pairs.words, _ROOT) / (totals[_ROOT] + vocabulary)
-        for context in (pairs.contexts, suffixes):
-            own = (pairs.count_of(pairs.words, context) - 1) / np.maximum(totals[context] - 1, 1)
-            for weight in _WEIGHTS:
-                yield pairs.counts * np.log(base + weight * (own - base))
+        base = pairs.count_of(pairs.words, ROOT) / root_total
+        for context in (pairs.contexts, contexts.parents[pairs.contexts]):
+            seen = pairs.count_of(pairs.words, context)
+            yield from left_out_likelihoods(pairs.counts, base, seen, totals[context])
 
     by_word = follower_counts.dealt_by_word(followers, buckets)
-    sums = follower_counts.context_sums(by_word, likelihoods, (len(totals), 2 * len(_WEIGHTS)))
-    return sums[:, : len(_WEIGHTS)], sums[:, len(_WEIGHTS) :]
+    sums = follower_counts.context_sums(by_word, likelihoods, (len(totals), 2 * len(WEIGHTS)))
+    return sums[:, : len(WEIGHTS)], sums[:, len(WEIGHTS) :]
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:

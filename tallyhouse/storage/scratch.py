@@ -45,7 +45,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    rows: DataFrame, folders_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute rows once into Parquet and read them back.
 
     Later steps read only the columns they need, and Spark plans joins from the real size.
@@ -56,12 +58,24 @@ def stage(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     folder = new_folder(spark, "staged")
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(folder)
-    rows.write.parquet(folder, partitionBy=list(folders_by))
+    rows.write.parquet(folder, partitionBy=list(folders_by), compression=compression)
     if staged is None:
         FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+@contextmanager
+def staged_briefly(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Like ``stage``, but these files go on leaving, while whatever is staged inside stays."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    try:
+        rows.write.parquet(folder, compression=compression)
+        yield spark.read.schema(rows.schema).parquet(literal_path(folder))
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute a small result once, as a reliable checkpoint. For few rows this beats ``stage``."""
     scratch_root(rows.sparkSession)

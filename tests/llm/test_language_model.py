@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhouse.llm import branches
 from tallyhouse.llm.language_model import fit_suffix_tree, score_texts, suffix_tree_scores
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 
@@ -22,7 +23,7 @@ def histories(text, depth):
 class PlainTree:
     """The same model from dictionaries of words."""
 
-    def __init__(self, texts, depth=3, min_share=1e-4, min_count=20, min_divergence=0.01):
+    def __init__(self, texts, depth=3, min_count=20, min_divergence=0.01):
         self.depth, self.follows = depth, {(): Counter()}
         for history, token in (pair for text in texts for pair in histories(text, depth)):
             for start in range(depth + 1):
@@ -31,7 +32,7 @@ class PlainTree:
         self.root_total = self.totals[()] + len(self.follows[()]) + 1
         self.states = {}
         for context, total in self.totals.items():
-            if context and total >= max(min_count, min_share * self.totals[()]):
+            if context and total >= min_count:
                 suffix, weight = context[1:], self.best_weight(context)
                 own = self.left_out(context, context, weight)
                 inherited = self.left_out(context, suffix, self.best_weight(suffix))
@@ -82,6 +83,25 @@ def test_scores_equal_those_of_a_plain_tree(spark):
         assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
 
 
+@pytest.mark.parametrize("blocks_per_pass", [1000, 3])
+def test_contexts_become_states_however_small_their_share(spark, monkeypatch, blocks_per_pass):
+    monkeypatch.setattr(branches, "_BLOCKS_PER_PASS", blocks_per_pass)
+    draw = random.Random(2)
+    phrases = ["red fox runs", "old fox sleeps", "big red fox bites", "shy grey owl hoots"]
+    texts = [f"{prose(draw, 60)} {phrase} {prose(draw, 3)}" for phrase in phrases * 20]
+    training = [*texts, *ODD_TEXTS, *["too seldom said"] * 19, "ha " * 700_000]
+    plain = PlainTree(training)
+    rare = {("owl",), ("old", "fox"), ("big", "red", "fox")}
+    assert rare <= set(plain.states) and ("seldom",) not in plain.states
+    assert all(plain.totals[context] < plain.totals[()] / 30_000 for context in rare)
+
+    model = fit_suffix_tree(documents(spark, training))
+    scored = [*texts[:9], *ODD_TEXTS, "too seldom said", "big red fox hoots", "owl unseen " * 999]
+    for row, text in zip(by_id(score_texts(model, documents(spark, scored))), scored, strict=True):
+        assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+    assert model.count_states() == len(plain.states) > np.count_nonzero(model.weights)
+
+
 def test_null_and_repeated_ids_get_a_row_each_and_an_empty_model_scores_zero(spark):
     nothing = documents(spark, [])
     model = fit_suffix_tree(nothing)
