@@ -6,12 +6,17 @@ of toxic documents, and the ordinary one the ordinary windows that look like tho
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.sequences import top_per_group
 
 DICTIONARY_BYTES = 32 << 10
 # Shorter matches happen by chance. The openings of windows, from this length on, are segments too.
@@ -37,14 +42,13 @@ class DictionaryPair(NamedTuple):
     @classmethod
     def train(cls, counts: pd.DataFrame) -> Self:
         """Train on how many ``toxic`` and ``ordinary`` documents hold each window of the index."""
-        toxic_share = (counts.toxic.sum() + 1) / (counts.to_numpy().sum() + 2)
-        typical_share = toxic_share + _TYPICAL_SHARE * (1 - toxic_share)
-        pro = math.log(typical_share / toxic_share)
-        contra = math.log(1 - _TYPICAL_SHARE)
+        pro, contra = _evidence_weights(counts.toxic.sum(), counts.ordinary.sum())
         evidence = counts.toxic * pro + counts.ordinary * contra
 
         openings = (pd.Index([text[:size] for text in counts.index]) for size in _OPENINGS)
-        by_opening = (evidence.groupby(opening, sort=False).sum() for opening in openings)
+        # Whole counts are added up first, lest rounding decide between equally typical segments.
+        sums = (counts.groupby(opening, sort=False).sum() for opening in openings)
+        by_opening = (each.toxic * pro + each.ordinary * contra for each in sums)
         segments = pd.concat([evidence, *by_opening])
         toxic = _content(segments[segments >= _MIN_EVIDENCE])
 
@@ -62,6 +66,59 @@ class DictionaryPair(NamedTuple):
         return saved, lead
 
 
+def train_pairs(counts: DataFrame, columns: Sequence[tuple[str, str]]) -> list[DictionaryPair]:
+    """What ``DictionaryPair.train`` gives, from a table with a row for every ``window``.
+
+    Each of ``columns`` names the toxic and the ordinary counts for one pair. Tasks weigh all
+    windows, and only as many segments are collected as a dictionary could hold.
+    """
+    names = dict.fromkeys(name for both in columns for name in both)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+    totals, evidence, harmless = counts.agg(*sums).first(), [], []
+    for toxic, ordinary in columns:
+        pro, contra = _evidence_weights(totals[toxic], totals[ordinary])
+        evidence.append(F.col(toxic) * pro + F.col(ordinary) * contra)
+        harmless.append(F.when((evidence[-1] < 0) & (F.col(ordinary) > 1), F.col(ordinary)))
+
+    cuts = F.array("window", *(F.substring("window", 1, size) for size in _OPENINGS))
+    typical = (
+        counts.select("*", F.posexplode(cuts).alias("cut", "segment"))
+        .groupBy("cut", "segment")
+        .agg(*sums)
+        .select("segment", F.posexplode(F.array(*evidence)).alias("pair", "rank"))
+        .where(F.col("rank") >= _MIN_EVIDENCE)
+        .groupBy("pair", "segment")
+        .agg(F.min("rank").alias("rank"))
+    )
+    toxic_contents = _contents(typical, len(columns))
+
+    def looking_toxic(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair, content in enumerate(toxic_contents):
+                own = batch.filter(batch["pair"].to_numpy() == pair)
+                yield own.filter(_savings(content, own["segment"].to_pylist()) > 0)
+
+    ranks = F.posexplode(F.array(*harmless)).alias("pair", "rank")
+    candidates = counts.select(F.col("window").alias("segment"), ranks).dropna()
+    lookalikes = candidates.mapInArrow(looking_toxic, candidates.schema)
+    return list(map(DictionaryPair, toxic_contents, _contents(lookalikes, len(columns))))
+
+
+def _evidence_weights(toxic: int, ordinary: int) -> tuple[float, float]:
+    """What a toxic and an ordinary document add to a segment's evidence, given all counts' sums."""
+    toxic_share = (toxic + 1) / (toxic + ordinary + 2)
+    typical_share = toxic_share + _TYPICAL_SHARE * (1 - toxic_share)
+    return math.log(typical_share / toxic_share), math.log(1 - _TYPICAL_SHARE)
+
+
+def _contents(ranked: DataFrame, pairs: int) -> list[bytes]:
+    """``_content`` for each pair. With its filler, a segment takes two bytes at least."""
+    order = [F.desc("rank"), F.desc("segment")]
+    fitting = top_per_group(ranked, DICTIONARY_BYTES // 2 + 1, keys=["pair"], order=order)
+    table = fitting.toArrow().to_pandas().set_index("segment")
+    return [_content(table[table["pair"] == pair]["rank"]) for pair in range(pairs)]
+
+
 def _content(ranks: pd.Series) -> bytes:
     """The highest ranked segments that fit. The best come last, where a match costs least."""
     best_last = dict.fromkeys(ranks.sort_index().sort_values(kind="stable").index)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, owners, ranges, row_sums, to_binary, to_lists
 from tallyhouse.llm.corpus import in_fold, labelled_sample, map_texts, read_table
-from tallyhouse.llm.dictionaries import DictionaryPair
+from tallyhouse.llm.dictionaries import DictionaryPair, train_pairs
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.sequences import top_per_group
 from tallyhouse.operators.stacking import stack
@@ -28,8 +28,7 @@ THRESHOLD = 0.3
 _FOLDS = 4
 # Larger batches repeat more of their windows, and only the distinct ones are compressed.
 _BATCH_BYTES = 8 << 20
-# Dictionaries are trained from at most so many windows of at most so many bytes, commonest first.
-_MAX_WINDOWS = 100_000
+# Dictionaries are trained from the windows of at most so many bytes.
 _MAX_WINDOW_BYTES = 256
 # A window that takes no more bytes than this is a single match.
 _MATCH_BYTES = 3
@@ -59,15 +58,15 @@ def fit_toxicity(
     spark, labels = documents.sparkSession, labels.select("doc_id", F.col("toxic").alias("label"))
     with scratch_scope(spark), releasing_shuffles(spark):
         sample = stage(_without_copies(labelled_sample(documents, labels, sample_size)))
-        counts = _window_counts(sample, window_words)
+        *without_fold, dictionaries = _dictionaries(sample, window_words)
         measured = [
-            _measure(sample.where(F.col("fold") == fold), sum(counts) - own, window_words)
-            for fold, own in enumerate(counts)
+            _measure(sample.where(F.col("fold") == fold), others, window_words)
+            for fold, others in enumerate(without_fold)
         ]
         rows = sorted(stack(*measured).collect())
     features = np.array([row.features for row in rows]).reshape(-1, 2 * _GRADES + 2)
     weights = _fit_logistic(features, np.array([row.label > 0 for row in rows]))
-    return ToxicityModel(DictionaryPair.train(sum(counts)), window_words, weights)
+    return ToxicityModel(dictionaries, window_words, weights)
 
 
 def score_toxicity(
@@ -152,8 +151,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return rows.select("label", "text", F.pmod(F.xxhash64("lowest"), F.lit(_FOLDS)).alias("fold"))
 
 
-def _window_counts(sample: DataFrame, window_words: int) -> list[pd.DataFrame]:
-    """Per fold, how many toxic and ordinary documents hold each of the commonest windows."""
+def _dictionaries(sample: DataFrame, window_words: int) -> list[DictionaryPair]:
+    """The dictionaries of the sample without each fold in turn, and then those of all of it."""
 
     def distinct_windows(texts: Texts) -> list[pa.Array]:
         distinct, codes, offsets = _windows(texts, window_words)
@@ -163,29 +162,24 @@ def _window_counts(sample: DataFrame, window_words: int) -> list[pd.DataFrame]:
 
     schema = pa.schema({"windows": pa.list_(pa.binary())})
     kinds = {"toxic": "label > 0", "ordinary": "label <= 0"}
+    columns = [(f"toxic_{fold}", f"ordinary_{fold}") for fold in range(_FOLDS + 1)]
     tallies = [
-        F.expr(f"count_if(fold = {fold} AND {test}) AS {kind}_{fold}")
-        for fold in range(_FOLDS)
+        F.expr(f"count_if(fold != {fold} AND {test}) AS {kind}_{fold}")
+        for fold in range(_FOLDS + 1)
         for kind, test in kinds.items()
     ]
-    commonest = (
+    counts = (
         map_texts(sample, distinct_windows, schema, ["label", "fold"])
         .select("label", "fold", F.explode("windows").alias("window"))
         .where(F.octet_length("window") <= _MAX_WINDOW_BYTES)
         .groupBy("window")
-        .agg(F.count("*").alias("count"), *tallies)
-        .orderBy(F.desc("count"), "window")
-        .limit(_MAX_WINDOWS)
+        .agg(*tallies)
     )
-    table = commonest.toArrow().to_pandas().set_index("window")
-    return [
-        pd.DataFrame({kind: table[f"{kind}_{fold}"] for kind in kinds}) for fold in range(_FOLDS)
-    ]
+    return train_pairs(stage(counts), columns)
 
 
-def _measure(fold: DataFrame, other_counts: pd.DataFrame, window_words: int) -> DataFrame:
+def _measure(fold: DataFrame, dictionaries: DictionaryPair, window_words: int) -> DataFrame:
     """The label and features of a fold's documents, by dictionaries from the other folds."""
-    dictionaries = DictionaryPair.train(other_counts)
 
     def measure(texts: Texts) -> list[list]:
         return [_features(texts, dictionaries, window_words).tolist()]

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.dictionaries import DictionaryPair
+from tallyhouse.llm.dictionaries import DictionaryPair, train_pairs
 from tallyhouse.llm.toxicity import compression_toxicity, drop_toxic, fit_toxicity, score_toxicity
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -46,6 +46,26 @@ def test_the_ordinary_dictionary_excuses_words_that_only_look_toxic():
     assert np.sign(lead).tolist() == [1, -1, 0]
 
 
+def test_dictionaries_from_a_table_equal_those_trained_in_memory(spark):
+    draw = random.Random(20)
+    windows = sorted({b" %x " % draw.getrandbits(draw.randint(8, 40)) for _ in range(60_000)})
+    rows = [(window, *draw.choice([(9, 0), (7, 1), (1, 0), (0, 300)]), 0) for window in windows]
+    table = pd.DataFrame(rows, columns=["window", "toxic", "ordinary", "none"])
+    columns, counts = [("toxic", "ordinary"), ("none", "ordinary")], table.set_index("window")
+    expected = [DictionaryPair.train(counts), DictionaryPair.train(counts.assign(toxic=0))]
+    assert train_pairs(spark.createDataFrame(table), columns) == expected
+
+
+def test_a_rare_insult_is_learnt_among_any_number_of_commoner_words(spark):
+    draw = random.Random(21)
+    commoner = [f"w{number}" for number in range(101_000)]
+    ordinary = [" ".join(draw.sample(commoner, len(commoner))) for _ in range(4)]
+    toxic = [f"{number} snivelwit" for number in range(3)]
+    labels = frame(spark, LABELS, [(number, int(number >= 4)) for number in range(7)])
+    model = fit_toxicity(documents(spark, ordinary + toxic), labels)
+    assert b" snivelwit " in model.dictionaries.toxic
+
+
 def test_new_texts_are_told_apart_by_all_their_words(spark, model):
     draw = random.Random(16)
     clean = [*(prose(draw, length) for length in (5, 80, 200_000)), "blameless bystanders " * 9]
