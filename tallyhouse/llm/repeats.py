@@ -5,16 +5,17 @@ of the array that is deep enough to matter. Suffixes travel as the pieces of ``a
 if their anchor occurs twice. A bucket sorts them and scans its intervals for maximal repeats. A
 repeat that runs on beyond its piece is found in parts, which ``repeat_groups`` joins again.
 
-An anchor with more than ``crowd`` occurrences is too much for one bucket. Its equal strings form
-one group per block of documents, and the first of each block form a further group, so every
-occurrence is still reported and only the very first one is nowhere a copy.
+An anchor with more than ``crowd`` occurrences is too much for one bucket. For removal, its equal
+strings form one group per block of documents, and the first of each block form a further group, so
+only the very first one is nowhere a copy. ``repeat_groups`` compares the windows of its distinct
+pieces instead, and joins what they share to all copies of those pieces.
 
 Texts are UTF-8 bytes, null being none, and no match crosses from one row into another. Rows are in
 the order of their doc_id, where null counts as the largest. Rows that share an id are laid end to
 end in the order of their texts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -45,7 +46,7 @@ from tallyhouse.llm.blocks import (
 from tallyhouse.llm.corpus import carried, extended_schema, read_table
 from tallyhouse.llm.suffix_array import EnhancedSuffixArray
 from tallyhouse.llm.texts import Texts
-from tallyhouse.operators.lookups import join_lookup, key_rows
+from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
 from tallyhouse.operators.sequences import earlier_rows
 from tallyhouse.storage.scratch import stage
 
@@ -65,6 +66,7 @@ _OCCURRENCES = pa.schema(
         "start": pa.int32(),
     }
 )
+_CROWDED = pa.schema({"piece": pa.binary(), "doc_id": pa.int64(), "start": pa.int32()})
 _COPIES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _REMAINDERS = pa.schema(
@@ -81,13 +83,54 @@ def repeat_groups(
     that contains a long passage with further occurrences is given as the groups on either side of
     it, as a crowd of near copies would otherwise have a group for every two of its differences.
     """
-    buckets = _buckets(Blocks.of(documents, size=_BLOCK_BYTES, by_id=True), min_bytes, crowd)
-    schema = from_arrow_schema(_OCCURRENCES)
-    parts = stage(buckets.applyInArrow(lambda bucket: _occurrences(bucket, min_bytes), schema))
+    blocks = Blocks.of(documents, size=_BLOCK_BYTES, by_id=True)
+    parts = _buckets(blocks, min_bytes, crowd, with_crowds=False).applyInArrow(
+        lambda bucket: _occurrences(bucket, min_bytes), from_arrow_schema(_OCCURRENCES)
+    )
+    return _joined(parts.unionByName(_crowded_parts(blocks, min_bytes, crowd)))
+
+
+def _crowded_parts(blocks: Blocks, min_bytes: int, crowd: int) -> DataFrame:
+    """All occurrences in the corpus of what repeats within the pieces of crowded anchors."""
+
+    def crowded(block: pa.Table, count: CorpusCounts) -> pa.Table:
+        _, ids, texts = _in_order(block)
+        starts, lengths, anchors = anchored_pieces(texts, min_bytes)
+        is_crowded = count(anchors) > crowd
+        starts, lengths = starts[is_crowded], lengths[is_crowded]
+        own_ids = ids[np.searchsorted(texts.offsets, starts, side="right") - 1]
+        own_starts = starts - texts.offsets[np.searchsorted(ids, own_ids)]
+        slices = slices_by_weight(lengths, _BLOCK_BYTES)
+        strings = [_substrings(texts, starts[some], lengths[some]) for some in slices]
+        columns = [pa.chunked_array(strings, pa.binary()), own_ids, own_starts]
+        return pa.table(columns, schema=_CROWDED)
+
+    pieces = stage(_with_anchor_counts(blocks, min_bytes, crowded, _CROWDED))
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    distinct = stage(pieces.groupBy("piece").agg(F.count("*").alias("copies"), first))
+    skipped = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - min_bytes))
+    windows = (
+        distinct.select("piece", "copies", "first.*", skipped.alias("skipped"))
+        .withColumn("start", F.col("start") + F.col("skipped"))
+        .withColumn("window", F.substring("piece", F.col("skipped") + 1, min_bytes))
+    )
+    shared = windows.groupBy("window").agg(key_rows(), first, F.sum("copies").alias("in_all"))
+    parts = join_lookup(windows, shared, ["window"], where=F.col("in_all") > 1).select(
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        F.lit(min_bytes).alias("length"),
+        *windows.drop("window").columns,
+    )
+    within = _joined(parts, within=["piece"]).drop("doc_id", "start")
+    found = join_lookup(pieces, within.withColumnRenamed("copies", KEY_ROWS), ["piece"])
+    return found.withColumn("start", F.col("start") + F.col("skipped")).select(_OCCURRENCES.names)
 
+
+def _joined(parts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The repeats that these parts make up, as far as the ``within`` columns stay the same."""
+    parts, group = stage(parts), ["first_doc_id", "first_start", "length"]
     # Parts belong to one repeat if they overlap and their occurrences lie at the same distances.
-    group = ["first_doc_id", "first_start", "length"]
-    distances = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start")))
+    distances = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start"), *within))
     alike, end = ["first_doc_id", "distances"], F.col("first_start") + F.col("length")
     reached = F.max(end).over(earlier_rows(alike, group))
     so_far = Window.partitionBy(*alike).orderBy(*group)
@@ -157,18 +200,25 @@ def drop_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) ->
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _buckets(blocks: Blocks, min_bytes: int, crowd: int) -> GroupedData:
+def _with_anchor_counts(
+    blocks: Blocks, min_bytes: int, work: Callable[..., pa.Table], schema: pa.Schema
+) -> DataFrame:
+    tallies = -(-blocks.count // _BLOCKS_PER_TALLY)
+    return with_corpus_counts(
+        blocks, lambda texts: anchored_pieces(texts, min_bytes).anchors, work, schema, tallies
+    )
+
+
+def _buckets(blocks: Blocks, min_bytes: int, crowd: int, with_crowds: bool = True) -> GroupedData:
     """The pieces that may hold a repeat, grouped by the upper half of their route."""
     if min_bytes < MIN_WINDOW:
         raise ValueError(f"Repeats must have at least {MIN_WINDOW} bytes.")
 
     def send(block: pa.Table, count: CorpusCounts) -> pa.Table:
-        return pa.Table.from_batches(_repeated_pieces(block, count, min_bytes, crowd), _PIECES)
+        batches = _repeated_pieces(block, count, min_bytes, crowd, with_crowds)
+        return pa.Table.from_batches(batches, _PIECES)
 
-    tallies = -(-blocks.count // _BLOCKS_PER_TALLY)
-    pieces = with_corpus_counts(
-        blocks, lambda texts: anchored_pieces(texts, min_bytes).anchors, send, _PIECES, tallies
-    )
+    pieces = _with_anchor_counts(blocks, min_bytes, send, _PIECES)
     bucket = F.shiftrightunsigned("route", 32) % (blocks.count * _ARRAYS_PER_BLOCK)
     return pieces.withColumn("bucket", bucket).groupBy("bucket")
 
@@ -179,7 +229,7 @@ def _in_order(block: pa.Table) -> tuple[pa.Table, np.ndarray, Texts]:
 
 
 def _repeated_pieces(
-    block: pa.Table, count: CorpusCounts, min_bytes: int, crowd: int
+    block: pa.Table, count: CorpusCounts, min_bytes: int, crowd: int, with_crowds: bool
 ) -> Iterator[pa.RecordBatch]:
     """A block's distinct pieces that may hold a repeat, each with its route and its places."""
     _, ids, texts = _in_order(block)
@@ -207,6 +257,8 @@ def _repeated_pieces(
         strings, order, cuts = _equal_strings(texts, starts[some], lengths[some])
         yield rows(anchors[some[order[cuts[:-1]]]], strings, starts[some[order]], cuts)
 
+    if not with_crowds:
+        return
     crowded = np.flatnonzero(counts > crowd)
     for some in (crowded[part] for part in slices_by_weight(lengths[crowded], _BLOCK_BYTES)):
         groups, firsts = local_groups(starts[some], lengths[some])

@@ -81,10 +81,11 @@ def test_removal_equals_remembering_every_window(spark, texts, min_bytes, crowd)
     assert [row[1:] for row in rows] == list(plain_removal(texts, min_bytes))
 
 
-def test_a_group_lists_all_occurrences_in_the_corpus(spark, texts):
+@pytest.mark.parametrize("crowd", [4096, 6])
+def test_a_group_lists_all_occurrences_in_the_corpus(spark, texts, crowd):
     short = [text for text in texts if text and len(text) < 3000]
     encoded, groups = [text.encode() for text in short], defaultdict(list)
-    for row in repeat_groups(documents(spark, short)).collect():
+    for row in repeat_groups(documents(spark, short), crowd=crowd).collect():
         groups[row[:3]].append(row[3:])
     assert max(map(len, groups.values())) > 30
     for (doc_id, start, length), places in groups.items():
@@ -95,12 +96,14 @@ def test_a_group_lists_all_occurrences_in_the_corpus(spark, texts):
         assert sorted(places) == everywhere and everywhere[0] == (doc_id, start)
 
 
-def test_a_long_passage_is_one_group(spark):
+@pytest.mark.parametrize("crowd", [4096, 2])
+def test_a_long_passage_is_one_group(spark, crowd):
     passage = prose(random.Random(19), 500)
     rows = documents(spark, [f"<{passage}>", passage, f"(({passage}){passage}"])
     group = (0, 1, len(passage.encode()))
     places = [(0, 1), (1, 0), (2, 2), (2, 3 + len(passage.encode()))]
-    assert sorted(repeat_groups(rows).collect()) == [(*group, *place) for place in places]
+    found = repeat_groups(rows, crowd=crowd).collect()
+    assert sorted(found) == [(*group, *place) for place in places]
 
 
 def test_documents_lose_whole_characters_and_go_when_nothing_is_left(spark):
