@@ -105,6 +105,15 @@ def order_outcomes(
     )
 
 
+def lone_outcomes(raw: DataFrame) -> DataFrame:
+    """``order_outcomes`` without a shuffle, for rows of which no two share an id.
+
+    Each row keeps all its columns, whether it is valid or not.
+    """
+    counts = {"copies": F.lit(1).cast("long"), "valid_copies": is_valid().cast("long")}
+    return screened_rows(raw).withColumns(counts | revenue_columns())
+
+
 def is_kept() -> Column:
     """Whether a row of ``order_outcomes`` stands for a booked order."""
     return F.col("valid_copies") > 0

@@ -13,11 +13,13 @@ from tallyhouse.cleaning.orders import (
     FACT_DETAILS,
     fact_orders,
     is_kept,
+    lone_outcomes,
     order_outcomes,
     with_fact_values,
 )
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
+from tallyhouse.operators.sieves import rejoined, sift_repeated
 from tallyhouse.operators.stacking import side_by_side, stack
 from tallyhouse.quality.checks import judge_profile, load_issues
 from tallyhouse.quality.deliveries import missing_dates
@@ -32,6 +34,7 @@ from tallyhouse.sources.discovery import discover
 from tallyhouse.sources.ingest import read_files
 from tallyhouse.storage.catalog import Database
 from tallyhouse.storage.scratch import new_folder, pin, scratch_scope
+from tallyhouse.storage.tables import is_scattered
 from tallyhouse.warehouse.layout import IS_BOOKED, ISSUE_TABLE, TABLES, Edition, Warehouse
 from tallyhouse.warehouse.marts import MART_VIEWS
 
@@ -79,10 +82,10 @@ def rebuild(
     """Replace the warehouse from rows and files that were read earlier and are stored elsewhere."""
     listed = files.withColumnRenamed("delivered_at", "modified_at")
     listed = listed.withColumn("failed", F.col("header_columns").isNull())
-    with warehouse.loading() as edition:
+    with scratch_scope(warehouse.spark), warehouse.loading() as edition:
         run_together(
             warehouse.spark,
-            lambda: edition.replace_raw(raw),
+            lambda: edition.replace_raw(raw, gather=is_scattered(raw)),
             lambda: edition.files.replace(listed.to(READ_FILES)),
             lambda: _check_and_clean(raw, files, edition, period, limits, Run.start()),
         )
@@ -99,14 +102,20 @@ def _check_and_clean(
     """Replace the fact and the issue table, and return the rows' file profile.
 
     One shuffle by order id finds both its first row, for the duplicate check, and its kept row.
+    A row that is alone with its id takes no part in that shuffle.
     """
-    outcomes = with_fact_values(order_outcomes(raw, *FACT_DETAILS, also=[first_file()]))
-    outcomes = outcomes.select(*FACT.names, "first_file", is_kept().alias(IS_BOOKED))
-    tally, order_ids = run_together(
-        raw.sparkSession,
-        lambda: pin(tally_everything(raw)),
-        lambda: edition.replace_order_ids(outcomes),
-    )
+
+    def clean() -> DataFrame:
+        repeated, lone = sift_repeated(raw, "order_id")
+        outcomes = rejoined(
+            order_outcomes(repeated, *FACT_DETAILS, also=[first_file()]),
+            lone_outcomes(lone).withColumn("first_file", F.col("source_file")),
+        )
+        stored = [*FACT.names, "first_file", is_kept().alias(IS_BOOKED)]
+        outcomes = with_fact_values(outcomes).select(*stored)
+        return edition.replace_order_ids(outcomes, is_scattered(raw))
+
+    tally, order_ids = run_together(raw.sparkSession, lambda: pin(tally_everything(raw)), clean)
     profile = pin(file_profile(tally, tally_first_files(order_ids)))
     edition.issues.replace(stamped(judge_profile(profile, files, period, limits), run))
     return profile

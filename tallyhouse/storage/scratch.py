@@ -7,7 +7,9 @@ session may leave that unset, and then gets a temporary folder.
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,6 +22,10 @@ from tallyhouse.storage.filesystem import FileSystem, literal_path
 _SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 32
+_unsorted_writes: Counter[SparkSession] = Counter()
+_unsorted_lock = threading.Lock()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -108,3 +114,25 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task that fills a few folders keep a file open in each, instead of sorting its rows.
+
+    That sort would hold a whole split in memory, or spill it. Writes may overlap, so the setting
+    lasts until the last of them ends. A session that has a setting of its own keeps it.
+    """
+    with _unsorted_lock:
+        if is_ours := spark in _unsorted_writes or spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _unsorted_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES)

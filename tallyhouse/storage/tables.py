@@ -19,11 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.filesystem import FileSystem, literal_path
+from tallyhouse.storage.scratch import writing_unsorted
 
 logger = logging.getLogger(__name__)
 
 # The write option that leaves a _SUCCESS file behind, which some clusters turn off.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Rows are worth a shuffle by date if it saves a file for every so many of them.
+MIN_FILE_ROWS = 5000
 
 FilesByDate = Mapping[date, int]
 
@@ -34,6 +37,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_scattered(rows: DataFrame, date_column: str = "business_date") -> bool:
+    """Whether the rows would make tiny files if each task wrote its own. This reads their dates.
+
+    A date needs a file however few its rows are, so more dates alone do not count as scatter.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), date_column)
+    pieces = F.count("*") - F.count_distinct(date_column) + 1
+    mean = files.groupBy(*files.columns).count().agg(F.sum("count") / pieces).first()[0]
+    return (mean or 0) < MIN_FILE_ROWS
+
+
 class Table:
     """A Parquet folder with a declared schema. It reads as empty until it is first written."""
 
@@ -53,7 +67,7 @@ class Table:
         """The rows that the table holds now."""
         return self._read([self.path] if self.exists() else [])
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **layout: bool) -> None:
         """Make these rows, which must not be read from this table, its whole content.
 
         A folder that holds anything but such a table is refused, as its path is probably a slip.
@@ -63,16 +77,20 @@ class Table:
             if not name.startswith(own):
                 raise FileExistsError(f"{self.path} is not replaced, as it holds {name}.")
         logger.info("Replacing %s", self.path)
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        writer = self._writer(rows, **layout)
+        self._save(writer.option("partitionOverwriteMode", "static"), "overwrite")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **layout: bool) -> None:
         """Add these rows to those stored."""
         # Under Hadoop's default attempt number, this write would also publish whatever the tasks
         # of a killed append left behind, and so double their rows.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path, mode="append")
+        writer = self._writer(rows, **layout)
+        self._save(writer.option("mapreduce.job.application.attempt.id", attempt), "append")
+
+    def _save(self, writer: DataFrameWriter, mode: str) -> None:
+        with writing_unsorted(self.spark):
+            writer.parquet(self.path, mode=mode)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -93,9 +111,10 @@ class DatedTable(Table):
     nowhere else. So ``rewrite_dates`` first saves the new content under ``_pending``, and
     ``recover`` finishes from there whatever an earlier writer left undone.
 
-    Rows are gathered by date before they are written. Unset ``gather`` to save that shuffle where
-    every task already holds many rows of few dates. With ``within``, the table is written as one
-    dated table per value of those columns, and can only be replaced or read as a whole.
+    Rows are gathered by date before they are written. Unset ``gather``, for the table or for one
+    write, to save that shuffle where tasks already hold many rows per date; see ``is_scattered``.
+    With ``within``, the table is written as one dated table per value of those columns, and can
+    only be replaced or read as a whole.
     """
 
     def __init__(
@@ -186,9 +205,9 @@ class DatedTable(Table):
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
-        if self.gather:
+        if self.gather and gather:
             # Rebalancing puts a small date into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.date_column)
         return rows.write.partitionBy(*self.partition_columns)

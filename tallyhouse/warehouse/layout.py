@@ -60,10 +60,10 @@ class Edition:
         self.raw = DatedTable(raw.sparkSession, self.raw.path, raw.schema, gather=gather)
         self.raw.replace(raw)
 
-    def replace_order_ids(self, order_ids: DataFrame) -> DataFrame:
+    def replace_order_ids(self, order_ids: DataFrame, gather: bool = True) -> DataFrame:
         """Store one row per order id and read them back. Those ``is_booked`` are the fact table."""
         table = DatedTable(self.fact.spark, self._order_ids, order_ids.schema, within=[IS_BOOKED])
-        table.replace(order_ids)
+        table.replace(order_ids, gather=gather)
         return table.read()
 
 
