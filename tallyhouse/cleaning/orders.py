@@ -13,6 +13,7 @@ from tallyhouse.functions.labels import clean_label
 from tallyhouse.functions.money import revenue_columns
 from tallyhouse.functions.parsing import parse_number, parse_timestamp
 from tallyhouse.functions.paths import first_loaded
+from tallyhouse.operators.sieves import rejoined, sift_repeated
 from tallyhouse.schemas import (
     AMOUNT_COLUMNS,
     BUSINESS_COLUMNS,
@@ -131,9 +132,18 @@ def with_fact_values(orders: DataFrame) -> DataFrame:
     return orders.withColumns({**labels, "qty": F.col("qty").try_cast("int")})
 
 
-def fact_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The fact table of a load: one typed, labelled and priced row per order."""
-    orders = kept_orders(raw, *FACT_DETAILS, within=within)
+def fact_orders(raw: DataFrame, within: Sequence[str] = (), is_stored: bool = False) -> DataFrame:
+    """The fact table of a load: one typed, labelled and priced row per order.
+
+    If ``raw`` ``is_stored``, and so cheap to read again, its repeated ids are found at once. Only
+    their rows are then shuffled, and all other orders stay beside those they were delivered with.
+    """
+    if is_stored:
+        repeated, lone = sift_repeated(raw, "order_id")
+        winners = kept_orders(repeated, *FACT_DETAILS, within=within)
+        orders = rejoined(winners, lone_outcomes(lone).where(is_kept()))
+    else:
+        orders = kept_orders(raw, *FACT_DETAILS, within=within)
     return with_fact_values(orders).select(*FACT.names, *within)
 
 

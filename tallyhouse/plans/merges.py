@@ -2,7 +2,8 @@
 
 New orders are appended, and only dates that lose an order are rewritten. Each job decides what to
 do from the table as it finds it, so running it again, after a stop or not, doubles nothing. The new
-orders are read twice, first for their ids, so stage them if they are costly.
+orders are read several times, first for their ids, so stage them if they are costly. Only those
+whose id may be stored already are joined as whole rows.
 """
 
 from datetime import date
@@ -15,11 +16,12 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.lookups import narrowed
+from tallyhouse.operators.sieves import rejoined, sift
 from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.schemas import FACT, NUMBER_COLUMNS
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, stage
-from tallyhouse.storage.tables import DatedTable
+from tallyhouse.storage.tables import DatedTable, is_scattered
 from tallyhouse.warehouse.marts import daily_revenue
 
 
@@ -38,14 +40,18 @@ def upsert_late_orders(fact: DatedTable, orders: DataFrame) -> DataFrame:
     stored = narrowed(fact.read(), orders, "order_id").selectExpr(
         "order_id", "business_date AS stored_date", "is_late_arrival AS stored_late"
     )
+    stored = stage(stored)
+    suspects, unseen = sift(orders, stored, "order_id")
     is_new = F.col("stored_date").isNull()
     displaces = F.col("is_late_arrival") & ~F.col("stored_late")
-    changes = stage(orders.join(stored, "order_id", "left").where(is_new | displaces))
+    winners = suspects.join(stored, "order_id", "left").where(is_new | displaces)
+    unseen = unseen.withColumn("stored_date", F.lit(None).cast("date"))
+    changes = stage(rejoined(winners.drop("stored_late"), unseen))
     # After a stop between these two steps, the rerun finds the displaced orders gone, and so
     # inserts their replacements as new.
     displaced = changes.where(~is_new).selectExpr("order_id", "stored_date AS business_date")
     fact.delete(displaced, "order_id")
-    fact.append(changes)
+    fact.append(changes, gather=is_scattered(changes))
     action = F.when(is_new, "inserted").otherwise("replaced")
     return changes.select("order_id", action.alias("merge_action"))
 
@@ -148,14 +154,15 @@ def _copy_and_load(spark: SparkSession, data_dir: str) -> tuple[DatedTable, Data
     fact, orders = run_together(
         spark,
         lambda: _copy_of_stored_orders(spark, data_dir),
-        lambda: stage(fact_orders(tables.raw_orders(spark, data_dir))),
+        lambda: stage(fact_orders(tables.raw_orders(spark, data_dir), is_stored=True)),
     )
     return fact, orders
 
 
 def _copy_of_stored_orders(spark: SparkSession, data_dir: str) -> DatedTable:
     fact = DatedTable(spark, new_folder(spark, "fact"), FACT)
-    fact.replace(tables.stored_orders(spark, data_dir))
+    stored = tables.stored_orders(spark, data_dir)
+    fact.replace(stored, gather=is_scattered(stored))
     return fact
 
 

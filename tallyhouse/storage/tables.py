@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.sieves import rejoined, sift
 from tallyhouse.storage.filesystem import FileSystem, literal_path
-from tallyhouse.storage.scratch import writing_unsorted
+from tallyhouse.storage.scratch import scratch_scope, writing_unsorted
 
 logger = logging.getLogger(__name__)
 
@@ -153,15 +154,19 @@ class DatedTable(Table):
         return files.distinct().groupBy("date").agg(*sizes)
 
     def overwrite_dates(
-        self, rows: DataFrame, emptied: Collection[date] = (), files: FilesByDate | None = None
+        self,
+        rows: DataFrame,
+        emptied: Collection[date] = (),
+        files: FilesByDate | None = None,
+        gather: bool = True,
     ) -> None:
         """Replace the dates that occur in ``rows`` and clear the ``emptied`` ones.
 
         For rows that a rerun can compute again from elsewhere; otherwise use ``rewrite_dates``.
         ``files`` says in how many files at most each date is to be written.
         """
-        writer = self._writer_of_few(rows, files) if files else self._writer(rows)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer = self._writer_of_few(rows, files) if files else self._writer(rows, gather)
+        self._save(writer.option("partitionOverwriteMode", "dynamic"), "overwrite")
         for day in emptied:
             self._read([]).drop(self.date_column).write.parquet(self._folder(day), mode="overwrite")
 
@@ -182,11 +187,13 @@ class DatedTable(Table):
     def delete(self, doomed: DataFrame, key: str) -> None:
         """Remove the rows with the date and key of a doomed row, rewriting only those dates.
 
-        ``doomed`` is read twice, so stage it if it is costly.
+        ``doomed`` is read several times, so stage it if it is costly.
         """
         if dates := self.dates_in(doomed):
-            others = self.read_dates(dates).join(doomed, [self.date_column, key], "left_anti")
-            self.rewrite_dates(others, dates)
+            with scratch_scope(self.spark):
+                suspects, others = sift(self.read_dates(dates), doomed, key)
+                spared = suspects.join(doomed, [self.date_column, key], "left_anti")
+                self.rewrite_dates(rejoined(spared, others, self.date_column), dates)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. A job calls this before it reads in order to write."""
@@ -199,7 +206,8 @@ class DatedTable(Table):
     def _publish(self, pending: str, files: FilesByDate | None = None) -> None:
         dates = map(date.fromisoformat, json.loads(self.files.read_text(f"{pending}/ready")))
         rows = self.spark.read.schema(self.schema).parquet(literal_path(f"{pending}/rows"))
-        self.overwrite_dates(rows, set(dates) - set(self.dates_in(rows)), files)
+        gather = not files and is_scattered(rows, self.date_column)
+        self.overwrite_dates(rows, set(dates) - set(self.dates_in(rows)), files, gather)
         self.files.rename(f"{pending}/ready", f"{pending}/published")
 
     def _folder(self, day: date) -> str:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import fact_orders
 from tallyhouse.operators import sieves
+from tallyhouse.plans import merges
 from tallyhouse.plans.load import rebuild
+from tallyhouse.statements import statement
 from tallyhouse.storage.scratch import stage, writing_unsorted
 from tallyhouse.warehouse.layout import Warehouse
 from tests.builders import file_frame, frame, raw_frame, raw_row, sales_file
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 ROWS = 12_000
 # What the product ids of so many rows take. They are digests, so a shuffle cannot compress them.
@@ -91,3 +93,27 @@ def test_a_rebuild_still_gathers_scattered_rows(spark, tmp_path):
     rebuild(raw.repartition(8), file_frame(spark, sales_file()), warehouse)
     for table in (warehouse.edition.raw, warehouse.edition.fact):
         assert len(table.read().inputFiles()) == 1
+
+
+@pytest.fixture(scope="module")
+def wide_dir(spark, tmp_path_factory):
+    """Stored orders, and a load that repeats a few of them and of its own."""
+    folder = tmp_path_factory.mktemp("wide")
+    resent = [raw_row("old1", 4, "late_arrivals", qty="2"), raw_row("old2", 4, qty="3")]
+    raw = wide_rows(spark, "new", *resent, raw_row("new1", 5, "a"), raw_row(None, 4), day=4)
+    raw.write.parquet(f"{folder}/raw_orders.parquet")
+    stored = fact_orders(wide_rows(spark, "old"))
+    stored.coalesce(1).write.parquet(f"{folder}/stored_orders.parquet")
+    return str(folder)
+
+
+def assert_shuffles_few_rows(spark, job, sql: str, data_dir: str) -> None:
+    def run() -> None:
+        assert_matches_sql(job(spark, data_dir), statement(sql), data_dir)
+
+    assert shuffled_bytes(spark, run) < PAYLOAD / 2
+
+
+def test_an_upsert_shuffles_only_the_orders_that_meet(spark, wide_dir):
+    job = merges.fact_upsert_late_corrections
+    assert_shuffles_few_rows(spark, job, "upserted_orders", wide_dir)
