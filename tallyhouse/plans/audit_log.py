@@ -2,7 +2,8 @@
 
 A row becomes a version if it comes earlier in load order than all valid rows of its id that arrived
 before it. One id may arrive in countless files, so its rows are ordered hour by hour, and only one
-summary per hour passes through a window over the id.
+summary per hour passes through a window over the id. A valid row that is alone with its id is that
+order's only version, and needs none of this.
 """
 
 from datetime import datetime
@@ -12,13 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.cleaning.orders import FACT_DETAILS, kept_orders, with_fact_values
+from tallyhouse.cleaning.orders import (
+    FACT_DETAILS,
+    is_kept,
+    kept_orders,
+    lone_outcomes,
+    with_fact_values,
+)
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.functions.paths import in_load_order
 from tallyhouse.operators.sequences import earlier_rows
+from tallyhouse.operators.sieves import rejoined, sift_repeated
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import new_folder, scratch_scope, stage
-from tallyhouse.storage.tables import DatedTable
+from tallyhouse.storage.tables import DatedTable, is_scattered
 
 _VERSION = "version int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 _HOUR = ["order_id", "hour"]
@@ -35,7 +43,7 @@ class AuditLog:
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the log by the versions among all raw rows that have arrived."""
         with scratch_scope(raw.sparkSession):
-            self.table.replace(order_versions(raw))
+            self.table.replace(order_versions(raw), gather=is_scattered(raw))
 
     def fact_as_of(self, moment: datetime) -> DataFrame:
         """The fact table as a full load would have built it at this UTC time."""
@@ -50,6 +58,18 @@ def order_versions(raw: DataFrame) -> DataFrame:
     ``change_kind`` is ``new`` for the first version, ``moved`` if the date differs from the version
     before, else ``repriced`` if the net revenue does, else ``resent``.
     """
+    repeated, lone = sift_repeated(raw.dropna(subset=["order_id", "ingested_at"]), "order_id")
+    history = {
+        "version": F.lit(1),
+        "valid_from": F.col("ingested_at"),
+        "valid_to": F.lit(None),
+        "change_kind": F.lit("new"),
+    }
+    only_versions = lone_outcomes(lone).where(is_kept()).withColumns(history)
+    return with_fact_values(rejoined(_successive_versions(repeated), only_versions))
+
+
+def _successive_versions(raw: DataFrame) -> DataFrame:
     versions = stage(_ever_booked(raw))
     figures = F.struct("ingested_at", "business_date", "net_revenue")
     by_hour = Window.partitionBy("order_id").orderBy("hour")
@@ -79,7 +99,7 @@ def order_versions(raw: DataFrame) -> DataFrame:
     )
     logged = versions.join(around, _HOUR).withColumns(history)
     logged = logged.withColumn("change_kind", change_kind)
-    return with_fact_values(logged.drop("hour", "versions_before", "before", "after"))
+    return logged.drop("hour", "versions_before", "before", "after")
 
 
 def _ever_booked(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import fact_orders
 from tallyhouse.operators import sieves
-from tallyhouse.plans import merges
+from tallyhouse.plans import audit_log, merges
 from tallyhouse.plans.load import rebuild
 from tallyhouse.statements import statement
 from tallyhouse.storage.scratch import stage, writing_unsorted
@@ -117,3 +117,7 @@ def assert_shuffles_few_rows(spark, job, sql: str, data_dir: str) -> None:
 def test_an_upsert_shuffles_only_the_orders_that_meet(spark, wide_dir):
     job = merges.fact_upsert_late_corrections
     assert_shuffles_few_rows(spark, job, "upserted_orders", wide_dir)
+
+
+def test_the_audit_log_shuffles_only_the_rows_of_repeated_ids(spark, wide_dir):
+    assert_shuffles_few_rows(spark, audit_log.order_audit_log, "order_versions", wide_dir)
