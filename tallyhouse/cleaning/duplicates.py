@@ -7,7 +7,8 @@ from tallyhouse.cleaning.orders import typed_values
 from tallyhouse.functions.paths import first_loaded, in_load_order, shop_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookups import KEY_ROWS, join_lookup, key_rows
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.sieves import sift_repeated
+from tallyhouse.operators.stacking import side_by_side, stack
 from tallyhouse.schemas import BUSINESS_COLUMNS, NUMBER_COLUMNS, ROW_ID
 from tallyhouse.sources import tables
 from tallyhouse.storage.scratch import pin, stage
@@ -18,25 +19,28 @@ def repeated_orders(raw: DataFrame) -> DataFrame:
 
     ``versions`` counts the distinct raw texts; ``amounts_differ`` compares the numbers, so that
     "2" and "2.0" agree. Only the rows of repeated ids reach the costly distinct counts.
+    Each count is made apart, as one aggregate for all would sort every row four times over.
     """
-    rows = raw.where(F.col("order_id").isNotNull())
-    copies = rows.groupBy("order_id").agg(key_rows())
-    typed = typed_values()
-    return (
-        join_lookup(rows, copies, ["order_id"], where=F.col(KEY_ROWS) > 1)
-        .withColumn("amounts", F.struct(*[typed[name].alias(name) for name in NUMBER_COLUMNS]))
-        .withColumn("place", in_load_order("source_path"))
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("source_path").alias("files"),
-            F.count_distinct("business_date").alias("business_dates"),
-            F.count_distinct(F.struct(*BUSINESS_COLUMNS[1:])).alias("versions"),
+    rows = sift_repeated(raw.where(F.col("order_id").isNotNull()), "order_id").held
+    rows = stage(rows.select(*BUSINESS_COLUMNS, "business_date", *ROW_ID))
+    place, typed = in_load_order("source_path"), typed_values()
+    amounts = F.struct(*[typed[name].alias(name) for name in NUMBER_COLUMNS])
+    by_id = rows.groupBy("order_id")
+    texts = rows.select(*BUSINESS_COLUMNS).distinct().withColumn("amounts", amounts)
+    figures = side_by_side(
+        by_id.agg(F.count("*").alias("copies"), F.count_distinct("source_path").alias("files")),
+        by_id.agg(F.count_distinct("business_date").alias("business_dates")),
+        texts.groupBy("order_id").agg(
+            F.count("*").alias("versions"),
             (F.min("amounts") != F.max("amounts")).alias("amounts_differ"),
-            F.min("place")["source_path"].alias("first_path"),
-            F.max("place")["source_path"].alias("last_path"),
-        )
+        ),
+        by_id.agg(
+            F.min(place)["source_path"].alias("first_path"),
+            F.max(place)["source_path"].alias("last_path"),
+        ),
+        on=["order_id"],
     )
+    return figures.where(F.col("copies") > 1)
 
 
 def duplicate_causes(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cleaning.duplicates import duplicate_order_keys
 from tallyhouse.cleaning.orders import fact_orders
 from tallyhouse.operators import sieves
 from tallyhouse.plans import audit_log, merges
@@ -121,3 +122,7 @@ def test_an_upsert_shuffles_only_the_orders_that_meet(spark, wide_dir):
 
 def test_the_audit_log_shuffles_only_the_rows_of_repeated_ids(spark, wide_dir):
     assert_shuffles_few_rows(spark, audit_log.order_audit_log, "order_versions", wide_dir)
+
+
+def test_listing_repeated_ids_does_not_sort_the_other_rows(spark, wide_dir):
+    assert_shuffles_few_rows(spark, duplicate_order_keys, "repeated_orders", wide_dir)
