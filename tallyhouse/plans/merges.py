@@ -28,7 +28,7 @@ from tallyhouse.warehouse.marts import daily_revenue
 def insert_new_orders(fact: DatedTable, orders: DataFrame) -> None:
     """Append the orders whose id is not stored yet. Stored orders never change."""
     fact.recover()
-    fact.append(_unseen(orders, fact.read()))
+    fact.append(_unseen(orders, fact.read()), gather=is_scattered(orders))
 
 
 def upsert_late_orders(fact: DatedTable, orders: DataFrame) -> DataFrame:
@@ -65,13 +65,15 @@ def replace_redelivered_dates(fact: DatedTable, raw: DataFrame) -> list[date]:
     stored = fact.read()
     dates = fact.dates_in(stored.where(F.col("business_date").isin(fact.dates_in(raw))))
     redelivered = F.col("business_date").isin(dates)
-    orders = fact_orders(raw.where(redelivered))
+    orders = stage(fact_orders(raw.where(redelivered)))
     fact.rewrite_dates(_unseen(orders, stored.where(~redelivered)), dates)
     return dates
 
 
 def _unseen(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    return orders.join(narrowed(stored, orders, "order_id"), "order_id", "left_anti")
+    known = stage(narrowed(stored.select("order_id"), orders, "order_id"))
+    suspects, unseen = sift(orders, known, "order_id")
+    return rejoined(suspects.join(known, "order_id", "left_anti"), unseen)
 
 
 class DailyMart:

@@ -126,3 +126,21 @@ def test_the_audit_log_shuffles_only_the_rows_of_repeated_ids(spark, wide_dir):
 
 def test_listing_repeated_ids_does_not_sort_the_other_rows(spark, wide_dir):
     assert_shuffles_few_rows(spark, duplicate_order_keys, "repeated_orders", wide_dir)
+
+
+def test_a_merge_shuffles_only_the_orders_that_meet(spark, wide_dir):
+    assert_shuffles_few_rows(spark, merges.fact_merge_new_orders, "merged_orders", wide_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (merges.fact_merge_new_orders, "merged_orders"),
+        (merges.fact_upsert_late_corrections, "upserted_orders"),
+        (audit_log.order_audit_log, "order_versions"),
+        (duplicate_order_keys, "repeated_orders"),
+    ],
+)
+def test_an_overfull_sieve_changes_no_result(spark, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(sieves, "SIEVE_WORDS", 1)
+    assert_matches_sql(job(spark, awkward_dir), statement(sql), awkward_dir)
