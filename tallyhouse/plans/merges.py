@@ -20,7 +20,7 @@ from tallyhouse.operators.sieves import rejoined, sift
 from tallyhouse.operators.stacking import side_by_side, zero_if_absent
 from tallyhouse.schemas import FACT, NUMBER_COLUMNS
 from tallyhouse.sources import tables
-from tallyhouse.storage.scratch import new_folder, stage
+from tallyhouse.storage.scratch import new_folder, stage, writing_unsorted
 from tallyhouse.storage.tables import DatedTable, is_scattered
 from tallyhouse.warehouse.marts import daily_revenue
 
@@ -142,11 +142,13 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         mart.rebuild()
         return mart
 
-    # Each week is cleaned on its own, but one pass over the raw rows does that for all of them.
-    raw = tables.raw_orders(spark, data_dir).withColumn("week", week_start("ingested_at"))
-    mart, orders = run_together(
-        spark, stored_mart, lambda: stage(fact_orders(raw, within=["week"]), folders_by=["week"])
-    )
+    def weekly_orders() -> DataFrame:
+        # Each week is cleaned on its own, but one job does that for all of them.
+        raw = tables.raw_orders(spark, data_dir).withColumn("week", week_start("ingested_at"))
+        with writing_unsorted(spark):
+            return stage(fact_orders(raw, within=["week"], is_stored=True), folders_by=["week"])
+
+    mart, orders = run_together(spark, stored_mart, weekly_orders)
     for (week,) in sorted(orders.select("week").distinct().collect()):
         mart.merge(orders.where(F.col("week") == week))
     return mart.table.read()

@@ -144,3 +144,7 @@ def test_a_merge_shuffles_only_the_orders_that_meet(spark, wide_dir):
 def test_an_overfull_sieve_changes_no_result(spark, awkward_dir, monkeypatch, job, sql):
     monkeypatch.setattr(sieves, "SIEVE_WORDS", 1)
     assert_matches_sql(job(spark, awkward_dir), statement(sql), awkward_dir)
+
+
+def test_weekly_merges_shuffle_only_the_orders_that_meet(spark, wide_dir):
+    assert_shuffles_few_rows(spark, merges.daily_mart_refresh, "refreshed_daily_mart", wide_dir)
