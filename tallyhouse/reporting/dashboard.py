@@ -22,6 +22,8 @@ from tallyhouse.warehouse.layout import FACT_TABLE, ISSUE_TABLE, RAW_TABLE
 from tallyhouse.warehouse.marts import daily_revenue, region_revenue
 
 _TOP_PRODUCTS = 10
+# A task that counts customers holds up to eight entries for each of about so many orders.
+_ORDERS_PER_TASK = 50_000
 _TOTALS = {
     "total_gross": "gross_revenue",
     "total_discount": "discount_amount",
@@ -121,7 +123,8 @@ def headline_cube(fact: DataFrame) -> DataFrame:
 
     Sums are rolled up from the finest cells. Distinct customers cannot be, and Spark's ``cube``
     would shuffle every order eight times to count them. Here each customer's cells are brought
-    together first, so that they are multiplied by eight only after the last large shuffle.
+    together first, so that they are multiplied by eight only after the last large shuffle. The
+    orders are counted beforehand, so that more of them make more tasks rather than larger ones.
     """
     choice = [*_ALL_FLAGS.values(), *_ALL_FLAGS]
     cells = fact.groupBy(*_ALL_FLAGS).agg(
@@ -129,8 +132,10 @@ def headline_cube(fact: DataFrame) -> DataFrame:
     )
     totals = [money.dollars(money.add_up(amount)).alias(name) for name, amount in _TOTALS.items()]
     sums = _per_choice(cells).groupBy(*choice).agg(F.sum("orders").alias("total_orders"), *totals)
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-fact.count() // _ORDERS_PER_TASK), cores)
     # After the distinct, even a guest account has no more rows than there are cells.
-    visits = fact.select("customer_id", *_ALL_FLAGS).distinct().repartition("customer_id")
+    visits = fact.select("customer_id", *_ALL_FLAGS).distinct().repartition(tasks, "customer_id")
     customers = (
         _per_choice(visits).distinct().groupBy(*choice).agg(F.count("*").alias("unique_customers"))
     )

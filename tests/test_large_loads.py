@@ -11,10 +11,11 @@ from tallyhouse.cleaning.orders import fact_orders
 from tallyhouse.operators import sieves
 from tallyhouse.plans import audit_log, merges
 from tallyhouse.plans.load import rebuild
+from tallyhouse.reporting.dashboard import headline_cube
 from tallyhouse.statements import statement
 from tallyhouse.storage.scratch import stage, writing_unsorted
 from tallyhouse.warehouse.layout import Warehouse
-from tests.builders import file_frame, frame, raw_frame, raw_row, sales_file
+from tests.builders import fact_frame, file_frame, frame, order, raw_frame, raw_row, sales_file
 from tests.comparing import assert_matches_sql, rows_of
 
 ROWS = 12_000
@@ -148,3 +149,13 @@ def test_an_overfull_sieve_changes_no_result(spark, awkward_dir, monkeypatch, jo
 
 def test_weekly_merges_shuffle_only_the_orders_that_meet(spark, wide_dir):
     assert_shuffles_few_rows(spark, merges.daily_mart_refresh, "refreshed_daily_mart", wide_dir)
+
+
+def test_more_orders_make_more_tasks_to_count_customers(spark):
+    count = 80_000 * max(spark.sparkContext.defaultParallelism, 8)
+    orders = spark.range(count).crossJoin(F.broadcast(fact_frame(spark, order("a"))))
+    cube, rows = headline_cube(orders.withColumn("customer_id", F.col("id").cast("string"))), []
+    stages = stages_of(spark, lambda: rows.extend(cube.collect()))
+    counting = next(each for each in stages if each.shuffleReadRecords() >= count)
+    assert count / counting.numTasks() <= 50_000
+    assert [(row.total_orders, row.unique_customers) for row in rows] == [(count, count)] * 8
