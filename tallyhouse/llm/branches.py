@@ -2,12 +2,12 @@
 
 A token's stem is its longest context in the trunk. One more word of its history names its branch,
 which holds all its longer contexts. A branch lies whole in one bucket, and no branch is hot, or it
-would be part of the trunk. Blocks send each distinct n-gram to the bucket of its branch, first to
-be counted and later to be looked up. N-grams take several times the space of their text, so they
-travel in passes, each of which serves some of the buckets.
+would be part of the trunk. Blocks send their n-grams to the buckets of their branches, first to be
+counted and later to be looked up. N-grams take more space than their text, so they travel in
+passes, each of which serves some of the buckets.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,30 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import follower_counts
-from tallyhouse.llm.arrays import chain, from_binary, run_offsets, to_binary
+from tallyhouse.llm.arrays import row_sums, run_offsets
 from tallyhouse.llm.blocks import BLOCK, Blocks, sender
-from tallyhouse.llm.contexts import (
-    ROOT,
-    WEIGHTS,
-    Contexts,
-    histories,
-    left_out_likelihoods,
-    one_row,
-    unpack_tokens,
+from tallyhouse.llm.contexts import ROOT, WEIGHTS, Contexts
+from tallyhouse.llm.follower_counts import MESSAGES, PAIRS, Followers
+from tallyhouse.llm.packing import (
+    by_bucket,
+    from_planes,
+    from_records,
+    single_rows,
+    spread,
+    to_planes,
+    to_records,
 )
-from tallyhouse.llm.follower_counts import Followers
 
 PASS = "pass"
-_MAX_PASSES = 8
+_MAX_PASSES = 2
 _BLOCKS_PER_PASS = 16
-_MESSAGES = pa.schema({BLOCK: pa.int64(), "bucket": pa.int64(), "grams": pa.binary()})
-_PAIRS = dict.fromkeys(["words", "repeats", "contexts", "counts"], pa.binary())
-# A row holds one bucket's contexts and their followers. A ``choice`` is an index into ``WEIGHTS``.
-_GROWN = pa.schema({BLOCK: pa.int64(), "keys": pa.binary(), "parents": pa.binary()} | _PAIRS)
-_STATES = pa.schema({"bucket": pa.int64(), "keys": pa.binary(), "choices": pa.binary()} | _PAIRS)
-_ANSWERS = pa.schema(
-    {BLOCK: pa.int64(), "sequence": pa.int64()}
-    | dict.fromkeys(["choices", "counts", "totals"], pa.binary())
+_MULTIPLIER = 0x5851F42D4C957F2D
+# A row holds one bucket's contexts and their followers. A ``choice`` is an index into ``WEIGHTS``,
+# and 0 for a context that is no state.
+_GROWN = pa.schema({BLOCK: pa.int64(), "keys": pa.binary()} | PAIRS)
+_STATES = pa.schema(
+    {"bucket": pa.int64(), "size": pa.int64(), "keys": pa.binary(), "choices": pa.binary()} | PAIRS
 )
 
 
@@ -51,214 +50,220 @@ class Branches(NamedTuple):
     trunk: Contexts
     passes: int
     width: int
+    max_total: int
 
     @classmethod
-    def of(cls, trunk: Contexts, blocks: int) -> Self:
+    def of(cls, trunk: Contexts, blocks: int, trunk_share: float) -> Self:
         """About one bucket for each of so many blocks of text."""
         passes = min(-(-blocks // _BLOCKS_PER_PASS), _MAX_PASSES)
-        return cls(trunk, passes, -(-blocks // passes))
+        max_total = int(min(trunk_share, 1) * trunk.vocabulary.total) + 1
+        return cls(trunk, passes, -(-blocks // passes), max_total)
 
-    def grow(self, packed: DataFrame, number: int, min_count: int) -> DataFrame:
+    def grow(self, blocks: DataFrame, number: int, min_count: int) -> DataFrame:
         """One pass's contexts that occur ``min_count`` times, numbered on from the trunk's."""
 
         def count(bucket: pa.Table) -> pa.Table:
-            grams, keys, depths = self._received(bucket)[:3]
-            reached, size = grams["stem"].astype(np.int64), 0
-            found_keys, parents, matches = [], [], []
-            for depth in range(self.trunk.max_depth):
-                at = np.flatnonzero(depths == depth)
-                keys[at] = chain(keys[at], grams["earlier"][at, depth])
-                codes, distinct = pd.factorize(keys[at])
-                is_frequent = np.bincount(codes, grams["count"][at]) >= min_count
-                parent_of = np.empty(len(distinct), np.int64)
-                parent_of[codes] = reached[at]
-                found_keys.append(distinct[is_frequent])
-                parents.append(parent_of[is_frequent])
-
-                kept = np.flatnonzero(is_frequent[codes])
-                at, own = at[kept], size + (np.cumsum(is_frequent) - 1)[codes[kept]]
-                matches.append((at, own))
-                reached[at], depths[at] = len(self.trunk.parents) + own, depth + 1
-                size += len(found_keys[-1])
-            at, own = map(np.concatenate, zip(*matches))
-            pairs, _ = Followers.indexed(
-                grams["word"][at], [(slice(None), own)], grams["count"][at]
+            admitted = []
+
+            def admit(keys: np.ndarray) -> np.ndarray:
+                codes, distinct = pd.factorize(keys)
+                frequent = np.flatnonzero(np.bincount(codes) >= min_count)
+                numbers = np.full(len(distinct), -1)
+                numbers[frequent] = sum(map(len, admitted)) + np.arange(len(frequent))
+                admitted.append(distinct[frequent])
+                return numbers[codes]
+
+            words, earlier, _ = self._received(bucket)
+            pairs = Followers.counted(
+                self.trunk.pair(own, words[at]) for at, own in self._descend(earlier, admit)
             )
-            row = one_row(np.concatenate(found_keys), np.concatenate(parents), *_packed(pairs))
-            return pa.table([bucket["bucket"][:1], *row], schema=_GROWN)
+            columns = [bucket["bucket"][:1], to_planes(np.concatenate(admitted)), *pairs.packed()]
+            return pa.table(columns, schema=_GROWN)
 
-        buckets = self._messages(packed, number).groupBy("bucket")
+        buckets = self._messages(blocks, number, distinct=False).groupBy("bucket")
         return buckets.applyInArrow(count, from_arrow_schema(_GROWN))
 
     def states(
         self,
         grown: DataFrame,
         followers: DataFrame,
-        buckets: int,
         trunk_totals: np.ndarray,
         trunk_choices: np.ndarray,
-        root_total: int,
         min_divergence: float,
     ) -> DataFrame:
         """The grown contexts that diverge from their suffix, be that in a branch or in the trunk.
 
-        The trunk's ``followers`` lie in so many ``buckets``, and its contexts predict them best
-        with the weights of ``trunk_choices``.
+        The trunk's contexts predict their ``followers`` best with the weights of ``trunk_choices``.
         """
         trunk, first = self.trunk, len(self.trunk.parents)
 
-        def needs(row: pa.Table) -> tuple[Followers, np.ndarray, list]:
-            pairs, (parents, _) = _unpacked(row), from_binary(row["parents"], np.int64)
-            suffixes = parents[pairs.contexts]
-            at = np.flatnonzero(suffixes < first)
-            return pairs, parents, [(slice(None), np.full_like(suffixes, ROOT)), (at, suffixes[at])]
-
-        def ask(row: pa.Table) -> pa.Table:
-            pairs, _, wanted = needs(row)
-            return trunk.questions(Followers.counted(pairs.words, wanted), buckets, row)
+        def opened(row: pa.Table) -> tuple:
+            pairs, (parents, _) = Followers.unpacked(row), trunk.split(from_planes(row["keys"]))
+            contexts, words = trunk.split(pairs.keys)
+            suffixes = parents[contexts]
+            on_stem = np.flatnonzero((suffixes > ROOT) & (suffixes < first))
+            places, asked = pd.factorize(trunk.pair(suffixes[on_stem], words[on_stem]))
+            return pairs, parents, on_stem, places, asked
 
         def choose(row: pa.Table, answers: pa.Table) -> pa.Table:
-            pairs, parents, wanted = needs(row)
-            asked, places = Followers.indexed(pairs.words, wanted)
-            counts = follower_counts.answered(trunk.buckets(asked, buckets), answers)[places]
-            anywhere, after_stem = np.split(counts, [len(pairs.words)])
-            suffixes = parents[pairs.contexts]
+            pairs, parents, on_stem, places, asked = opened(row)
+            contexts, words = trunk.split(pairs.keys)
+            suffixes, runs = parents[contexts], run_offsets(contexts)
             inner = np.flatnonzero(suffixes >= first)
-            after_suffix = np.empty_like(anywhere)
-            after_suffix[suffixes < first] = after_stem
-            after_suffix[inner] = pairs.count_of(pairs.words[inner], suffixes[inner] - first)
-
-            totals = np.append(trunk_totals, _totals(pairs))
-
-            def sums(seen: np.ndarray, by: np.ndarray) -> np.ndarray:
-                each = left_out_likelihoods(pairs.counts, anywhere / root_total, seen, totals[by])
-                return np.column_stack([np.bincount(pairs.contexts, terms) for terms in each])
-
-            own = sums(pairs.counts, first + pairs.contexts)
+            after_suffix = trunk.vocabulary.count_of(words)
+            likelihoods = trunk.left_out(pairs.counts, after_suffix)
+            after_suffix[on_stem] = follower_counts.answered(trunk, asked, answers)[places]
+            after_suffix[inner] = pairs.count_of(trunk.pair(suffixes[inner] - first, words[inner]))
+            totals = np.append(trunk_totals, row_sums(pairs.counts, runs))
+
+            each = likelihoods(pairs.counts, totals[first:][contexts], WEIGHTS)
+            own = np.column_stack([row_sums(terms, runs) for terms in each])
             best = own.argmax(axis=1)
-            suffix_best = np.append(trunk_choices, best)[parents]
-            gain = own.max(axis=1) - sums(after_suffix, suffixes)[np.arange(len(best)), suffix_best]
-            is_state = (best > 0) & (gain >= min_divergence * totals[first:])
+            suffix_weights = np.take(WEIGHTS, np.append(trunk_choices, best))[suffixes]
+            (inherited,) = likelihoods(after_suffix, totals[suffixes], [suffix_weights])
+            gain = own.max(axis=1) - row_sums(inherited, runs)
+            choices = best * (gain >= min_divergence * totals[first:])
 
-            kept = Followers(*(column[is_state[pairs.contexts]] for column in pairs))
-            kept = kept._replace(contexts=(np.cumsum(is_state) - 1)[kept.contexts])
-            keys, _ = from_binary(row["keys"], np.uint64)
-            columns = one_row(keys[is_state], best[is_state].astype(np.uint8), *_packed(kept))
-            return pa.table([row[BLOCK], *columns], schema=_STATES)
+            of_state = (choices > 0)[contexts]
+            kept = Followers(pairs.keys[of_state], pairs.counts[of_state])
+            columns = [row[BLOCK], [np.count_nonzero(choices)], row["keys"], to_planes(choices)]
+            return pa.table([*columns, *kept.packed()], schema=_STATES)
 
+        answers = follower_counts.look_up(trunk, followers, grown, lambda row: opened(row)[-1])
         rows = Blocks(grown, self.passes * self.width)
-        questions = rows.apply(ask, from_arrow_schema(follower_counts.QUESTIONS))
-        answers = follower_counts.look_up(followers, questions)
         states = rows.meet(answers, choose, from_arrow_schema(_STATES))
         return states.withColumn(PASS, F.expr(f"bucket DIV {self.width}"))
 
-    def look_up(self, states: DataFrame, packed: DataFrame, number: int) -> DataFrame:
+    def look_up(self, states: DataFrame, blocks: DataFrame, number: int) -> DataFrame:
         """Tell each block the longest state of its n-grams of one pass, for ``answered``."""
 
         def answer(stored: pa.Table, asked: pa.Table) -> pa.Table:
-            grams, keys, depths, cuts = self._received(asked)
-            known = pd.Index(from_binary(stored["keys"], np.uint64)[0])
-            longest = np.full(len(grams), -1)
-            for depth in range(self.trunk.max_depth):
-                at = np.flatnonzero(depths <= depth)
-                keys[at] = chain(keys[at], grams["earlier"][at, depth])
-                found = known.get_indexer(keys[at])
-                longest[at[found >= 0]] = found[found >= 0]
-            choices = np.append(from_binary(stored["choices"], np.uint8)[0], np.uint8(0))
-            pairs, at = _unpacked(stored), np.flatnonzero(longest >= 0)
-            figures = pairs.count_of(grams["word"][at], longest[at]), _totals(pairs)[longest[at]]
-            columns = [asked[BLOCK], asked["bucket"], to_binary(choices[longest], cuts)]
-            columns += [to_binary(each, np.searchsorted(at, cuts)) for each in figures]
-            return pa.table(columns, schema=_ANSWERS)
+            words, earlier, cuts = self._received(asked)
+            known, choices = pd.Index(from_planes(stored["keys"])), from_planes(stored["choices"])
+            longest = np.full(len(words), -1)
+            for at, own in self._descend(earlier, known.get_indexer):
+                of_state = np.flatnonzero((choices > 0)[own])
+                longest[at[of_state]] = own[of_state]
+            pairs, at = Followers.unpacked(stored), np.flatnonzero(longest >= 0)
+            totals = row_sums(pairs.counts, np.searchsorted(pairs.keys, self._firsts(len(known))))
+            counts = np.zeros_like(longest)
+            counts[at] = pairs.count_of(self.trunk.pair(longest[at], words[at]))
+            figures = np.append(choices, 0)[longest], counts, np.append(totals, 0)[longest]
+            records = to_records(figures, self._answer_bits, cuts)
+            return pa.table([asked[BLOCK], asked["bucket"], records], schema=MESSAGES)
 
         stored = states.where(F.col(PASS) == number).groupBy("bucket")
-        both = stored.cogroup(self._messages(packed, number).groupBy("bucket"))
-        return both.applyInArrow(answer, from_arrow_schema(_ANSWERS))
+        both = stored.cogroup(self._messages(blocks, number, distinct=True).groupBy("bucket"))
+        return both.applyInArrow(answer, from_arrow_schema(MESSAGES))
 
     def answered(
-        self, tokens: np.ndarray, offsets: np.ndarray, answers: pa.Table
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per pass: the positions that follow a state, its weight and their frequency after it."""
-        answers = answers.sort_by("sequence")
-        for number in range(self.passes):
-            own = answers.filter(answers["sequence"].to_numpy() // self.width == number)
-            choices, _ = from_binary(own["choices"], np.uint8)
-            counts, totals = (from_binary(own[name], np.int64)[0] for name in ("counts", "totals"))
-            grams, _, positions, places = self._grams(tokens, offsets, number)
-            frequencies = np.zeros(len(grams))
-            frequencies[choices > 0] = counts / totals
-            found = np.flatnonzero(choices[places])
-            positions, places = positions[found], places[found]
-            yield positions, np.take(WEIGHTS, choices[places]), frequencies[places]
+        self,
+        tokens: np.ndarray,
+        earlier: np.ndarray,
+        stems: np.ndarray,
+        beyond: np.ndarray,
+        answers: pa.Table,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions that follow a state, its weight and their frequency after it."""
+        records = answers.sort_by("bucket")["records"]
+        (choices, counts, totals), _ = from_records(records, self._answer_bits)
+        positions, buckets = self._routes(earlier, stems, beyond)
+        positions, _, runs = self._equal_runs(tokens, earlier, positions, buckets)
+        places = np.repeat(np.arange(len(choices)), np.diff(runs))
+        found = np.flatnonzero((choices > 0)[places])
+        positions, places = positions[found], places[found]
+        return positions, np.take(WEIGHTS, choices[places]), counts[places] / totals[places]
 
     @property
-    def _gram(self) -> np.dtype:
-        earlier = ("earlier", "<u8", (self.trunk.max_depth,))
-        return np.dtype([("count", "<i4"), ("stem", "<i4"), earlier, ("word", "<u8")])
+    def _gram_bits(self) -> list[int]:
+        return [self.trunk.vocabulary.bits, *[self.trunk.rare.bit_length()] * self.trunk.max_depth]
 
-    def _grams(self, tokens: np.ndarray, offsets: np.ndarray, number: int) -> tuple:
-        """One pass's distinct n-grams and their buckets, and its positions with the n-gram of each.
-
-        The order of the n-grams does not depend on that of the texts.
+    @property
+    def _answer_bits(self) -> list[int]:
+        return [len(WEIGHTS).bit_length(), *[self.max_total.bit_length()] * 2]
+
+    def _firsts(self, contexts: int) -> np.ndarray:
+        """The lowest key that a pair of each context can have, and one above them all."""
+        return self.trunk.pair(np.arange(contexts + 1), 0)
+
+    def _routes(
+        self, earlier: np.ndarray, stems: np.ndarray, beyond: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions whose branch may hold a state, and its bucket."""
+        at = np.flatnonzero(beyond < self.trunk.rare)
+        buckets = spread(self.trunk.pair(stems, beyond), self.width)
+        buckets += self._pass_of(earlier) * self.width
+        return at, buckets[at]
+
+    def _pass_of(self, earlier: np.ndarray) -> np.ndarray:
+        # NumPy divides by a constant many times faster than it takes a remainder.
+        return earlier[0] - earlier[0] // self.passes * self.passes
+
+    def _equal_runs(
+        self, tokens: np.ndarray, earlier: np.ndarray, at: np.ndarray, buckets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """These positions and buckets by bucket, hash and position, and the runs of equal n-grams.
+
+        A bucket's order is the same whichever other buckets are there.
+        """
+        columns = [tokens, *earlier[:-1]]
+        hashes = np.zeros(len(tokens), np.int64)
+        for column in columns:
+            hashes += column
+            hashes *= _MULTIPLIER
+        slots = (1 << 32) // (self.passes * self.width)
+        routes = (buckets * slots + spread(hashes[at], slots)) << 31 | at
+        routes.sort()
+        at = routes & (1 << 31) - 1
+        return at, (routes >> 31) // slots, run_offsets(*(column[at] for column in columns))
+
+    def _messages(self, blocks: DataFrame, number: int, distinct: bool) -> DataFrame:
+        """One pass's n-grams: all, or each block's ``distinct`` ones.
+
+        The trunk bounds how often an n-gram occurs in the training texts, but not in any others.
         """
-        last_words = next(histories(tokens, offsets, 1))
-        positions = np.flatnonzero((last_words >> 32) * np.uint64(self.passes) >> 32 == number)
-        stems = np.empty(len(tokens), np.int32)
-        for at, found in self.trunk.matches(tokens, offsets, positions):
-            stems[at] = found
-        positions = positions[self.trunk.depths[stems[positions]] < self.trunk.max_depth]
-
-        grams = np.zeros(len(positions), self._gram)
-        grams["stem"], grams["word"] = stems[positions], tokens[positions]
-        depths = self.trunk.depths[grams["stem"]]
-        keys = branches = np.zeros(len(positions), np.uint64)
-        for depth, earlier in enumerate(histories(tokens, offsets, self.trunk.max_depth)):
-            earlier = earlier[positions]
-            keys = chain(keys, earlier)
-            branches = np.where(depths == depth, keys, branches)
-            # The stem stands for its own words.
-            grams["earlier"][:, depth] = earlier * (depths <= depth)
-
-        distinct, places = np.unique(chain(keys, grams["word"]), return_inverse=True)
-        sample = np.empty(len(distinct), np.int64)
-        sample[places] = np.arange(len(places))
-        routes = np.sort(branches[sample] >> 32 << 32 | np.arange(len(sample), dtype=np.uint64))
-        order = (routes & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        grams, places = grams.take(sample[order]), ranks[places]
-        grams["count"] = np.bincount(places)
-        buckets = ((routes >> 32) * np.uint64(self.width) >> 32).astype(np.int64)
-        return grams, number * self.width + buckets, positions, places
-
-    def _messages(self, packed: DataFrame, number: int) -> DataFrame:
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, tokens, offsets in unpack_tokens(batches):
-                grams, buckets, _, _ = self._grams(tokens, offsets, number)
-                cuts = run_offsets(buckets)
-                columns = [sender(block, len(cuts) - 1), buckets[cuts[:-1]], to_binary(grams, cuts)]
-                yield pa.record_batch(columns, schema=_MESSAGES)
-
-        return packed.mapInArrow(send, from_arrow_schema(_MESSAGES))
-
-    def _received(self, messages: pa.Table) -> tuple[np.ndarray, ...]:
-        """The n-grams, their stems' fingerprints and depths, and the offsets of the messages."""
-        grams, cuts = from_binary(messages["grams"], self._gram)
-        stems = grams["stem"].astype(np.int64)
-        return grams, self.trunk.fingerprints.to_numpy()[stems], self.trunk.depths[stems], cuts
-
-
-def _packed(pairs: Followers) -> list[np.ndarray]:
-    runs = run_offsets(pairs.words)
-    repeats = np.diff(runs).astype(np.int32)
-    return [pairs.words[runs[:-1]], repeats, pairs.contexts.astype(np.int32), pairs.counts]
-
-
-def _unpacked(row: pa.Table) -> Followers:
-    kinds = zip(_PAIRS, (np.uint64, np.int32, np.int32, np.int64))
-    words, repeats, contexts, counts = (from_binary(row[name], kind)[0] for name, kind in kinds)
-    return Followers(np.repeat(words, repeats), contexts.astype(np.int64), counts)
-
 
-def _totals(pairs: Followers) -> np.ndarray:
-    return np.bincount(pairs.contexts, pairs.counts).astype(np.int64)
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in single_rows(batches):
+                tokens, offsets = self.trunk.vocabulary.read(block)
+                earlier = self.trunk.histories(tokens, offsets)
+                own = np.flatnonzero(self._pass_of(earlier) == number)
+                tokens, earlier = tokens[own], earlier.take(own, axis=1)
+                at, buckets = self._routes(earlier, *self.trunk.stems(earlier))
+                if distinct:
+                    at, buckets, runs = self._equal_runs(tokens, earlier, at, buckets)
+                    at, buckets = at[runs[:-1]], buckets[runs[:-1]]
+                order, buckets, cuts = by_bucket(buckets)
+                at = at[order]
+                grams = [column[at] for column in (tokens, *earlier[:-1])]
+                records = to_records(grams, self._gram_bits, cuts)
+                columns = [sender(block, len(buckets)), buckets, records]
+                yield pa.record_batch(columns, schema=MESSAGES)
+
+        return blocks.mapInArrow(send, from_arrow_schema(MESSAGES))
+
+    def _received(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams' last words and their histories, and the offsets of the messages."""
+        (words, *earlier), cuts = from_records(messages["records"], self._gram_bits)
+        closing = np.full(len(words), self.trunk.rare, self.trunk.vocabulary.dtype)
+        return words, np.array([*earlier, closing], closing.dtype), cuts
+
+    def _descend(
+        self, earlier: np.ndarray, find: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Word by word beyond the stems: the histories that reach a context, and its number.
+
+        ``find`` numbers the contexts of some keys within the bucket, with -1 for a missing one.
+        """
+        trunk = self.trunk
+        stems, beyond = trunk.stems(earlier)
+        at, depths, keys = np.arange(len(stems)), trunk.depths[stems], trunk.pair(stems, beyond)
+        while len(at):
+            own = find(keys)
+            kept = np.flatnonzero(own >= 0)
+            at, depths, own = at[kept], depths[kept] + 1, own[kept]
+            yield at, own
+            beyond = earlier[depths, at]
+            kept = np.flatnonzero(beyond < trunk.rare)
+            at, depths = at[kept], depths[kept]
+            keys = trunk.pair(len(trunk.parents) + own[kept], beyond[kept])

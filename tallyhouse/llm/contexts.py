@@ -1,103 +1,79 @@
-"""Tokens, the contexts that precede them, and how well a context predicts what follows it."""
+"""The contexts that precede tokens, and how well a context predicts what follows it."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
-from tallyhouse.llm import follower_counts
-from tallyhouse.llm.arrays import chain, from_binary, to_binary
-from tallyhouse.llm.blocks import sender
-from tallyhouse.llm.follower_counts import Followers
-from tallyhouse.llm.texts import Texts
+from tallyhouse.llm.vocabulary import Vocabulary
 
 ROOT = 0
 # The weights that a state's own frequencies may get. The root's distribution gets the rest.
 WEIGHTS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.95)
-# The tokens of some megabytes of text in one row, which is far quicker to read than the text.
-PACKED_TOKENS = pa.schema(dict.fromkeys(["vocabulary", "codes", "offsets"], pa.binary()))
-_END = np.uint64(0xE0D)
 
 
 class Contexts(NamedTuple):
-    """The trunk's contexts by number, from the empty one on, with their suffixes and lengths."""
+    """The trunk's contexts by number, from the empty one on, with their suffixes and lengths.
 
-    fingerprints: pd.Index
+    A context's key is the ``pair`` of its suffix and its first word. The trunk holds only words
+    below ``common``, and those from ``rare`` on occur too seldom to be part of any state.
+    """
+
+    keys: pd.Index
     parents: np.ndarray
     depths: np.ndarray
     max_depth: int
-
-    def matches(
-        self, tokens: np.ndarray, offsets: np.ndarray, among: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per depth from 0: the positions of the tokens that follow a context, and its number."""
-        positions = np.arange(len(tokens)) if among is None else among
-        keys = np.zeros(len(positions), np.uint64)
-        yield positions, np.full(len(positions), ROOT)
-        for earlier in histories(tokens, offsets, self.max_depth):
-            keys = chain(keys, earlier[positions])
-            contexts = self.fingerprints.get_indexer(keys)
-            found = np.flatnonzero(contexts >= 0)
-            positions, keys = positions[found], keys[found]
-            yield positions, contexts[found]
-
-    def buckets(self, pairs: Followers, count: int) -> np.ndarray:
-        """Where pairs are stored: a rare word's in one bucket, a frequent word's spread out."""
-        as_context = chain(np.zeros_like(pairs.words), pairs.words)
-        salts = pairs.contexts * (self.fingerprints.get_indexer(as_context) >= 0)
-        return (pairs.words + salts.astype(np.uint64)) % np.uint64(count)
-
-    def questions(self, pairs: Followers, buckets: int, block: pa.Table) -> pa.Table:
-        """The messages in which a block asks for the counts of these pairs."""
-        messages = pairs.messages(self.buckets(pairs, buckets)).drop_columns("counts")
-        columns = [*messages.columns, sender(block, len(messages))]
-        return pa.table(columns, schema=follower_counts.QUESTIONS)
-
-
-def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint of every token, and the offsets of each text's tokens."""
-    words, offsets = texts.lowercased().word_fingerprints()
-    return np.insert(words, offsets[1:], _END), offsets + np.arange(len(offsets))
-
-
-def histories(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """The token one, two and more places before each token. Before a text there are only ends."""
-    for _ in range(depth):
-        tokens = np.roll(tokens, 1)
-        tokens[offsets[:-1]] = _END
-        yield tokens
-
-
-def one_row(*arrays: np.ndarray) -> list[pa.Array]:
-    """Each array as a binary column of a single row."""
-    return [to_binary(values, np.array([0, len(values)])) for values in arrays]
-
-
-def pack_tokens(texts: Texts) -> list[pa.Array]:
-    """The texts as a row of ``PACKED_TOKENS``."""
-    tokens, offsets = tokens_of(texts)
-    codes, vocabulary = pd.factorize(tokens)
-    # The codes' high bytes compress well once they lie together.
-    planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
-    return one_row(vocabulary, planes, offsets)
-
-
-def unpack_tokens(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Each row that holds ``PACKED_TOKENS``, with its tokens and their offsets."""
-    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        planes = from_binary(row["codes"], np.uint8)[0].reshape(4, -1)
-        codes = np.column_stack(list(planes)).view("<u4").ravel()
-        tokens = from_binary(row["vocabulary"], np.uint64)[0].take(codes)
-        yield pa.table(row), tokens, from_binary(row["offsets"], np.int64)[0]
-
-
-def left_out_likelihoods(
-    counts: np.ndarray, base: np.ndarray, seen: np.ndarray, totals: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Per weight, the likelihood of pairs by a context that has ``seen`` their word so often."""
-    lead = (seen - 1) / np.maximum(totals - 1, 1) - base
-    return (counts * np.log(base + weight * lead) for weight in WEIGHTS)
+    vocabulary: Vocabulary
+    common: int
+    rare: int
+
+    def pair(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """One key for each context and word."""
+        return contexts << self.vocabulary.bits | words
+
+    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts and words of such keys."""
+        return pairs >> self.vocabulary.bits, pairs & (1 << self.vocabulary.bits) - 1
+
+    def histories(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """In row ``i``, the word ``i + 1`` places before each token, with all rare words as one.
+
+        Before a text there are only ends. A last row of rare words closes every history.
+        """
+        earlier = np.full((self.max_depth + 1, len(tokens)), self.rare, tokens.dtype)
+        later = np.minimum(tokens, self.rare)
+        end = later[-1]
+        for row in earlier[:-1]:
+            row[1:] = later[:-1]
+            row[offsets[:-1]] = end
+            later = row
+        return earlier
+
+    def stems(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest context of each history in the trunk, and the word before that."""
+        stems, beyond = np.full(earlier.shape[1], ROOT), earlier[0].copy()
+        at = np.flatnonzero(beyond < self.common)
+        keys = self.pair(np.int64(ROOT), beyond[at])
+        for row in earlier[1:]:
+            found = self.keys.get_indexer(keys)
+            kept = np.flatnonzero(found >= 0)
+            at, found = at[kept], found[kept]
+            words = row[at]
+            stems[at], beyond[at] = found, words
+            kept = np.flatnonzero(words < self.common)
+            at, keys = at[kept], self.pair(found[kept], words[kept])
+        return stems, beyond
+
+    def left_out(self, counts: np.ndarray, anywhere: np.ndarray) -> Callable:
+        """The likelihoods of pairs with these ``counts``, whose words occur so often ``anywhere``.
+
+        They are given per weight, for contexts that have ``seen`` the word so often in ``totals``.
+        """
+        base = anywhere / (self.vocabulary.total + self.vocabulary.size)
+
+        def likelihoods(seen: np.ndarray, totals: np.ndarray, weights: Iterable) -> Iterator:
+            lead = (seen - 1) / np.maximum(totals - 1, 1) - base
+            return (counts * np.log(base + weight * lead) for weight in weights)
+
+        return likelihoods

@@ -1,7 +1,7 @@
-"""A distributed table of how often each word follows each context.
+"""A distributed table of how often each word follows each context of the trunk.
 
-A row is a message: some thousand pairs of one bucket, packed so that a word is spelled once for all
-its contexts. Contexts are numbers below a known bound; the words are not bounded.
+A pair of a context and a word is one key. Keys are dealt into buckets by their hash, so neither a
+frequent context nor a frequent word crowds one. A row of the table holds a whole bucket.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,162 +12,149 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tallyhouse.llm.arrays import from_binary, run_offsets, to_binary
-from tallyhouse.llm.blocks import BLOCK
-
-_PAIRS_PER_MESSAGE = 4096
-_ADDRESS = {"bucket": pa.int64(), "sequence": pa.int64()}
-_PAIRS = {"words": pa.binary(), "repeats": pa.binary(), "contexts": pa.binary()}
-COUNTS = pa.schema(_ADDRESS | _PAIRS | {"counts": pa.binary()})
-QUESTIONS = pa.schema(_ADDRESS | _PAIRS | {BLOCK: pa.int64()})
-
-Matches = Iterable[tuple[np.ndarray | slice, np.ndarray]]
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyhouse.llm.blocks import BLOCK, sender
+from tallyhouse.llm.contexts import Contexts
+from tallyhouse.llm.packing import (
+    by_bucket,
+    from_planes,
+    from_records,
+    single_rows,
+    spread,
+    to_planes,
+    to_records,
+)
+
+PAIRS = {"pairs": pa.binary(), "counts": pa.binary()}
+MESSAGES = pa.schema({BLOCK: pa.int64(), "bucket": pa.int64(), "records": pa.binary()})
+_TALLIES = pa.schema({"bucket": pa.int64(), "records": pa.binary()})
+_TABLE = pa.schema({"bucket": pa.int64()} | PAIRS)
 
 
 class Followers(NamedTuple):
-    """Distinct pairs of a word and a context, in that order, with their counts."""
+    """The keys of distinct pairs, and their counts."""
 
-    words: np.ndarray
-    contexts: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def counted(cls, tokens: np.ndarray, matches: Matches) -> Self:
-        """The pairs in ``matches``, each of which gives positions in ``tokens`` and contexts."""
-        vocabulary, codes = _pair_codes(tokens, matches)
-        return cls._decoded(vocabulary, *np.unique(codes, return_counts=True))
+    def counted(cls, keys: Iterable[np.ndarray]) -> Self:
+        """The pairs in all these arrays, in ascending order."""
+        return cls(*np.unique(np.concatenate([np.empty(0, np.int64), *keys]), return_counts=True))
 
     @classmethod
-    def indexed(
-        cls, tokens: np.ndarray, matches: Matches, counts: np.ndarray | None = None
-    ) -> tuple[Self, np.ndarray]:
-        """Like ``counted``, and also the place of every match among the distinct pairs."""
-        vocabulary, codes = _pair_codes(tokens, matches)
-        places, distinct = pd.factorize(codes, sort=True)
-        totals = np.bincount(places, counts).astype(np.int64)
-        return cls._decoded(vocabulary, distinct, totals), places
+    def unpacked(cls, row: pa.Table) -> Self:
+        """The pairs in the ``PAIRS`` columns of at most one row."""
+        return cls(np.cumsum(from_planes(row["pairs"])), from_planes(row["counts"]))
 
-    @classmethod
-    def received(cls, messages: pa.Table | pa.RecordBatch) -> Self:
-        """The pairs of some messages, with the counts of equal ones added up."""
-        words, contexts, _ = _unpack(messages)
-        counts, _ = from_binary(messages["counts"], np.int64)
-        return cls.indexed(words, [(slice(None), contexts)], counts)[0]
+    def packed(self) -> list[pa.Array]:
+        """Pairs in ascending order as the ``PAIRS`` columns of one row."""
+        return [to_planes(np.diff(self.keys, prepend=0)), to_planes(self.counts)]
 
-    @classmethod
-    def _decoded(cls, vocabulary: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> Self:
-        return cls(vocabulary[codes >> 32], codes & 0xFFFFFFFF, counts)
-
-    def count_of(self, words: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
+    def count_of(self, keys: np.ndarray) -> np.ndarray:
         """The counts of the given pairs, 0 for those that are not here."""
-        own_words, vocabulary = pd.factorize(self.words)
-        codes = np.append(own_words << 32 | self.contexts, np.iinfo(np.int64).max)
-        wanted = pd.Index(vocabulary).get_indexer(words) << 32 | contexts
-        places = np.searchsorted(codes, wanted)
-        return np.append(self.counts, 0)[places] * (codes[places] == wanted)
-
-    def messages(self, buckets: np.ndarray) -> pa.RecordBatch:
-        """The pairs as messages to their buckets."""
-        order = _by_bucket(buckets)
-        buckets, words = buckets[order], self.words[order]
-        pages = np.arange(len(order)) // _PAIRS_PER_MESSAGE
-        cuts, runs = run_offsets(buckets, pages), run_offsets(buckets, pages, words)
-        run_cuts = np.searchsorted(runs, cuts)
-        columns = [
-            buckets[cuts[:-1]].astype(np.int64),
-            cuts[:-1],
-            to_binary(words[runs[:-1]], run_cuts),
-            to_binary(np.diff(runs).astype(np.int32), run_cuts),
-            to_binary(self.contexts[order].astype(np.int32), cuts),
-            to_binary(self.counts[order], cuts),
-        ]
-        return pa.record_batch(columns, schema=COUNTS)
-
-
-def add_up(messages: DataFrame) -> DataFrame:
-    """The same counts with every pair in one place."""
+        return np.append(self.counts, 0)[pd.Index(self.keys).get_indexer(keys)]
 
-    def add(bucket: pa.Table) -> pa.Table:
-        pairs = Followers.received(bucket)
-        return pa.table(pairs.messages(np.full(len(pairs.words), bucket["bucket"][0].as_py())))
 
-    return messages.groupBy("bucket").applyInArrow(add, messages.schema)
+def add_up(trunk: Contexts, blocks: DataFrame, count: Callable[[pa.Table], Followers]) -> DataFrame:
+    """The table of all pairs that ``count`` finds in the rows of ``blocks``."""
 
+    def add(bucket: pa.Table) -> pa.Table:
+        (keys, counts), _ = from_records(bucket["records"], _bits(trunk))
+        places, distinct = pd.factorize(keys, sort=True)
+        pairs = Followers(distinct, np.bincount(places, counts).astype(np.int64))
+        return pa.table([bucket["bucket"][:1], *pairs.packed()], schema=_TABLE)
 
-def dealt_by_word(table: DataFrame, buckets: int) -> DataFrame:
-    """An added-up table with all pairs of a word in one bucket. The contexts bound their number."""
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 128):
-                pairs = Followers.received(batch.slice(start, 128))
-                yield pairs.messages(pairs.words % np.uint64(buckets))
-
-    return table.mapInArrow(deal, table.schema)
+    tallies = _tallies(trunk, blocks, count, lambda keys: keys)
+    return tallies.groupBy("bucket").applyInArrow(add, from_arrow_schema(_TABLE))
 
 
-def context_totals(table: DataFrame, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per context of an added-up table: how many words follow it, and how many distinct ones."""
+def context_totals(trunk: Contexts, table: DataFrame) -> np.ndarray:
+    """How many words follow each context in the table."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, _ = from_binary(batch["counts"], np.int64)
-            measures = [counts, np.ones(len(counts))]
-            yield _partial_sums(from_binary(batch["contexts"], np.int32)[0], measures)
+        for keys, counts in map(Followers.unpacked, single_rows(batches)):
+            yield _partial_sums(trunk.split(keys)[0], [counts])
 
-    partial = table.select("contexts", "counts").mapInArrow(count, _sums_schema(2))
-    totals, distinct = _collect_sums(partial, contexts).astype(np.int64).T
-    return totals, distinct
+    partial = table.mapInArrow(count, _sums_schema(1))
+    return _collect_sums(partial, len(trunk.parents)).astype(np.int64).ravel()
 
 
 def context_sums(
-    table: DataFrame, measures: Callable[[Followers], Iterable[np.ndarray]], shape: tuple[int, int]
+    trunk: Contexts,
+    table: DataFrame,
+    measures: Callable[[Followers], Iterable[np.ndarray]],
+    columns: int,
 ) -> np.ndarray:
-    """A matrix of contexts by measures: the sums of what ``measures`` gives per bucket and pair."""
+    """A matrix of contexts by measures: the sums of what ``measures`` gives per pair.
+
+    It sees all pairs of a word at once. The contexts bound their number.
+    """
 
     def measure(bucket: pa.Table) -> pa.Table:
-        pairs = Followers.received(bucket)
-        return pa.table(_partial_sums(pairs.contexts, measures(pairs)))
+        pairs = Followers(*from_records(bucket["records"], _bits(trunk))[0])
+        return pa.table(_partial_sums(trunk.split(pairs.keys)[0], measures(pairs)))
+
+    by_word = _tallies(trunk, table, Followers.unpacked, lambda keys: trunk.split(keys)[1])
+    partial = by_word.groupBy("bucket").applyInArrow(measure, _sums_schema(columns))
+    return _collect_sums(partial, len(trunk.parents))
 
-    partial = table.groupBy("bucket").applyInArrow(measure, _sums_schema(shape[1]))
-    return _collect_sums(partial, shape[0])
 
+def look_up(
+    trunk: Contexts, table: DataFrame, blocks: DataFrame, needs: Callable[[pa.Table], np.ndarray]
+) -> DataFrame:
+    """Bare counts for the keys that each row of ``blocks`` needs, for ``answered``."""
+    key_bits, count_bits = _bits(trunk)
 
-def look_up(table: DataFrame, questions: DataFrame) -> DataFrame:
-    """Answer each block's questions with bare counts, which ``answered`` puts in place."""
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in single_rows(batches):
+            keys = needs(block)
+            order, buckets, cuts = _dealt(trunk, keys)
+            records = to_records([keys[order]], [key_bits], cuts)
+            yield pa.record_batch([sender(block, len(buckets)), buckets, records], schema=MESSAGES)
 
     def answer(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        words, contexts, cuts = _unpack(asked)
-        counts = Followers.received(stored).count_of(words, contexts)
-        return asked.select([BLOCK, "sequence"]).append_column("counts", to_binary(counts, cuts))
+        (keys,), cuts = from_records(asked["records"], [key_bits])
+        records = to_records([Followers.unpacked(stored).count_of(keys)], [count_bits], cuts)
+        return pa.table([asked[BLOCK], asked["bucket"], records], schema=MESSAGES)
 
+    questions = blocks.mapInArrow(ask, from_arrow_schema(MESSAGES))
     both = table.groupBy("bucket").cogroup(questions.groupBy("bucket"))
-    return both.applyInArrow(answer, f"{BLOCK} long, sequence long, counts binary")
+    return both.applyInArrow(answer, questions.schema)
 
 
-def answered(buckets: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The counts of the pairs for which a block has asked these buckets."""
-    counts = np.empty(len(buckets), np.int64)
-    counts[_by_bucket(buckets)] = from_binary(answers.sort_by("sequence")["counts"], np.int64)[0]
+def answered(trunk: Contexts, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The counts of the keys for which a block has asked."""
+    (received,), _ = from_records(answers.sort_by("bucket")["records"], _bits(trunk)[1:])
+    counts = np.empty(len(keys), np.int64)
+    counts[_dealt(trunk, keys)[0]] = received
     return counts
 
 
-def _pair_codes(tokens: np.ndarray, matches: Matches) -> tuple[np.ndarray, np.ndarray]:
-    words, vocabulary = pd.factorize(tokens, sort=True)
-    return vocabulary, np.concatenate([words[at] << 32 | contexts for at, contexts in matches])
+def _bits(trunk: Contexts) -> tuple[int, int]:
+    """How many bits a key takes, and how many a count."""
+    vocabulary = trunk.vocabulary
+    return len(trunk.parents).bit_length() + vocabulary.bits, int(vocabulary.counts[0]).bit_length()
+
 
+def _dealt(trunk: Contexts, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return by_bucket(spread(keys, trunk.vocabulary.buckets))
 
-def _by_bucket(buckets: np.ndarray) -> np.ndarray:
-    # NumPy sorts narrow integers by radix, in linear time.
-    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
 
+def _tallies(
+    trunk: Contexts,
+    rows: DataFrame,
+    pairs_of: Callable[[pa.Table], Followers],
+    dealt_by: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in map(pairs_of, single_rows(batches)):
+            order, buckets, cuts = _dealt(trunk, dealt_by(keys))
+            records = to_records([keys[order], counts[order]], _bits(trunk), cuts)
+            yield pa.record_batch([buckets, records], schema=_TALLIES)
 
-def _unpack(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word and context of every pair, and the offsets of the messages."""
-    words, _ = from_binary(messages["words"], np.uint64)
-    repeats, _ = from_binary(messages["repeats"], np.int32)
-    return np.repeat(words, repeats), *from_binary(messages["contexts"], np.int32)
+    return rows.mapInArrow(send, from_arrow_schema(_TALLIES))
 
 
 def _sums_schema(measures: int) -> str:

@@ -7,11 +7,11 @@ what follows those, and the ``branches`` with all other states, stay in tables,
 documents look them up.
 
 Tokens are the words of a text with A to Z in lower case, and then one end token. Words are told
-apart by 64-bit fingerprints.
+apart by 64-bit fingerprints, and from then on go by their numbers in the ``vocabulary``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,34 +19,31 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tallyhouse.llm import follower_counts
 from tallyhouse.llm.arrays import chain, row_sums
-from tallyhouse.llm.blocks import BLOCK, BLOCK_BYTES, Blocks, sender
+from tallyhouse.llm.blocks import BLOCK, BLOCK_BYTES, Blocks
 from tallyhouse.llm.branches import PASS, Branches
-from tallyhouse.llm.contexts import (
-    PACKED_TOKENS,
-    ROOT,
-    WEIGHTS,
-    Contexts,
-    histories,
-    left_out_likelihoods,
-    pack_tokens,
-    tokens_of,
-    unpack_tokens,
+from tallyhouse.llm.contexts import ROOT, WEIGHTS, Contexts
+from tallyhouse.llm.corpus import (
+    carried,
+    extended_schema,
+    in_fold,
+    read_table,
+    small_batches,
+    valid_text,
 )
-from tallyhouse.llm.corpus import carried, extended_schema, in_fold, read_table, scan_texts
 from tallyhouse.llm.follower_counts import Followers
+from tallyhouse.llm.packing import CODEC, one_row, single_rows
 from tallyhouse.llm.texts import Texts
+from tallyhouse.llm.vocabulary import PACKED_TOKENS, Vocabulary, count_words, pack_tokens
 from tallyhouse.operators.stacking import stack
 from tallyhouse.storage.scratch import releasing_shuffles, stage, staged_briefly
 
-# Arrays of small numbers fill the staged tables, and Parquet's default codec barely shrinks them.
-_CODEC = "zstd"
-_NOMINATIONS = pa.schema(
-    {"depth": pa.int64(), "context": pa.int64(), "suffix": pa.int64(), "count": pa.int64()}
-)
+# The columns that a block's documents keep travel with its tokens, as an Arrow stream.
+_PACKED = PACKED_TOKENS.append(pa.field("kept", pa.binary()))
+_NOMINATIONS = pa.schema(dict.fromkeys(["depth", "context", "suffix", "word", "count"], pa.int64()))
 _SCORES = pa.schema(
     {
         "n_tokens": pa.int64(),
@@ -64,9 +61,8 @@ class SuffixTreeModel:
     contexts: Contexts
     totals: np.ndarray
     weights: np.ndarray
-    vocabulary_size: int
+    words: DataFrame
     followers: DataFrame
-    buckets: int
     branches: Branches
     states: DataFrame
 
@@ -75,9 +71,14 @@ class SuffixTreeModel:
         """The number of tokens that the model has learnt from."""
         return int(self.totals[ROOT])
 
+    @property
+    def vocabulary_size(self) -> int:
+        """The number of distinct ones among those tokens."""
+        return self.contexts.vocabulary.size
+
     def count_states(self) -> int:
         """The number of states in the trunk and in all branches."""
-        in_branches = self.states.agg(F.sum(F.octet_length("choices"))).first()[0] or 0
+        in_branches = self.states.agg(F.sum("size")).first()[0] or 0
         return int(np.count_nonzero(self.weights)) + in_branches
 
 
@@ -99,32 +100,30 @@ def fit_suffix_tree(
     state is kept, never whether it is one.
     """
     buckets = Blocks.of(documents).count
-    packed = scan_texts(documents, lambda each: map(pack_tokens, each), PACKED_TOKENS, BLOCK_BYTES)
-    packed = packed.withColumn(BLOCK, F.monotonically_increasing_id())
     with releasing_shuffles(documents.sparkSession), ExitStack() as until_fitted:
-        with staged_briefly(packed, _CODEC) as packed:
-            contexts = _trunk(packed, max_depth, trunk_share)
-            followers = stage(_count_followers(packed, contexts, buckets), compression=_CODEC)
-            branches = Branches.of(contexts, buckets)
-            passes = (branches.grow(packed, number, min_count) for number in range(branches.passes))
-            grown = [until_fitted.enter_context(staged_briefly(each, _CODEC)) for each in passes]
-
-        totals, distinct = follower_counts.context_totals(followers, len(contexts.parents))
-        root_total = totals[ROOT] + distinct[ROOT]
-        own, inherited = _trunk_likelihoods(followers, contexts, totals, root_total, buckets)
+        with ExitStack() as until_counted:
+            with _packed(documents.select(valid_text()), [], buckets) as packed:
+                vocabulary, words = count_words(packed, buckets)
+                blocks = vocabulary.spell(words, packed.drop("kept"))
+                blocks = until_counted.enter_context(staged_briefly(blocks, CODEC))
+            contexts = _trunk(blocks, vocabulary, max_depth, trunk_share, min_count)
+            followers = stage(_count_followers(blocks, contexts), compression=CODEC)
+            branches = Branches.of(contexts, buckets, trunk_share)
+            passes = (branches.grow(blocks, number, min_count) for number in range(branches.passes))
+            grown = [until_fitted.enter_context(staged_briefly(each, CODEC)) for each in passes]
+
+        totals = follower_counts.context_totals(contexts, followers)
+        totals[ROOT] = vocabulary.total
+        own, inherited = _trunk_likelihoods(followers, contexts, totals)
         best = own.argmax(axis=1)
-        states = branches.states(
-            stack(*grown), followers, buckets, totals, best, root_total, min_divergence
-        )
-        states = stage(states, [PASS], _CODEC)
+        states = branches.states(stack(*grown), followers, totals, best, min_divergence)
+        states = stage(states, [PASS], CODEC)
 
     gain = own.max(axis=1) - inherited[np.arange(len(best)), best[contexts.parents]]
     is_state = (totals >= min_count) & (gain >= min_divergence * totals)
     weights = np.where(is_state, np.take(WEIGHTS, best), 0)
     weights[ROOT] = 0
-    return SuffixTreeModel(
-        contexts, totals, weights, int(distinct[ROOT]), followers, buckets, branches, states
-    )
+    return SuffixTreeModel(contexts, totals, weights, words, followers, branches, states)
 
 
 def score_texts(
@@ -136,120 +135,147 @@ def score_texts(
     its history that is a state. ``base_score`` uses the root alone, whose counts are smoothed by
     adding one, with one more entry for all unknown words. ``n_known`` counts the tokens that were
     seen in training. A model that has learnt nothing scores every text 0.
-
-    The documents are read more than once, and must give the same rows each time.
     """
-    contexts, totals, weights, buckets = model.contexts, model.totals, model.weights, model.buckets
+    contexts, totals, weights = model.contexts, model.totals, model.weights
     branches, root_total = model.branches, model.train_tokens + model.vocabulary_size + 1
-    keep = carried(keep, _SCORES.names)
-    packed_block = PACKED_TOKENS.append(pa.field(BLOCK, pa.int64()))
+    vocabulary, keep = contexts.vocabulary, carried(keep, _SCORES.names)
+    others = carried(keep, ["doc_id", "text"])
+    rows = documents.select(F.col("doc_id").cast("long"), valid_text(), *others)
+    schema = extended_schema(rows, keep, _SCORES)
+    longest_state = np.arange(len(weights))
+    for _ in range(contexts.max_depth):
+        is_state = weights[longest_state] > 0
+        longest_state = np.where(is_state, longest_state, contexts.parents[longest_state])
+
+    def in_trunk(tokens: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, ...]:
+        at = np.flatnonzero((longest_state != ROOT)[stems])
+        states = longest_state[stems[at]]
+        return at, states, *pd.factorize(contexts.pair(states, tokens[at]))
+
+    def needs(block: pa.Table) -> np.ndarray:
+        tokens, offsets = vocabulary.read(block)
+        stems, _ = contexts.stems(contexts.histories(tokens, offsets))
+        return in_trunk(tokens, stems)[-1]
 
-    def pack(block: pa.Table) -> pa.Table:
-        columns = [*pack_tokens(Texts.of(block["text"])), sender(block, 1)]
-        return pa.table(columns, schema=packed_block)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, offsets = vocabulary.read(block)
+        earlier = contexts.histories(tokens, offsets)
+        stems, beyond = contexts.stems(earlier)
+        base = (vocabulary.count_of(tokens) + 1) / root_total
+        smoothed = base.copy()
+
+        def predict(at: np.ndarray, weight: np.ndarray, own: np.ndarray) -> None:
+            by_root = base[at]
+            smoothed[at] = by_root + weight * (own - by_root)
+
+        at, states, places, asked = in_trunk(tokens, stems)
+        counts = follower_counts.answered(contexts, asked, answers.filter(answers[PASS].is_null()))
+        predict(at, weights[states], counts[places] / totals[states])
+        of_branches = answers.filter(answers[PASS].is_valid())
+        predict(*branches.answered(tokens, earlier, stems, beyond, of_branches))
+        terms = tokens < vocabulary.size, np.log10(base), np.log10(smoothed)
+        kept = pa.ipc.open_stream(block["kept"][0].as_py()).read_all()
+        columns = [*kept.columns, np.diff(offsets), *(row_sums(each, offsets) for each in terms)]
+        return pa.table(columns, schema=to_arrow_schema(schema))
+
+    with releasing_shuffles(documents.sparkSession):
+        with _packed(rows, keep, vocabulary.buckets) as packed:
+            blocks = stage(vocabulary.spell(model.words, packed), compression=CODEC)
+        bare = blocks.drop("kept")
+        of_trunk = follower_counts.look_up(contexts, model.followers, bare, needs)
+        answers = [stage(of_trunk, compression=CODEC)]
+        for number in range(branches.passes):
+            further = stage(branches.look_up(model.states, bare, number), compression=CODEC)
+            answers.append(further.withColumn(PASS, F.lit(number)))
+    both = blocks.groupBy(BLOCK).cogroup(stack(*answers).groupBy(BLOCK))
+    return both.applyInArrow(score, schema)
 
-    def trunk_states(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        states = np.full(len(tokens), ROOT)
-        for positions, found in contexts.matches(tokens, offsets):
-            is_state = np.flatnonzero(weights[found])
-            states[positions[is_state]] = found[is_state]
-        return states
 
-    def needs(states: np.ndarray) -> list[tuple[slice, np.ndarray]]:
-        return [(slice(None), np.full_like(states, ROOT)), (slice(None), states)]
+@contextmanager
+def _packed(rows: DataFrame, keep: list[str], buckets: int) -> Iterator[DataFrame]:
+    """The rows in numbered blocks, which are made where the texts lie and last until leaving."""
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, tokens, offsets in unpack_tokens(batches):
-            pairs = Followers.counted(tokens, needs(trunk_states(tokens, offsets)))
-            yield from contexts.questions(pairs, buckets, block).to_batches()
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BLOCK_BYTES):
+            kept, sink = batch.select(keep), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, kept.schema) as stream:
+                stream.write_batch(kept)
+            columns = pack_tokens(Texts.of(batch["text"]), buckets)
+            columns.append(one_row(np.frombuffer(sink.getvalue(), np.uint8)))
+            yield pa.record_batch(columns, schema=_PACKED)
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, offsets = tokens_of(Texts.of(block["text"]))
-        states = trunk_states(tokens, offsets)
-        pairs, places = Followers.indexed(tokens, needs(states))
-        of_trunk = answers.filter(answers["choices"].is_null())
-        counts = follower_counts.answered(contexts.buckets(pairs, buckets), of_trunk)
-        anywhere, after_state = counts[places].reshape(2, -1)
-        weight, own = weights[states], after_state / np.maximum(totals, 1)[states]
-        of_branches = answers.filter(answers["choices"].is_valid())
-        for positions, *longer in branches.answered(tokens, offsets, of_branches):
-            weight[positions], own[positions] = longer
-        base = (anywhere + 1) / root_total
-        smoothed = base + weight * (own - base)
-        sums = [
-            row_sums(each, offsets) for each in (anywhere > 0, np.log10(base), np.log10(smoothed))
-        ]
-        columns = [*block.select(keep).columns, np.diff(offsets), *sums]
-        return pa.table(columns, names=[*keep, *_SCORES.names])
-
-    blocks = Blocks.of(documents, keep)
-    packed = blocks.apply(pack, from_arrow_schema(packed_block))
-    with releasing_shuffles(documents.sparkSession), staged_briefly(packed, _CODEC) as packed:
-        questions = packed.mapInArrow(ask, from_arrow_schema(follower_counts.QUESTIONS))
-        answers = stage(follower_counts.look_up(model.followers, questions), compression=_CODEC)
-        for number in range(branches.passes):
-            further = stage(branches.look_up(model.states, packed, number), compression=_CODEC)
-            answers = answers.unionByName(further, allowMissingColumns=True)
-    return blocks.meet(answers, score, extended_schema(blocks.rows, keep, _SCORES))
+    packed = rows.mapInArrow(pack, from_arrow_schema(_PACKED))
+    with staged_briefly(packed.withColumn(BLOCK, F.monotonically_increasing_id()), CODEC) as staged:
+        yield staged
 
 
-def _trunk(packed: DataFrame, max_depth: int, min_share: float) -> Contexts:
+def _trunk(
+    blocks: DataFrame, vocabulary: Vocabulary, max_depth: int, min_share: float, min_count: int
+) -> Contexts:
     """All contexts with ``min_share`` of the tokens, among at most ``2 / min_share`` per depth.
 
-    A batch reports only the contexts that have half that share in it. What goes unreported is thus
-    less than half the share overall, and a frequent context reaches the other half.
+    A block reports only the contexts that have half that share in it. What goes unreported is thus
+    less than half the share overall, and a frequent context reaches the other half. A context is no
+    more frequent than its words, so one with a word below ``min_count`` is of no use.
     """
+    half = min_share / 2 * vocabulary.total
+    common, rare = vocabulary.reaching(max(half, min_count)), vocabulary.reaching(min_count)
+    root = Contexts(pd.Index([-1]), *np.zeros((2, 1), int), max_depth, vocabulary, common, rare)
 
     def nominate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, offsets in unpack_tokens(batches):
-            keys = np.zeros(len(tokens), np.int64)
-            yield pa.record_batch([[0], [0], [0], [len(tokens)]], schema=_NOMINATIONS)
-            for depth, earlier in enumerate(histories(tokens, offsets, max_depth), start=1):
-                suffixes, keys = keys, chain(keys, earlier).view(np.int64)
-                codes, distinct = pd.factorize(keys)
-                suffix_of = np.empty_like(distinct)
-                suffix_of[codes] = suffixes
-                counts = np.bincount(codes)
-                often = np.flatnonzero(counts >= min_share / 2 * len(tokens))
-                found = [distinct[often], suffix_of[often], counts[often]]
-                yield pa.record_batch([np.full(len(often), depth), *found], schema=_NOMINATIONS)
-
-    nominations = packed.mapInArrow(nominate, from_arrow_schema(_NOMINATIONS))
-    reported = stage(
-        nominations.groupBy("depth", "context", "suffix").agg(F.sum("count").alias("count"))
-    )
-    tokens = reported.where("depth = 0").select("count").scalar()
-    frequent = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
-    rows = sorted(frequent.collect())
-    fingerprints = pd.Index(np.array([0, *(row.context for row in rows)]).view(np.uint64))
-    suffixes = np.array([0, *(row.suffix for row in rows)]).view(np.uint64)
-    depths = np.array([0, *(row.depth for row in rows)])
-    return Contexts(fingerprints, fingerprints.get_indexer(suffixes), depths, max_depth)
-
-
-def _count_followers(packed: DataFrame, contexts: Contexts, buckets: int) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, offsets in unpack_tokens(batches):
-            pairs = Followers.counted(tokens, contexts.matches(tokens, offsets))
-            yield pairs.messages(contexts.buckets(pairs, buckets))
-
-    messages = packed.mapInArrow(count, from_arrow_schema(follower_counts.COUNTS))
-    return follower_counts.add_up(messages)
+        for tokens, offsets in map(vocabulary.read, single_rows(batches)):
+            at, codes = np.arange(len(tokens)), np.full(len(tokens), ROOT)
+            fingerprints = np.ones(1, np.int64)
+            for depth, earlier in enumerate(root.histories(tokens, offsets)[:-1], start=1):
+                kept = np.flatnonzero(earlier[at] < common)
+                at = at[kept]
+                codes, distinct = pd.factorize(root.pair(codes[kept], earlier[at]))
+                suffixes, words = root.split(distinct)
+                suffixes, counts = fingerprints[suffixes], np.bincount(codes)
+                fingerprints = chain(suffixes, words).view(np.int64)
+                is_often = counts >= min_share / 2 * len(tokens)
+                found = [each[is_often] for each in (fingerprints, suffixes, words, counts)]
+                yield pa.record_batch([np.full_like(found[0], depth), *found], schema=_NOMINATIONS)
+                kept = np.flatnonzero(is_often[codes])
+                at, codes = at[kept], codes[kept]
+
+    nominations = blocks.mapInArrow(nominate, from_arrow_schema(_NOMINATIONS))
+    reported = nominations.groupBy(*_NOMINATIONS.names[:-1]).agg(F.sum("count").alias("count"))
+    rows = sorted(reported.where(F.col("count") >= half).drop("count").collect())
+    depths, fingerprints, suffixes, words = np.array([(0, 1, 1, -1), *rows]).T.copy()
+    parents = pd.Index(fingerprints).get_indexer(suffixes)
+    return root._replace(keys=pd.Index(root.pair(parents, words)), parents=parents, depths=depths)
+
+
+def _count_followers(blocks: DataFrame, contexts: Contexts) -> DataFrame:
+    def pairs(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        reached, _ = contexts.stems(contexts.histories(tokens, offsets))
+        while len(kept := np.flatnonzero(reached != ROOT)):
+            tokens, reached = tokens[kept], reached[kept]
+            yield contexts.pair(reached, tokens)
+            reached = contexts.parents[reached]
+
+    def count(block: pa.Table) -> Followers:
+        return Followers.counted(pairs(*contexts.vocabulary.read(block)))
+
+    return follower_counts.add_up(contexts, blocks, count)
 
 
 def _trunk_likelihoods(
-    followers: DataFrame, contexts: Contexts, totals: np.ndarray, root_total: int, buckets: int
+    followers: DataFrame, contexts: Contexts, totals: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per context and weight, its followers' likelihood by its own counts and its suffix's."""
 
-    def likelihoods(pairs: Followers) -> Iterator[np.ndarray]:
-        base = pairs.count_of(pairs.words, ROOT) / root_total
-        for context in (pairs.contexts, contexts.parents[pairs.contexts]):
-            seen = pairs.count_of(pairs.words, context)
-            yield from left_out_likelihoods(pairs.counts, base, seen, totals[context])
+    def measures(pairs: Followers) -> Iterator[np.ndarray]:
+        own, words = contexts.split(pairs.keys)
+        suffixes, after_suffix = contexts.parents[own], contexts.vocabulary.count_of(words)
+        likelihoods = contexts.left_out(pairs.counts, after_suffix)
+        inner = np.flatnonzero(suffixes != ROOT)
+        after_suffix[inner] = pairs.count_of(contexts.pair(suffixes[inner], words[inner]))
+        yield from likelihoods(pairs.counts, totals[own], WEIGHTS)
+        yield from likelihoods(after_suffix, totals[suffixes], WEIGHTS)
 
-    by_word = follower_counts.dealt_by_word(followers, buckets)
-    sums = follower_counts.context_sums(by_word, likelihoods, (len(totals), 2 * len(WEIGHTS)))
+    sums = follower_counts.context_sums(contexts, followers, measures, 2 * len(WEIGHTS))
     return sums[:, : len(WEIGHTS)], sums[:, len(WEIGHTS) :]
 
 

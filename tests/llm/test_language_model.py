@@ -8,7 +8,9 @@ import pytest
 
 from tallyhouse.llm import branches
 from tallyhouse.llm.language_model import fit_suffix_tree, score_texts, suffix_tree_scores
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
+from tallyhouse.storage.scratch import stage
+from tests.llm.corpora import ODD_TEXTS, VOCABULARY, by_id, documents, prose, words
+from tests.test_large_loads import shuffled_bytes
 
 END = None
 WEIGHTS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.95)
@@ -102,6 +104,42 @@ def test_contexts_become_states_however_small_their_share(spark, monkeypatch, bl
     assert model.count_states() == len(plain.states) > np.count_nonzero(model.weights)
 
 
+@pytest.mark.parametrize("depth, trunk_share", [(0, 1e-4), (1, 0.01), (6, 0.004), (3, 1.0)])
+def test_any_depth_and_size_of_trunk_give_the_plain_tree(spark, monkeypatch, depth, trunk_share):
+    monkeypatch.setattr(branches, "_BLOCKS_PER_PASS", 1)
+    draw = random.Random(3)
+    phrases = ["red fox", "one two three four five six", "no two three four five seven"]
+    texts = [f"{prose(draw, 40)} {draw.choice(phrases)} {prose(draw, 2)}" for _ in range(150)]
+    training, scored = [*texts[:130], "", None], [*texts[120:], *ODD_TEXTS]
+    plain = PlainTree(training, depth, min_count=5)
+
+    model = fit_suffix_tree(documents(spark, training), depth, trunk_share, min_count=5)
+    assert model.count_states() == len(plain.states)
+    assert model.vocabulary_size == len(plain.follows[()])
+    for row, text in zip(by_id(score_texts(model, documents(spark, scored))), scored, strict=True):
+        assert row[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+
+
+def test_fitting_and_scoring_shuffle_few_bytes_per_token(spark):
+    draw, models = random.Random(4), []
+    texts = [" ".join(draw.choices(VOCABULARY, k=999)) for _ in range(300)]
+    corpus, tokens = stage(documents(spark, texts)), 300_000
+    fitting = shuffled_bytes(spark, lambda: models.append(fit_suffix_tree(corpus, 3, 0.01)))
+    scoring = shuffled_bytes(spark, lambda: score_texts(models[0], corpus).collect())
+    assert max(fitting, scoring) / tokens < 16
+
+
+def test_kept_columns_stay_with_their_text(spark):
+    corpus = documents(spark, ODD_TEXTS).selectExpr(
+        "*", "array(doc_id, null) AS tokens", "struct(timestamp_seconds(doc_id) AS t) AS seen"
+    )
+    model, keep = fit_suffix_tree(corpus), ["doc_id", "text", "kept", "tokens", "seen"]
+    rows = by_id(score_texts(model, corpus, [*keep, "score"]))
+    assert [row[:5] for row in rows] == list(map(tuple, by_id(corpus.select(keep))))
+    assert [row.n_tokens for row in rows] == [len(words(text)) + 1 for text in ODD_TEXTS]
+    assert sorted(score_texts(model, corpus, []).collect()) == sorted(row[5:] for row in rows)
+
+
 def test_null_and_repeated_ids_get_a_row_each_and_an_empty_model_scores_zero(spark):
     nothing = documents(spark, [])
     model = fit_suffix_tree(nothing)
